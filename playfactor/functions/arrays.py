@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,35 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(matrix.ravel()))
 
 
+def to_blobs(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as binary values, for long rows that only other tasks read."""
+    row = pa.binary(8 * matrix.shape[1])
+    numbers = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
+    return pa.Array.from_buffers(row, len(matrix), [None, numbers]).cast(pa.binary())
+
+
+def from_blobs(blobs: pa.ChunkedArray) -> np.ndarray:
+    """The matrix whose rows became these binary values."""
+    values = np.frombuffer(b"".join(blobs.to_numpy()))
+    return values.reshape(len(blobs), len(values) // max(len(blobs), 1))
+
+
+def pack(*arrays: np.ndarray | pa.ChunkedArray) -> bytes:
+    """Arrays as one binary value, which Spark moves without touching each number."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The arrays that were packed."""
+    buffer, arrays = io.BytesIO(packed), []
+    while buffer.tell() < len(packed):
+        arrays.append(np.load(buffer))
+    return arrays
+
+
 def rows_with(table: pa.Table, column: str, value: str | int) -> pa.Table:
     """The rows whose ``column`` equals ``value``."""
     return table.filter(pc.equal(table[column], value))
@@ -30,6 +60,11 @@ def positions(keys: pa.ChunkedArray, among: pa.ChunkedArray | np.ndarray) -> np.
     return np.asarray(pc.index_in(keys, value_set=among).fill_null(-1), dtype=np.intp)
 
 
+def where_true(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a matrix is true; several times faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
+
+
 def sums_by(owners: np.ndarray, n_owners: int, values: np.ndarray) -> np.ndarray:
     """The rows of ``values`` added up for each owner."""
     return np.column_stack([np.bincount(owners, column, n_owners) for column in values.T])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playfactor.functions.arrays import sums_by
 from playfactor.functions.numeric import exact_sum
 from playfactor.functions.randomness import normal_vector
-from playfactor.operators.blocks import Block, Objective, RatingBlocks
+from playfactor.operators.blocks import Block, Objective, RatingBlocks, RowsAndShare, rating_blocks
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ridge import moments, solve, unfold
 from playfactor.operators.splits import is_train
@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 _SWEEPS_PER_CHECKPOINT = 3
 _STARTING_STD = 0.3
+_HISTORY_MOMENTUM = 0.8
 _NO_TOTAL = np.zeros(1)
 
 
@@ -35,10 +36,10 @@ def fit_biases(ratings: DataFrame, sweeps: int, penalty: float) -> DataFrame:
     """Every user's and game's ``n_train`` and ``bias`` in a model without factors, games first."""
     members, train, _ = _centred(ratings)
     objective = _Biases(penalty)
-    with RatingBlocks(train) as blocks:
+    with rating_blocks(train) as blocks:
         steps = [_Biases(penalty, users_at_zero=True)] + [objective] * (sweeps - 1)
-        messages = _run(blocks, blocks.start(F.array(F.lit(0.0))), steps)
-        solved = _solution(blocks, messages, objective)
+        answers = _run(blocks, blocks.start(F.array(F.lit(0.0))), steps)
+        solved = _solution(blocks, answers, objective)
     return _or_zeros(members, solved, 1).selectExpr(*MEMBER, "n_train", "values[0] AS bias")
 
 
@@ -60,7 +61,8 @@ def fit_with_history(
     the same because it holds each user's taste as their factors.
     """
     k = settings.latent_factors
-    solved, mean_rating = _converge(ratings, _RatingsWithHistory(settings), 2 * k + 1)
+    solved, mean_rating = _converge(ratings, _RatingsWithHistory(settings), 3 * k + 1)
+    # A user's row holds their taste and then their own factors, a game's its factors and history.
     first, second = _vector(0, k, "factors"), _vector(k + 1, k, "history_factors")
     bias = F.col("values")[k].alias("bias")
     parameters = solved.select(
@@ -76,7 +78,7 @@ def fit_with_history(
 def fit_implicit(played: DataFrame, settings: Implicit = Implicit()) -> FactorModel:
     """Factors that score played pairs near 1 and all others near 0 (Hu et al., ICDM 2008)."""
     k, objective = settings.latent_factors, _Played(settings)
-    with RatingBlocks(played.withColumn("target", F.lit(1.0))) as blocks:
+    with rating_blocks(played.withColumn("target", F.lit(1.0))) as blocks:
         start = blocks.start(normal_vector(settings.seed, k, _STARTING_STD, GAME.index))
         solved = _solution(blocks, _run(blocks, start, [objective] * settings.sweeps), objective)
     parameters = solved.select(*MEMBER, _vector(0, k, "factors"), F.lit(0.0).alias("bias"))
@@ -98,12 +100,12 @@ def _centred(ratings: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return members.rows.drop("total"), train, mean
 
 
-def _run(blocks: RatingBlocks, messages: DataFrame, steps: Sequence[Objective]) -> DataFrame:
+def _run(blocks: RatingBlocks, answers: DataFrame, steps: Sequence[Objective]) -> DataFrame:
     for done, objective in enumerate(steps, start=1):
-        messages = blocks.sweep(messages, objective)
+        answers = blocks.sweep(answers, objective)
         if done % _SWEEPS_PER_CHECKPOINT == 0 or done == len(steps):
-            messages = checkpoint(messages)
-    return messages
+            answers = checkpoint(answers)
+    return answers
 
 
 def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[DataFrame, float]:
@@ -112,26 +114,26 @@ def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[Da
     members, train, mean_rating = _centred(ratings)
     factors = normal_vector(settings.seed, settings.latent_factors, _STARTING_STD, GAME.index)
     zeros = F.array_repeat(F.lit(0.0), width - settings.latent_factors)
-    with RatingBlocks(train) as blocks:
-        messages, before = blocks.start(F.concat(factors, zeros)), math.inf
+    with rating_blocks(train) as blocks:
+        answers, before = blocks.start(F.concat(factors, zeros)), math.inf
         for done in range(0, settings.max_sweeps, _SWEEPS_PER_CHECKPOINT):
             sweeps = min(_SWEEPS_PER_CHECKPOINT, settings.max_sweeps - done)
             for _ in range(sweeps):
-                messages = blocks.sweep(messages, objective)
-            stored = store(messages, loss=blocks.game_total())
-            messages, loss = stored.rows, stored.measures["loss"] or 0.0
+                answers = blocks.sweep(answers, objective)
+            stored = store(answers, loss=blocks.game_total())
+            answers, loss = stored.rows, stored.measures["loss"] or 0.0
             logger.info("sweep %d: penalised loss %.6g", done + sweeps, loss)
             if abs(before - loss) <= sweeps * settings.tolerance * loss:
                 break
             before = loss
         else:
             logger.warning("the loss had not settled after %d sweeps", settings.max_sweeps)
-        solved = _or_zeros(members, _solution(blocks, messages, objective), width)
+        solved = _or_zeros(members, _solution(blocks, answers, objective), width)
     return checkpoint(solved), mean_rating
 
 
-def _solution(blocks: RatingBlocks, messages: DataFrame, objective: Objective) -> DataFrame:
-    tables = {USER: blocks.users(messages, objective), GAME: blocks.games(messages)}
+def _solution(blocks: RatingBlocks, answers: DataFrame, objective: Objective) -> DataFrame:
+    tables = {USER: blocks.users(answers, objective), GAME: blocks.games(answers)}
     return stack_sides(lambda side: tables[side].withColumnRenamed(side.index, "model_index"))
 
 
@@ -158,11 +160,12 @@ class _Biases:
     def solve_users(self, sums: np.ndarray, game_total: np.ndarray) -> np.ndarray:
         return np.zeros((len(sums), 1)) if self.users_at_zero else self._shrunk_means(sums)
 
-    def game_sums(self, block: Block, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def game_sums(self, block: Block, users: np.ndarray) -> RowsAndShare:
         left_over = block.targets - users[block.users, 0]
-        return sums_by(block.games, block.n_games, np.c_[left_over, np.ones_like(left_over)]), _NO_TOTAL
+        sums = sums_by(block.games, block.n_games, np.c_[left_over, np.ones_like(left_over)])
+        return sums, _NO_TOTAL
 
-    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> RowsAndShare:
         return self._shrunk_means(sums), _NO_TOTAL
 
     def _shrunk_means(self, sums: np.ndarray) -> np.ndarray:
@@ -179,28 +182,29 @@ class _Ratings:
     settings: LeastSquares
 
     def user_sums(self, block: Block) -> np.ndarray:
-        return self._moments(block.users, block.n_users, block.game_values, block.games, block)
+        columns = self._columns(block.game_values, block.games, block.targets)
+        return moments(block.users, block.n_users, *columns)
 
     def solve_users(self, sums: np.ndarray, game_total: np.ndarray) -> np.ndarray:
         full, counts, penalties = self._equations(sums)
         weights = solve(full[:, :-1, :-1], full[:, :-1, -1], penalties)
         return np.c_[weights, np.vecdot(penalties, weights**2) / counts]
 
-    def game_sums(self, block: Block, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums = self._moments(block.games, block.n_games, users, block.users, block)
+    def game_sums(self, block: Block, users: np.ndarray) -> RowsAndShare:
+        columns = self._columns(users, block.users, block.targets)
+        sums = moments(block.games, block.n_games, *columns)
         return np.c_[sums, np.bincount(block.games, users[block.users, -1])], _NO_TOTAL
 
-    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> RowsAndShare:
         full, _, penalties = self._equations(sums[:, :-1])
         weights = solve(full[:, :-1, :-1], full[:, :-1, -1], penalties)
         losses = full[:, -1, -1] - np.vecdot(weights, full[:, :-1, -1]) + sums[:, -1]
         return weights, losses.sum(keepdims=True)
 
-    def _moments(
-        self, owners: np.ndarray, n_owners: int, values: np.ndarray, opposite: np.ndarray, block: Block
-    ) -> np.ndarray:
-        *factors, bias = values.T[: self.settings.latent_factors + 1].take(opposite, axis=1)
-        return moments(owners, n_owners, *factors, np.ones_like(bias), block.targets - bias)
+    def _columns(self, fixed: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> list:
+        """Each rating's features and target, given the rows of its fixed side."""
+        *factors, bias = fixed.T[: self.settings.latent_factors + 1].take(rows, axis=1)
+        return [*factors, np.ones_like(bias), targets - bias]
 
     def _equations(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each owner's matrix of moments, number of ratings and penalty on each weight."""
@@ -214,13 +218,16 @@ class _Ratings:
 class _RatingsWithHistory(_Ratings):
     """As :class:`_Ratings`, with the penalty on the part of a taste that history does not explain.
 
-    A game is ``[factors, bias, history]``. A user is ``[taste, bias, own factors, 1 / sqrt(n),
-    factor penalty, penalty per rating]``. History vectors depend on one another through their
-    users, so each takes a step that lowers the loss even when all take theirs at once.
+    History vectors depend on one another through their users, so each takes a step short enough
+    for all to take theirs at once, and Nesterov momentum makes up for the short steps.
+
+    A game is ``[factors, bias, history, history before momentum]``. A user is ``[taste, bias, own
+    factors, 1 / sqrt(n), factor penalty, penalty per rating]``.
     """
 
     def user_sums(self, block: Block) -> np.ndarray:
-        history = block.game_values[block.games, -self.settings.latent_factors :]
+        k = self.settings.latent_factors
+        history = block.game_values[block.games, k + 1 : -k]
         return np.c_[sums_by(block.users, block.n_users, history), super().user_sums(block)]
 
     def solve_users(self, sums: np.ndarray, game_total: np.ndarray) -> np.ndarray:
@@ -230,20 +237,24 @@ class _RatingsWithHistory(_Ratings):
         implied = np.c_[sums[:, :k] * scale[:, None], np.zeros(len(sums))]
         weights = solve(full[:, :-1, :-1], full[:, :-1, -1] + penalties * implied, penalties)
         own = weights - implied
-        return np.c_[weights, own[:, :k], scale, penalties[:, 0], np.vecdot(penalties, own**2) / counts]
+        per_rating = np.vecdot(penalties, own**2) / counts
+        return np.c_[weights, own[:, :k], scale, penalties[:, 0], per_rating]
 
-    def game_sums(self, block: Block, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def game_sums(self, block: Block, users: np.ndarray) -> RowsAndShare:
         k = self.settings.latent_factors
         own, scale, penalty = users[:, k + 1 : -3], users[:, -3:-2], users[:, -2:-1]
-        pulls = sums_by(block.games, block.n_games, np.c_[penalty * scale * own, penalty][block.users])
-        pulls[:, :k] += pulls[:, k:] * block.game_values[:, -k:]
-        return np.c_[pulls, super().game_sums(block, users)[0]], _NO_TOTAL
+        weight = sums_by(block.games, block.n_games, penalty[block.users])
+        weighted = weight * block.game_values[:, k + 1 :]
+        weighted[:, :k] += sums_by(block.games, block.n_games, (penalty * scale * own)[block.users])
+        return np.c_[weight, weighted, super().game_sums(block, users)[0]], _NO_TOTAL
 
-    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> RowsAndShare:
         k, penalty = self.settings.latent_factors, self.settings.history_penalty
-        weights, loss = super().solve_games(sums[:, k + 1 :], user_total)
-        history = sums[:, :k] / (sums[:, k : k + 1] + penalty)
-        return np.c_[weights, history], loss + penalty * np.sum(history**2)
+        weight, pulled, before, ordinary = np.hsplit(sums, [1, k + 1, 2 * k + 1])
+        games, loss = super().solve_games(ordinary, user_total)
+        stepped = pulled / (weight + penalty)
+        history = stepped + _HISTORY_MOMENTUM * (stepped - before / weight)
+        return np.c_[games, history, stepped], loss + penalty * np.sum(stepped**2)
 
 
 @dataclass(frozen=True)
@@ -267,11 +278,12 @@ class _Played:
         penalties = self.settings.penalty_per_rating * counts
         return np.c_[solve(matrices, (1 + confidence) * full[:, :k, k], penalties), counts]
 
-    def game_sums(self, block: Block, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def game_sums(self, block: Block, users: np.ndarray) -> RowsAndShare:
         factors, share_in_block = users[:, :-1], np.bincount(block.users) / users[:, -1]
-        sums = moments(block.games, block.n_games, *factors.T.take(block.users, axis=1), block.targets)
+        columns = factors.T.take(block.users, axis=1)
+        sums = moments(block.games, block.n_games, *columns, block.targets)
         return sums, ((factors.T * share_in_block) @ factors).ravel()
 
-    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> RowsAndShare:
         games = self.solve_users(sums, user_total)
         return games, (games[:, :-1].T @ games[:, :-1]).ravel()

@@ -9,30 +9,46 @@ A *wide* user, with more ratings than the group limit, is spread over several bl
 make the same trip before the blocks solve them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple, Protocol, Self
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import positions, rows_with, to_lists, to_matrix
+from playfactor.functions.arrays import (
+    from_blobs,
+    pack,
+    positions,
+    rows_with,
+    to_blobs,
+    to_lists,
+    to_matrix,
+    unpack,
+)
 from playfactor.functions.randomness import bucket
-from playfactor.runtime import Limit, checkpoint, lookup, parts, store
+from playfactor.runtime import Limit, cached, checkpoint, lookup, parts, store
 from playfactor.sides import INDICES
 
-# A message is about a game, a user, or is a share of a total over all users or all games. Of the
-# copies that go to several blocks, one is marked as the first.
-_MESSAGE = "kind string, key bigint, block int, is_first boolean, values array<double>"
+# Sums and answers are about a game or a user, or are a share of a total over all users or games.
+# Of the copies of an answer that go to several blocks, one is marked as the first.
+_SUMS = "kind string, key bigint, block int, sums binary"
+_ANSWERS = "kind string, key bigint, block int, is_first boolean, values array<double>"
 _GAME, _USER, _TOTAL = "game", "user", "total"
+_CELL = "block int, wide_only boolean, games array<bigint>, ratings binary"
 
 # Small inputs get up to this many blocks before any block is filled to its limit.
 _EARLY_BLOCKS = 8
 # Each block sends its share of the total to each bucket of games, so buckets are limited.
 _MAX_BUCKETS = 4096
 
+# One row for each user or game, and those rows' share of a total over their whole side.
+RowsAndShare = tuple[np.ndarray, np.ndarray]
+
 
 class UserBlocks(NamedTuple):
     """Rows with their ``block`` and whether their user ``is_wide``."""
@@ -47,16 +63,17 @@ def block_by_user(ratings: DataFrame, n_blocks: int | None = None) -> UserBlocks
     group_rows, block_rows = Limit.GROUP_ROWS.of(ratings), Limit.BLOCK_ROWS.of(ratings)
     is_wide = F.col("count") > group_rows
     users = store(ratings.groupBy("user_index").count(), n=F.sum("count"), wide=F.count_if(is_wide))
-    n_rows = users.measures["n"] or 0
+    n_rows, has_wide = users.measures["n"] or 0, users.measures["wide"] > 0
     early = min(_EARLY_BLOCKS, 2 * parts(n_rows, group_rows))
     n_blocks = n_blocks or max(early, parts(n_rows, block_rows))
-    if users.measures["wide"]:
+    if has_wide:
         counted = ratings.join(lookup(users.rows.where(is_wide)), "user_index", "left")
     else:
         counted = ratings.withColumn("count", F.lit(None).cast("bigint"))
-    piece = bucket(F.ceil(F.col("count") / group_rows), "game_index")
-    placed = {"block": bucket(n_blocks, "user_index", piece), "is_wide": F.col("count").isNotNull()}
-    return UserBlocks(counted.withColumns(placed).drop("count"), n_blocks, users.measures["wide"] > 0)
+    piece = F.coalesce(bucket(F.ceil(F.col("count") / group_rows), "game_index"), F.lit(0))
+    block = (bucket(n_blocks, "user_index") + piece) % n_blocks
+    placed = counted.withColumns({"block": block, "is_wide": F.col("count").isNotNull()})
+    return UserBlocks(placed.drop("count"), n_blocks, has_wide)
 
 
 class Block:
@@ -66,17 +83,16 @@ class Block:
     that the last solve reported, or 0 before the first.
     """
 
-    def __init__(self, ratings: pa.Table, messages: pa.Table):
-        ratings = ratings.sort_by([("user_index", "ascending"), ("game_index", "ascending")])
-        self.number = ratings["block"][0].as_py()
-        self.targets = np.asarray(ratings["target"])
-        self.user_keys, self.users = np.unique(ratings["user_index"], return_inverse=True)
-        self.game_keys, self.games = np.unique(ratings["game_index"], return_inverse=True)
+    def __init__(self, cell: pa.Table, answers: pa.Table):
+        self.number = cell["block"][0].as_py()
+        ratings = unpack(cell["ratings"][0].as_py())
+        self.user_keys, self.users, self.game_keys, self.games, self.targets = ratings
         self.n_users, self.n_games = len(self.user_keys), len(self.game_keys)
-        games = rows_with(messages, "kind", _GAME)
+        games = rows_with(answers, "kind", _GAME)
         self.game_values = to_matrix(games["values"])[positions(self.game_keys, games["key"])]
-        self.game_total = _total(messages)
-        self.wide_users = rows_with(messages, "kind", _USER)
+        shares = rows_with(answers, "kind", _TOTAL).sort_by("key")
+        self.game_total = to_matrix(shares["values"]).sum(axis=0) if len(shares) else np.zeros(1)
+        self.wide_users = rows_with(answers, "kind", _USER)
 
 
 class Objective(Protocol):
@@ -88,102 +104,112 @@ class Objective(Protocol):
     def solve_users(self, sums: np.ndarray, game_total: np.ndarray) -> np.ndarray:
         """One row of values for each row of sums."""
 
-    def game_sums(self, block: Block, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def game_sums(self, block: Block, users: np.ndarray) -> RowsAndShare:
         """One row of sums for each game of the block, and its share of a total over users."""
 
-    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve_games(self, sums: np.ndarray, user_total: np.ndarray) -> RowsAndShare:
         """One row of values for each row of sums, and their share of a total over games."""
 
 
-class RatingBlocks:
-    """Rows of both indices and a ``target``, cached in blocks for the length of a ``with``.
-
-    The current games are passed around as a DataFrame of messages to the blocks.
-    """
+@contextmanager
+def rating_blocks(ratings: DataFrame) -> Iterator["RatingBlocks"]:
+    """Cache rows of both indices and a ``target`` in blocks, each packed into a single row."""
+    indices = (F.col(index).cast("bigint") for index in INDICES)
+    blocked = block_by_user(ratings.select(*indices, "target"))
+    cells = (
+        blocked.rows.repartitionById(blocked.n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_pack_ratings, _CELL)
+        .repartitionById(blocked.n_blocks, "block")
+        .sortWithinPartitions("block")
+    )
+    with cached(cells):
+        yield RatingBlocks(cells, blocked.n_blocks, blocked.has_wide)
 
-    def __init__(self, ratings: DataFrame):
-        indices = (F.col(index).cast("bigint") for index in INDICES)
-        blocked = block_by_user(ratings.select(*indices, "target"))
-        self.n_blocks, self.has_wide = blocked.n_blocks, blocked.has_wide
-        self.n_buckets = min(self.n_blocks, _MAX_BUCKETS)
-        self.cells = blocked.rows.repartitionById(self.n_blocks, "block").sortWithinPartitions("block")
 
-    def __enter__(self) -> Self:
-        self.cells.persist()
-        return self
+class RatingBlocks(NamedTuple):
+    """Cached blocks. The current games are passed around as a DataFrame of answers to them."""
 
-    def __exit__(self, *error: object) -> None:
-        self.cells.unpersist()
+    cells: DataFrame
+    n_blocks: int
+    has_wide: bool
 
     def start(self, values: Column) -> DataFrame:
-        """The first messages; ``values`` gives a game's starting row from its ``game_index``."""
-        routes = self.cells.select("block", "game_index").distinct()
-        columns = (F.lit(_GAME), "game_index", "block", F.lit(False), values)
-        return checkpoint(routes.select(*columns).toDF("kind", "key", "block", "is_first", "values"))
+        """The first answers; ``values`` gives a game's starting row from its ``game_index``."""
+        routes = self.cells.where("NOT wide_only").selectExpr("block", "explode(games) game_index")
+        answers = routes.select(F.lit(_GAME), "game_index", "block", F.lit(False), values)
+        return checkpoint(answers.toDF("kind", "key", "block", "is_first", "values"))
 
-    def sweep(self, messages: DataFrame, objective: Objective) -> DataFrame:
+    def sweep(self, answers: DataFrame, objective: Objective) -> DataFrame:
         """Solve all users and then all games. The result is lazy; checkpoint it now and then."""
-        send = partial(_send_game_sums, objective=objective, n_buckets=self.n_buckets)
-        sums = self._in_blocks(self.cells, self._with_wide_users(messages, objective), send)
+        send = partial(_game_sums, objective=objective, n_buckets=self._n_buckets())
+        sums = self._in_blocks(self._with_wide_users(answers, objective), send, _SUMS)
         return self._add_up(sums, objective.solve_games)
 
-    def users(self, messages: DataFrame, objective: Objective) -> DataFrame:
+    def users(self, answers: DataFrame, objective: Objective) -> DataFrame:
         """Every ``user_index`` with the ``values`` solved from the given games."""
-        send = partial(_send_users, objective=objective)
-        solved = self._in_blocks(self.cells, self._with_wide_users(messages, objective), send)
-        return checkpoint(solved.where("is_first").selectExpr("key AS user_index", "values"))
+        answers = self._with_wide_users(answers, objective)
+        schema = "user_index bigint, values array<double>"
+        return checkpoint(self._in_blocks(answers, partial(_users, objective=objective), schema))
 
     @staticmethod
-    def games(messages: DataFrame) -> DataFrame:
+    def games(answers: DataFrame) -> DataFrame:
         """Every ``game_index`` with its ``values`` after a sweep."""
-        first_copies = messages.where(f"kind = '{_GAME}' AND is_first")
+        first_copies = answers.where(f"kind = '{_GAME}' AND is_first")
         return first_copies.selectExpr("key AS game_index", "values")
 
     @staticmethod
     def game_total() -> Column:
-        """An aggregate over a sweep's messages: the first number of its total over games."""
+        """An aggregate over a sweep's answers: the first number of its total over games."""
         return F.expr(f"sum(IF(kind = '{_TOTAL}' AND is_first, values[0], 0))")
 
-    def _with_wide_users(self, messages: DataFrame, objective: Objective) -> DataFrame:
-        if not self.has_wide:
-            return messages
-        messages = checkpoint(messages)
-        send = partial(_send_user_sums, objective=objective)
-        sums = self._in_blocks(self.cells.where("is_wide"), messages, send)
-        return messages.unionByName(self._add_up(sums, lambda sums, total: (sums, total)))
-
-    def _in_blocks(self, cells: DataFrame, messages: DataFrame, send: Callable) -> DataFrame:
-        def run(ratings: pa.Table, received: pa.Table) -> pa.Table:
-            return send(Block(ratings, received)) if ratings.num_rows else pa.table({})
+    def _n_buckets(self) -> int:
+        return min(self.n_blocks, _MAX_BUCKETS)
 
-        delivered = messages.repartitionById(self.n_blocks, "block")
-        return cells.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(run, _MESSAGE)
+    def _with_wide_users(self, answers: DataFrame, objective: Objective) -> DataFrame:
+        if not self.has_wide:
+            return answers
+        answers = checkpoint(answers)
+        send = partial(_user_sums, objective=objective)
+        sums = self._in_blocks(answers, send, _SUMS, wide_only=True)
+        return answers.union(self._add_up(sums, lambda sums, total: (sums, total)))
+
+    def _in_blocks(
+        self, answers: DataFrame, work: Callable, schema: str, wide_only: bool = False
+    ) -> DataFrame:
+        def run(cell: pa.Table, received: pa.Table) -> pa.Table:
+            return work(Block(cell, received)) if cell.num_rows else pa.table({})
+
+        cells = self.cells.where(f"wide_only = {wide_only}").select("block", "ratings")
+        delivered = answers.repartitionById(self.n_blocks, "block")
+        return cells.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(run, schema)
 
     def _add_up(self, sums: DataFrame, solve: Callable) -> DataFrame:
-        address = F.when(F.col("kind") == _TOTAL, F.col("key").cast("int"))
+        address = f"int(IF(kind = '{_TOTAL}', key, pmod(xxhash64(key), {self._n_buckets()})))"
         return (
-            sums.withColumn("bucket", address.otherwise(bucket(self.n_buckets, "key")))
-            .repartitionById(self.n_buckets, "bucket")
+            sums.selectExpr("*", f"{address} AS bucket")
+            .repartitionById(self._n_buckets(), "bucket")
             .groupBy("bucket")
-            .applyInArrow(lambda received: _reply(received, solve), _MESSAGE)
+            .applyInArrow(lambda received: _answer(received, solve), _ANSWERS)
         )
 
 
-def _messages(kind: str, keys: np.ndarray, blocks, values: np.ndarray, is_first=False) -> pa.Table:
-    return pa.table(
-        {
-            "kind": pa.repeat(kind, len(keys)),
-            "key": keys,
-            "block": np.full(len(keys), blocks, np.int32),
-            "is_first": np.full(len(keys), is_first),
-            "values": to_lists(values),
-        }
-    )
+def _pack_ratings(ratings: pa.Table) -> pa.Table:
+    """A row for the whole block and, if it has wide users, one for their ratings alone."""
+    ratings = ratings.sort_by([("user_index", "ascending"), ("game_index", "ascending")])
+    cells = []
+    for wide_only, rows in ((False, ratings), (True, ratings.filter(ratings["is_wide"]))):
+        if rows.num_rows:
+            users, games = (np.unique(rows[index], return_inverse=True) for index in INDICES)
+            place = {"block": rows["block"][:1], "wide_only": [wide_only]}
+            content = {"games": [games[0]], "ratings": [pack(*users, *games, rows["target"])]}
+            cells.append(pa.table(place | content))
+    return pa.concat_tables(cells)
 
 
-def _total(messages: pa.Table) -> np.ndarray:
-    shares = rows_with(messages, "kind", _TOTAL).sort_by([("key", "ascending"), ("block", "ascending")])
-    return to_matrix(shares["values"]).sum(axis=0) if shares.num_rows else np.zeros(1)
+def _addressed(kind: str, keys: np.ndarray, blocks: np.ndarray | int, **content) -> pa.Table:
+    address = {"key": keys, "block": np.full(len(keys), blocks, np.int32)}
+    return pa.table({"kind": pa.repeat(kind, len(keys)), **address, **content})
 
 
 def _solve_users(block: Block, objective: Objective) -> np.ndarray:
@@ -194,39 +220,48 @@ def _solve_users(block: Block, objective: Objective) -> np.ndarray:
     return objective.solve_users(sums, block.game_total)
 
 
-def _send_user_sums(block: Block, objective: Objective) -> pa.Table:
-    return _messages(_USER, block.user_keys, block.number, objective.user_sums(block))
+def _user_sums(block: Block, objective: Objective) -> pa.Table:
+    sums = to_blobs(objective.user_sums(block))
+    return _addressed(_USER, block.user_keys, block.number, sums=sums)
 
 
-def _send_users(block: Block, objective: Objective) -> pa.Table:
+def _users(block: Block, objective: Objective) -> pa.Table:
     is_first = np.ones(block.n_users, bool)
     is_first[positions(block.wide_users["key"], block.user_keys)] = block.wide_users["is_first"]
-    return _messages(_USER, block.user_keys, block.number, _solve_users(block, objective), is_first)
+    values = to_lists(_solve_users(block, objective)[is_first])
+    return pa.table({"user_index": block.user_keys[is_first], "values": values})
 
 
-def _send_game_sums(block: Block, objective: Objective, n_buckets: int) -> pa.Table:
+def _game_sums(block: Block, objective: Objective, n_buckets: int) -> pa.Table:
     sums, share = objective.game_sums(block, _solve_users(block, objective))
-    shares = _messages(_TOTAL, np.arange(n_buckets), block.number, np.tile(share, (n_buckets, 1)))
-    return pa.concat_tables([_messages(_GAME, block.game_keys, block.number, sums), shares])
+    shares = to_blobs(np.tile(share, (n_buckets, 1)))
+    return pa.concat_tables(
+        [
+            _addressed(_GAME, block.game_keys, block.number, sums=to_blobs(sums)),
+            _addressed(_TOTAL, np.arange(n_buckets), block.number, sums=shares),
+        ]
+    )
 
 
-def _reply(received: pa.Table, solve: Callable) -> pa.Table:
+def _answer(received: pa.Table, solve: Callable) -> pa.Table:
     """Add up each key's sums, always in the same order, and answer every block that sent some."""
-    is_total = np.asarray(received["kind"]) == _TOTAL
-    sent = received.filter(~is_total).sort_by([("key", "ascending"), ("block", "ascending")])
+    received = received.sort_by([("key", "ascending"), ("block", "ascending")])
+    is_share = np.asarray(pc.equal(received["kind"], _TOTAL))
+    sent, shares = received.filter(~is_share), received.filter(is_share)
     if not sent.num_rows:
         return pa.table({})
     keys = np.asarray(sent["key"])
     is_first = np.r_[True, keys[1:] != keys[:-1]]
-    sums = np.add.reduceat(to_matrix(sent["values"]), np.flatnonzero(is_first))
-    values, share = solve(sums, _total(received))
-    answers = values[np.cumsum(is_first) - 1]
-    askers = np.sort(received["block"].filter(is_total))
-    bucket_keys = np.full(len(askers), received["bucket"][0].as_py())
-    shares = np.tile(share, (len(askers), 1))
+    sums = np.add.reduceat(from_blobs(sent["sums"]), np.flatnonzero(is_first))
+    values, share = solve(sums, from_blobs(shares["sums"]).sum(axis=0))
+
+    def reply(to: pa.Table, is_first: np.ndarray, values: np.ndarray) -> pa.Table:
+        address = {name: to[name] for name in ("kind", "key", "block")}
+        return pa.table({**address, "is_first": is_first, "values": to_lists(values)})
+
     return pa.concat_tables(
         [
-            _messages(sent["kind"][0].as_py(), keys, sent["block"], answers, is_first),
-            _messages(_TOTAL, bucket_keys, askers, shares, np.arange(len(askers)) == 0),
+            reply(sent, is_first, values[np.cumsum(is_first) - 1]),
+            reply(shares, np.arange(len(shares)) == 0, np.tile(share, (len(shares), 1))),
         ]
     )

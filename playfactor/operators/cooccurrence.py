@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import best_per_owner, positions, spans
+from playfactor.functions.arrays import best_per_owner, positions, spans, where_true
 from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import number_rows, top_per_group
 from playfactor.operators.splits import is_train, is_val
@@ -41,16 +41,23 @@ def most_co_played(pairs: DataFrame, limit: int, min_common: int) -> DataFrame:
     tiles, crowded = _tiled(rows, games.measures["n_ratings"] or 0)
     overlaps = tiles.groupBy(_SHARD).applyInArrow(
         lambda tile: _overlaps(_Tile(tile, min_common), limit, min_common),
-        "game_id bigint, other_id bigint, n_common bigint",
+        "game_id bigint, other_id bigint, n_common bigint, is_whole boolean",
     )
     if crowded:
-        overlaps = overlaps.groupBy("game_id", "other_id").agg(F.sum("n_common").alias("n_common"))
-    others = games.for_join().selectExpr("game_id AS other_id", "game AS other_game", "count AS other")
+        pair = "least(game_id, other_id) AS a", "greatest(game_id, other_id) AS b"
+        # A whole tile may report a pair from both sides; each shard reports its part once.
+        total = F.expr("coalesce(max(IF(is_whole, n_common, NULL)), sum(n_common)) AS n_common")
+        both_ways = "stack(2, a, b, b, a) AS (game_id, other_id)"
+        summed = overlaps.selectExpr("*", *pair).groupBy("a", "b").agg(total)
+        overlaps = summed.selectExpr(both_ways, "n_common")
+    others = games.for_join().selectExpr(
+        "game_id AS other_id", "game AS other_game", "count AS other_count"
+    )
     similar = (
         overlaps.where(F.col("n_common") >= min_common)
         .join(games.for_join(), "game_id")
         .join(others, "other_id")
-        .withColumn("similarity", F.expr("n_common / (count + other - n_common)"))
+        .withColumn("similarity", F.expr("n_common / (count + other_count - n_common)"))
     )
     best = top_per_group(similar, ["game_id"], [F.desc("similarity"), "other_game"], limit)
     return best.select("game", "place", "other_game", "n_common", "similarity")
@@ -67,8 +74,8 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
     # To matter, a game needs a row from the user who asks and one from a user who links it.
     games = _number_games(counted.where("count >= 2 AND length > 0"), "game_index")
     rows = ratings.join(games.for_join(), "game_index").select(
-        F.col("user_index").cast("bigint").alias("user"),
-        F.col("game_index").cast("bigint"),
+        F.col("user_index").alias("user"),
+        *(F.col(index).cast("bigint") for index in INDICES),
         "game_id",
         is_val().alias("asks"),
         "rating",
@@ -109,19 +116,24 @@ def _number_games(counted: DataFrame, game: str) -> Stored:
     by_popularity = number_rows(counted, [F.desc("count"), game], "game_id").rows
     block = F.expr(f"game_id DIV {size}")
     within = F.row_number().over(Window.partitionBy(block).orderBy(game)) - 1
-    return store(by_popularity.withColumn("game_id", block * size + within), n_ratings=F.sum("count"))
+    numbered = by_popularity.withColumn("game_id", block * size + within)
+    return store(numbered, n_ratings=F.sum("count"))
 
 
 def _tiled(rows: DataFrame, n_rows: int) -> tuple[DataFrame, Stored | None]:
-    """Each row once per block its ``user`` has a game in; and the crowded tiles, if any."""
+    """Each row once per block its ``user`` has a game in; and the crowded tiles, if any.
+
+    Users are renumbered on the way, as a number is cheaper to copy than a name.
+    """
     block_rows = Limit.BLOCK_ROWS.of(rows)
     rows = rows.withColumn("block", F.expr(f"int(game_id DIV {Limit.TILE_GAMES.of(rows)})"))
     touched = rows.select("user", "block").distinct()
-    blocks = lookup(touched.groupBy("user").agg(F.collect_list("block").alias("blocks")))
-    # Spreading the rows by pair first lets many tasks share the copying of one account's rows.
-    listed = checkpoint(rows.join(blocks, "user").repartition("user", "game_id"))
-    tiles = listed.select(*rows.columns, F.explode("blocks").alias("other")).selectExpr(
-        *rows.columns, "least(block, other) AS low", "greatest(block, other) AS high"
+    users = touched.groupBy("user").agg(F.collect_list("block").alias("blocks"))
+    users = lookup(users.withColumn("number", F.monotonically_increasing_id()))
+    tiles = (
+        rows.join(users, "user")
+        .withColumns({"user": F.col("number"), "other": F.explode("blocks")})
+        .selectExpr(*rows.columns, "least(block, other) AS low", "greatest(block, other) AS high")
     )
     if n_rows > block_rows:
         shards = F.ceil(F.count("*") / block_rows).cast("int").alias("shards")
@@ -143,6 +155,11 @@ class _Half(NamedTuple):
     def column(self, name: str) -> np.ndarray:
         return np.asarray(self.rows[name])
 
+    def per_game(self, name: str) -> np.ndarray:
+        values = np.empty(len(self.game_ids))
+        values[self.slots] = self.column(name)
+        return values
+
     def where(self, mask: np.ndarray) -> "_Half":
         return _Half(self.rows.filter(mask), self.users[mask], self.slots[mask], self.game_ids)
 
@@ -182,7 +199,7 @@ def _same_user(left: _Half, right: _Half) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _product(left: _Half, right: _Half, weight: str | None = None) -> np.ndarray:
-    """For each left and right game, the sum over common users of their weights' product, or of 1."""
+    """For each left and right game, the sum over common users of the weights' product, or of 1."""
     matrix = np.zeros((len(left.game_ids), len(right.game_ids)))
     weights = (left.column(weight), right.column(weight)) if weight else None
     for a, b in _same_user(left, right):
@@ -192,25 +209,32 @@ def _product(left: _Half, right: _Half, weight: str | None = None) -> np.ndarray
 
 
 def _overlaps(tile: _Tile, limit: int, min_common: int) -> pa.Table:
-    """Counts of common players: each game's best if the tile is whole, otherwise all."""
+    """Counts of common players: each game's best from a whole tile, every pair from a shard."""
+
+    def counts(own: _Half, other: _Half, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.Table:
+        ids = {"game_id": own.game_ids[a], "other_id": other.game_ids[b]}
+        is_whole = np.full(len(n), tile.is_whole)
+        return pa.table({**ids, "n_common": n.astype(np.int64), "is_whole": is_whole})
+
+    low, high = tile.halves
+    product = _product(low, high)
+    if not tile.is_whole:
+        a, b = where_true((product > 0) & (low.game_ids[:, None] < high.game_ids))
+        return counts(low, high, a, b, product[a, b])
     found = []
-    for own, other, matrix in tile.directions(_product(*tile.halves)):
-        differ = own.game_ids[:, None] != other.game_ids
-        a, b = np.nonzero(differ & (matrix >= (min_common if tile.is_whole else 1)))
-        common = matrix[a, b].astype(np.int64)
-        if tile.is_whole:
-            players, other_players = np.empty(matrix.shape[0]), np.empty(matrix.shape[1])
-            players[own.slots], other_players[other.slots] = own.column("count"), other.column("count")
-            best, _ = best_per_owner(a, common / (players[a] + other_players[b] - common), b, limit)
-            a, b, common = a[best], b[best], common[best]
-        found.append({"game_id": own.game_ids[a], "other_id": other.game_ids[b], "n_common": common})
-    return pa.concat_tables(map(pa.table, found))
+    for own, other, matrix in tile.directions(product):
+        a, b = where_true((matrix >= min_common) & (own.game_ids[:, None] != other.game_ids))
+        common = matrix[a, b]
+        either = own.per_game("count")[a] + other.per_game("count")[b] - common
+        best, _ = best_per_owner(a, common / either, b, limit)
+        found.append(counts(own, other, a[best], b[best], common[best]))
+    return pa.concat_tables(found)
 
 
 def _partial_cosines(rows: pa.Table) -> pa.Table:
     tile = _Tile(rows, 1)
     matrix = _product(*tile.halves, "unit")
-    a, b = np.nonzero(matrix)
+    a, b = where_true(matrix != 0)
     low, high = (np.full(len(a), block, np.int32) for block in tile.blocks)
     ids = {"a": tile.halves[0].game_ids[a], "b": tile.halves[1].game_ids[b]}
     return pa.table({"low": low, "high": high, **ids, "cosine": matrix[a, b]})
@@ -241,7 +265,7 @@ def _votes(rows: pa.Table, summed: pa.Table | None) -> pa.Table:
             cosine = np.maximum(cosines[asked.slots[a], rated.slots[b]], 0)
             for total, terms in zip(totals, (np.sign(cosine), cosine, cosine * ratings[b])):
                 np.add.at(total, a, terms)
-        pair = {"user_index": asked.rows["user"], "game_index": asked.rows["game_index"]}
+        pair = {index: asked.rows[index] for index in INDICES}
         sums = {"n": n.astype(np.int64), "weight": weight, "weighted": weighted}
         found.append(pa.table(pair | sums).filter(n > 0))
     return pa.concat_tables(found)

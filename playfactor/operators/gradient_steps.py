@@ -1,6 +1,6 @@
 """One simultaneous gradient step for a whole model, averaged over each user's and game's rows.
 
-These are the updates of :mod:`playfactor.operators.sgd` as a single aggregation. The two agree
+These are the updates of :mod:`playfactor.operators.visits` as a single aggregation. The two agree
 when no two rows share a user or a game.
 """
 
@@ -32,7 +32,9 @@ def step_biases(model: FactorModel, train: DataFrame, settings: Training = Train
     )
 
 
-def step_factors(model: FactorModel, train: DataFrame, settings: Training = Training()) -> DataFrame:
+def step_factors(
+    model: FactorModel, train: DataFrame, settings: Training = Training()
+) -> DataFrame:
     """Every vector of ``factors`` after one step at the first epoch's rate."""
     other = F.when(USER.matches(), F.col("game_factors")).otherwise(F.col("user_factors"))
     means = ", ".join(f"avg(error * other[{dim}])" for dim in range(model.latent_factors))

@@ -74,12 +74,25 @@ def remap_parameters(
     parameters: DataFrame, ratings: DataFrame, counted: DataFrame, side: Side
 ) -> DataFrame:
     """Number the ``counted`` names afresh and bring along the parameters of those a model knows."""
-    known = name_to_index(ratings, side).join(parameters.drop(side.name), side.index)
     fresh = index_by_frequency(counted, side, "frequency").rows
-    return fresh.join(known.withColumnRenamed(side.index, "old_index"), side.name, "left").select(
+    return fresh.join(_by_name(parameters, ratings, side), side.name, "left").select(
         F.col(side.name).alias("name"),
         F.col(side.index).alias("new_index"),
         "old_index",
         "factors",
         F.coalesce("bias", F.lit(0.0)).alias("bias"),
     )
+
+
+def carry_parameters(
+    parameters: DataFrame, old_ratings: DataFrame, new_ratings: DataFrame, side: Side
+) -> DataFrame:
+    """The parameters of the names in both sets of ratings, under their new ``model_index``."""
+    known = _by_name(parameters, old_ratings, side)
+    carried = name_to_index(new_ratings, side).join(known, side.name)
+    return carried.selectExpr(f"bigint({side.index}) AS model_index", "factors", "bias")
+
+
+def _by_name(parameters: DataFrame, ratings: DataFrame, side: Side) -> DataFrame:
+    known = name_to_index(ratings, side).join(parameters.drop(side.name), side.index)
+    return known.withColumnRenamed(side.index, "old_index")

@@ -1,9 +1,9 @@
-"""How good a model's lists are: against the holdout, against later plays, and across the catalogue."""
+"""How good a model's lists are: against the holdout, later plays and the whole catalogue."""
 
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.times import utc_date
@@ -14,7 +14,7 @@ from playfactor.operators.scoring import KnownNames
 from playfactor.operators.search import count_better
 from playfactor.operators.splits import is_train, is_val
 from playfactor.runtime import checkpoint, store
-from playfactor.sides import GAME, INDICES, SIDES, USER
+from playfactor.sides import GAME, INDICES, USER
 
 
 def holdout_metrics(model: FactorModel, ratings: DataFrame, limit: int = 10) -> DataFrame:
@@ -66,19 +66,22 @@ def exposure(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFr
     )
     rated = ratings.groupBy("game_index").agg(F.count("*").alias("n_ratings"))
     counts = model.games.select("game_index").join(listed, "game_index", "left")
-    shares = {"exposure_share": "n_listed", "rating_share": "n_ratings"}
     games = store(
         counts.join(rated, "game_index", "left").fillna(0),
-        **{count: F.sum(count) for count in shares.values()},
-    )
-    return games.rows.withColumns(
-        {share: F.try_divide(count, F.lit(games.measures[count] or 0)) for share, count in shares.items()}
+        n_listed=F.sum("n_listed"),
+        n_ratings=F.sum("n_ratings"),
     )
 
+    def share(count: str) -> Column:
+        return F.try_divide(count, F.lit(games.measures[count] or 0))
+
+    shares = {"exposure_share": share("n_listed"), "rating_share": share("n_ratings")}
+    return games.rows.withColumns(shares)
+
 
 def backtest(model: FactorModel, ratings: DataFrame, feed: DataFrame, limit: int = 10) -> DataFrame:
     """Per day, how many of the unrated games that users began to play were in their lists."""
-    names = KnownNames.of(ratings, {side: model.table(side).select(side.index) for side in SIDES})
+    names = KnownNames.indices(ratings, model.table)
     discoveries = checkpoint(
         names.resolve(feed.where(is_play()), "inner")
         .groupBy(INDICES)

@@ -1,5 +1,6 @@
 """The biased factor model: ``mean + user bias + game bias + user factors . game factors``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,12 @@ class FactorModel:
     @classmethod
     def of(cls, parameters: DataFrame, mean_rating: float, latent_factors: int) -> "FactorModel":
         """The model whose two sides are stacked in ``parameters``."""
-        users, games = (
-            parameters.where(side.matches()).drop("side").withColumnRenamed("model_index", side.index)
-            for side in SIDES
-        )
-        return cls(users, games, mean_rating, latent_factors)
+
+        def table(side: Side) -> DataFrame:
+            rows = parameters.where(side.matches()).drop("side")
+            return rows.withColumnsRenamed({"model_index": side.index, "name": side.name})
+
+        return cls(table(USER), table(GAME), mean_rating, latent_factors)
 
     def table(self, side: Side) -> DataFrame:
         """One side's rows."""
@@ -56,7 +58,7 @@ class FactorModel:
         """The unclipped prediction for a row that has the terms of both sides."""
         return self.mean_rating + F.col("user_bias") + F.col("game_bias") + self.interaction()
 
-    def predict(self, pairs: DataFrame, how: str = "inner", keys: tuple[str, ...] = ()) -> DataFrame:
+    def predict(self, pairs: DataFrame, how: str = "inner", keys: Sequence[str] = ()) -> DataFrame:
         """Add the terms and the ``prediction`` to index pairs.
 
         With ``how="left"``, pairs outside the model stay and get nulls. ``keys`` are further join
@@ -80,13 +82,22 @@ class FactorModel:
         return replace(self, users=named(USER), games=named(GAME))
 
 
-def starting_factors(settings: Training) -> Column:
-    """Normal factors that depend only on the seed and a row's ``side`` and ``model_index``."""
-    return normal_vector(settings.seed, settings.latent_factors, settings.init_std, *MEMBER)
+def starting_parameters(
+    members: DataFrame, settings: Training = Training(), known: DataFrame | None = None
+) -> DataFrame:
+    """For each ``side`` and ``model_index``, its ``known`` parameters or else new ones.
+
+    New ones are a zero bias and normal factors that depend only on the seed, side and index.
+    """
+    factors = normal_vector(settings.seed, settings.latent_factors, settings.init_std, *MEMBER)
+    members, bias = members.select(MEMBER), F.lit(0.0)
+    if known is not None:
+        members = members.join(known, MEMBER, "left")
+        factors, bias = F.coalesce("factors", factors), F.coalesce("bias", bias)
+    return members.select(*MEMBER, factors.alias("factors"), bias.alias("bias"))
 
 
-def starting_parameters(members: DataFrame, settings: Training = Training()) -> DataFrame:
-    """Random factors and a zero bias for each ``side`` and ``model_index``."""
-    return members.select(
-        *MEMBER, starting_factors(settings).alias("factors"), F.lit(0.0).alias("bias")
-    )
+def per_dimension(parameters: DataFrame) -> DataFrame:
+    """One row for each number of ``factors``, as ``dim`` and ``factor`` in that column's place."""
+    spread = F.posexplode("factors").alias("dim", "factor")
+    return parameters.select([spread if name == "factors" else name for name in parameters.columns])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.numeric import dot, norm
+from playfactor.functions.randomness import bucket
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ratings import is_play
 from playfactor.operators.search import best_matches
-from playfactor.runtime import checkpoint, lookup
+from playfactor.runtime import Limit, checkpoint, parts, store
 from playfactor.sides import GAME, INDICES, USER, Side
 
 
@@ -48,8 +49,8 @@ def _top(
     model: FactorModel, rated: DataFrame, owner: Side, listed: Side, limit: int, alignment: float
 ) -> DataFrame:
     blocked = rated.selectExpr(f"{owner.index} AS query", f"{listed.index} AS target")
-    matches = best_matches(as_points(model, owner), as_points(model, listed), limit, blocked, alignment)
-    return matches.selectExpr(
+    queries, targets = as_points(model, owner), as_points(model, listed)
+    return best_matches(queries, targets, limit, blocked, alignment).selectExpr(
         f"query AS {owner.index}", "place", f"target AS {listed.index}", "score AS prediction"
     )
 
@@ -59,23 +60,29 @@ def explain(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFra
 
     A rating meets one list, so the work is the number of ratings times the length of a list.
     """
-    per_user = lists.groupBy("user_index").agg(F.collect_list("game_index").alias("listed"))
-    per_user = checkpoint(per_user)
+    per_user = store(lists.groupBy("user_index").agg(F.collect_list("game_index").alias("listed")))
     games = model.games.select("game_index", "factors", norm("factors").alias("length"))
-    games = lookup(games.where("length > 0"))
+    games = store(games.where("length > 0"))
+    # With a user's ratings side by side, the best reason is known before anything more is shuffled.
+    piece = bucket(parts(games.n_rows, Limit.GROUP_ROWS.of(ratings)), "because_index")
+    rated = (
+        ratings.join(games.for_join(), "game_index", "left_semi")
+        .selectExpr("user_index", "game_index AS because_index", "rating")
+        .repartition("user_index", piece)
+    )
+    rated_games = games.for_join().toDF("because_index", "rated_factors", "rated_length")
     cosine = dot("factors", "rated_factors", model.latent_factors) / F.expr("length * rated_length")
     # Inverting the bits reverses the order of indices, so one maximum also breaks the ties.
     candidate = F.struct(cosine.alias("similarity"), F.expr("~because_index AS inverted"), "rating")
     reasons = (
-        ratings.selectExpr("user_index", "game_index AS because_index", "rating")
-        .join(per_user, "user_index")
-        .join(games.toDF("because_index", "rated_factors", "rated_length"), "because_index")
+        rated.join(per_user.for_join(), "user_index")
+        .join(rated_games, "because_index")
         .withColumn("game_index", F.explode("listed"))
-        .join(games, "game_index")
+        .join(games.for_join(), "game_index")
         .select(*INDICES, candidate.alias("reason"))
     )
     return (
-        per_user.select("user_index", F.explode("listed").alias("game_index"))
+        per_user.rows.select("user_index", F.explode("listed").alias("game_index"))
         .unionByName(reasons, allowMissingColumns=True)
         .groupBy(INDICES)
         .agg(F.max("reason").alias("best"))

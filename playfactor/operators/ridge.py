@@ -17,8 +17,8 @@ from playfactor.settings import Training
 
 def moments(owners: np.ndarray, n_owners: int, *columns: np.ndarray) -> np.ndarray:
     """One row of moments for each owner."""
-    products = zip(*np.triu_indices(len(columns)))
-    return np.column_stack([np.bincount(owners, columns[a] * columns[b], n_owners) for a, b in products])
+    products = (columns[a] * columns[b] for a, b in zip(*np.triu_indices(len(columns))))
+    return np.array([np.bincount(owners, product, n_owners) for product in products]).T
 
 
 def unfold(triangles: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ def solve(matrices: np.ndarray, right_sides: np.ndarray, penalties: np.ndarray)
 
 
 def fit_against_fixed(
-    rows: DataFrame, key: str, mean_rating: float, latent_factors: int, settings: Training
+    rows: DataFrame, key: str, mean_rating: float, settings: Training
 ) -> DataFrame:
     """The best ``factors`` and ``bias`` for each ``key``, with its ``n_ratings``.
 
@@ -45,6 +45,7 @@ def fit_against_fixed(
     penalties of ``settings`` are set against the mean squared error. Moments are ordinary sums,
     so a hot key is reduced to one row per task before the shuffle.
     """
+    latent_factors = settings.latent_factors
     columns = [f"factors[{dim}]" for dim in range(latent_factors)]
     columns += ["1D", f"rating - bias - double('{mean_rating}')"]
     sums = ", ".join(f"sum(x{a} * x{b})" for a, b in zip(*np.triu_indices(len(columns))))

@@ -1,5 +1,6 @@
 """Predictions for users and games given by name."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +29,19 @@ class KnownNames:
     tables: dict[Side, Stored]
 
     @classmethod
-    def of(cls, ratings: DataFrame, parameters: dict[Side, DataFrame]) -> "KnownNames":
-        """Look the names up in the ratings that a model was numbered by."""
+    def of(cls, named: dict[Side, DataFrame], parameters: dict[Side, DataFrame]) -> "KnownNames":
+        """Match each side's parameters with a table that has names and indices, such as ratings."""
 
         def known(side: Side) -> Stored:
-            return store(name_to_index(ratings, side).join(parameters[side], side.index))
+            return store(name_to_index(named[side], side).join(parameters[side], side.index))
 
-        return cls(for_sides(ratings.sparkSession, known))
+        return cls(for_sides(named[USER].sparkSession, known))
+
+    @classmethod
+    def indices(cls, ratings: DataFrame, model_side: Callable[[Side], DataFrame]) -> "KnownNames":
+        """The names in the ratings that a model knows, with nothing but their indices."""
+        modelled = {side: model_side(side).select(side.index) for side in SIDES}
+        return cls.of(dict.fromkeys(SIDES, ratings), modelled)
 
     def resolve(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add what is known about each row's user and game."""
@@ -44,12 +51,12 @@ class KnownNames:
 
     def among(self, pairs: DataFrame) -> "KnownNames":
         """Only what a batch of pairs needs, so that a large side is scanned but not shuffled."""
-        return KnownNames(
-            {
-                side: table if table.is_small else store(restrict(table.rows, pairs.select(side.name)))
-                for side, table in self.tables.items()
-            }
-        )
+
+        def needed(side: Side) -> Stored:
+            table = self.tables[side]
+            return table if table.is_small else store(restrict(table.rows, pairs.select(side.name)))
+
+        return KnownNames({side: needed(side) for side in SIDES})
 
 
 @dataclass(frozen=True)
@@ -62,13 +69,8 @@ class Scorer:
     @classmethod
     def of(cls, model: FactorModel, ratings: DataFrame | None = None) -> "Scorer":
         """Take the names from ``ratings``, or without them from a model saved with its names."""
-        if ratings is not None:
-            return cls(model, KnownNames.of(ratings, {side: model.terms(side) for side in SIDES}))
-
-        def known(side: Side) -> Stored:
-            return store(name_to_index(model.table(side), side).join(model.terms(side), side.index))
-
-        return cls(model, KnownNames(for_sides(model.users.sparkSession, known)))
+        named = {side: model.table(side) if ratings is None else ratings for side in SIDES}
+        return cls(model, KnownNames.of(named, {side: model.terms(side) for side in SIDES}))
 
     def among(self, pairs: DataFrame) -> "Scorer":
         """The scorer for one batch of pairs; see :meth:`KnownNames.among`."""
@@ -91,7 +93,7 @@ class Scorer:
         return self.among(pair).score(pair).first()["prediction"]
 
     def score_with_fallback(self, pairs: DataFrame, max_rating: float) -> DataFrame:
-        """Add a ``prediction`` within the scale from whichever terms are known, and its ``basis``."""
+        """Add a ``prediction`` within the scale from the known terms, and its ``basis``."""
         basis = (
             F.when(knows(USER) & knows(GAME), "both")
             .when(knows(USER), "user")

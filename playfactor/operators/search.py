@@ -7,7 +7,6 @@ small. Pairs to leave out go to the one tile that would have scored them.
 """
 
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,22 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import best_per_owner, positions, rows_with, spans, to_matrix
+from playfactor.functions.arrays import (
+    best_per_owner,
+    positions,
+    rows_with,
+    spans,
+    to_matrix,
+    where_true,
+)
 from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import top_per_group
-from playfactor.runtime import Limit, cores, parts, together
+from playfactor.runtime import Limit, cores, parts, store, union_all
 
 _MATCHES = "query bigint, place int, target bigint, score double"
+_COUNTS = "query bigint, target bigint, n_rivals bigint, n_above bigint"
 _QUERY, _TARGET, _BLOCKED, _PROBE = range(4)
 
 # A task scores a strip of at most this many queries, and this many pairs, at a time.
-_STRIP_QUERIES = 256
+_STRIP_QUERIES = 128
 _STRIP_PAIRS = 1 << 21
 # So many times the list's length of promising targets are scored to bound the rest.
 _HEAD_START = 12
-# Matrix products may round a score differently from one position to the next. Scores this close,
+# A matrix product's last digits may vary from one position to the next. Scores this close,
 # relative to their size, are computed again in a fixed order before they are compared.
-_ROUNDING = 1e-12
+_CLOSE = 1e-12
 
 
 def best_matches(
@@ -40,15 +47,40 @@ def best_matches(
     blocked: DataFrame | None = None,
     alignment: float = 1.0,
 ) -> DataFrame:
-    """Each ``query``'s best targets as ``place``, ``target`` and ``score``; ties to the smaller key.
+    """Each ``query``'s best as ``place``, ``target`` and ``score``; ties go to the smaller key.
 
     ``blocked`` lists pairs of ``query`` and ``target`` to leave out. A target is skipped when it
     could not make the list even if its cosine with the query were ``alignment``. At 1 that loses
     nothing; below 1 it skips more and may miss a few.
     """
-    grid = _Grid.for_(queries, targets, blocked)
-    matches = search_tiles(grid.rows(queries, targets, blocked), grid.n_tiles, limit, alignment)
-    return matches if grid.shards == 1 else merge_matches(matches, limit)
+    blocks, shards = _grid_size(queries, targets, blocked)
+    rows = _Grid(F.lit(blocks), F.lit(shards)).rows(queries, targets, blocked)
+    matches = _in_tiles(rows, blocks * shards, lambda t: _search(t, limit, alignment), _MATCHES)
+    return matches if shards == 1 else merge_matches(matches, limit)
+
+
+def matches_within_cells(
+    queries: DataFrame, targets: DataFrame, n_cells: int, limit: int
+) -> DataFrame:
+    """The best matches of each query in each ``cell`` it is listed under, not yet merged.
+
+    A crowded cell is cut into a grid of its own.
+    """
+    group_rows = Limit.GROUP_ROWS.of(queries)
+    both = queries.selectExpr("cell", "true AS asks").union(targets.selectExpr("cell", "false"))
+    sizes = store(
+        both.groupBy("cell").agg(
+            F.expr(f"int(count_if(asks) DIV {group_rows} + 1) AS blocks"),
+            F.expr(f"int(count_if(NOT asks) DIV {group_rows} + 1) AS shards"),
+            F.count("*").alias("size"),
+        ),
+        size=F.sum("size"),
+    )
+    queries, targets = (rows.join(sizes.for_join(), "cell") for rows in (queries, targets))
+    rows = _Grid(F.col("blocks"), F.col("shards")).rows(queries, targets)
+    rows = rows.selectExpr("key", "vector", "offset", "role", f"cell + {n_cells}L * tile AS tile")
+    n_tasks = max(cores(rows), parts(sizes.measures["size"], Limit.BLOCK_ROWS.of(rows)))
+    return _in_tiles(rows, n_tasks, lambda tile: _search(tile, limit, 1.0), _MATCHES)
 
 
 def merge_matches(matches: DataFrame, limit: int) -> DataFrame:
@@ -63,74 +95,75 @@ def count_better(
 
     ``n_rivals`` counts the query's targets that are not blocked, ``n_above`` those scoring higher.
     """
-    grid = _Grid.for_(queries, targets, blocked)
-    asked = probes.select(F.col("query").alias("key"), "target", F.col("score").alias("offset"))
-    rows = [*grid.rows(queries, targets, blocked), spread_queries(asked, *grid.columns(), role=_PROBE)]
-    schema = "query bigint, target bigint, n_rivals bigint, n_above bigint"
-    counts = _in_tiles(rows, grid.n_tiles, _count_in_tile, schema)
-    if grid.shards == 1:
+    blocks, shards = _grid_size(queries, targets, blocked)
+    grid = _Grid(F.lit(blocks), F.lit(shards))
+    asked = probes.selectExpr("query AS key", "target", "score AS offset")
+    rows = union_all([grid.rows(queries, targets, blocked), grid.to_every_shard(asked, _PROBE)])
+    counts = _in_tiles(rows, blocks * shards, _count, _COUNTS)
+    if shards == 1:
         return counts
-    return counts.groupBy("query", "target").agg(*(F.sum(n).alias(n) for n in ("n_rivals", "n_above")))
+    totals = (F.sum(count).alias(count) for count in ("n_rivals", "n_above"))
+    return counts.groupBy("query", "target").agg(*totals)
+
+
+def _grid_size(
+    queries: DataFrame, targets: DataFrame, blocked: DataFrame | None
+) -> tuple[int, int]:
+    """Enough blocks and shards to keep every tile within the limits and every core busy."""
+    tables = {_QUERY: queries, _TARGET: targets, _BLOCKED: blocked}
+    roles = [rows.selectExpr(f"{role} role") for role, rows in tables.items() if rows is not None]
+    counts = (F.expr(f"count_if(role = {role})") for role in tables)
+    n_queries, n_targets, n_blocked = union_all(roles).agg(*counts).first()
+    shards = parts(n_targets, Limit.GROUP_ROWS.of(targets))
+    blocks = max(
+        parts(n_queries, Limit.GROUP_ROWS.of(queries)),
+        parts(n_blocked / shards, Limit.BLOCK_ROWS.of(queries)),
+        min(cores(queries) // shards, parts(n_queries, _STRIP_QUERIES)),
+    )
+    return blocks, shards
 
 
-def spread_queries(rows: DataFrame, blocks: Column, shards: Column, role: int = _QUERY) -> DataFrame:
-    """A copy of each query for every shard, with its ``tile`` in a grid of the given size."""
-    first = bucket(blocks, F.lit("block"), "key") * shards
-    tiles = F.explode(F.sequence(first, first + shards - 1))
-    return rows.select("*", F.lit(role).alias("role"), tiles.alias("tile"))
-
-
-def spread_targets(rows: DataFrame, blocks: Column, shards: Column) -> DataFrame:
-    """A copy of each target for every block, with its ``tile`` in a grid of the given size."""
-    tiles = F.explode(F.sequence(bucket(shards, "key"), blocks * shards - 1, shards))
-    return rows.select("*", F.lit(_TARGET).alias("role"), tiles.alias("tile"))
-
-
-def search_tiles(rows: list[DataFrame], n_tasks: int, limit: int, alignment: float = 1.0) -> DataFrame:
-    """The best matches within each tile of spread queries and targets."""
-    return _in_tiles(rows, n_tasks, lambda tile: _search_tile(tile, limit, alignment), _MATCHES)
+class _Grid(NamedTuple):
+    """Gives rows their ``role`` and the ``tile`` of their block and shard."""
 
+    blocks: Column
+    shards: Column
 
-class _Grid(NamedTuple):
-    blocks: int
-    shards: int
-
-    @classmethod
-    def for_(cls, queries: DataFrame, targets: DataFrame, blocked: DataFrame | None) -> "_Grid":
-        n_queries, n_targets, n_blocked = together(
-            queries.sparkSession, queries.count, targets.count, int if blocked is None else blocked.count
-        )
-        group_rows = Limit.GROUP_ROWS.of(queries)
-        shards = parts(n_targets, group_rows)
-        blocks = max(
-            parts(n_queries, group_rows),
-            parts(n_blocked / shards, Limit.BLOCK_ROWS.of(queries)),
-            min(cores(queries) // shards, parts(n_queries, _STRIP_QUERIES)),
-        )
-        return cls(blocks, shards)
-
-    @property
-    def n_tiles(self) -> int:
-        return self.blocks * self.shards
-
-    def columns(self) -> tuple[Column, Column]:
-        return F.lit(self.blocks), F.lit(self.shards)
-
-    def rows(self, queries: DataFrame, targets: DataFrame, blocked: DataFrame | None) -> list[DataFrame]:
-        rows = [spread_queries(queries, *self.columns()), spread_targets(targets, *self.columns())]
+    def rows(
+        self, queries: DataFrame, targets: DataFrame, blocked: DataFrame | None = None
+    ) -> DataFrame:
+        last = self.blocks * self.shards - 1
+        every_block = F.explode(F.sequence(bucket(self.shards, "key"), last, self.shards))
+        placed = [self.to_every_shard(queries, _QUERY), self._place(targets, _TARGET, every_block)]
         if blocked is not None:
             # Without absent targets, a query blocks at most one shard's worth of pairs in a tile.
             present = blocked.join(targets.selectExpr("key AS target"), "target", "left_semi")
-            first = bucket(self.blocks, F.lit("block"), "key") * self.shards
-            keyed = present.selectExpr("bigint(query) AS key", "bigint(target) AS target")
-            placed = {"role": F.lit(_BLOCKED), "tile": first + bucket(self.shards, "target")}
-            rows.append(keyed.withColumns(placed))
-        return rows
+            pairs = present.selectExpr("bigint(query) AS key", "bigint(target) AS target")
+            tile = self._first_tile() + bucket(self.shards, "target")
+            placed.append(self._place(pairs, _BLOCKED, tile))
+        return union_all(placed)
+
+    def to_every_shard(self, rows: DataFrame, role: int) -> DataFrame:
+        first = self._first_tile()
+        return self._place(rows, role, F.explode(F.sequence(first, first + self.shards - 1)))
+
+    def _first_tile(self) -> Column:
+        return bucket(self.blocks, F.lit("block"), "key") * self.shards
 
+    @staticmethod
+    def _place(rows: DataFrame, role: int, tile: Column) -> DataFrame:
+        return rows.select("*", F.lit(role).alias("role"), tile.alias("tile"))
 
-def _in_tiles(rows: list[DataFrame], n_tasks: int, work: Callable, schema: str) -> DataFrame:
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), rows)
-    return stacked.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(work, schema)
+
+def _in_tiles(rows: DataFrame, n_tasks: int, work: Callable, schema: str) -> DataFrame:
+    # Spark's Arrow writer takes quadratic time over a run of null arrays, but not of empty ones.
+    vector, task = F.coalesce("vector", F.array()), F.expr(f"int(tile % {n_tasks})")
+    return (
+        rows.withColumns({"vector": vector, "task": task})
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
+        .applyInArrow(work, schema)
+    )
 
 
 class _Points:
@@ -148,16 +181,22 @@ class _Points:
 
 
 class _Tile:
-    """One block of queries against one shard of targets."""
+    """One block of queries against one shard of targets.
+
+    ``slack`` is more than two ways of computing one of its scores can differ by.
+    """
 
     def __init__(self, rows: pa.Table):
-        self.queries = _Points(rows_with(rows, "role", _QUERY))
-        self.targets = _Points(rows_with(rows, "role", _TARGET))
-        self.strip_size = min(_STRIP_QUERIES, _STRIP_PAIRS // (len(self.targets) + 1) + 1)
+        self.queries = queries = _Points(rows_with(rows, "role", _QUERY))
+        self.targets = targets = _Points(rows_with(rows, "role", _TARGET))
+        self.strip_size = min(_STRIP_QUERIES, _STRIP_PAIRS // (len(targets) + 1) + 1)
+        largest = queries.norms.max(initial=0) * targets.norms.max(initial=0)
+        largest += sum(np.abs(points.offsets).max(initial=0) for points in (queries, targets))
+        self.slack = _CLOSE * largest
         self.blocked = np.empty((2, 0), np.intp)
         if (pairs := rows_with(rows, "role", _BLOCKED)).num_rows:
-            query = positions(pairs["key"], self.queries.keys)
-            target = positions(pairs["target"], self.targets.keys)
+            query = positions(pairs["key"], queries.keys)
+            target = positions(pairs["target"], targets.keys)
             self.blocked = np.stack([query, target])[:, np.argsort(query)]
 
     def scores(self, strip: slice, chosen: np.ndarray) -> np.ndarray:
@@ -169,52 +208,56 @@ class _Tile:
         scores += self.queries.offsets[strip, None]
         column = np.full(len(self.targets), -1)
         column[chosen] = np.arange(len(chosen))
-        query, target = self.blocked[:, slice(*self.blocked[0].searchsorted([strip.start, strip.stop]))]
+        first, end = self.blocked[0].searchsorted([strip.start, strip.stop])
+        query, target = self.blocked[:, first:end]
         scored = column[target] >= 0
         scores[query[scored] - strip.start, column[target[scored]]] = -np.inf
         return scores
 
     def exact_scores(self, query: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The scores of single pairs, added up in the order of the SQL expression."""
-        products = (a[query] * b[target] for a, b in zip(self.queries.vectors.T, self.targets.vectors.T))
-        return self.queries.offsets[query] + self.targets.offsets[target] + sum(products)
+        components = zip(self.queries.vectors.T, self.targets.vectors.T)
+        product = sum(left[query] * right[target] for left, right in components)
+        return self.queries.offsets[query] + self.targets.offsets[target] + product
+
+    def contenders(self, strip: slice, limit: int, alignment: float) -> np.ndarray:
+        """The most promising targets, and all that could displace them from a query's list."""
+        longest = self.queries.norms[strip].max()
+        reach = self.targets.offsets + alignment * longest * self.targets.norms
+        n_head = min(_HEAD_START * limit, len(reach))
+        head = np.argpartition(reach, -n_head)[-n_head:]
+        to_beat = _kth_best(self.scores(strip, head), limit) - self.queries.offsets[strip]
+        return np.flatnonzero(reach >= min(to_beat.min() - self.slack, reach[head].min()))
+
 
-    def rounding(self, strip: slice) -> float:
-        """More than two ways of computing one of the strip's scores can differ by."""
-        offsets = np.abs(self.queries.offsets[strip]).max() + np.abs(self.targets.offsets).max(initial=0)
-        return _ROUNDING * (offsets + self.queries.norms[strip].max() * self.targets.norms.max(initial=0))
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
-def _search_tile(rows: pa.Table, limit: int, alignment: float) -> pa.Table:
+def _search(rows: pa.Table, limit: int, alignment: float) -> pa.Table:
     tile = _Tile(rows)
     if not len(tile.queries) or not len(tile.targets):
         return pa.table({})
-    last = min(limit, len(tile.targets))
-    n_head = min(_HEAD_START * limit, len(tile.targets))
-    found = []
+    limit, found = min(limit, len(tile.targets)), []
     for strip in spans(len(tile.queries), tile.strip_size):
-        slack = tile.rounding(strip)
-        reach = tile.targets.offsets + alignment * tile.queries.norms[strip].max() * tile.targets.norms
-        head = np.argpartition(reach, -n_head)[-n_head:]
-        floors = np.partition(tile.scores(strip, head), -last, axis=1)[:, -last]
-        needed = min((floors - tile.queries.offsets[strip]).min() - slack, reach[head].min())
-        chosen = np.flatnonzero(reach >= needed)
-
+        chosen = tile.contenders(strip, limit, alignment)
         scores = tile.scores(strip, chosen)
-        floors = np.partition(scores, -last, axis=1)[:, -last, None]
-        query, column = np.nonzero(scores >= np.nan_to_num(floors - slack))
-        query, target = query + strip.start, chosen[column]
+        # A finite bar keeps blocked pairs out even where too few others are left.
+        bar = np.maximum(_kth_best(scores, limit) - tile.slack, np.finfo(float).min)
+        row, column = where_true(scores >= bar[:, None])
+        query, target = strip.start + row, chosen[column]
         exact = tile.exact_scores(query, target)
-        best, places = best_per_owner(query, exact, tile.targets.keys[target], limit)
-        keys = tile.queries.keys[query[best]], tile.targets.keys[target[best]]
-        found.append({"query": keys[0], "place": places, "target": keys[1], "score": exact[best]})
-    return pa.concat_tables(map(pa.table, found))
+        query, target = tile.queries.keys[query], tile.targets.keys[target]
+        best, places = best_per_owner(row, exact, target, limit)
+        found.append((query[best], places, target[best], exact[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query", "place", "target", "score"])
 
 
-def _count_in_tile(rows: pa.Table) -> pa.Table:
+def _count(rows: pa.Table) -> pa.Table:
     probes = rows_with(rows, "role", _PROBE)
     if not probes.num_rows:
         return pa.table({})
+    # Without the queries that have no probe, a span of probes covers no more queries than probes.
     is_idle = (np.asarray(rows["role"]) == _QUERY) & (positions(rows["key"], probes["key"]) < 0)
     tile = _Tile(rows.filter(~is_idle))
     askers = positions(probes["key"], tile.queries.keys)
@@ -223,12 +266,11 @@ def _count_in_tile(rows: pa.Table) -> pa.Table:
     n_rivals, n_above = np.zeros((2, len(askers)), np.int64)
     for span in spans(len(askers), tile.strip_size):
         asker, bar = askers[span], bars[span]
-        strip = slice(asker[0], asker[-1] + 1)
-        slack, scores = tile.rounding(strip), tile.scores(strip, np.arange(len(tile.targets)))
-        n_rivals[span] = np.count_nonzero(scores > -np.inf, axis=1)[asker - strip.start]
-        scores = scores[asker - strip.start]
-        surely = scores > (bar + slack)[:, None]
-        probe, target = np.nonzero((scores > (bar - slack)[:, None]) ^ surely)
+        scores = tile.scores(slice(asker[0], asker[-1] + 1), np.arange(len(tile.targets)))
+        n_rivals[span] = np.count_nonzero(scores > -np.inf, axis=1)[asker - asker[0]]
+        scores = scores[asker - asker[0]]
+        surely = scores > (bar + tile.slack)[:, None]
+        probe, target = where_true((scores > (bar - tile.slack)[:, None]) ^ surely)
         barely = probe[tile.exact_scores(asker[probe], target) > bar[probe]]
         n_above[span] = np.count_nonzero(surely, axis=1) + np.bincount(barely, minlength=len(bar))
     counts = {"n_rivals": n_rivals, "n_above": n_above}

@@ -21,17 +21,19 @@ _SEED_TRIES = 8
 
 
 def segment_users(users: DataFrame, settings: Segments = Segments()) -> tuple[DataFrame, DataFrame]:
-    """Each user's ``segment`` and squared ``distance`` to its mean; each segment's size and mean."""
+    """The users with ``segment`` and squared ``distance`` to its mean, and the segments."""
     distinct = users.select("factors").distinct()
     sample = distinct.orderBy(draw(settings.seed, "centre", "factors")).limit(_SEED_SAMPLE)
     sample = to_matrix(sample.toArrow()["factors"])
     segment, found = _refine(users, sample, settings) if len(sample) else (F.lit(0), [])
+    # There are at most settings.count of these, so they can be broadcast.
     segments = small_frame(users.sparkSession, found, _SEGMENTS)
-    squares = "zip_with(factors, centre, (x, c) -> (x - c) * (x - c))"
+    squares = F.zip_with("factors", "centre", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     assigned = (
         users.withColumn("segment", segment)
-        .join(segments, "segment", "left")
-        .selectExpr("user_index", "segment", f"aggregate({squares}, 0D, (s, x) -> s + x) AS distance")
+        .join(F.broadcast(segments), "segment", "left")
+        .select("user_index", "segment", distance.alias("distance"))
     )
     return assigned, segments
 

@@ -1,6 +1,7 @@
 """Tuning and cross-validation. The models of either are trained side by side in the same waves."""
 
 import math
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.numeric import exact_sum, root_mean_square
 from playfactor.operators.model import FactorModel, starting_parameters
-from playfactor.operators.sgd import descent
-from playfactor.operators.splits import assign_folds, is_train, is_val
+from playfactor.operators.sgd import Epoch, Sizes, descend
+from playfactor.operators.splits import TRAIN, assign_folds, is_train, is_val
 from playfactor.operators.training import TrainingSet
-from playfactor.runtime import Stored, checkpoint, store
+from playfactor.runtime import checkpoint
 from playfactor.settings import Selection, Training
-from playfactor.sides import INDICES, MEMBER, by_side
+from playfactor.sides import INDICES, MEMBER
 
 
 class Trial(NamedTuple):
@@ -37,12 +38,13 @@ def tune(data: TrainingSet, base: Training, grid: Selection) -> list[Trial]:
     ]
     targets = F.array_repeat(F.col("rating") - data.mean_rating, len(trials)).alias("targets")
     rows = data.ratings.where(is_train()).select(*INDICES, targets)
-    state = _train_side_by_side(rows, data.n_train, data.members, trials)
+    state = _train_side_by_side(rows, data.members.rows, data.sizes, trials)
 
     # Zeros bring all vectors to one length, so that one pass scores every trial.
     longest = trials[-1].latent_factors
     padded = F.expr(f"concat(factors, array_repeat(0D, {longest} - size(factors)))")
-    models = FactorModel.of(state.for_join().withColumn("factors", padded), data.mean_rating, longest)
+    parameters = state.for_join().withColumn("factors", padded)
+    models = FactorModel.of(parameters, data.mean_rating, longest)
     per_trial = data.ratings.withColumn("trial", F.expr(f"explode(sequence(0, {len(trials) - 1}))"))
     error = F.col("rating") - F.col("prediction")
     errors = (
@@ -53,7 +55,7 @@ def tune(data: TrainingSet, base: Training, grid: Selection) -> list[Trial]:
     measured = {number: pair for number, *pair in errors.collect()}
 
     def model_of(number: int) -> FactorModel:
-        parameters = state.rows.where(F.col("trial") == number).drop("trial", "loss")
+        parameters = state.parameters.where(F.col("trial") == number).drop("trial")
         return FactorModel.of(parameters, data.mean_rating, trials[number].latent_factors)
 
     return [
@@ -69,9 +71,9 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def cross_validate(ratings: DataFrame, settings: Training, folds: int) -> DataFrame:
-    """Each rating with its ``fold`` and the ``prediction`` of the model trained without that fold."""
-    pairs = ratings.select(*(F.col(index).cast("bigint") for index in INDICES), "rating")
-    dealt = checkpoint(assign_folds(pairs, folds, settings.seed))
+    """Each rating with its ``fold`` and the ``prediction`` of the model that lacks that fold."""
+    data = TrainingSet.of(ratings.withColumn("dataset", F.lit(TRAIN)))
+    dealt = checkpoint(assign_folds(data.ratings.drop("dataset"), folds, settings.seed))
     sizes = dealt.groupBy("fold").agg(F.count("*"), exact_sum(F.col("rating"))).collect()
 
     def mean_without(left_out: int) -> float:
@@ -79,14 +81,13 @@ def cross_validate(ratings: DataFrame, settings: Training, folds: int) -> DataFr
         return float(sum(total for _, total in others) / max(1, sum(count for count, _ in others)))
 
     means = [mean_without(fold) for fold in range(folds)]
-    targets = [F.when(F.col("fold") != n, F.col("rating") - mean) for n, mean in enumerate(means)]
-    state = _train_side_by_side(
-        dealt.select(*INDICES, F.array(*targets).alias("targets")),
-        sum(count for _, count, _ in sizes),
-        store(by_side(dealt).distinct()),
-        [settings] * folds,
-    )
-    if not math.isfinite(state.measures["loss"] or 0.0):
+    targets = [
+        F.when(F.col("fold") == fold, math.nan).otherwise(F.col("rating") - mean)
+        for fold, mean in enumerate(means)
+    ]
+    rows = dealt.select(*INDICES, F.array(*targets).alias("targets"))
+    state = _train_side_by_side(rows, data.members.rows, data.sizes, [settings] * folds)
+    if not math.isfinite(state.loss):
         raise ArithmeticError("a fold diverged; lower start_lr or fold_init_std")
     models = FactorModel.of(state.for_join(), 0.0, settings.latent_factors)
     prediction = F.lit(means)[F.col("fold")] + F.col("prediction")
@@ -96,19 +97,16 @@ def cross_validate(ratings: DataFrame, settings: Training, folds: int) -> DataFr
 
 
 def _train_side_by_side(
-    rows: DataFrame, n_rows: int, members: Stored, trials: Sequence[Training]
-) -> Stored:
+    rows: DataFrame, members: DataFrame, sizes: Sizes, trials: Sequence[Training]
+) -> Epoch:
     """The parameters of all trials after their last epoch. Trials share seed and epoch count."""
     widest = replace(trials[0], latent_factors=max(t.latent_factors for t in trials), init_std=1.0)
     starts = ", ".join(
         f"transform(slice(factors, 1, {trial.latent_factors}), x -> x * {trial.init_std}D)"
         for trial in trials
     )
-    parameters = starting_parameters(members.rows, widest).selectExpr(
+    parameters = starting_parameters(members, widest).selectExpr(
         *MEMBER, f"posexplode(array({starts})) AS (trial, factors)", "bias"
     )
-    with descent(rows, trials, n_rows, members.n_rows) as run_epoch:
-        for epoch in range(trials[0].epochs):
-            state = run_epoch(parameters, epoch)
-            parameters = state.rows
-    return state
+    [last] = deque(descend(rows, parameters, trials, range(trials[0].epochs), sizes), maxlen=1)
+    return last

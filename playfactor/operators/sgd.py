@@ -1,13 +1,12 @@
 """Row-by-row stochastic gradient descent, spread over a cluster.
 
-A visit to a rating with error ``e`` moves its user and its game, each from the values before the
-visit. A bias ``b`` gains ``bias_lr * (e - bias_reg * b)``. A vector has the gradient
-``g = e * other - l2_reg * own``, and its component ``j`` gains the epoch's rate times the sum of
-``momentum ** (j - i) * g[i]`` over ``i <= j``: momentum runs along the vector, not through time.
-
 Visits that share neither user nor game commute. So users and games are each cut into blocks, and
-the cells of that grid which share no block run as one wave of tasks (Gemulla et al., KDD 2011).
-A hot game is spread over all user blocks and a hot user over all game blocks. The schedules:
+the cells of that grid which share no block run as one *wave* of tasks (Gemulla et al., KDD 2011).
+A hot game is spread over all user blocks and a hot user over all game blocks. Ratings stay cached
+with their task; a block of parameters travels as a single row.
+
+Users beyond what one grid holds form further *cohorts*, which the game blocks pass through in
+turn. That bounds both the size of a task and how often a user is moved in an epoch.
 
 ``shuffled``
     Hashed blocks, one wave per block. Equal to visiting the rows one by one in a seeded order.
@@ -16,224 +15,269 @@ A hot game is spread over all user blocks and a hot user over all game blocks. T
     and game index, whatever the number of blocks.
 ``averaged``
     One wave: every block of users trains its own copy of its games, and the copies are averaged
-    (McDonald et al., NAACL 2010). It is not equal to any serial order. In exchange an epoch no
-    longer waits for the most rated game's visits to follow one another.
+    (McDonald et al., NAACL 2010). It is not equal to any serial order. In exchange it uses any
+    number of tasks, as the visits of the most rated game no longer follow one another.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import positions, to_lists, to_matrix
+from playfactor.functions.arrays import pack, to_lists, to_matrix, unpack
 from playfactor.functions.randomness import bucket, draw
 from playfactor.operators.blocks import block_by_user
-from playfactor.runtime import Limit, Stored, checkpoint, parts, store
+from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order, visit
+from playfactor.runtime import Limit, Stored, cached, checkpoint, divided, parts, store, union_all
 from playfactor.settings import Training
-from playfactor.sides import GAME, INDICES, MEMBER, SIDES, USER, Side, by_side
+from playfactor.sides import GAME, INDICES, MEMBER, SIDES, USER, Side, by_side, stack_sides
 
-# Takes parameters and the epoch's number; measures the summed squared error as "loss".
-RunEpoch = Callable[[DataFrame, int], Stored]
+_CELL = "trial int, block int, wave int, ratings binary"
+_BLOCK = "trial int, side string, block int, weights binary, loss double"
+_UNPACKED = "trial int, block int, model_index bigint, factors array<double>, bias double"
 
-_PARAMETERS = ["trial", *MEMBER, "factors", "bias"]
 _WAVES_PER_CHECKPOINT = 8
+# More blocks than this would mostly wait for the one with the most rated game.
+_USEFUL_BLOCKS = 32
 
 
-@contextmanager
-def descent(
-    rows: DataFrame, trials: Sequence[Training], n_rows: int, n_members: int
-) -> Iterator[RunEpoch]:
-    """Lay ratings out for training and give the function that runs one epoch over them.
+class Sizes(NamedTuple):
+    """The numbers of train ratings, users and games."""
 
-    Several trials can share the waves. ``rows`` has both indices and ``targets``: for each trial
-    the rating less that trial's mean, or null to leave the row out. Parameters carry their
-    ``trial`` number. The first trial's schedule, blocks and seed decide the order of visits.
-    """
-    if trials[0].schedule == "averaged":
-        layout = _Replicas(rows, trials)
-    else:
-        layout = _Grid(rows, trials, trials[0].blocks or _grid_size(rows, n_rows, n_members))
-    try:
-        yield layout.run_epoch
-    finally:
-        layout.cells.unpersist()
-
-
-def _grid_size(rows: DataFrame, n_rows: int, n_members: int) -> int:
-    """Blocks per side. It follows the data alone, so results do not depend on the cluster."""
-    for_ratings = math.ceil(math.sqrt(n_rows / Limit.GROUP_ROWS.of(rows)))
-    return max(2, for_ratings, parts(n_members, Limit.BLOCK_ROWS.of(rows)))
-
-
-class _Layout:
-    """Ratings cached by the task that visits them, so that only parameters move in a wave."""
-
-    def __init__(self, rows: DataFrame, trials: Sequence[Training], blocks: int):
-        self.trials, self.blocks = tuple(trials), blocks
-        ordered = trials[0].schedule == "ordered"
-        visit = F.lit(0) if ordered else draw(trials[0].seed, "visit", *INDICES)
-        per_trial = rows.select("*", F.posexplode("targets").alias("trial", "target"))
-        self.cells = (
-            self._sent_to(per_trial.where(F.col("target").isNotNull()), "block")
-            .select("task", "wave", visit.alias("visit"), *INDICES, "target")
-            .sortWithinPartitions("task", "wave")
-            .persist()
-        )
-
-    def _sent_to(self, rows: DataFrame, user_block: str) -> DataFrame:
-        task = F.expr(f"trial * {self.blocks} + {user_block}")
-        return rows.withColumn("task", task).repartitionById(len(self.trials) * self.blocks, "task")
-
-    def _run_wave(self, state: DataFrame, user_block: str, wave: int, epoch: int) -> DataFrame:
-        rules = [_update_rule(trial, epoch) for trial in self.trials]
-        state = self._sent_to(state, user_block)
-        return (
-            self.cells.where(f"wave = {wave}")
-            .groupBy("task")
-            .cogroup(state.groupBy("task"))
-            .applyInArrow(lambda cell, rows: _descend(cell, rows, rules), state.schema)
-        )
-
-
-class _Grid(_Layout):
-    """In wave ``w``, user block ``a`` meets game block ``w - a``."""
-
-    def __init__(self, rows: DataFrame, trials: Sequence[Training], blocks: int):
-        if trials[0].schedule == "ordered":
-            self.block_of, self.waves = _range_blocks(rows, blocks), 2 * blocks - 1
-        else:
-            self.block_of, self.waves = (lambda side, index: bucket(blocks, index)), blocks
-        user_block, game_block = (self.block_of(side, side.index) for side in SIDES)
-        placed = {"block": user_block, "wave": (user_block + game_block) % self.waves}
-        super().__init__(rows.withColumns(placed), trials, blocks)
-
-    def run_epoch(self, parameters: DataFrame, epoch: int) -> Stored:
-        block = F.when(USER.matches(), self.block_of(USER, "model_index"))
-        block = block.otherwise(self.block_of(GAME, "model_index"))
-        state = parameters.select(*_PARAMETERS, F.lit(0.0).alias("loss"), block.alias("block"))
-        for wave in range(self.waves):
-            if wave and wave % _WAVES_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
-            meets = f"IF(side = '{USER.label}', block, pmod({wave} - block, {self.blocks}))"
-            state = self._run_wave(state, meets, wave, epoch)
-        return store(state.select(*_PARAMETERS, "loss"), loss=F.sum("loss"))
+    ratings: int
+    users: int
+    games: int
 
 
-def _range_blocks(rows: DataFrame, blocks: int) -> Callable[[Side, str], Column]:
-    """Ranges of indices that hold about equally many ratings."""
-    shares = [number / blocks for number in range(1, blocks)] or [1.0]
-    quantiles = rows.agg(*(F.percentile_approx(index, shares, 100 * blocks) for index in INDICES))
-    borders = dict(zip(SIDES, quantiles.first()))
+class Epoch(NamedTuple):
+    """The parameters after an epoch, whether they were measured as small, and the squared error."""
 
-    def block_of(side: Side, index: str) -> Column:
-        listed = ", ".join(f"{border}L" for border in borders[side] or [0])
-        return F.expr(f"least(size(filter(array({listed}), b -> b < {index})), {blocks - 1})")
+    parameters: DataFrame
+    is_small: bool
+    loss: float
 
-    return block_of
+    def for_join(self) -> DataFrame:
+        """The parameters as the lookup side of a join."""
+        return F.broadcast(self.parameters) if self.is_small else self.parameters
 
 
-class _Replicas(_Layout):
-    """Each block gets copies of the parameters it touches, weighted by its number of visits."""
+def descend(
+    rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
+) -> Generator[Epoch]:
+    """Train through the given epochs, yielding each once it is checkpointed.
 
-    def __init__(self, rows: DataFrame, trials: Sequence[Training]):
-        blocked = block_by_user(rows, trials[0].blocks)
-        super().__init__(blocked.rows.withColumn("wave", F.lit(0)), trials, blocked.n_blocks)
-        visits = by_side(self.cells, "task").groupBy("task", *MEMBER).count()
-        self.copies = checkpoint(
-            visits.selectExpr(
-                f"int(task DIV {self.blocks}) AS trial",
-                f"task % {self.blocks} AS block",
-                *MEMBER,
-                "count AS visits",
+    Several trials can share the waves; the first one's schedule, blocks and seed apply to all.
+    ``rows`` has both indices and ``targets``: for each trial the rating less that trial's mean, or
+    NaN to leave the row out. ``start`` has each ``trial``'s parameters for every index in ``rows``.
+    """
+    if trials[0].schedule == "averaged":
+        return _descend_averaged(rows, start, trials, epochs)
+    return _descend_on_grid(rows, start, trials, epochs, sizes)
+
+
+def _descend_on_grid(
+    rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
+) -> Generator[Epoch]:
+    # The grid follows the data alone, so results do not depend on the size of the cluster.
+    block_rows = Limit.BLOCK_ROWS.of(rows)
+    wanted = min(_USEFUL_BLOCKS, math.ceil(math.sqrt(sizes.ratings / Limit.GROUP_ROWS.of(rows))))
+    blocks = trials[0].blocks or max(2, wanted, parts(sizes.games, block_rows))
+    cohorts = parts(max(sizes.users, sizes.ratings / blocks), blocks * block_rows)
+    waves = _Waves(trials, blocks, 2 * blocks - 1 if trials[0].schedule == "ordered" else blocks)
+
+    part_of = _partitioner(rows, trials[0], {USER: cohorts * blocks, GAME: blocks})
+    user_part, game_block = (part_of(side, side.index) for side in SIDES)
+    block = user_part % blocks
+    rows = rows.withColumns({"block": block, "wave": (block + game_block) % waves.count})
+    own_part = {side: part_of(side, "model_index") for side in SIDES}
+    part = F.when(USER.matches(), own_part[USER]).otherwise(own_part[GAME])
+
+    with ExitStack() as held:
+        rows_by_cohort = held.enter_context(divided(rows, F.floor(user_part / blocks), cohorts))
+        cells = [held.enter_context(cached(waves.cells(cohort))) for cohort in rows_by_cohort]
+        start = start.withColumn("block", part % blocks)
+        starts = held.enter_context(divided(start, F.floor(part / blocks), cohorts))
+        states, games = [waves.packed(cohort) for cohort in starts], None
+        for epoch in epochs:
+            finished = []
+            for cohort, state in enumerate(states):
+                if games is not None:
+                    state = state.where(USER.matches()).union(games)
+                finished.append(store(waves.run(cells[cohort], state, epoch), loss=F.sum("loss")))
+                states[cohort] = finished[-1].rows
+                games = states[cohort].where(GAME.matches())
+            yield _parameters(finished, games)
+
+
+def _parameters(cohorts: list[Stored], games: DataFrame) -> Epoch:
+    """Every cohort's users and the last state of the games, one row each."""
+    users = union_all([cohort.rows for cohort in cohorts]).where(USER.matches())
+    rows = stack_sides(lambda side: _unpacked(users if side == USER else games, side))
+    is_small = len(cohorts) == 1 and cohorts[0].is_small
+    return Epoch(rows.drop("block"), is_small, sum(c.measures["loss"] or 0.0 for c in cohorts))
+
+
+def _partitioner(
+    rows: DataFrame, settings: Training, counts: dict[Side, int]
+) -> Callable[[Side, str], Column]:
+    """Which of its side's parts an index is in: by hash, or by ranges with equally many ratings."""
+    if settings.schedule != "ordered":
+        return lambda side, index: bucket(counts[side], index)
+    quantiles = (
+        F.percentile_approx(side.index, [(n + 1) / count for n in range(count)], 100 * count)
+        for side, count in counts.items()
+    )
+    ends = dict(zip(counts, rows.agg(*quantiles).first()))
+
+    def bisect(index: str, borders: list[int], first: int) -> str:
+        if not borders:
+            return str(first)
+        half = len(borders) // 2
+        below = bisect(index, borders[:half], first)
+        above = bisect(index, borders[half + 1 :], first + half + 1)
+        return f"IF({index} <= {borders[half]}L, {below}, {above})"
+
+    return lambda side, index: F.expr(bisect(index, (ends[side] or [])[:-1], 0))
+
+
+def _descend_averaged(
+    rows: DataFrame, parameters: DataFrame, trials: Sequence[Training], epochs: range
+) -> Generator[Epoch]:
+    blocked = block_by_user(rows, trials[0].blocks)
+    waves = _Waves(trials, blocked.n_blocks, 1)
+    copies = store(by_side(blocked.rows, "block").groupBy("block", *MEMBER).count())
+    longest = max(trial.latent_factors for trial in trials)
+    means = ", ".join(f"sum(count * get(factors, {dim})) / sum(count)" for dim in range(longest))
+    with cached(waves.cells(blocked.rows.withColumn("wave", F.lit(0)))) as cells:
+        for epoch in epochs:
+            block = F.coalesce("block", bucket(waves.blocks, "model_index"))
+            copied = parameters.join(copies.for_join(), MEMBER, "left").withColumn("block", block)
+            trained = waves.run_wave(cells, waves.packed(copied), "block", 0, epoch)
+            trained = store(trained, loss=F.sum("loss"))
+            averaged = store(
+                stack_sides(lambda side: _unpacked(trained.rows.where(side.matches()), side))
+                .join(copies.for_join(), ["block", *MEMBER], "left")
+                .fillna(1, ["count"])
+                .groupBy("trial", *MEMBER)
+                .agg(
+                    F.expr(f"slice(array({means}), 1, max(size(factors))) AS factors"),
+                    F.expr("sum(count * bias) / sum(count) AS bias"),
+                )
             )
+            parameters = averaged.rows
+            yield Epoch(parameters, averaged.is_small, trained.measures["loss"] or 0.0)
+
+
+class _Waves(NamedTuple):
+    """``count`` waves, in each of which every trial has one task per block of users."""
+
+    trials: Sequence[Training]
+    blocks: int
+    count: int
+
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """The ratings of each task and wave as one row, with their visits planned."""
+        ordered, seed = self.trials[0].schedule == "ordered", self.trials[0].seed
+        cell = F.expr(f"block * {self.count} + wave")
+        planned = (
+            rows.withColumns({"cell": cell, "draw": draw(seed, "visit", *INDICES)})
+            .repartitionById(self.blocks * self.count, "cell")
+            .groupBy("cell")
+            .applyInArrow(lambda ratings: _pack_cell(ratings, ordered), _CELL)
         )
+        return self._sent_to(planned, "block").sortWithinPartitions("task")
 
-    def run_epoch(self, parameters: DataFrame, epoch: int) -> Stored:
-        unvisited = {
-            "block": F.coalesce("block", bucket(self.blocks, "model_index")),
-            "visits": F.coalesce("visits", F.lit(1)),
-        }
-        copies = parameters.select(*_PARAMETERS, F.lit(0.0).alias("loss")).join(
-            self.copies, ["trial", *MEMBER], "left"
-        )
-        trained = self._run_wave(copies.withColumns(unvisited), "block", 0, epoch)
-        longest = max(trial.latent_factors for trial in self.trials)
-        means = ", ".join(f"sum(visits * get(factors, {d})) / sum(visits)" for d in range(longest))
-        averaged = trained.groupBy("trial", *MEMBER).agg(
-            F.expr(f"slice(array({means}), 1, max(size(factors))) AS factors"),
-            F.expr("sum(visits * bias) / sum(visits) AS bias"),
-            F.sum("loss").alias("loss"),
-        )
-        return store(averaged, loss=F.sum("loss"))
+    def packed(self, parameters: DataFrame) -> DataFrame:
+        """The parameters of each trial, side and ``block`` as one row."""
+        blocks = self._sent_to(parameters, "block").groupBy("task", "side")
+        return blocks.applyInArrow(_pack_block, _BLOCK)
 
+    def run(self, cells: DataFrame, state: DataFrame, epoch: int) -> DataFrame:
+        """All waves of a grid. In wave ``w``, user block ``a`` meets game block ``w - a``."""
+        state = state.withColumn("loss", F.lit(0.0))
+        for wave in range(self.count):
+            if wave and wave % _WAVES_PER_CHECKPOINT == 0:
+                state = checkpoint(state)
+            meets = f"IF(side = '{USER.label}', block, pmod({wave} - block, {self.blocks}))"
+            state = self.run_wave(cells, state, meets, wave, epoch)
+        return state
 
-def _update_rule(settings: Training, epoch: int) -> tuple[np.ndarray, np.ndarray]:
-    """A visit as two matrices: ``pair`` becomes ``pair @ keep + error * pair @ gain``.
+    def run_wave(
+        self, cells: DataFrame, state: DataFrame, user_block: str, wave: int, epoch: int
+    ) -> DataFrame:
+        """Send every block to the task of the ``user_block`` it meets, and visit their cell."""
+        rules = [Rule.of(trial, epoch) for trial in self.trials]
+        return (
+            cells.where(f"wave = {wave}")
+            .groupBy("task")
+            .cogroup(self._sent_to(state, user_block).groupBy("task"))
+            .applyInArrow(lambda cell, blocks: _visit_cell(cell, blocks, rules), _BLOCK)
+        )
 
-    A pair is the user's ``[factors, bias, 1]`` followed by the game's ``[factors, 1, bias]``, so
-    the dot product of its halves is the prediction less the mean.
-    """
-    k = settings.latent_factors
-    lags = np.abs(np.subtract.outer(np.arange(k), np.arange(k)))
-    user_rates = np.zeros((k + 2, k + 2))
-    user_rates[:k, :k] = settings.learning_rate(epoch) * np.triu(float(settings.momentum) ** lags)
-    game_rates = user_rates.copy()
-    user_rates[k, k] = game_rates[k + 1, k + 1] = settings.bias_lr
-    penalty = np.diag([settings.l2_reg] * k + [settings.bias_reg] * 2)
-    none = np.zeros_like(user_rates)
-    shrink = np.block([[penalty @ user_rates, none], [none, penalty @ game_rates]])
-    return np.eye(len(shrink)) - shrink, np.block([[none, game_rates], [user_rates, none]])
-
-
-def _descend(cell: pa.Table, state: pa.Table, rules: Sequence[tuple]) -> pa.Table:
-    """Visit a cell's ratings and return all the parameters given, each user with their loss."""
+    def _sent_to(self, rows: DataFrame, user_block: str) -> DataFrame:
+        tasks = rows.selectExpr("*", f"trial * {self.blocks} + {user_block} AS task")
+        return tasks.repartitionById(len(self.trials) * self.blocks, "task")
+
+
+def _unpacked(blocks: DataFrame, side: Side) -> DataFrame:
+    bias_column = -2 if side == USER else -1
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            indices, weights = unpack(block["weights"])
+            place = {c: np.full(len(indices), block[c], np.int32) for c in ("trial", "block")}
+            values = {"factors": to_lists(weights[:, :-2]), "bias": weights[:, bias_column]}
+            yield pa.record_batch({**place, "model_index": indices, **values})
+
+    return blocks.mapInArrow(rows_of, _UNPACKED)
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("model_index")
+    tail = [np.asarray(rows["bias"]), np.ones(rows.num_rows)]
+    is_user = rows["side"][0].as_py() == "user"
+    weights = np.column_stack([to_matrix(rows["factors"]), *(tail if is_user else tail[::-1])])
+    place = {name: rows[name][:1] for name in ("trial", "side", "block")}
+    return pa.table({**place, "weights": [pack(rows["model_index"], weights)], "loss": [0.0]})
+
+
+def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
+    users, user_ends = np.unique(ratings["user_index"], return_inverse=True)
+    games, game_ends = np.unique(ratings["game_index"], return_inverse=True)
+    ends = np.column_stack([user_ends, len(users) + game_ends])
+    draws = np.asarray(ratings["draw"])
+    steps = steps_in_index_order(ends) if ordered else steps_in_random_order(ends, draws)
+    order = np.lexsort((*ends.T, steps) if ordered else (*ends.T, draws, steps))
+    packed = []
+    for targets in to_matrix(ratings["targets"]).T:
+        used = order[~np.isnan(targets[order])]
+        starts = np.flatnonzero(np.diff(steps[used], prepend=-1))
+        packed.append(pack(users, games, ends[used].astype(np.int32), targets[used], starts))
+    place = {name: pa.repeat(ratings[name][0], len(packed)) for name in ("block", "wave")}
+    return pa.table({"trial": np.arange(len(packed), dtype=np.int32), **place, "ratings": packed})
+
+
+def _visit_cell(cell: pa.Table, blocks: pa.Table, rules: Sequence[Rule]) -> pa.Table:
+    blocks = blocks.drop_columns("task")
     if not cell.num_rows:
-        return state
-    cell = cell.sort_by([(name, "ascending") for name in ("visit", "user_index", "game_index")])
-    is_user = np.asarray(pc.equal(state["side"], "user"))
-    indices, bias = np.asarray(state["model_index"]), np.asarray(state["bias"])
-    users = np.flatnonzero(is_user)[positions(cell["user_index"], indices[is_user])]
-    games = np.flatnonzero(~is_user)[positions(cell["game_index"], indices[~is_user])]
-    weights = np.column_stack(
-        [to_matrix(state["factors"]), np.where(is_user, bias, 1), np.where(is_user, 1, bias)]
-    )
+        return blocks
+    users, games, ends, targets, starts = unpack(cell["ratings"][0].as_py())
+    if not len(ends):
+        return blocks
+    game_block, user_block = blocks.sort_by("side").to_pylist()
+    user_indices, user_weights = unpack(user_block["weights"])
+    game_indices, game_weights = unpack(game_block["weights"])
+    user_rows, game_rows = user_indices.searchsorted(users), game_indices.searchsorted(games)
+    touched = np.vstack([user_weights[user_rows], game_weights[game_rows]])
     with np.errstate(over="ignore", invalid="ignore"):
-        rule = rules[state["trial"][0].as_py()]
-        losses = _visit(weights, users, games, np.asarray(cell["target"]), *rule)
-    updated = {
-        "factors": to_lists(weights[:, :-2]),
-        "bias": np.where(is_user, weights[:, -2], weights[:, -1]),
-        "loss": np.asarray(state["loss"]) + losses,
-    }
-    return pa.table([updated.get(name, state[name]) for name in state.schema.names], state.schema)
-
-
-def _visit(
-    weights: np.ndarray,
-    users: np.ndarray,
-    games: np.ndarray,
-    targets: np.ndarray,
-    keep: np.ndarray,
-    gain: np.ndarray,
-) -> np.ndarray:
-    """Update ``weights`` as if rating by rating, taking independent ratings in one array step."""
-    busy_until = [0] * len(weights)
-    steps = []
-    for user, game in zip(users.tolist(), games.tolist()):
-        step = busy_until[user] = busy_until[game] = max(busy_until[user], busy_until[game]) + 1
-        steps.append(step)
-    order = np.argsort(steps, kind="stable")
-    ends, errors = np.column_stack([users, games])[order], targets[order]
-    borders = np.cumsum(np.bincount(steps)).tolist()
-    for start, stop in zip(borders, borders[1:]):
-        rows, error = ends[start:stop], errors[start:stop]
-        halves = weights.take(rows, axis=0)
-        error -= np.vecdot(halves[:, 0], halves[:, 1])
-        pairs = halves.reshape(stop - start, -1)
-        weights[rows] = (pairs.dot(keep) + error[:, None] * pairs.dot(gain)).reshape(halves.shape)
-    return np.bincount(ends[:, 0], errors * errors, len(weights))
+        rule = rules[user_block["trial"]]
+        user_block["loss"] += visit(touched, ends.astype(np.intp), targets, starts, rule)
+    user_weights[user_rows], game_weights[game_rows] = np.split(touched, [len(users)])
+    user_block["weights"] = pack(user_indices, user_weights)
+    game_block["weights"] = pack(game_indices, game_weights)
+    return pa.Table.from_pylist([user_block, game_block], blocks.schema)

@@ -11,18 +11,10 @@ from playfactor.functions.arrays import positions, spans, to_lists, to_matrix
 from playfactor.functions.numeric import norm
 from playfactor.functions.randomness import draw
 from playfactor.operators.ranking import top_per_group
-from playfactor.operators.search import (
-    best_matches,
-    merge_matches,
-    search_tiles,
-    spread_queries,
-    spread_targets,
-)
-from playfactor.runtime import Limit, checkpoint, cores, parts, store
+from playfactor.operators.search import best_matches, matches_within_cells, merge_matches
+from playfactor.runtime import Limit, checkpoint, store, together
 from playfactor.sides import Side
 
-# Landmarks are broadcast; this many of twelve numbers each take 13 MB.
-_MAX_LANDMARKS = 1 << 17
 _MIN_PROBES = 11
 _SCORES_AT_ONCE = 1 << 21
 
@@ -33,18 +25,24 @@ def nearest_neighbors(parameters: DataFrame, side: Side, limit: int) -> DataFram
     return _without_self(best_matches(points, points, limit + 1), side, limit)
 
 
-def approximate_neighbors(parameters: DataFrame, side: Side, limit: int, seed: int = 42) -> DataFrame:
+def approximate_neighbors(
+    parameters: DataFrame, side: Side, limit: int, seed: int = 42
+) -> DataFrame:
     """As :func:`nearest_neighbors`, at a cost of about ``n ** 1.5`` instead of ``n ** 2``.
 
-    About ``sqrt(n) / 2`` random rows become landmarks, so cells are small where rows are dense. A
-    row is filed under its nearest landmark and looks for neighbours under several. Every cell holds
-    at least its landmark, so every list is full.
+    About ``sqrt(n) / 2`` random rows become landmarks, as far as the broadcast limit allows, so
+    cells are small where rows are dense. A row is filed under its nearest landmark and looks for
+    neighbours under several. Every cell holds at least its landmark, so every list is full.
     """
-    # Among copies of one vector only the first few can be anyone's neighbours, as ties go by key.
     points = _directions(parameters, side)
-    candidates = store(top_per_group(points, ["vector"], ["key"], limit + 1).drop("place"))
+    # Among copies of one vector only the first few can be anyone's neighbours, as ties go by key.
+    hashed = points.withColumn("hash", F.xxhash64("vector"))
+    first_copies = top_per_group(hashed, ["hash", "vector"], ["key"], limit + 1)
+    candidates = store(first_copies.select(points.columns))
+
     n_probes = max(_MIN_PROBES, limit + 1)
-    n_cells = min(_MAX_LANDMARKS, math.isqrt(candidates.n_rows) // 2)
+    affordable = Limit.BROADCAST_BYTES.of(points) * candidates.n_rows // max(candidates.n_bytes, 1)
+    n_cells = min(math.isqrt(candidates.n_rows) // 2, affordable)
     if n_cells <= n_probes:
         return _without_self(best_matches(points, candidates.rows, limit + 1), side, limit)
 
@@ -61,39 +59,23 @@ def approximate_neighbors(parameters: DataFrame, side: Side, limit: int, seed: i
         listed = checkpoint(rows.withColumn("cells", cells("key", "vector")))
         return listed.select(*rows.columns, F.explode("cells").alias("cell"))
 
-    queries, targets = filed(points, n_probes), filed(candidates.rows, 1)
-    return _without_self(_search_cells(queries, targets, n_cells, limit + 1), side, limit)
-
-
-def _search_cells(queries: DataFrame, targets: DataFrame, n_cells: int, limit: int) -> DataFrame:
-    """The best matches within each ``cell``. A crowded cell is cut into a grid of its own."""
-    group_rows, block_rows = Limit.GROUP_ROWS.of(queries), Limit.BLOCK_ROWS.of(queries)
-    sizes = queries.selectExpr("cell", "true AS asks").union(targets.selectExpr("cell", "false"))
-    grids = store(
-        sizes.groupBy("cell").agg(
-            F.expr(f"int(count_if(asks) DIV {group_rows} + 1) AS blocks"),
-            F.expr(f"int(count_if(NOT asks) DIV {group_rows} + 1) AS shards"),
-            F.count("*").alias("size"),
-        ),
-        size=F.sum("size"),
+    queries, targets = together(
+        points.sparkSession, lambda: filed(points, n_probes), lambda: filed(candidates.rows, 1)
     )
-    rows = [
-        spread(filed.join(grids.for_join(), "cell"), F.col("blocks"), F.col("shards")).selectExpr(
-            "key", "vector", "offset", "role", f"cell + {n_cells} * bigint(tile) AS tile"
-        )
-        for spread, filed in ((spread_queries, queries), (spread_targets, targets))
-    ]
-    n_tasks = max(cores(queries), parts(grids.measures["size"], block_rows))
-    return search_tiles([part.withColumn("tile", F.col("tile").cast("int")) for part in rows], n_tasks, limit)
+    return _without_self(matches_within_cells(queries, targets, n_cells, limit + 1), side, limit)
 
 
 def _nearest_cells(
-    keys: pa.Array, vectors: np.ndarray, landmark_keys: np.ndarray, landmarks: np.ndarray, count: int
+    keys: pa.Array,
+    vectors: np.ndarray,
+    landmark_keys: np.ndarray,
+    landmarks: np.ndarray,
+    count: int,
 ) -> np.ndarray:
-    """The ``count`` nearest landmarks of each vector. A landmark's own cell always comes first."""
+    """The ``count`` nearest landmarks of each vector, always including a landmark's own cell."""
     own = positions(keys, landmark_keys)
     nearest = np.empty((len(vectors), count), np.int32)
-    for strip in spans(len(vectors), _SCORES_AT_ONCE // len(landmarks)):
+    for strip in spans(len(vectors), _SCORES_AT_ONCE // len(landmarks) + 1):
         scores = vectors[strip] @ landmarks.T
         pinned = np.flatnonzero(own[strip] >= 0)
         scores[pinned, own[strip][pinned]] = np.inf

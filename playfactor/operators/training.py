@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playfactor.functions.numeric import exact_sum, is_finite
 from playfactor.operators.evaluation import rmse
 from playfactor.operators.model import FactorModel, starting_parameters
-from playfactor.operators.sgd import RunEpoch, descent
+from playfactor.operators.sgd import Sizes, descend
 from playfactor.operators.splits import is_train, is_val
 from playfactor.runtime import Stored, checkpoint, one_ahead, store
 from playfactor.settings import Training
@@ -40,7 +40,7 @@ class TrainingSet:
 
     ratings: DataFrame
     members: Stored
-    n_train: int
+    sizes: Sizes
     n_val: int
     mean_rating: float
 
@@ -60,13 +60,16 @@ class TrainingSet:
             .groupBy(MEMBER)
             .agg(*(tally.alias(name) for name, tally in tallies.items())),
             **{name: F.sum(F.when(USER.matches(), F.col(name))) for name in tallies},
+            n_users=F.count_if(USER.matches()),
         )
         n_ratings, n_train, n_val, n_finite, total = (members.measures[n] or 0 for n in tallies)
         if others := n_ratings - n_train - n_val:
             raise ValueError(f"{others} ratings have a dataset label other than train or val")
         if n_finite < n_ratings:
             raise ValueError(f"{n_ratings - n_finite} ratings are missing or not finite")
-        return cls(ratings, members, n_train, n_val, float(total / max(n_ratings, 1)))
+        n_users = members.measures["n_users"]
+        sizes = Sizes(n_train, n_users, members.n_rows - n_users)
+        return cls(ratings, members, sizes, n_val, float(total / max(n_ratings, 1)))
 
     @classmethod
     def covered_by(cls, model: FactorModel, ratings: DataFrame) -> "TrainingSet":
@@ -94,7 +97,8 @@ def is_finished(history: History, settings: Training) -> bool:
     if not history:
         return False
     waited = history[-1].epoch - best_epoch(history, settings)
-    return len(history) >= settings.epochs or settings.early_stopping and waited >= settings.patience
+    gave_up = settings.early_stopping and waited >= settings.patience
+    return gave_up or len(history) >= settings.epochs
 
 
 def train_epochs(
@@ -112,41 +116,39 @@ def train_epochs(
     constants = (model.mean_rating, model.latent_factors)
     targets = F.array(F.col("rating") - model.mean_rating).alias("targets")
     rows = data.ratings.where(is_train()).select(*INDICES, targets)
-
-    def states(run_epoch: RunEpoch) -> Iterator[tuple[int, Stored]]:
-        parameters = model.parameters().withColumn("trial", F.lit(0))
-        for epoch in epochs:
-            state = run_epoch(parameters, epoch)
-            parameters = state.rows
-            yield epoch, state
-
-    with (
-        descent(rows, [settings], data.n_train, data.members.n_rows) as run_epoch,
-        closing(one_ahead(rows.sparkSession, states(run_epoch))) as trained,
-    ):
-        for epoch, state in trained:
-            loss = state.measures["loss"] or 0.0
+    start = model.parameters().withColumn("trial", F.lit(0))
+    trial = replace(settings, latent_factors=model.latent_factors)
+    states = descend(rows, start, [trial], epochs, data.sizes)
+    with closing(one_ahead(rows.sparkSession, states)) as trained:
+        for epoch, state in zip(epochs, trained):
+            loss, n_train = state.loss, data.sizes.ratings
             if not math.isfinite(loss):
                 raise ArithmeticError(f"epoch {epoch} diverged; lower start_lr or init_std")
-            train_rmse = math.sqrt(loss / data.n_train) if data.n_train else None
+            train_rmse = math.sqrt(loss / n_train) if n_train else None
             judged = FactorModel.of(state.for_join(), *constants)
             val_rmse = rmse(judged, data.ratings.where(is_val())) if data.n_val else None
             report = EpochReport(epoch, settings.learning_rate(epoch), train_rmse, val_rmse)
             logger.info("%s", report)
             history = [*history, report]
-            yield FactorModel.of(state.rows.drop("trial", "loss"), *constants), history
+            yield FactorModel.of(state.parameters.drop("trial"), *constants), history
             if is_finished(history, settings):
                 return
 
 
 def fit(
-    data: TrainingSet, settings: Training = Training(), mean_rating: float | None = None
+    data: TrainingSet,
+    settings: Training = Training(),
+    mean_rating: float | None = None,
+    known: DataFrame | None = None,
 ) -> tuple[FactorModel, History]:
-    """Train a new model around ``mean_rating``, by default the mean of all the ratings."""
-    if not data.n_train:
+    """Train a model around ``mean_rating``, by default the mean of all the ratings.
+
+    Users and games start from their ``known`` parameters, if any, and otherwise at random.
+    """
+    if not data.sizes.ratings:
         raise ValueError("there are no train ratings to learn from")
     kept = start = FactorModel.of(
-        starting_parameters(data.members.rows, settings),
+        starting_parameters(data.members.rows, settings, known),
         data.mean_rating if mean_rating is None else mean_rating,
         settings.latent_factors,
     )

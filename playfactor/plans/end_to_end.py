@@ -21,7 +21,7 @@ def log_to_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Go from the raw log to answered requests, each stage reading what the one before wrote.
 
     Writes the outputs of the three stages, and ``finished_stages``. A new run in the same folder
-    skips the stages that were finished with the same settings and input, up to the first that wasn't.
+    starts at the first stage that was not finished with the same settings and input.
     """
     work = Workspace(spark, data_dir, settings)
     chained = settings.changed(

@@ -4,9 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playfactor.operators.scoring import KnownNames, Scorer
+from playfactor.operators.scoring import KnownNames
 from playfactor.settings import DEFAULTS, Settings
-from playfactor.sides import SIDES
 from playfactor.sources.models import save_model
 from playfactor.sources.workspace import Workspace
 from playfactor.streaming import feed, requests
@@ -56,18 +55,16 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each scoring request once as it arrives. Writes ``live_scores``."""
     work = Workspace(spark, data_dir, settings)
-    scorer = Scorer.of(work.model(), work.read("stored_ratings"))
     asked, folder = work.stream("score_requests"), work.path("live_scores")
-    return requests.answer_requests(asked, scorer, folder, settings.streaming)
+    return requests.answer_requests(asked, work.scorer(), folder, settings.streaming)
 
 
 def stream_request_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count unknown names in requests by the hour, as the signal to retrain. Writes ``coverage``."""
+    """Count unknown names in requests by the hour, as a sign to retrain. Writes ``coverage``."""
     work = Workspace(spark, data_dir, settings)
-    indices = {side: work.parameters(side).select(side.index) for side in SIDES}
-    names = KnownNames.of(work.read("stored_ratings"), indices)
+    names = KnownNames.indices(work.read("stored_ratings"), work.parameters)
     asked, folder = work.stream("score_requests"), work.path("coverage")
     return requests.watch_coverage(asked, names, folder, settings.streaming)
 
@@ -77,8 +74,8 @@ def stream_online_training(
 ) -> DataFrame:
     """Keep training the model in service on arriving plays, taking in new users and games.
 
-    Writes a version per batch to ``online``, and the last as ``model`` when the stream ends. Returns
-    each user's and game's parameters with their name and the version that last moved them.
+    Writes a version per batch to ``online``, and the last as ``model`` when the stream ends.
+    Returns all parameters with their name and the version that last moved them.
     """
     work = Workspace(spark, data_dir, settings)
     start, ratings = work.model(), work.read("stored_ratings")

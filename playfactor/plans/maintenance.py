@@ -1,19 +1,18 @@
 """Jobs that bring ratings, names and a model up to date without starting over."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.operators.indexing import (
-    extend_vocabulary,
-    frequencies,
-    name_to_index,
-    remap_parameters,
-)
+from playfactor.operators.indexing import extend_vocabulary, frequencies, remap_parameters
 from playfactor.operators.interactions import decode_entries, entry_changes
+from playfactor.operators.model import per_dimension
 from playfactor.operators.ratings import pair_hours, played_pairs, rate
 from playfactor.operators.ridge import fit_against_fixed
+from playfactor.operators.scoring import KnownNames
 from playfactor.operators.splits import is_train
-from playfactor.runtime import lookup, together
+from playfactor.runtime import together
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import GAME, INDICES, NAMES, USER, for_sides, stack_sides
 from playfactor.sources import schemas
@@ -22,8 +21,6 @@ from playfactor.sources.models import read_meta
 from playfactor.sources.versions import VersionedTable
 from playfactor.sources.workspace import Workspace
 
-_PER_DIMENSION = "posexplode(factors) AS (dim, factor)"
-
 
 def merge_feed_into_ratings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -115,18 +112,12 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Fit active users whom the model lacks against its fixed games, so that they can be served."""
     work = Workspace(spark, data_dir, settings)
-    meta, stored = read_meta(spark, work.model_folder), work.read("stored_ratings")
-    columns = {USER: [USER.name], GAME: [GAME.name, "factors", "bias"]}
-    known = for_sides(
-        spark,
-        lambda side: lookup(
-            name_to_index(stored, side).join(work.parameters(side), side.index).select(columns[side])
-        ),
-    )
-    pairs = pair_hours(work.read("behavior_log")).join(known[USER], USER.name, "left_anti")
-    rows = rate(pairs, settings.preparation).join(known[GAME], GAME.name)
-    fitted = fit_against_fixed(rows, USER.name, meta.mean_rating, meta.latent_factors, settings.training)
-    return _per_dimension(fitted, USER.name)
+    modelled = {USER: work.parameters(USER).select(USER.index), GAME: work.parameters(GAME)}
+    known = KnownNames.of(dict.fromkeys(modelled, work.read("stored_ratings")), modelled).tables
+    pairs = pair_hours(work.read("behavior_log"))
+    of_new_users = pairs.join(known[USER].for_join(), USER.name, "left_anti")
+    rows = rate(of_new_users, settings.preparation).join(known[GAME].for_join(), GAME.name)
+    return _fit_each(work, rows, USER.name)
 
 
 def refit_game_factors(
@@ -134,11 +125,12 @@ def refit_game_factors(
 ) -> DataFrame:
     """Fit every rated game against the model's fixed users, those the model lacks included."""
     work = Workspace(spark, data_dir, settings)
-    meta = read_meta(spark, work.model_folder)
     rows = work.read("stored_ratings").where(is_train()).join(work.parameters(USER), USER.index)
-    fitted = fit_against_fixed(rows, GAME.index, meta.mean_rating, meta.latent_factors, settings.training)
-    return _per_dimension(fitted, GAME.index)
+    return _fit_each(work, rows, GAME.index)
 
 
-def _per_dimension(fitted: DataFrame, key: str) -> DataFrame:
-    return fitted.selectExpr("*", _PER_DIMENSION).select(key, "dim", "n_ratings", "factor", "bias")
+def _fit_each(work: Workspace, rows: DataFrame, key: str) -> DataFrame:
+    meta = read_meta(work.spark, work.model_folder)
+    training = replace(work.settings.training, latent_factors=meta.latent_factors)
+    fitted = fit_against_fixed(rows, key, meta.mean_rating, training)
+    return per_dimension(fitted).select(key, "dim", "n_ratings", "factor", "bias")

@@ -25,7 +25,8 @@ FROM ratings
 
 MERGED_TITLE_RATINGS = f"""
 WITH titled AS (
-    SELECT *, trim(regexp_replace(lower(replace(game, 'İ', 'i ')), '[^a-z0-9]+', ' ', 'g')) AS clean,
+    SELECT *,
+        trim(regexp_replace(lower(replace(game, 'İ', 'i ')), '[^a-z0-9]+', ' ', 'g')) AS clean,
         CASE WHEN regexp_matches(clean, '[a-z]') THEN clean ELSE game END AS title
     FROM ({LOG_PLAYS})
 ),

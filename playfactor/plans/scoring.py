@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playfactor.operators.scoring import Scorer, rank_backlog, rank_visits
+from playfactor.operators.scoring import rank_backlog, rank_visits
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import NAMES
 from playfactor.sources.workspace import Workspace
@@ -14,8 +14,7 @@ def score_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     Writes ``scores``, one row per request.
     """
     work = Workspace(spark, data_dir, settings)
-    scorer = Scorer.of(work.model(verify=True), work.read("stored_ratings"))
-    return work.write("scores", scorer.score(_requests(work)))
+    return work.write("scores", work.scorer(verify=True).score(_requests(work)))
 
 
 def score_with_fallback(
@@ -23,7 +22,7 @@ def score_with_fallback(
 ) -> DataFrame:
     """Give every request a rating on the scale, from biases and the mean if names are unknown."""
     work = Workspace(spark, data_dir, settings)
-    scores = _scorer(work).score_with_fallback(_requests(work), settings.preparation.max_rating)
+    scores = work.scorer().score_with_fallback(_requests(work), settings.preparation.max_rating)
     return scores.drop(*NAMES)
 
 
@@ -32,7 +31,7 @@ def rank_requested_games(
 ) -> DataFrame:
     """Order the games of each visit by predicted rating, for showing the best first."""
     work = Workspace(spark, data_dir, settings)
-    return rank_visits(work.read("score_requests"), _scorer(work))
+    return rank_visits(work.read("score_requests"), work.scorer())
 
 
 def rank_unplayed_purchases(
@@ -40,11 +39,7 @@ def rank_unplayed_purchases(
 ) -> DataFrame:
     """Order the games that each user bought and never played, to suggest what to start next."""
     work = Workspace(spark, data_dir, settings)
-    return rank_backlog(work.read("behavior_log"), _scorer(work))
-
-
-def _scorer(work: Workspace) -> Scorer:
-    return Scorer.of(work.model(), work.read("stored_ratings"))
+    return rank_backlog(work.read("behavior_log"), work.scorer())
 
 
 def _requests(work: Workspace) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.numeric import root_mean_square
 from playfactor.operators.gradient_steps import step_biases, step_factors
-from playfactor.operators.model import FactorModel, starting_parameters
+from playfactor.operators.indexing import carry_parameters
+from playfactor.operators.model import FactorModel, per_dimension, starting_parameters
+from playfactor.operators.preparation import prepare
 from playfactor.operators.selection import best_trial, cross_validate, tune
 from playfactor.operators.splits import is_train
 from playfactor.operators.training import (
@@ -21,13 +23,12 @@ from playfactor.operators.training import (
 )
 from playfactor.runtime import small_frame, together
 from playfactor.settings import DEFAULTS, Settings, Training, describe
-from playfactor.sides import MEMBER, by_side
+from playfactor.sides import MEMBER, by_side, stack_sides
 from playfactor.sources import files, schemas
 from playfactor.sources.models import save_model
 from playfactor.sources.versions import EpochStore
 from playfactor.sources.workspace import Workspace
 
-_PER_DIMENSION = "posexplode(factors) AS (dim, factor)"
 _TRIALS = (
     "latent_factors int, l2_reg double, init_std double, train_rmse double, val_rmse double, "
     "is_best boolean"
@@ -43,7 +44,8 @@ def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     work = Workspace(spark, data_dir, settings)
     data = TrainingSet.of(work.read("stored_ratings"))
     model, history = fit(data, settings.training, work.published_mean())
-    _publish(work, model, settings.training, "history", small_frame(spark, history, schemas.HISTORY))
+    epochs = small_frame(spark, history, schemas.HISTORY)
+    _publish(work, model, settings.training, "history", epochs)
     counted = model.parameters().join(data.members.for_join(), MEMBER)
     return counted.select(*MEMBER, "n_train", "factors", "bias")
 
@@ -67,12 +69,28 @@ def train_early_stopping(
     Writes that epoch's ``model`` and the ``history``, which it returns.
     """
     work, training = Workspace(spark, data_dir, settings), settings.early_stopping
-    model, history = fit(TrainingSet.of(work.read("stored_ratings")), training, work.published_mean())
+    data = TrainingSet.of(work.read("stored_ratings"))
+    model, history = fit(data, training, work.published_mean())
     is_best = F.col("epoch") == best_epoch(history, training)
     epochs = small_frame(spark, history, schemas.HISTORY).withColumn("is_best", is_best)
     return _publish(work, model, training, "history", epochs)
 
 
+def retrain_warm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Prepare today's log and train on it, starting from what the model in service has learned.
+
+    Writes the new ``ratings``, the ``model`` under their indices and the ``history``, which it
+    returns. Users and games that the old model does not know start at random.
+    """
+    work = Workspace(spark, data_dir, settings)
+    served, stored = work.model(verify=True), work.read("stored_ratings")
+    ratings = work.write("ratings", prepare(work.read("behavior_log"), settings.preparation))
+    known = stack_sides(lambda side: carry_parameters(served.table(side), stored, ratings, side))
+    training = replace(settings.warm_start, latent_factors=served.latent_factors)
+    model, history = fit(TrainingSet.of(ratings), training, known=known)
+    return _publish(work, model, training, "history", small_frame(spark, history, schemas.HISTORY))
+
+
 def resume_training(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pause_after: int = 1
 ) -> DataFrame:
@@ -89,10 +107,10 @@ def resume_training(
 
 def continue_training(work: Workspace, last_epoch: int | None = None) -> History:
     """Go on from the last stored epoch, or from the model in service, up to ``last_epoch``."""
-    epochs = EpochStore(work.spark, work.path("epochs"))
+    training = replace(work.settings.training, schedule="ordered")
+    epochs = EpochStore(work.spark, work.path("epochs"), training)
     history = epochs.history()
     start = epochs.model(history[-1].epoch) if history else work.model()
-    training = _in_index_order(work.settings.training, start)
     data = TrainingSet.covered_by(start, work.read("stored_ratings"))
     for model, history in train_epochs(data, start, training, history, last_epoch):
         epochs.save(model, history)
@@ -110,7 +128,8 @@ def tune_hyperparameters(
     Writes the best ``model`` and the ``trials``, which it returns.
     """
     work = Workspace(spark, data_dir, settings)
-    trials = tune(TrainingSet.of(work.read("stored_ratings")), settings.training, settings.selection)
+    data = TrainingSet.of(work.read("stored_ratings"))
+    trials = tune(data, settings.training, settings.selection)
     best = best_trial(trials)
     rows = [
         (tried.latent_factors, tried.l2_reg, tried.init_std, *errors, tried == best.settings)
@@ -152,7 +171,7 @@ def factor_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Move all factors of the model in service by one averaged gradient step."""
     work = Workspace(spark, data_dir, settings)
     train = work.read("stored_ratings").where(is_train())
-    return step_factors(work.model(), train, settings.training).selectExpr(*MEMBER, _PER_DIMENSION)
+    return per_dimension(step_factors(work.model(), train, settings.training))
 
 
 def sgd_epoch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -160,12 +179,9 @@ def sgd_epoch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     work = Workspace(spark, data_dir, settings)
     start = work.model()
     data = TrainingSet.covered_by(start, work.read("stored_ratings").where(is_train()))
-    [(model, _)] = train_epochs(data, start, _in_index_order(settings.training, start), last_epoch=0)
-    return model.parameters().selectExpr(*MEMBER, _PER_DIMENSION, "bias")
-
-
-def _in_index_order(training: Training, model: FactorModel) -> Training:
-    return replace(training, schedule="ordered", latent_factors=model.latent_factors)
+    training = replace(settings.training, schedule="ordered")
+    [(model, _)] = train_epochs(data, start, training, last_epoch=0)
+    return per_dimension(model.parameters())
 
 
 def _publish(
@@ -176,5 +192,6 @@ def _publish(
     _, written = together(
         work.spark, lambda: save_model(model, folder), lambda: work.report(name, report)
     )
-    files.write_note(work.spark, f"{folder}/settings.json", describe(training))
+    used = replace(training, latent_factors=model.latent_factors)
+    files.write_note(work.spark, f"{folder}/settings.json", describe(used))
     return written

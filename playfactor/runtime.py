@@ -3,10 +3,12 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -75,6 +77,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows and their partitioning on the executors for a while; lost ones are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def divided(rows: DataFrame, part: Column, count: int) -> Iterator[list[DataFrame]]:
+    """The rows of each ``part`` from 0 to ``count - 1``, readable without scanning the others.
+
+    Several parts go through a table in a new folder, which is removed again afterwards.
+    """
+    if count == 1:
+        yield [rows]
+        return
+    spark, labelled = rows.sparkSession, rows.withColumn("part", part)
+    folder = new_folder(spark)
+    try:
+        labelled.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        table = spark.read.schema(labelled.schema).parquet(folder)
+        yield [table.where(F.col("part") == number).drop("part") for number in range(count)]
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @dataclass(frozen=True)
 class Stored:
     """Checkpointed rows, with what was measured while they were written."""
@@ -130,6 +161,11 @@ def _row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(sizes))
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with nulls for columns that one lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few rows, such as a loss history, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -145,10 +181,10 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in started]
 
 
-def one_ahead(spark: SparkSession, steps: Iterator[T]) -> Iterator[T]:
+def one_ahead(spark: SparkSession, steps: Generator[T]) -> Generator[T]:
     """Yield the steps in order, computing the next while the caller works on the current one."""
     advance = inheritable_thread_target(spark)(lambda: next(steps, None))
-    with ThreadPoolExecutor(1) as pool:
+    with closing(steps), ThreadPoolExecutor(1) as pool:
         coming = pool.submit(advance)
         while (step := coming.result()) is not None:
             coming = pool.submit(advance)

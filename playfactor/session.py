@@ -1,6 +1,8 @@
 """A Spark session for the command line, and the settings that jobs count on in any session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +14,12 @@ _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches are bounded by rows already; at this value Spark stops measuring them after each row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BORROWING = threading.Lock()
 
 
 def open_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,3 +33,15 @@ def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, conf[key])
     return unset
+
+
+@contextmanager
+def unless_set(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """As :func:`set_if_unset`, but only for a moment, such as the start of a stream."""
+    with _BORROWING:
+        borrowed = set_if_unset(spark, conf)
+        try:
+            yield
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)

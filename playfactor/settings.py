@@ -147,9 +147,9 @@ class LeastSquares:
     factor_penalty: float = 10.0
     penalty_per_rating: float = 0.2
     bias_penalty: float = 3.0
-    history_penalty: float = 30.0
+    history_penalty: float = 100.0
     max_sweeps: int = 40
-    tolerance: float = 0.001
+    tolerance: float = 0.005
     bias_sweeps: int = 10
     seed: int = 42
 
@@ -175,6 +175,13 @@ class Implicit:
         _require(self.penalty_per_rating > 0, "penalty_per_rating must be above 0")
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """``names_from_model`` looks names up in a model saved with them, instead of in the ratings."""
+
+    names_from_model: bool = False
+
+
 @dataclass(frozen=True)
 class Lists:
     """The length of a list and of a game's audience, and the players that two games must share.
@@ -222,7 +229,7 @@ class Streaming:
 
 @dataclass(frozen=True)
 class Settings:
-    """All sections. ``early_stopping`` and ``online`` are the training settings of those jobs."""
+    """All sections. Early stopping, warm starts and online training each have their own."""
 
     locations: Locations = Locations()
     database: Database = field(default_factory=Database)
@@ -230,10 +237,12 @@ class Settings:
     merging: Merging = Merging()
     training: Training = Training()
     early_stopping: Training = Training(epochs=20, patience=2, init_std=0.1, keep="best")
+    warm_start: Training = Training(init_std=0.1, keep="best")
     online: Training = Training(epochs=1, init_std=0.1)
     selection: Selection = Selection()
     least_squares: LeastSquares = LeastSquares()
     implicit: Implicit = Implicit()
+    scoring: Scoring = Scoring()
     lists: Lists = Lists()
     segments: Segments = Segments()
     streaming: Streaming = Streaming()

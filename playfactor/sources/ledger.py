@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.operators.ratings import is_active, is_play, pair_hours, rating, user_activity
-from playfactor.runtime import checkpoint, lookup, restrict, store
+from playfactor.runtime import checkpoint, lookup, store
 from playfactor.settings import Preparation
 from playfactor.sides import NAMES
 from playfactor.sources import files
@@ -40,15 +40,16 @@ class RatingLedger:
         """Count the plays among ``rows`` as a version. Only their users' pairs are rated again."""
         if self.pairs.has(version):
             return
-        totals = checkpoint(pair_hours(rows)).selectExpr("*", "true AS played", "double(NULL) AS was")
-        if not self.is_empty():
-            earlier = self.pairs.read(among=totals.select("user_id"))
-            totals = checkpoint(
-                earlier.selectExpr(*NAMES, "hours", "false AS played", "rating AS was")
-                .unionByName(totals)
-                .groupBy(NAMES)
-                .agg(F.sum("hours").alias("hours"), *(F.max(c).alias(c) for c in ("played", "was")))
+        earlier = self.pairs.read(among=rows.where(is_play()).select("user_id"))
+        totals = checkpoint(
+            earlier.join(pair_hours(rows).withColumnRenamed("hours", "added"), NAMES, "full")
+            .selectExpr(
+                *NAMES,
+                "coalesce(hours, 0) + coalesce(added, 0) AS hours",
+                "added IS NOT NULL AS played",
+                "rating AS was",
             )
+        )
         users = lookup(user_activity(totals).where(is_active(self.settings)))
         rated = totals.join(users, "user_id", "left").select(*totals.columns, rating(self.settings))
         self.pairs.write(rated.where("played OR NOT rating <=> was"), version)
@@ -69,8 +70,9 @@ class RatingLedger:
             # A repeat has its original's time, so files from other times are skipped unread.
             span = (F.timestamp_micros(F.lit(plays.measures[end])) for end in ("first", "last"))
             nearby = counted.where(F.col("received_at").between(*span))
-            repeats = restrict(nearby, plays.rows.select("event_id"))
-            plays = store(plays.rows.join(repeats, "event_id", "left_anti"))
+            repeats = store(nearby.join(plays.for_join(), "event_id", "left_semi"))
+            if repeats.n_rows:
+                plays = store(plays.rows.join(repeats.for_join(), "event_id", "left_anti"))
         if plays.n_rows:
             ids = plays.rows.select("event_id", "received_at")
             files.write_table(ids, f"{self.folder}/events/{version:08d}")

@@ -26,7 +26,7 @@ def save_model(model: FactorModel, folder: str, name: str = "model") -> None:
         table = model.table(side)
         columns = [c for c in (side.index, side.name, "factors", "bias") if c in table.columns]
         pieces[f"{side.label}_model"] = table.select(*columns, F.lit(save_id).alias("save_id"))
-    writes = [partial(files.write_table, rows, _path(folder, piece)) for piece, rows in pieces.items()]
+    writes = (partial(files.write_table, pieces[piece], _path(folder, piece)) for piece in pieces)
     together(spark, *writes)
 
 

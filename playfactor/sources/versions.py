@@ -1,10 +1,12 @@
 """Outputs that change step by step and stay readable if a step is cut short.
 
 Every step writes a numbered folder of its own and then an empty marker file. Readers see only
-folders with a marker, and a step that is repeated writes over its unfinished folder.
+folders with a marker, and a step that is repeated writes over its unfinished folder. There is one
+writer at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from playfactor.operators.model import FactorModel
 from playfactor.operators.ranking import first_per_group
 from playfactor.operators.training import EpochReport, History
 from playfactor.runtime import restrict, small_frame, together
+from playfactor.settings import Training, describe
 from playfactor.sources import files, schemas
 from playfactor.sources.models import load_model, save_model
 
@@ -21,10 +24,12 @@ _MARKER = "_COMMITTED"
 
 
 class NumberedFolders:
-    """The finished steps under one folder."""
+    """The steps under one folder that were finished when it was opened, or since through it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        markers = files.matching(spark, f"{folder}/[0-9]*/{_MARKER}")
+        self._numbers = sorted(int(marker.split("/")[-2]) for marker in markers)
 
     def path(self, number: int) -> str:
         """Where a step writes."""
@@ -33,19 +38,24 @@ class NumberedFolders:
     def commit(self, number: int) -> None:
         """Make a written step visible."""
         files.write_note(self.spark, f"{self.path(number)}/{_MARKER}")
+        self._numbers.append(number)
 
     def committed(self, up_to: int | None = None) -> list[int]:
         """The finished steps in ascending order."""
-        markers = files.matching(self.spark, f"{self.folder}/[0-9]*/{_MARKER}")
-        numbers = sorted(int(marker.split("/")[-2]) for marker in markers)
-        return [number for number in numbers if up_to is None or number <= up_to]
+        return [number for number in self._numbers if up_to is None or number <= up_to]
 
 
 class EpochStore:
     """The model and history after each finished epoch of a training run."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: Training):
+        """Open or begin a run. It may be extended by more epochs, but not otherwise changed."""
         self.spark, self.epochs = spark, NumberedFolders(spark, folder)
+        note, recipe = f"{folder}/recipe.json", describe(replace(settings, epochs=1))
+        if not self.epochs.committed():
+            files.write_note(spark, note, recipe)
+        elif files.read_note(spark, note) != recipe:
+            raise ValueError(f"the epochs in {folder} were trained with other settings")
 
     def save(self, model: FactorModel, history: History) -> None:
         """Store the state after the last epoch of ``history``."""

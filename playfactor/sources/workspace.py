@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.operators.model import FactorModel
-from playfactor.runtime import new_folder, together
+from playfactor.operators.scoring import Scorer
+from playfactor.runtime import new_folder
 from playfactor.session import SPLIT_HOT_JOINS, set_if_unset
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import Side
@@ -39,13 +39,21 @@ class Workspace:
             # A stream takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(schemas.INPUTS[table])
-        return reader.option("maxBytesPerTrigger", self.settings.streaming.batch_bytes).parquet(path)
+        return (
+            self.spark.readStream.schema(schemas.INPUTS[table])
+            .option("maxBytesPerTrigger", self.settings.streaming.batch_bytes)
+            .parquet(path)
+        )
 
     def model(self, verify: bool = False) -> FactorModel:
         """The model in service."""
         return load_model(self.spark, self.model_folder, verify)
 
+    def scorer(self, verify: bool = False) -> Scorer:
+        """The model in service with the names it knows."""
+        bundled = self.settings.scoring.names_from_model
+        return Scorer.of(self.model(verify), None if bundled else self.read("stored_ratings"))
+
     def parameters(self, side: Side) -> DataFrame:
         """One side of the model in service."""
         return read_parameters(self.spark, self.model_folder, side)
@@ -75,11 +83,6 @@ class Workspace:
         """Store an output table in place of an earlier one and return it as stored."""
         return files.write_table(rows, self.path(name), partition_by)
 
-    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Store several output tables at the same time and return them as stored."""
-        writes = [partial(files.write_table, rows, self.path(name)) for name, rows in tables.items()]
-        return together(self.spark, *writes)
-
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a few summary rows as JSON in place of earlier ones and return them as stored."""
         return files.write_report(rows, self.path(name))

@@ -1,11 +1,12 @@
 """What all streams share: dropping repeated deliveries, and running batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playfactor.runtime import checkpoint, small_frame
-from playfactor.session import set_if_unset
+from playfactor.session import unless_set
 from playfactor.settings import Streaming
 
 # State goes to disk rather than the heap, and a batch uploads only what it changed.
@@ -18,13 +19,25 @@ _STATE_ON_DISK = {
 }
 
 
-def first_deliveries(stream: DataFrame, keys: list[str], time: str, settings: Streaming) -> DataFrame:
-    """The first row of each key. All rows of a key must carry the same ``time``."""
+def first_deliveries(
+    stream: DataFrame, keys: list[str], time: str, settings: Streaming
+) -> DataFrame:
+    """The first of the rows that agree in ``keys`` and ``time``, which must be copies.
+
+    Spark drops a stream's duplicates only after the shuffle, so a flood of one row would meet in
+    one task. Copies that arrive close together are therefore dropped where they are read.
+    """
+    stream = stream.mapInArrow(_distinct_per_batch, stream.schema)
     if settings.forget_after:
         stream = stream.withWatermark(time, settings.forget_after)
     return stream.dropDuplicates([*keys, time])
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -46,12 +59,8 @@ def run_batches(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    borrowed = set_if_unset(spark, _STATE_ON_DISK)
-    try:
+    with unless_set(spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -114,9 +114,10 @@ def detect_activations(
             .groupBy(NAMES)
             .agg(F.max("in_log").alias("in_log"), *(F.min(c).alias(c) for c in ("first_at", "was")))
         )
+        earlier_than_before = pairs.where("NOT in_log AND NOT first_at <=> was")
         together(
             spark,
-            lambda: first_plays.write(pairs.where("NOT in_log AND NOT first_at <=> was"), number + 1),
+            lambda: first_plays.write(earlier_than_before, number + 1),
             lambda: qualified.write(_qualified_users(pairs, min_games), number),
         )
 

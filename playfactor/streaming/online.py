@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.operators.model import FactorModel, starting_factors
+from playfactor.operators.model import FactorModel, starting_parameters
 from playfactor.operators.ranking import rank_in_groups
 from playfactor.operators.ratings import is_play
 from playfactor.operators.splits import TRAIN, is_val
 from playfactor.operators.training import TrainingSet, train_epochs
 from playfactor.runtime import checkpoint, lookup, restrict, store, together
 from playfactor.settings import Preparation, Streaming, Training
-from playfactor.sides import GAME, MEMBER, NAMES, SIDES, USER, by_side, stack_sides
+from playfactor.sides import MEMBER, NAMES, SIDES, USER, by_side, stack_sides
 from playfactor.sources.ledger import RatingLedger
 from playfactor.sources.versions import VersionedTable
 from playfactor.streaming.batches import run_batches
@@ -50,22 +50,20 @@ class OnlineModel:
             lambda: self.names.write(by_side(self.ratings, names=True).distinct(), 0),
             lambda: self.parameters.write(self.start.parameters(), 0),
         )
-        plays = new_events(feed.where(is_play()), settings)
-        run_batches(plays, lambda batch, number: self._learn(batch, number + 1), self.folder, settings)
+        run_batches(new_events(feed.where(is_play()), settings), self._learn, self.folder, settings)
 
     def rows(self, version: int | None = None) -> DataFrame:
-        """A version's parameters, with each row's ``name`` and the ``version`` that last moved it."""
+        """A version's parameters, each with its ``name`` and the ``version`` that last moved it."""
         names = self.names.read(version).groupBy(MEMBER).agg(F.min("name").alias("name"))
         named = self.parameters.read_versioned(version).join(names, MEMBER, "left")
         return named.select(*MEMBER, "name", "version", "factors", "bias")
 
     def model(self, version: int | None = None) -> FactorModel:
         """A version as a model with names, by default the latest."""
-        model = FactorModel.of(self.rows(version), self.start.mean_rating, self.start.latent_factors)
-        users, games = (model.table(side).withColumnRenamed("name", side.name) for side in SIDES)
-        return FactorModel(users, games, model.mean_rating, model.latent_factors)
+        return FactorModel.of(self.rows(version), self.start.mean_rating, self.start.latent_factors)
 
-    def _learn(self, plays: DataFrame, version: int) -> None:
+    def _learn(self, plays: DataFrame, batch_number: int) -> None:
+        version = batch_number + 1
         if self.parameters.has(version):
             return
         self.ledger.add_plays(plays, version)
@@ -75,11 +73,7 @@ class OnlineModel:
         data = TrainingSet.of(checkpoint(indexed.withColumn("dataset", F.lit(TRAIN))))
 
         members = data.members.rows.select(MEMBER)
-        touched = members.join(self.parameters.read(among=members), MEMBER, "left").select(
-            *MEMBER,
-            F.coalesce("factors", starting_factors(self.training)).alias("factors"),
-            F.coalesce("bias", F.lit(0.0)).alias("bias"),
-        )
+        touched = starting_parameters(members, self.training, self.parameters.read(among=members))
         model = FactorModel.of(touched, self.start.mean_rating, self.start.latent_factors)
         for trained, _ in train_epochs(data, model, self.training):
             touched = trained.parameters()
@@ -99,7 +93,7 @@ class OnlineModel:
             self.names.write(numbered.withColumn("model_index", index), version)
         known = self.names.read(among=mentioned).groupBy("side", "name").min("model_index")
         indices = store(known).for_join()
-        for side in (USER, GAME):
+        for side in SIDES:
             own = indices.where(side.matches()).drop("side").toDF(side.name, side.index)
             ratings = ratings.join(own, side.name)
         return ratings
