@@ -5,33 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from playfactor.runtime import Limit
 from playfactor.session import open_session
 from playfactor.settings import DEFAULTS
-from tests.helpers import DataFolder, session_conf
+from tests.helpers import TIGHT_LIMITS, DataFolder, session_conf
 from tests.odd_tables import odd_tables
 
-# Limits so low that small tables take every path meant for large ones, and a time zone whose hours
-# and days begin at other instants than UTC's.
-TIGHT_LIMITS = {
-    Limit.BROADCAST_BYTES.key: "-1",
-    Limit.GROUP_ROWS.key: "24",
-    Limit.BLOCK_ROWS.key: "120",
-    Limit.TILE_GAMES.key: "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return open_session("playfactor tests", conf)

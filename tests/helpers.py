@@ -11,6 +11,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from playfactor.runtime import Limit
+
+Rows = DataFrame | pa.Table
+
+# Limits so low that small tables take every path meant for large ones, and a time zone whose hours
+# and days begin at other instants than UTC's.
+TIGHT_LIMITS = {
+    Limit.BROADCAST_BYTES.key: "-1",
+    Limit.GROUP_ROWS.key: "24",
+    Limit.BLOCK_ROWS.key: "120",
+    Limit.TILE_GAMES.key: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 _TEXT, _WHOLE, _REAL, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 _NAMES = {"user_id": _TEXT, "game": _TEXT}
 _BEHAVIOR = {**_NAMES, "behavior": _TEXT, "hours": _REAL}
@@ -78,9 +96,12 @@ class DataFolder:
         return self.rows("model_meta")[0][1]
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _collected(rows):
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def tuples(rows: Rows) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _collected(rows).columns)))
 
 
 def parameters_of(rows: DataFrame) -> dict[tuple[str, int], np.ndarray]:
@@ -96,12 +117,10 @@ def assert_same_parameters(actual: dict, expected: dict) -> None:
     np.testing.assert_allclose([actual[k] for k in expected], list(expected.values()), atol=1e-9)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows | list[tuple]) -> None:
     """Equal columns, types and rows in any order, with floats equal up to their last digits."""
-    actual = actual.toArrow()
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
-    elif isinstance(expected, list):
+    actual, expected = _collected(actual), _collected(expected)
+    if isinstance(expected, list):
         records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
         expected = pa.Table.from_pylist(records, actual.schema)
     assert _columns(actual) == _columns(expected)

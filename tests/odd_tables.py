@@ -32,6 +32,9 @@ TITLES = ODD_TITLES + [f"Game {number}" for number in range(45)]
 USERS = ["shared", "", "9", "10", "010", " 10", "Ünï"] + [str(100 + n) for n in range(33)]
 BEHAVIORS = ["play"] * 14 + ["purchase"] * 6 + ["Play", "play ", "refund", "", None]
 HOURS = [0.5, 1.0, 1.0, 2.25, 7.0, 40.0, 0.1, 1e9] * 3 + [0.0, -2.0, NAN, INFINITY, -INFINITY, None]
+HANDED_OVER_RATINGS = [1.5, 8.0, -3.0, 11.0] * 3 + [None, NAN, INFINITY]
+DAY = timedelta(hours=24)
+DELAYS = [timedelta(0)] * 5 + [DAY, DAY + timedelta.resolution, 5 * DAY, -DAY, None]
 
 # Indices have gaps, and a few lie far beyond 32 bits.
 USER_INDEX = {name: n + n // 9 + (n % 13 == 5) * 10**17 for n, name in enumerate(USERS[:32])}
@@ -64,8 +67,7 @@ def _behavior(draws: random.Random, users: list[str]) -> tuple:
 
 def _event(draws: random.Random, number: int) -> tuple:
     received = START + timedelta(minutes=30 * draws.randrange(150))
-    day = timedelta(hours=24)
-    delay = draws.choice([timedelta(0)] * 5 + [day, day + timedelta.resolution, 5 * day, -day, None])
+    delay = draws.choice(DELAYS)
     return number, *_behavior(draws, USERS), None if delay is None else received - delay, received
 
 
@@ -104,7 +106,7 @@ def _entries(draws: random.Random, ratings: list[tuple]) -> list[tuple]:
         key = repr((user_index + draws.choice([0, 0, 1000]), game_index, f"{user}!", game, label))
         # Some keys are damaged on purpose.
         key = draws.choice([key] * 12 + [None, key[:-3], f"({user_index}, {game_index})"])
-        entries.append((number, key, draws.choice([1.5, 8.0, -3.0, 11.0] * 3 + [None, NAN, INFINITY])))
+        entries.append((number, key, draws.choice(HANDED_OVER_RATINGS)))
     return entries
 
 

@@ -123,4 +123,5 @@ def test_every_distinct_vector_gets_a_segment_however_rare(spark, make_data, n_d
 
 def test_segments_ignore_the_order_of_rows(spark, odd, make_data):
     reordered = make_data(user_model=odd.rows("user_model")[::-1])
-    assert_same_rows(*(recommendations.cluster_users(spark, data.path) for data in (odd, reordered)))
+    expected = recommendations.cluster_users(spark, odd.path)
+    assert_same_rows(recommendations.cluster_users(spark, reordered.path), expected)

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from playfactor import cli
-from playfactor.plans import end_to_end, scoring, training
+from playfactor.operators.scoring import Scorer
+from playfactor.plans import end_to_end, training
 from playfactor.plans.common_sql import LOG_RATINGS
 from playfactor.settings import DEFAULTS
 from tests.helpers import assert_same_rows, read_report
@@ -50,7 +51,7 @@ def test_a_new_run_repeats_only_what_is_unfinished_or_outdated(
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(scoring.Scorer, "of", stop)
+        patch.setattr(Scorer, "of", stop)
         run()
 
     assert run() == {"score"}
@@ -58,7 +59,7 @@ def test_a_new_run_repeats_only_what_is_unfinished_or_outdated(
     assert run(seed=1) == {"train", "score"}
 
 
-def test_command_line_runs_a_job_with_settings_from_file_and_flags(spark, odd, output, tmp_path, capsys):
+def test_command_line_takes_settings_from_file_and_flags(spark, odd, output, tmp_path, capsys):
     config = tmp_path / "settings.toml"
     config.write_text("[training]\nepochs = 1\nlatent_factors = 2\nseed = 5\n")
     arguments = f"train_model --data {odd.path} --output {output} --config {config} --save rows"

@@ -49,7 +49,7 @@ def test_last_valid_entry_wins_and_the_rest_is_quarantined(spark, any_data, sett
     assert quarantine.where("reason IS NOT NULL").count() == n_invalid
 
 
-def test_each_set_can_be_read_alone_and_each_fault_has_its_reason(spark, make_data, settings, output):
+def test_sets_are_readable_alone_and_faults_have_reasons(spark, make_data, settings, output):
     # Made up for the test; the last four are damaged on purpose.
     entries = [
         (1, "(007, 2, \"u\", 'g', \"train\")", 1.0),

@@ -15,6 +15,8 @@ from playfactor.runtime import small_frame
 from tests.helpers import tuples
 from tests.odd_tables import INFINITY, NAN, ODD_TITLES
 
+AWKWARD_TEXT = strategies.text("\\'\"tnr\t\n\r, ()1é\U0001f3ae")
+
 
 def apply(spark, function, values, kind="string"):
     rows = small_frame(spark, [(value,) for value in values], f"value {kind}")
@@ -51,7 +53,7 @@ def test_printed_keys_are_python_tuples(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.text("\\'\"tnr\t\n\r, ()1é\U0001f3ae"), min_size=40, max_size=80))
+@given(strategies.lists(AWKWARD_TEXT, min_size=40, max_size=80))
 def test_any_text_survives_printing_and_reading(spark, titles):
     keys = apply(spark, key_of, titles)
     assert [ast.literal_eval(key)[3] for key in keys] == titles
@@ -98,7 +100,10 @@ def test_is_finite(spark):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_days_and_hours_are_utc_in_any_session(spark):
-    instants = [datetime(2024, 3, 1, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
+    instants = [
+        datetime(2024, 3, 1, 23, 59, 59, 999_999, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 5, UTC),
+    ]
     assert apply(spark, utc_date, instants, "timestamp") == [date(2024, 3, 1), date(1969, 12, 31)]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
     assert apply(spark, utc_hour_start, instants, "timestamp") == hours

@@ -108,7 +108,8 @@ def test_fit_without_ratings_is_empty(spark, empty, name):
 def test_play_history_shapes_the_taste(spark, sample, settings, output):
     result = alternating.train_with_play_history(spark, sample.path, settings).toArrow().to_pandas()
 
-    users, games = (result[result.side == side].set_index("model_index") for side in ("user", "game"))
+    result = result.set_index("model_index")
+    users, games = result[result.side == "user"], result[result.side == "game"]
     train, val = split(sample)
     implied = {
         user: np.sum(list(games.history_factors[played]), axis=0) / len(played) ** 0.5

@@ -58,9 +58,10 @@ def test_hand_worked_log(spark, make_data):
     assert_same_rows(rating_stats(ratings), [(2, 7, 78.75 / 11, 8, 3)])
 
 
-def test_settings_apply_and_a_second_run_replaces_the_first(spark, odd, make_data, settings, output):
+def test_a_run_with_other_settings_replaces_the_last(spark, odd, make_data, settings, output):
     prepare_ratings(spark, odd.path, settings)
-    log = make_data(behavior_log=[("a", "x", "play", 4), ("a", "y", "play", 1), ("b", "x", "play", 1)])
+    plays = [("a", "x", "play", 4), ("a", "y", "play", 1), ("b", "x", "play", 1)]
+    log = make_data(behavior_log=plays)
     changed = settings.changed(preparation={"max_rating": 5, "min_games": 2, "val_share": 1})
 
     ratings = prepare_ratings(spark, log.path, changed)

@@ -8,6 +8,7 @@ from playfactor.operators.scoring import Scorer
 from playfactor.plans import maintenance_sql, scoring_sql
 from playfactor.plans.exchange import save_and_load_model
 from playfactor.plans.maintenance import merge_feed_into_ratings
+from playfactor.plans.scoring import score_pairs
 from playfactor.runtime import small_frame
 from playfactor.sources import files
 from playfactor.sources.ledger import RatingLedger
@@ -23,11 +24,14 @@ def cut_short(*arguments, **keywords):
 
 def test_a_model_saved_with_names_scores_by_itself(spark, sample, settings, output):
     save_and_load_model(spark, sample.path, settings)
-    scorer = Scorer.of(load_model(spark, str(output / "model")))
+    bundled = settings.changed(
+        locations={"model": str(output / "model"), "stored_ratings": str(output / "gone")},
+        scoring={"names_from_model": True},
+    )
 
-    requests = Workspace(spark, sample.path).read("score_requests").drop("requested_at").distinct()
     expected = sample.sql(scoring_sql.SCORES)
-    assert_same_rows(scorer.score(requests), expected)
+    assert_same_rows(score_pairs(spark, sample.path, bundled), expected)
+    scorer = Scorer.of(load_model(spark, str(output / "model")))
     known = next(row for row in expected.to_pylist() if row["known"])
     assert scorer.score_one(known["user_id"], known["game"]) == pytest.approx(known["prediction"])
     assert scorer.score_one(known["user_id"], "no such game") == -1
@@ -45,9 +49,11 @@ def test_saving_again_replaces_the_model(spark, odd, output):
 def test_loading_notices_a_save_that_was_cut_short(spark, odd, output, monkeypatch):
     model, write = Workspace(spark, odd.path).model(), files.write_table
     save_model(model, str(output))
-    monkeypatch.setattr(
-        files, "write_table", lambda rows, path: (cut_short if "game_model" in path else write)(rows, path)
-    )
+
+    def all_but_games(rows, path):
+        return cut_short() if "game_model" in path else write(rows, path)
+
+    monkeypatch.setattr(files, "write_table", all_but_games)
     with pytest.raises(OSError):
         save_model(model, str(output))
 

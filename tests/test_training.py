@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -23,8 +24,8 @@ from playfactor.operators.training import (
     kept_epoch,
     train_epochs,
 )
-from playfactor.plans import training
-from playfactor.runtime import small_frame
+from playfactor.plans import maintenance_sql, training
+from playfactor.runtime import Limit, small_frame
 from playfactor.settings import DEFAULTS, Selection, Training
 from playfactor.sides import INDICES
 from playfactor.sources.models import load_model
@@ -34,6 +35,7 @@ from tests.helpers import (
     assert_same_rows,
     parameters_of,
     read_report,
+    session_conf,
     tuples,
 )
 
@@ -93,14 +95,17 @@ def spread(data, dataset):
 
 @pytest.mark.parametrize(
     ("momentum", "user", "game"),
-    [(0.9, [1.01338, 1.984802], [0.52694, -0.921634]), (0, [1.01338, 1.97276], [0.52694, -0.94588])],
+    [
+        (0.9, [1.01338, 1.984802], [0.52694, -0.921634]),
+        (0.0, [1.01338, 1.97276], [0.52694, -0.94588]),
+    ],
 )
 def test_hand_worked_visit(spark, momentum, user, game):
     settings = Training(latent_factors=2, epochs=1, momentum=momentum)
     start = [("user", 0, [1.0, 2.0], 0.0), ("game", 0, [0.5, -1.0], 0.0)]
     schema = "side string, model_index bigint, factors array<double>, bias double"
     model = FactorModel.of(small_frame(spark, start, schema), 5.0, 2)
-    rating = spark.sql("SELECT 0L AS user_index, 0L AS game_index, 'train' AS dataset, 8D AS rating")
+    rating = spark.sql("SELECT 0L user_index, 0L game_index, 'train' dataset, 8D rating")
     expected = {("user", 0): [*user, 0.0225], ("game", 0): [*game, 0.0225]}
 
     [(trained, history)] = train_epochs(TrainingSet.of(rating), model, settings)
@@ -115,22 +120,62 @@ def test_hand_worked_visit(spark, momentum, user, game):
 
 def test_epoch_in_index_order_equals_the_serial_loop(spark, any_data):
     parameters, _ = serial_training(any_data, 1)
-    expected = [(*key, dim, row[dim], row[-1]) for key, row in parameters.items() for dim in range(12)]
+    expected = [
+        (*member, dim, factor, bias)
+        for member, (*factors, bias) in parameters.items()
+        for dim, factor in enumerate(factors)
+    ]
     assert_same_rows(training.sgd_epoch(spark, any_data.path), expected)
 
 
-def test_index_order_gives_one_result_for_any_number_of_blocks(spark, odd):
-    one, many = (DEFAULTS.changed(training={"blocks": blocks}) for blocks in (1, 6))
-    assert_same_rows(*(training.sgd_epoch(spark, odd.path, chosen) for chosen in (one, many)))
+@pytest.mark.parametrize(("blocks", "block_rows"), [(1, 1000), (6, 1000), (2, 20)])
+def test_index_order_holds_for_any_blocks_and_cohorts(spark, odd, blocks, block_rows):
+    work = Workspace(spark, odd.path)
+    settings = Training(epochs=2, schedule="ordered", blocks=blocks)
+    data = TrainingSet.covered_by(work.model(), work.read("stored_ratings"))
+
+    with session_conf(spark, {Limit.BLOCK_ROWS.key: str(block_rows)}):
+        *_, (model, history) = train_epochs(data, work.model(), settings)
+
+    expected, losses = serial_training(odd, 2)
+    assert_same_parameters(parameters_of(model.parameters()), expected)
+    np.testing.assert_allclose(history, losses)
+
+
+@pytest.mark.parametrize(
+    ("schedule", "shape"),
+    [("ordered", (700, 300)), ("ordered", (300, 700)), ("shuffled", (600, 600))],
+)
+def test_hot_users_and_games_are_visited_as_if_one_by_one(spark, make_data, schedule, shape):
+    random = np.random.default_rng(0)
+    rated = random.random(shape) < 0.005
+    rated[[3, 40]] = rated[:, [5, 90]] = True
+    rows = [(u, g, "", "", "train", random.uniform(0, 10)) for u, g in np.argwhere(rated).tolist()]
+    folder = make_data(stored_ratings=rows).path
+    data = TrainingSet.of(Workspace(spark, folder).read("stored_ratings"))
+    hubs = """CASE WHEN game_index IN (5, 90) THEN 100 + game_index
+        WHEN user_index IN (3, 40) THEN user_index END"""
+    order = INDICES if schedule == "ordered" else [F.expr(hubs).desc(), draw(42, "visit", *INDICES)]
+    expected = parameters_of(training.init_model(spark, folder))
+    visits = tuples(data.ratings.orderBy(order).select(*INDICES, "rating"))
+    loss = serial_epoch(expected, data.mean_rating, visits, 0)
+
+    model, [report] = fit(data, Training(epochs=1, schedule=schedule, blocks=1))
+
+    assert_same_parameters(parameters_of(model.parameters()), expected)
+    assert report.train_rmse == pytest.approx(loss)
 
 
-@pytest.mark.parametrize(("schedule", "blocks"), [("shuffled", 2), ("shuffled", 5), ("averaged", 1)])
-def test_training_from_scratch_equals_the_serial_loop(spark, odd, settings, output, schedule, blocks):
+@pytest.mark.parametrize(
+    ("schedule", "blocks"), [("shuffled", 2), ("shuffled", 5), ("averaged", 1)]
+)
+def test_a_new_model_equals_the_serial_loop(spark, odd, settings, output, schedule, blocks):
     settings = settings.changed(training={"schedule": schedule, "blocks": blocks, "epochs": 2})
     ratings = Workspace(spark, odd.path).read("stored_ratings")
     wave = (bucket(blocks, "user_index") + bucket(blocks, "game_index")) % blocks
     in_order = ratings.where(is_train()).orderBy(wave, draw(42, "visit", *INDICES))
-    visits, mean = tuples(in_order.select(*INDICES, "rating")), odd.frame("FROM stored_ratings").rating.mean()
+    visits = tuples(in_order.select(*INDICES, "rating"))
+    mean = odd.frame("FROM stored_ratings").rating.mean()
     expected = parameters_of(training.init_model(spark, odd.path))
     losses = [serial_epoch(expected, mean, visits, epoch) for epoch in range(2)]
 
@@ -161,11 +206,53 @@ def test_training_learns_and_writes_a_loadable_model(spark, sample, settings, ou
 @pytest.mark.parametrize("schedule", ["shuffled", "averaged"])
 def test_training_ignores_the_order_of_rows(spark, odd_at_tight_limits, schedule):
     ratings = Workspace(spark, odd_at_tight_limits.path).read("stored_ratings")
-    first, second = (
-        parameters_of(fit(TrainingSet.of(rows), Training(epochs=1, schedule=schedule))[0].parameters())
-        for rows in (ratings, ratings.repartition(7))
-    )
-    assert_same_parameters(first, second)
+    settings = Training(epochs=1, schedule=schedule)
+    first, _ = fit(TrainingSet.of(ratings), settings)
+    second, _ = fit(TrainingSet.of(ratings.repartition(7)), settings)
+    assert_same_parameters(parameters_of(first.parameters()), parameters_of(second.parameters()))
+
+
+def test_averaging_weighs_each_copy_of_a_game_by_its_visits(spark, odd):
+    data = TrainingSet.of(Workspace(spark, odd.path).read("stored_ratings"))
+    start = parameters_of(training.init_model(spark, odd.path))
+    train = data.ratings.where(is_train()).orderBy(draw(42, "visit", *INDICES))
+    copies = defaultdict(list)
+    for block in range(3):
+        visits = tuples(train.where(bucket(3, "user_index") == block).select(*INDICES, "rating"))
+        serial_epoch(trained := dict(start), data.mean_rating, visits, 0)
+        for user, game, _ in visits:
+            for member in (("user", user), ("game", game)):
+                copies[member].append(trained[member])
+
+    model, _ = fit(data, Training(epochs=1, schedule="averaged", blocks=3))
+
+    expected = start | {member: np.mean(rows, axis=0) for member, rows in copies.items()}
+    assert_same_parameters(parameters_of(model.parameters()), expected)
+
+
+def test_warm_start_begins_with_the_parameters_of_the_same_names(spark, odd, settings, output):
+    standstill = {"epochs": 1, "start_lr": 0, "end_lr": 0, "bias_lr": 0}
+    training.retrain_warm(spark, odd.path, settings.changed(warm_start=standstill))
+
+    started = parameters_of(load_model(spark, str(output / "model")).parameters())
+    remapped = tuples(odd.sql(maintenance_sql.REMAPPED_PARAMETERS))
+    assert len(started) == len(remapped)
+    for side, _, new_index, _, factors, bias in remapped:
+        *actual_factors, actual_bias = started[side, new_index]
+        assert actual_bias == bias
+        assert actual_factors == factors if factors else 0 < np.std(actual_factors) < 0.3
+
+
+def test_training_survives_the_loss_of_cached_ratings(spark, odd):
+    work = Workspace(spark, odd.path)
+    data = TrainingSet.covered_by(work.model(), work.read("stored_ratings"))
+    storage = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+
+    for model, _ in train_epochs(data, work.model(), Training(epochs=3, schedule="ordered")):
+        for cached in spark._jsc.getPersistentRDDs().keys():
+            storage.removeRdd(cached, True)
+
+    assert_same_parameters(parameters_of(model.parameters()), serial_training(odd, 3)[0])
 
 
 @pytest.mark.parametrize(
@@ -245,6 +332,8 @@ def test_restart_needs_only_finished_epochs(spark, odd, settings, output, tmp_pa
     history = training.continue_training(Workspace(spark, odd.path, without_model))
 
     np.testing.assert_allclose(history, serial_training(odd, 2)[1])
+    with pytest.raises(ValueError, match="other settings"):
+        training.resume_training(spark, odd.path, settings.changed(training={"l2_reg": 0.5}))
 
 
 def test_trials_trained_side_by_side_equal_those_trained_alone(spark, odd):
