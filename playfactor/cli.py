@@ -24,7 +24,7 @@ from playfactor.plans import (
     scoring,
     training,
 )
-from playfactor.session import open_session
+from playfactor.session import open_session, size_shuffles
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sources.workspace import Workspace
 
@@ -110,8 +110,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("playfactor").setLevel(logging.INFO)
 
     spark = open_session(f"playfactor {options.job}")
+    work = Workspace(spark, options.data, settings)
+    size_shuffles(spark, work.largest_input())
     result = jobs()[options.job](spark, options.data, settings)
     if options.save:
-        result = Workspace(spark, options.data, settings).write(f"results/{options.save}", result)
+        result = work.write(f"results/{options.save}", result)
     if options.show:
         result.show(options.show)

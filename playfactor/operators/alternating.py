@@ -20,7 +20,7 @@ from playfactor.operators.blocks import Block, Objective, RatingBlocks, RowsAndS
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ridge import moments, solve, unfold
 from playfactor.operators.splits import is_train
-from playfactor.runtime import checkpoint, store
+from playfactor.runtime import Stored, checkpoint, store
 from playfactor.settings import Implicit, LeastSquares
 from playfactor.sides import GAME, MEMBER, USER, by_side, stack_sides
 
@@ -47,8 +47,7 @@ def fit_ratings(ratings: DataFrame, settings: LeastSquares = LeastSquares()) ->
     """The biased factor model at convergence; all zeros for those without train ratings."""
     k = settings.latent_factors
     solved, mean_rating = _converge(ratings, _Ratings(settings), k + 1)
-    parameters = solved.select(*MEMBER, _vector(0, k, "factors"), F.col("values")[k].alias("bias"))
-    return FactorModel.of(parameters, mean_rating, k)
+    return _model(solved, mean_rating, k)
 
 
 def fit_with_history(
@@ -64,15 +63,14 @@ def fit_with_history(
     solved, mean_rating = _converge(ratings, _RatingsWithHistory(settings), 3 * k + 1)
     # A user's row holds their taste and then their own factors, a game's its factors and history.
     first, second = _vector(0, k, "factors"), _vector(k + 1, k, "history_factors")
-    bias = F.col("values")[k].alias("bias")
-    parameters = solved.select(
+    parameters = solved.rows.select(
         *MEMBER,
         "n_train",
         F.when(USER.matches(), second).otherwise(first).alias("factors"),
         F.when(GAME.matches(), second).alias("history_factors"),
-        bias,
+        F.col("values")[k].alias("bias"),
     )
-    return parameters, FactorModel.of(solved.select(*MEMBER, first, bias), mean_rating, k)
+    return parameters, _model(solved, mean_rating, k)
 
 
 def fit_implicit(played: DataFrame, settings: Implicit = Implicit()) -> FactorModel:
@@ -108,7 +106,7 @@ def _run(blocks: RatingBlocks, answers: DataFrame, steps: Sequence[Objective]) -
     return answers
 
 
-def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[DataFrame, float]:
+def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[Stored, float]:
     """Sweep until the penalised train loss settles. A game's row has ``width`` numbers."""
     settings = objective.settings
     members, train, mean_rating = _centred(ratings)
@@ -129,7 +127,12 @@ def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[Da
         else:
             logger.warning("the loss had not settled after %d sweeps", settings.max_sweeps)
         solved = _or_zeros(members, _solution(blocks, answers, objective), width)
-    return checkpoint(solved), mean_rating
+    return store(solved), mean_rating
+
+
+def _model(solved: Stored, mean_rating: float, k: int) -> FactorModel:
+    columns = _vector(0, k, "factors"), F.col("values")[k].alias("bias")
+    return FactorModel.of(solved.rows.select(*MEMBER, *columns), mean_rating, k, solved.is_small)
 
 
 def _solution(blocks: RatingBlocks, answers: DataFrame, objective: Objective) -> DataFrame:

@@ -15,22 +15,29 @@ from playfactor.sides import GAME, MEMBER, SIDES, USER, Side, stack_sides
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Two tables, each with its side's index, ``factors`` and ``bias``, and two constants."""
+    """Two tables, each with its side's index, ``factors`` and ``bias``, and two constants.
+
+    ``is_small`` says that the tables were measured to be within the broadcast limit. Otherwise
+    Spark chooses how to join them.
+    """
 
     users: DataFrame
     games: DataFrame
     mean_rating: float
     latent_factors: int
+    is_small: bool = False
 
     @classmethod
-    def of(cls, parameters: DataFrame, mean_rating: float, latent_factors: int) -> "FactorModel":
+    def of(
+        cls, parameters: DataFrame, mean_rating: float, latent_factors: int, is_small: bool = False
+    ) -> "FactorModel":
         """The model whose two sides are stacked in ``parameters``."""
 
         def table(side: Side) -> DataFrame:
             rows = parameters.where(side.matches()).drop("side")
             return rows.withColumnsRenamed({"model_index": side.index, "name": side.name})
 
-        return cls(table(USER), table(GAME), mean_rating, latent_factors)
+        return cls(table(USER), table(GAME), mean_rating, latent_factors, is_small)
 
     def table(self, side: Side) -> DataFrame:
         """One side's rows."""
@@ -46,9 +53,10 @@ class FactorModel:
 
     def terms(self, side: Side, *keys: str) -> DataFrame:
         """One side's rows under the column names that :meth:`prediction` reads."""
-        return self.table(side).selectExpr(
+        terms = self.table(side).selectExpr(
             *keys, side.index, f"factors AS {side.label}_factors", f"bias AS {side.label}_bias"
         )
+        return F.broadcast(terms) if self.is_small else terms
 
     def interaction(self) -> Column:
         """The factors' part of a prediction, for a row that has the terms of both sides."""

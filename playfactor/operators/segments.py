@@ -40,7 +40,7 @@ def segment_users(users: DataFrame, settings: Segments = Segments()) -> tuple[Da
 
 def _refine(users: DataFrame, sample: np.ndarray, settings: Segments) -> tuple[Column, list[tuple]]:
     """Lloyd's passes. Returns the last division without an empty segment, with its summary."""
-    centres = _spread_out(sample, settings)
+    centres = _starting_centres(sample, settings)
     means = ", ".join(f"avg(factors[{dim}])" for dim in range(sample.shape[1]))
     accepted, summary = F.lit(-1), []
     for _ in range(settings.max_passes):
@@ -72,15 +72,22 @@ def _nearest(centres: np.ndarray) -> Column:
     return nearest("factors")
 
 
-def _spread_out(sample: np.ndarray, settings: Segments) -> np.ndarray:
-    """Greedy k-means++: each new centre is the best of a few drawn far from the earlier ones."""
+def _starting_centres(sample: np.ndarray, settings: Segments) -> np.ndarray:
+    """The tightest of several greedy k-means++ draws, as one alone can miss a segment."""
     random = np.random.default_rng(settings.seed)
-    centres = sample[:1]
-    while len(centres) < settings.count and (gaps := _distances(sample, centres).min(axis=1)).any():
-        tries = sample[random.choice(len(sample), _SEED_TRIES, p=gaps / gaps.sum())]
-        remaining = np.minimum(_distances(sample, tries), gaps[:, None]).sum(axis=0)
-        centres = np.vstack([centres, tries[remaining.argmin()]])
-    return centres
+
+    def spread_out() -> np.ndarray:
+        centres = random.choice(sample, 1)
+        gaps = _distances(sample, centres)[:, 0]
+        while len(centres) < settings.count and gaps.any():
+            tries = random.choice(sample, _SEED_TRIES, p=gaps / gaps.sum())
+            remaining = np.minimum(_distances(sample, tries), gaps[:, None])
+            best = remaining.sum(axis=0).argmin()
+            centres, gaps = np.vstack([centres, tries[best]]), remaining[:, best]
+        return centres
+
+    draws = (spread_out() for _ in range(_SEED_TRIES))
+    return min(draws, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

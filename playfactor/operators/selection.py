@@ -43,8 +43,8 @@ def tune(data: TrainingSet, base: Training, grid: Selection) -> list[Trial]:
     # Zeros bring all vectors to one length, so that one pass scores every trial.
     longest = trials[-1].latent_factors
     padded = F.expr(f"concat(factors, array_repeat(0D, {longest} - size(factors)))")
-    parameters = state.for_join().withColumn("factors", padded)
-    models = FactorModel.of(parameters, data.mean_rating, longest)
+    parameters = state.parameters.withColumn("factors", padded)
+    models = FactorModel.of(parameters, data.mean_rating, longest, state.is_small)
     per_trial = data.ratings.withColumn("trial", F.expr(f"explode(sequence(0, {len(trials) - 1}))"))
     error = F.col("rating") - F.col("prediction")
     errors = (
@@ -89,7 +89,7 @@ def cross_validate(ratings: DataFrame, settings: Training, folds: int) -> DataFr
     state = _train_side_by_side(rows, data.members.rows, data.sizes, [settings] * folds)
     if not math.isfinite(state.loss):
         raise ArithmeticError("a fold diverged; lower start_lr or fold_init_std")
-    models = FactorModel.of(state.for_join(), 0.0, settings.latent_factors)
+    models = FactorModel.of(state.parameters, 0.0, settings.latent_factors, state.is_small)
     prediction = F.lit(means)[F.col("fold")] + F.col("prediction")
     return models.predict(dealt.withColumn("trial", F.col("fold")), keys=("trial",)).select(
         *INDICES, "fold", "rating", prediction.alias("prediction")

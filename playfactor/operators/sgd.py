@@ -61,10 +61,6 @@ class Epoch(NamedTuple):
     is_small: bool
     loss: float
 
-    def for_join(self) -> DataFrame:
-        """The parameters as the lookup side of a join."""
-        return F.broadcast(self.parameters) if self.is_small else self.parameters
-
 
 def descend(
     rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
@@ -106,7 +102,7 @@ def _descend_on_grid(
         for epoch in epochs:
             finished = []
             for cohort, state in enumerate(states):
-                if games is not None:
+                if cohorts > 1 and games is not None:
                     state = state.where(USER.matches()).union(games)
                 finished.append(store(waves.run(cells[cohort], state, epoch), loss=F.sum("loss")))
                 states[cohort] = finished[-1].rows

@@ -125,12 +125,12 @@ def train_epochs(
             if not math.isfinite(loss):
                 raise ArithmeticError(f"epoch {epoch} diverged; lower start_lr or init_std")
             train_rmse = math.sqrt(loss / n_train) if n_train else None
-            judged = FactorModel.of(state.for_join(), *constants)
-            val_rmse = rmse(judged, data.ratings.where(is_val())) if data.n_val else None
+            model = FactorModel.of(state.parameters.drop("trial"), *constants, state.is_small)
+            val_rmse = rmse(model, data.ratings.where(is_val())) if data.n_val else None
             report = EpochReport(epoch, settings.learning_rate(epoch), train_rmse, val_rmse)
             logger.info("%s", report)
             history = [*history, report]
-            yield FactorModel.of(state.parameters.drop("trial"), *constants), history
+            yield model, history
             if is_finished(history, settings):
                 return
 

@@ -98,6 +98,31 @@ lists AS (
     FROM unrated QUALIFY place <= 10
 )"""
 
+# A quoted text of an entry key, as a pattern inside an SQL string.
+_QUOTED = "|".join(rf"""{q}(?:[^{q}\\]|\\[\\''"tnr])*{q}""" for q in ("''", '"'))
+_ENTRY_KEY = rf"^\((\d{{1,18}}), (\d{{1,18}}), ({_QUOTED}), ({_QUOTED}), ({_QUOTED})\)$"
+
+
+def _unquoted(field: str) -> str:
+    return rf"""coalesce(array_to_string(list_transform(
+        regexp_extract_all({field}[2:-2], '(?s)\\.|[^\\]+'),
+        lambda piece: CASE piece WHEN '\t' THEN chr(9) WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13)
+            ELSE regexp_replace(piece, '^\\', '') END
+    ), ''), '')"""
+
+
+VALID_ENTRIES = f"""
+matched AS (
+    SELECT *, regexp_extract(entry_key, '{_ENTRY_KEY}', ['u', 'g', 'who', 'what', 'label']) AS f
+    FROM interaction_map WHERE regexp_matches(entry_key, '{_ENTRY_KEY}') AND isfinite(rating)
+),
+entries AS (
+    SELECT entry_no, f.u::BIGINT AS user_index, f.g::BIGINT AS game_index,
+        {_unquoted("f.who")} AS user_id, {_unquoted("f.what")} AS game,
+        f.label[2:-2] AS dataset, rating
+    FROM matched WHERE dataset IN ('train', 'val')
+)"""
+
 
 def utc(instant: str) -> str:
     """An instant as UTC clock time."""

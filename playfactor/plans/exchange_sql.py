@@ -1,6 +1,27 @@
 """The results of the exchange jobs in SQL."""
 
-from playfactor.plans.common_sql import PARAMETERS, SIDED
+from playfactor.plans.common_sql import PARAMETERS, SIDED, VALID_ENTRIES
+
+
+def _quoted(text: str) -> str:
+    escaped = rf"""replace(replace(replace(replace(
+        {text}, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r')"""
+    return rf"""CASE WHEN contains({text}, chr(39)) AND NOT contains({text}, '"')
+        THEN '"' || {escaped} || '"'
+        ELSE chr(39) || replace({escaped}, chr(39), '\' || chr(39)) || chr(39) END"""
+
+
+PRINTED_ENTRIES = f"""
+SELECT printf('(%d, %d, %s, %s, %s)', user_index, game_index,
+    {_quoted("user_id")}, {_quoted("game")}, {_quoted("dataset")}) AS entry_key, rating
+FROM stored_ratings
+"""
+
+DECODED_ENTRIES = f"""
+WITH {VALID_ENTRIES}
+SELECT * EXCLUDE entry_no FROM entries
+QUALIFY entry_no = max(entry_no) OVER (PARTITION BY user_index, game_index, dataset)
+"""
 
 VOCABULARIES = f"""
 WITH {SIDED}

@@ -6,6 +6,7 @@ from playfactor.plans.common_sql import (
     LOG_PLAYS,
     PARAMETERS,
     SIDED,
+    VALID_ENTRIES,
     ratings_of,
 )
 
@@ -14,6 +15,20 @@ WITH {ratings_of(f"{LOG_PLAYS} UNION ALL {FEED_PLAYS}")}
 SELECT user_id, game, hours, rating FROM ratings
 """
 
+UPSERTED_RATINGS = f"""
+WITH {VALID_ENTRIES},
+winners AS (
+    SELECT * FROM entries
+    QUALIFY entry_no = max(entry_no) OVER (PARTITION BY user_index, game_index)
+)
+SELECT user_index, game_index, coalesce(s.user_id, w.user_id) AS user_id,
+    coalesce(s.game, w.game) AS game, coalesce(s.dataset, w.dataset) AS dataset,
+    CASE WHEN w.rating IS NULL THEN 'kept' WHEN s.rating IS NULL THEN 'inserted' ELSE 'updated' END
+        AS action,
+    coalesce(w.rating, s.rating) AS rating
+FROM stored_ratings s FULL JOIN winners w USING (user_index, game_index)
+"""
+
 EXTENDED_VOCABULARIES = f"""
 WITH {FRESH_NAMES}, {SIDED},
 stored AS (

@@ -21,12 +21,43 @@ _SESSION = {
 }
 _BORROWING = threading.Lock()
 
+# Parquet unpacks to several times its size, so a shuffle partition takes only this much of it.
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+_MAX_PARTITIONS = 200_000
+
 
 def open_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources come from ``conf`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map={**_SESSION, **(conf or {})}).getOrCreate()
 
 
+def shuffle_conf(cores: int, input_bytes: int) -> dict[str, str]:
+    """Shuffle partitions that fit in memory; adaptive execution merges those that turn out small.
+
+    Streams do not use that execution, and keep one partition of state per core.
+    """
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(cores, needed)),
+    }
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Apply :func:`shuffle_conf`, unless the session's owner has chosen a number of partitions."""
+    context = spark.sparkContext
+    # A cluster may not have its executors yet, so it gets no less than Spark's own default.
+    least = 1 if is_single_process(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    conf = shuffle_conf(max(context.defaultParallelism, least), input_bytes)
+    if all(spark.conf.get(key, None) is None for key in conf):
+        set_if_unset(spark, conf)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session's owner has not chosen, and return their keys."""
     unset = [key for key in conf if spark.conf.get(key, None) is None]

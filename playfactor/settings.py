@@ -83,8 +83,15 @@ class Merging:
 class Training:
     """Stochastic gradient descent.
 
-    ``keep`` names the epoch whose model is returned. ``schedule`` is the way an epoch is spread
-    over the cluster and ``blocks`` how finely; see :mod:`playfactor.operators.sgd`.
+    ``l2_reg`` and ``bias_reg`` penalise factors and biases. Biases learn at ``bias_lr``, factors at
+    a rate that decays from ``start_lr`` towards ``end_lr``; they start with spread ``init_std``.
+    :mod:`playfactor.operators.visits` gives the update and the role of ``momentum``.
+
+    Epochs within the first ``warmup_share`` never count as the best. ``early_stopping`` ends a run
+    ``patience`` epochs after the best, and ``keep`` says whether the best or the last is returned.
+
+    ``schedule`` is the way an epoch is spread over the cluster and ``blocks`` how finely, by
+    default from the size of the data; see :mod:`playfactor.operators.sgd`.
     """
 
     latent_factors: int = 12

@@ -71,13 +71,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under a path; 0 if there are none."""
+    system, target = _locate(spark, path)
+    found = system.globStatus(target) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when a table is rewritten or files are added to it."""
     system, target = _locate(spark, path)
-    return ";".join(
-        f"{status.getModificationTime()}:{system.getContentSummary(status.getPath()).getLength()}"
-        for status in system.globStatus(target) or ()
-    )
+    times = [status.getModificationTime() for status in system.globStatus(target) or ()]
+    return f"{path} {size(spark, path)} {max(times, default=0)}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -66,7 +66,11 @@ class Workspace:
 
     def stamp(self, table: str) -> str:
         """A text that changes when an input table does."""
-        return f"{self.location(table)} {files.stamp(self.spark, self.location(table))}"
+        return files.stamp(self.spark, self.location(table))
+
+    def largest_input(self) -> int:
+        """The bytes of the largest input table."""
+        return max(files.size(self.spark, self.location(table)) for table in schemas.INPUTS)
 
     def path(self, name: str) -> str:
         """Where a named output goes. Refuses a place where writing would destroy an input."""

@@ -74,6 +74,9 @@ def maintain_daily_charts(
     """
     charts = VersionedTable(feed.sparkSession, f"{folder}/charts", _CHARTS, ["play_day", "place"])
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    if settings.forget_after:
+        # One sender's clock far ahead would otherwise make every other play look too old.
+        delay = F.abs(delay)
     plays = feed.where(is_play() & (delay <= _STALE_AFTER // timedelta(microseconds=1)))
     daily = plays.select(*NAMES, utc_day_start(F.col("event_time")).alias("day"))
     counts = first_deliveries(daily, NAMES, "day", settings).groupBy("day", "game").count()

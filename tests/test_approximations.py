@@ -34,11 +34,13 @@ def test_reach_is_close_for_every_game(spark, any_data):
     assert estimated == pytest.approx(expected, rel=0.03)
 
 
-def test_quantiles_lie_within_half_a_percent_of_rank(spark, large_sample):
+@pytest.mark.parametrize("name", ["large_sample", "odd", "empty"])
+def test_quantiles_lie_within_half_a_percent_of_rank(spark, request, name):
+    data = request.getfixturevalue(name)
     sums = f"WITH {LOG_RATINGS} SELECT game, list(hours ORDER BY hours) FROM pairs GROUP BY game"
-    hours = dict(tuples(large_sample.sql(sums)))
+    hours = dict(tuples(data.sql(sums)))
 
-    estimates = tuples(profiles.approx_hours_quantiles(spark, large_sample.path))
+    estimates = tuples(profiles.approx_hours_quantiles(spark, data.path))
 
     assert {row[:2] for row in estimates} == {(game, len(sums)) for game, sums in hours.items()}
     for game, n, *quantiles in estimates:

@@ -22,17 +22,20 @@ def written_at(output):
     }
 
 
-def test_scores_follow_the_ratings_in_the_log(spark, sample, settings, output):
-    scores = end_to_end.log_to_scores(spark, sample.path, settings)
+@pytest.mark.parametrize("name", ["sample", "odd"])
+def test_scores_follow_the_ratings_in_the_log(spark, request, name, settings, output):
+    data = request.getfixturevalue(name)
+
+    scores = end_to_end.log_to_scores(spark, data.path, settings)
 
     known = f"""WITH {LOG_RATINGS} SELECT DISTINCT request_id, user_id, game,
         coalesce(user_id IN (SELECT user_id FROM ratings) AND game IN (SELECT game FROM ratings),
             false) AS known
         FROM score_requests"""
-    assert_same_rows(scores.drop("prediction"), sample.sql(known))
+    assert_same_rows(scores.drop("prediction"), data.sql(known))
     rows = scores.toArrow().to_pandas()
     assert (rows.prediction[~rows.known] == -1).all()
-    rated = rows.merge(sample.frame(f"WITH {LOG_RATINGS} FROM ratings"))
+    rated = rows.merge(data.frame(f"WITH {LOG_RATINGS} FROM ratings"))
     assert rated.prediction.corr(rated.rating) > 0.2
     [meta] = spark.read.parquet(str(output / "model" / "model_meta.parquet")).collect()
     assert meta.mean_rating == read_report(output / "rating_stats")[0]["mean_rating"]

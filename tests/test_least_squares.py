@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from playfactor.functions.randomness import normal_vector
 from playfactor.operators.alternating import fit_implicit, fit_ratings, fit_with_history
 from playfactor.operators.evaluation import rmse
 from playfactor.operators.splits import is_train, is_val
@@ -87,6 +88,40 @@ def test_converged_model_predicts_held_out_ratings(spark, request, name, bound,
     assert rmse(model, held_out) < bound * error_of_the_mean(data)
 
 
+@pytest.mark.parametrize("with_history", [False, True])
+def test_two_sweeps_equal_the_same_sweeps_on_dense_matrices(spark, odd, with_history):
+    train, _ = split(odd)
+    table = train.pivot(index="user_index", columns="game_index", values="rating")
+    rated, targets = table.notna().to_numpy(), table.to_numpy() - train.rating.mean()
+    ratings = Workspace(spark, odd.path).read("stored_ratings")
+    start = dict(tuples(ratings.select("game_index", normal_vector(42, 12, 0.3, "game_index"))))
+
+    def solve_each(rated, targets, fixed, priors):
+        for known, row, prior in zip(rated, targets, priors):
+            x, y = np.c_[fixed[known, :12], np.ones(known.sum())], row[known] - fixed[known, 12]
+            penalty = np.diag([10 + 0.2 * known.sum()] * 12 + [3])
+            yield np.linalg.solve(x.T @ x + penalty, x.T @ y + penalty @ [*prior, 0])
+
+    games = np.array([[*start[game], 0] for game in table.columns])
+    history = stepped = nothing = np.zeros((len(games), 12))
+    shares, weights = rated / rated.sum(1, keepdims=True) ** 0.5, 10 + 0.2 * rated.sum(1)
+    users = np.array([*solve_each(rated, targets, games, shares @ history)])
+    for _ in range(2):
+        games = np.array([*solve_each(rated.T, targets.T, users, nothing)])
+        if with_history:
+            slope = (shares.T * weights) @ (users[:, :12] - shares @ history) - 100 * history
+            before, stepped = stepped, history + slope / (rated.T @ weights + 100)[:, None]
+            history = stepped + 0.8 * (stepped - before)
+        users = np.array([*solve_each(rated, targets, games, shares @ history)])
+
+    fitted = parameters_of(FITS["history" if with_history else "ratings"](ratings).parameters())
+
+    expected = dict.fromkeys(fitted, np.zeros(13))
+    expected |= {("user", index): row for index, row in zip(table.index, users)}
+    expected |= {("game", index): row for index, row in zip(table.columns, games)}
+    assert_same_parameters(fitted, expected)
+
+
 @pytest.mark.parametrize("name", FITS)
 def test_fit_ignores_validation_ratings_row_order_and_blocks(spark, odd, make_data, request, name):
     expected = FITS[name](Workspace(spark, odd.path).read("stored_ratings"))

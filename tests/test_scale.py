@@ -15,7 +15,7 @@ from playfactor.operators.ratings import pair_hours, rate
 from playfactor.plans.evaluation import error_by_activity, rating_residuals
 from playfactor.plans.recommendations import approx_top_games
 from playfactor.runtime import Limit, divided, lookup, shared_folder
-from playfactor.session import SPLIT_HOT_JOINS
+from playfactor.session import SPLIT_HOT_JOINS, size_shuffles
 from playfactor.sources.workspace import Workspace
 from tests.helpers import assert_same_rows, executed_plan, session_conf, tuples
 
@@ -113,6 +113,17 @@ def test_division_uses_the_shared_folder_and_leaves_nothing_behind(spark, skewed
     assert file.parents[2] == root and root.exists() and not file.parents[1].exists()
 
 
+def test_shuffles_grow_with_the_input_unless_they_were_chosen(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    session = spark.newSession()
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(key, None) is None
+
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(key) == "16384"
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://example", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     chosen = []

@@ -1,5 +1,7 @@
 """Streams that arrive in pieces, out of order and with repeats, and are stopped along the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from playfactor.operators.scoring import Scorer
 from playfactor.plans import live, live_sql, maintenance_sql
 from playfactor.sources.models import load_model
-from playfactor.sources.versions import NumberedFolders
+from playfactor.sources.versions import NumberedFolders, VersionedTable
 from playfactor.sources.workspace import Workspace
 from tests.helpers import (
     assert_same_parameters,
@@ -71,6 +73,29 @@ def test_batches_and_stops_change_nothing(spark, odd, settings, tmp_path, monkey
     assert_same_rows(run(), odd.sql(definition))
 
 
+def test_every_event_that_is_no_play_is_quarantined_once(spark, odd, settings, output):
+    live.stream_ingest_feed(spark, odd.path, settings)
+
+    expected = f"""SELECT DISTINCT event_id, CASE
+            WHEN user_id IS NULL OR game IS NULL THEN 'missing_name'
+            WHEN behavior IS DISTINCT FROM 'play' THEN 'not_play' ELSE 'bad_hours' END AS reason
+        FROM behavior_feed ANTI JOIN ({live_sql.LANDED_PLAYS}) USING (event_id)"""
+    table = VersionedTable(spark, f"{output}/landed/quarantine", "event_id bigint, reason string")
+    assert_same_rows(table.read(), odd.sql(expected))
+
+
+def test_a_stream_with_an_interval_writes_while_it_runs(spark, odd, settings, output):
+    settings = settings.changed(streaming={"interval": "1 second"})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.stream_score_requests, spark, odd.path, settings)
+        while not (job.done() or list(output.glob("live_scores/progress/commits/0"))):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        assert list(output.glob("live_scores/answers/changes/*/*.parquet"))
+        query.stop()
+    assert_same_rows(job.result(), odd.sql(live_sql.TIMED_SCORES))
+
+
 def test_a_horizon_drops_only_what_is_older(spark, empty, settings, tmp_path):
     def event(number, day):
         return number, "u", "g", "play", 1.0, None, START + timedelta(days=day)
@@ -89,6 +114,19 @@ def test_a_horizon_drops_only_what_is_older(spark, empty, settings, tmp_path):
     assert sorted(tuples(landed.select("event_id"))) == [(1,), (2,), (4,)]
 
 
+def test_a_clock_far_ahead_does_not_end_the_charts(spark, empty, settings, tmp_path):
+    inbox = tmp_path / "inbox"
+    settings = settings.changed(
+        locations={"behavior_feed": str(inbox)}, streaming={"forget_after": "5 days"}
+    )
+    for number, ahead in enumerate([timedelta(days=900), timedelta(0)]):
+        event = (number, "u", "g", "play", 1.0, START + ahead, START)
+        write_rows(inbox / f"{number}.parquet", "behavior_feed", [event])
+        charts = live.stream_trending_games(spark, empty.path, settings)
+
+    assert tuples(charts) == [(START.date(), 1, "g", 1)]
+
+
 def test_online_training_learns_the_feed_and_keeps_the_rest(spark, sample, settings, output):
     rows = live.stream_online_training(spark, sample.path, settings)
 

@@ -309,6 +309,29 @@ def test_early_stopping_writes_the_best_epoch(spark, sample, settings, output):
     assert rmse(load_model(spark, str(output / "model")), held_out) == pytest.approx(best.val_rmse)
 
 
+def test_without_validation_rows_all_epochs_run_and_the_last_is_best(spark, odd, make_data):
+    data = make_data(stored_ratings=[r for r in odd.rows("stored_ratings") if r[4] == "train"])
+    settings = DEFAULTS.changed(early_stopping={"epochs": 4, "patience": 1})
+    history = training.train_early_stopping(spark, data.path, settings)
+    expected = [(epoch, None, epoch == 3) for epoch in range(4)]
+    assert_same_rows(history.select("epoch", "val_rmse", "is_best"), expected)
+
+
+def test_training_recovers_planted_factors(spark, make_data):
+    random = np.random.default_rng(3)
+    truth = 5 + random.normal(size=(200, 3)) @ random.normal(size=(3, 100))
+    rows = [
+        (user, game, "", "", "val" if random.random() < 0.2 else "train", truth[user, game])
+        for user, game in np.argwhere(random.random(truth.shape) < 0.3).tolist()
+    ]
+    data = make_data(stored_ratings=rows)
+    settings = Training(latent_factors=3, epochs=16, init_std=0.3, start_lr=0.03, momentum=0.0)
+
+    _, history = fit(TrainingSet.of(Workspace(spark, data.path).read("stored_ratings")), settings)
+
+    assert history[-1].val_rmse < 0.2 * spread(data, "val")
+
+
 @pytest.mark.parametrize("name", ["sample", "empty"])
 def test_resumed_training_equals_the_unbroken_serial_loop(spark, request, name, settings, output):
     data = request.getfixturevalue(name)
