@@ -1,5 +1,7 @@
 """Expressions over numbers and factor vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def power_of_four_floor(count: Column) -> Column:
     return F.when(count > 0, F.pow(F.lit(2), exponent).cast("bigint")).otherwise(0)
 
 
+def range_number(column: str, borders: Sequence[int]) -> Column:
+    """How many of the ascending borders lie below an integer column, found by bisection."""
+
+    def bisect(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        half = (low + high) // 2
+        return f"IF({column} <= {borders[half]}L, {bisect(low, half)}, {bisect(half + 1, high)})"
+
+    return F.expr(bisect(0, len(borders)))
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns, written out so that Spark compiles it."""
     return F.expr(" + ".join(f"{left}[{dim}] * {right}[{dim}]" for dim in range(length)))

@@ -1,34 +1,31 @@
-"""What games have in common through their users, as a tiled product of the ratings with themselves.
-
-Joining a user's games with each other would give a row per pair, and a shared account has millions.
-Instead games are cut into blocks by popularity. The *tile* of two blocks receives the rows of the
-users who have games in both, multiplies them in memory and returns only what is asked for. Most
-users touch few blocks; an account with many games is spread over many tiles.
-
-A tile with more rows than the block limit is cut into shards by user, and the shards' partial
-products are added up by Spark.
-"""
-
-from collections.abc import Iterator
-from typing import NamedTuple
+"""What games have in common through their users. Both results are exact, for any user's size."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import best_per_owner, positions, spans, where_true
-from playfactor.functions.randomness import bucket
-from playfactor.operators.ranking import number_rows, top_per_group
+from playfactor.functions.arrays import best_per_owner, positions, where_true
+from playfactor.operators.game_tiles import (
+    SHARD,
+    TILE,
+    Tile,
+    lay_tiles,
+    number_games,
+    product,
+    same_user,
+)
+from playfactor.operators.ranking import top_per_group
 from playfactor.operators.splits import is_train, is_val
-from playfactor.runtime import Limit, Stored, checkpoint, lookup, store
+from playfactor.runtime import checkpoint
 from playfactor.sides import INDICES
 
-_TILE = ["low", "high"]
-_SHARD = [*_TILE, "shard"]
-# A row has at most one block of partners, so this many rows give a bounded number of products.
-_ROWS_AT_ONCE = 2048
+_OVERLAPS = "game_id bigint, other_id bigint, n_common bigint, is_whole boolean"
+_COSINES = "low int, high int, a bigint, b bigint, cosine double"
+_VOTES = "user_index bigint, game_index bigint, n bigint, weight double, weighted double"
+
+# A neighbour takes two users: the one who asks, and one who trained on both games.
+_USERS_PER_NEIGHBOR = 2
 
 
 def most_co_played(pairs: DataFrame, limit: int, min_common: int) -> DataFrame:
@@ -36,27 +33,24 @@ def most_co_played(pairs: DataFrame, limit: int, min_common: int) -> DataFrame:
 
     ``pairs`` holds each ``user_id`` and ``game`` once, and is read several times.
     """
-    games = _number_games(pairs.groupBy("game").count().where(F.col("count") >= min_common), "game")
-    rows = pairs.join(games.for_join(), "game").selectExpr("user_id AS user", "game_id", "count")
-    tiles, crowded = _tiled(rows, games.measures["n_ratings"] or 0)
-    overlaps = tiles.groupBy(_SHARD).applyInArrow(
-        lambda tile: _overlaps(_Tile(tile, min_common), limit, min_common),
-        "game_id bigint, other_id bigint, n_common bigint, is_whole boolean",
+    counted = pairs.groupBy("game").count().where(F.col("count") >= min_common)
+    games = number_games(counted, "game").for_join()
+    rows = pairs.join(games, "game").selectExpr("user_id AS user", "game_id", "count")
+    tiles, crowded = lay_tiles(rows, min_common)
+    overlaps = tiles.groupBy(SHARD).applyInArrow(
+        lambda tile: _overlaps(tile, limit, min_common), _OVERLAPS
     )
-    if crowded:
+    if crowded is not None:
         pair = "least(game_id, other_id) AS a", "greatest(game_id, other_id) AS b"
         # A whole tile may report a pair from both sides; each shard reports its part once.
         total = F.expr("coalesce(max(IF(is_whole, n_common, NULL)), sum(n_common)) AS n_common")
-        both_ways = "stack(2, a, b, b, a) AS (game_id, other_id)"
         summed = overlaps.selectExpr("*", *pair).groupBy("a", "b").agg(total)
-        overlaps = summed.selectExpr(both_ways, "n_common")
-    others = games.for_join().selectExpr(
-        "game_id AS other_id", "game AS other_game", "count AS other_count"
-    )
+        overlaps = summed.selectExpr("stack(2, a, b, b, a) AS (game_id, other_id)", "n_common")
+    others = games.selectExpr("game_id AS other_id", "game AS other_game", "count AS other_count")
     similar = (
         overlaps.where(F.col("n_common") >= min_common)
-        .join(games.for_join(), "game_id")
         .join(others, "other_id")
+        .join(games, "game_id")
         .withColumn("similarity", F.expr("n_common / (count + other_count - n_common)"))
     )
     best = top_per_group(similar, ["game_id"], [F.desc("similarity"), "other_game"], limit)
@@ -71,32 +65,21 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
     ratings = ratings.where(is_train() | is_val())
     length = F.sqrt(F.sum(F.when(is_train(), F.col("rating") * F.col("rating"))))
     counted = ratings.groupBy("game_index").agg(F.count("*").alias("count"), length.alias("length"))
-    # To matter, a game needs a row from the user who asks and one from a user who links it.
-    games = _number_games(counted.where("count >= 2 AND length > 0"), "game_index")
-    rows = ratings.join(games.for_join(), "game_index").select(
+    linkable = counted.where(f"count >= {_USERS_PER_NEIGHBOR} AND length > 0")
+    rows = ratings.join(number_games(linkable, "game_index").for_join(), "game_index").select(
         F.col("user_index").alias("user"),
-        *(F.col(index).cast("bigint") for index in INDICES),
         "game_id",
+        *(F.col(index).cast("bigint") for index in INDICES),
         is_val().alias("asks"),
         "rating",
         F.expr("rating / length AS unit"),
     )
-    tiles, crowded = _tiled(rows, games.measures["n_ratings"] or 0)
-    schema = "user_index bigint, game_index bigint, n bigint, weight double, weighted double"
-    if crowded:
-        cosines = (
-            tiles.where("shards > 1 AND NOT asks")
-            .groupBy(_SHARD)
-            .applyInArrow(_partial_cosines, "low int, high int, a bigint, b bigint, cosine double")
-            .groupBy(*_TILE, "a", "b")
-            .agg(F.sum("cosine").alias("cosine"))
-        )
-        copies = checkpoint(cosines).join(crowded.for_join(), _TILE)
-        copies = copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        both = tiles.groupBy(_SHARD).cogroup(copies.groupBy(_SHARD))
-        votes = both.applyInArrow(lambda tile, summed: _votes(tile, summed), schema)
+    tiles, crowded = lay_tiles(rows, _USERS_PER_NEIGHBOR)
+    if crowded is None:
+        votes = tiles.groupBy(SHARD).applyInArrow(lambda tile: _votes(tile, None), _VOTES)
     else:
-        votes = tiles.groupBy(_SHARD).applyInArrow(lambda tile: _votes(tile, None), schema)
+        summed = _summed_cosines(tiles, crowded)
+        votes = tiles.groupBy(SHARD).cogroup(summed.groupBy(SHARD)).applyInArrow(_votes, _VOTES)
     return (
         ratings.where(is_val())
         .select(*INDICES, "rating", F.lit(0).alias("n"))
@@ -110,141 +93,52 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _number_games(counted: DataFrame, game: str) -> Stored:
-    """Give each game a ``game_id``: popular games share a block, and a block is in name order."""
-    size = Limit.TILE_GAMES.of(counted)
-    by_popularity = number_rows(counted, [F.desc("count"), game], "game_id").rows
-    block = F.expr(f"game_id DIV {size}")
-    within = F.row_number().over(Window.partitionBy(block).orderBy(game)) - 1
-    numbered = by_popularity.withColumn("game_id", block * size + within)
-    return store(numbered, n_ratings=F.sum("count"))
-
-
-def _tiled(rows: DataFrame, n_rows: int) -> tuple[DataFrame, Stored | None]:
-    """Each row once per block its ``user`` has a game in; and the crowded tiles, if any.
-
-    Users are renumbered on the way, as a number is cheaper to copy than a name.
-    """
-    block_rows = Limit.BLOCK_ROWS.of(rows)
-    rows = rows.withColumn("block", F.expr(f"int(game_id DIV {Limit.TILE_GAMES.of(rows)})"))
-    touched = rows.select("user", "block").distinct()
-    users = touched.groupBy("user").agg(F.collect_list("block").alias("blocks"))
-    users = lookup(users.withColumn("number", F.monotonically_increasing_id()))
-    tiles = (
-        rows.join(users, "user")
-        .withColumns({"user": F.col("number"), "other": F.explode("blocks")})
-        .selectExpr(*rows.columns, "least(block, other) AS low", "greatest(block, other) AS high")
+def _summed_cosines(tiles: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The cosines of each crowded tile, added up over its shards and copied back to them."""
+    cosines = (
+        tiles.where("shards > 1 AND NOT asks")
+        .groupBy(SHARD)
+        .applyInArrow(_partial_cosines, _COSINES)
+        .groupBy(*TILE, "a", "b")
+        .agg(F.sum("cosine").alias("cosine"))
     )
-    if n_rows > block_rows:
-        shards = F.ceil(F.count("*") / block_rows).cast("int").alias("shards")
-        crowded = store(tiles.groupBy(_TILE).agg(shards).where("shards > 1"))
-        if crowded.n_rows:
-            tiles = tiles.join(crowded.for_join(), _TILE, "left").fillna(1, ["shards"])
-            return tiles.withColumn("shard", bucket(F.col("shards"), "user")), crowded
-    return tiles.withColumns({"shards": F.lit(1), "shard": F.lit(0)}), None
-
-
-class _Half(NamedTuple):
-    """A tile's rows of one block, sorted by user, with each row's ``slot`` among ``game_ids``."""
-
-    rows: pa.Table
-    users: np.ndarray
-    slots: np.ndarray
-    game_ids: np.ndarray
-
-    def column(self, name: str) -> np.ndarray:
-        return np.asarray(self.rows[name])
+    copies = checkpoint(cosines).join(crowded, TILE)
+    return copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
 
-    def per_game(self, name: str) -> np.ndarray:
-        values = np.empty(len(self.game_ids))
-        values[self.slots] = self.column(name)
-        return values
 
-    def where(self, mask: np.ndarray) -> "_Half":
-        return _Half(self.rows.filter(mask), self.users[mask], self.slots[mask], self.game_ids)
-
-
-class _Tile:
-    """The two halves of a tile or shard. A whole tile omits games with under ``min_rows`` rows."""
-
-    def __init__(self, rows: pa.Table, min_rows: int):
-        self.blocks = rows["low"][0].as_py(), rows["high"][0].as_py()
-        self.is_whole = rows["shards"][0].as_py() == 1
-        if self.is_whole:
-            _, game, counts = np.unique(rows["game_id"], return_inverse=True, return_counts=True)
-            rows = rows.filter(counts[game] >= min_rows)
-        users = positions(rows["user"], pc.unique(rows["user"]))
-        order = np.argsort(users)
-        self.halves = []
-        for block in self.blocks:
-            chosen = order[np.asarray(rows["block"])[order] == block]
-            half = rows.take(chosen)
-            game_ids, slots = np.unique(np.asarray(half["game_id"]), return_inverse=True)
-            self.halves.append(_Half(half, users[chosen], slots, game_ids))
-
-    def directions(self, matrix: np.ndarray) -> list[tuple[_Half, _Half, np.ndarray]]:
-        """A matrix of low against high games from both sides; once where the blocks are one."""
-        low, high = self.halves
-        both = [(low, high, matrix), (high, low, matrix.T)]
-        return both[: len(set(self.blocks))]
-
-
-def _same_user(left: _Half, right: _Half) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of left and right rows that share a user, a bounded number at a time."""
-    for span in spans(len(left.users), _ROWS_AT_ONCE):
-        first = right.users.searchsorted(left.users[span])
-        counts = right.users.searchsorted(left.users[span], "right") - first
-        shifts = np.repeat(first - (np.cumsum(counts) - counts), counts)
-        yield np.repeat(np.arange(span.start, span.stop), counts), np.arange(len(shifts)) + shifts
-
-
-def _product(left: _Half, right: _Half, weight: str | None = None) -> np.ndarray:
-    """For each left and right game, the sum over common users of the weights' product, or of 1."""
-    matrix = np.zeros((len(left.game_ids), len(right.game_ids)))
-    weights = (left.column(weight), right.column(weight)) if weight else None
-    for a, b in _same_user(left, right):
-        cells = left.slots[a] * matrix.shape[1] + right.slots[b]
-        np.add.at(matrix.ravel(), cells, weights[0][a] * weights[1][b] if weights else 1.0)
-    return matrix
-
-
-def _overlaps(tile: _Tile, limit: int, min_common: int) -> pa.Table:
+def _overlaps(rows: pa.Table, limit: int, min_common: int) -> pa.Table:
     """Counts of common players: each game's best from a whole tile, every pair from a shard."""
-
-    def counts(own: _Half, other: _Half, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.Table:
-        ids = {"game_id": own.game_ids[a], "other_id": other.game_ids[b]}
-        is_whole = np.full(len(n), tile.is_whole)
-        return pa.table({**ids, "n_common": n.astype(np.int64), "is_whole": is_whole})
-
-    low, high = tile.halves
-    product = _product(low, high)
-    if not tile.is_whole:
-        a, b = where_true((product > 0) & (low.game_ids[:, None] < high.game_ids))
-        return counts(low, high, a, b, product[a, b])
-    found = []
-    for own, other, matrix in tile.directions(product):
-        a, b = where_true((matrix >= min_common) & (own.game_ids[:, None] != other.game_ids))
-        common = matrix[a, b]
-        either = own.per_game("count")[a] + other.per_game("count")[b] - common
-        best, _ = best_per_owner(a, common / either, b, limit)
-        found.append(counts(own, other, a[best], b[best], common[best]))
-    return pa.concat_tables(found)
+    tile, found = Tile(rows, min_common), []
+    counts = product(tile.low, tile.high).astype(np.int64)
+    if tile.is_whole:
+        for own, other, matrix in tile.directions(counts):
+            a, b = where_true((matrix >= min_common) & (own.game_ids[:, None] != other.game_ids))
+            common = matrix[a, b]
+            either = own.per_game("count")[a] + other.per_game("count")[b] - common
+            best, _ = best_per_owner(a, common / either, b, limit)
+            found.append((own.game_ids[a[best]], other.game_ids[b[best]], common[best]))
+    else:
+        a, b = where_true((counts > 0) & (tile.low.game_ids[:, None] < tile.high.game_ids))
+        found.append((tile.low.game_ids[a], tile.high.game_ids[b], counts[a, b]))
+    games, others, common = map(np.concatenate, zip(*found))
+    whole = np.full(len(games), tile.is_whole)
+    return pa.table({"game_id": games, "other_id": others, "n_common": common, "is_whole": whole})
 
 
 def _partial_cosines(rows: pa.Table) -> pa.Table:
-    tile = _Tile(rows, 1)
-    matrix = _product(*tile.halves, "unit")
+    tile = Tile(rows, 1)
+    matrix = product(tile.low, tile.high, "unit")
     a, b = where_true(matrix != 0)
     low, high = (np.full(len(a), block, np.int32) for block in tile.blocks)
-    ids = {"a": tile.halves[0].game_ids[a], "b": tile.halves[1].game_ids[b]}
+    ids = {"a": tile.low.game_ids[a], "b": tile.high.game_ids[b]}
     return pa.table({"low": low, "high": high, **ids, "cosine": matrix[a, b]})
 
 
-def _cosines(tile: _Tile, summed: pa.Table | None) -> np.ndarray:
+def _cosines(tile: Tile, summed: pa.Table | None) -> np.ndarray:
     """The cosines of a tile's games: computed here if it is whole, otherwise as summed by Spark."""
-    low, high = tile.halves
+    low, high = tile.low, tile.high
     if tile.is_whole:
-        return _product(low.where(~low.column("asks")), high.where(~high.column("asks")), "unit")
+        return product(low.where(~low.column("asks")), high.where(~high.column("asks")), "unit")
     a, b = positions(summed["a"], low.game_ids), positions(summed["b"], high.game_ids)
     present = (a >= 0) & (b >= 0)
     matrix = np.zeros((len(low.game_ids), len(high.game_ids)))
@@ -256,12 +150,12 @@ def _votes(rows: pa.Table, summed: pa.Table | None) -> pa.Table:
     """What a tile adds to each asked pair's count, weight and weighted sum of neighbours."""
     if not rows.num_rows:
         return pa.table({})
-    tile, found = _Tile(rows, 2), []
+    tile, found = Tile(rows, _USERS_PER_NEIGHBOR), []
     for own, other, cosines in tile.directions(_cosines(tile, summed)):
         asked, rated = own.where(own.column("asks")), other.where(~other.column("asks"))
         ratings = rated.column("rating")
-        n, weight, weighted = totals = np.zeros((3, len(asked.users)))
-        for a, b in _same_user(asked, rated):
+        n, weight, weighted = totals = np.zeros((3, asked.rows.num_rows))
+        for a, b in same_user(asked, rated):
             cosine = np.maximum(cosines[asked.slots[a], rated.slots[b]], 0)
             for total, terms in zip(totals, (np.sign(cosine), cosine, cosine * ratings[b])):
                 np.add.at(total, a, terms)

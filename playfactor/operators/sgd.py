@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.arrays import pack, to_lists, to_matrix, unpack
+from playfactor.functions.numeric import range_number
 from playfactor.functions.randomness import bucket, draw
 from playfactor.operators.blocks import block_by_user
 from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order, visit
@@ -86,7 +87,7 @@ def _descend_on_grid(
     cohorts = parts(max(sizes.users, sizes.ratings / blocks), blocks * block_rows)
     waves = _Waves(trials, blocks, 2 * blocks - 1 if trials[0].schedule == "ordered" else blocks)
 
-    part_of = _partitioner(rows, trials[0], {USER: cohorts * blocks, GAME: blocks})
+    part_of = _partitioner(rows, start, trials[0].schedule, {USER: cohorts * blocks, GAME: blocks})
     user_part, game_block = (part_of(side, side.index) for side in SIDES)
     block = user_part % blocks
     rows = rows.withColumns({"block": block, "wave": (block + game_block) % waves.count})
@@ -98,6 +99,7 @@ def _descend_on_grid(
         cells = [held.enter_context(cached(waves.cells(cohort))) for cohort in rows_by_cohort]
         start = start.withColumn("block", part % blocks)
         starts = held.enter_context(divided(start, F.floor(part / blocks), cohorts))
+        # The games begin in the first cohort, and from then on come from the one trained last.
         states, games = [waves.packed(cohort) for cohort in starts], None
         for epoch in epochs:
             finished = []
@@ -119,26 +121,30 @@ def _parameters(cohorts: list[Stored], games: DataFrame) -> Epoch:
 
 
 def _partitioner(
-    rows: DataFrame, settings: Training, counts: dict[Side, int]
+    rows: DataFrame, members: DataFrame, schedule: str, counts: dict[Side, int]
 ) -> Callable[[Side, str], Column]:
-    """Which of its side's parts an index is in: by hash, or by ranges with equally many ratings."""
-    if settings.schedule != "ordered":
+    """Which of its side's parts an index is in: by hash, or for the ordered schedule by range.
+
+    Half the borders of ranges divide the ratings evenly and half the members, so that a part has at
+    most twice its share of either.
+    """
+    if schedule != "ordered":
         return lambda side, index: bucket(counts[side], index)
-    quantiles = (
-        F.percentile_approx(side.index, [(n + 1) / count for n in range(count)], 100 * count)
-        for side, count in counts.items()
-    )
-    ends = dict(zip(counts, rows.agg(*quantiles).first()))
 
-    def bisect(index: str, borders: list[int], first: int) -> str:
-        if not borders:
-            return str(first)
-        half = len(borders) // 2
-        below = bisect(index, borders[:half], first)
-        above = bisect(index, borders[half + 1 :], first + half + 1)
-        return f"IF({index} <= {borders[half]}L, {below}, {above})"
+    def borders(side: Side, of_ratings: bool, n_parts: int) -> Column:
+        index = F.when(side.matches() & (F.col("is_rating") == of_ratings), F.col("model_index"))
+        shares = [(number + 1) / n_parts for number in range(n_parts)]
+        ends = F.percentile_approx(index, shares, 100 * n_parts)
+        return F.coalesce(F.slice(ends, 1, n_parts - 1), F.array())
 
-    return lambda side, index: F.expr(bisect(index, (ends[side] or [])[:-1], 0))
+    merged = [
+        F.sort_array(F.concat(borders(side, True, n // 2 + 1), borders(side, False, (n + 1) // 2)))
+        for side, n in counts.items()
+    ]
+    both = by_side(rows).withColumn("is_rating", F.lit(True))
+    found = both.union(members.select(*MEMBER, F.lit(False))).select(merged).first()
+    of_side = dict(zip(counts, found))
+    return lambda side, index: range_number(index, of_side[side])
 
 
 def _descend_averaged(
@@ -234,6 +240,7 @@ def _unpacked(blocks: DataFrame, side: Side) -> DataFrame:
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
+    """A block's sorted indices and their weights, laid out as visits take them."""
     rows = rows.sort_by("model_index")
     tail = [np.asarray(rows["bias"]), np.ones(rows.num_rows)]
     is_user = rows["side"][0].as_py() == "user"
@@ -243,6 +250,7 @@ def _pack_block(rows: pa.Table) -> pa.Table:
 
 
 def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
+    """For each trial, a cell's users, games and ratings in the order of their steps."""
     users, user_ends = np.unique(ratings["user_index"], return_inverse=True)
     games, game_ends = np.unique(ratings["game_index"], return_inverse=True)
     ends = np.column_stack([user_ends, len(users) + game_ends])
@@ -259,6 +267,7 @@ def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
 
 
 def _visit_cell(cell: pa.Table, blocks: pa.Table, rules: Sequence[Rule]) -> pa.Table:
+    """A block of users and one of games after their cell, whose loss the users carry along."""
     blocks = blocks.drop_columns("task")
     if not cell.num_rows:
         return blocks

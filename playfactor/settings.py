@@ -33,23 +33,24 @@ class Locations:
 
 @dataclass(frozen=True)
 class Database:
-    """A table behind JDBC, read as ``readers`` ranges of ``split_column``.
+    """A table behind JDBC, read as about ``readers`` ranges of the ``split_columns``.
 
-    ``split_points`` fixes the borders of the ranges; otherwise they are estimated. ``properties``
-    go to the connection, for example ``user`` and ``password``.
+    ``split_points`` fixes the borders in the first of those columns; otherwise borders are
+    estimated. ``properties`` go to the connection, for example ``user`` and ``password``.
     """
 
     url: str | None = field(default=None, repr=False)
     driver: str | None = None
     table: str = "behavior_log"
     readers: int = 8
-    split_column: str = "user_id"
+    split_columns: tuple[str, ...] = ("user_id", "game")
     split_points: tuple[str | int | float, ...] = ()
     fetch_rows: int = 10_000
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         _require(self.readers >= 1, "readers must be at least 1")
+        _require(len(self.split_columns) >= 1, "split_columns must name a column")
 
 
 @dataclass(frozen=True)

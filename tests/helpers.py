@@ -157,6 +157,10 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+
+
 @contextmanager
 def session_conf(spark, conf: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in conf}

@@ -14,7 +14,7 @@ from playfactor.plans.exchange import (
 from playfactor.plans.maintenance import upsert_interactions
 from playfactor.settings import DEFAULTS, Database
 from playfactor.sources.jdbc import read_behavior_table
-from tests.helpers import assert_same_rows, executed_plan, tuples
+from tests.helpers import assert_same_rows, executed_plan, largest_partition, tuples
 
 
 def valid_entries(data):
@@ -117,10 +117,10 @@ def database(spark, source_rows):
     "division",
     [
         {"readers": 1},
-        {"readers": 5},
-        {"split_column": "extra"},
+        {"readers": 12},
+        {"split_columns": ["extra"]},
         {"split_points": ["shared", "10 ", "it's", "9"]},
-        {"split_column": "hours", "split_points": [1.0, 7.5]},
+        {"split_columns": ["hours"], "split_points": [1.0, 7.5]},
     ],
     ids=str,
 )
@@ -129,9 +129,9 @@ def test_any_division_of_the_read_copies_each_row_once(spark, database, source_r
     assert_same_rows(ingest_behavior_table(spark, ".", settings), source_rows)
 
 
-def test_database_is_read_in_parallel_with_filters_pushed_down(spark, database):
-    rows = read_behavior_table(spark, Database(**database, readers=5))
-    assert rows.rdd.getNumPartitions() >= 4
+def test_a_hot_user_is_shared_by_readers_and_filters_are_pushed_down(spark, database):
+    rows = read_behavior_table(spark, Database(**database, readers=12))
+    assert largest_partition(rows) < 0.7 * rows.where("user_id = 'shared'").count()
     assert "*GreaterThan(HOURS,0.0)" in executed_plan(rows.where("hours > 0"))
 
 

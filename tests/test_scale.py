@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playfactor.operators.blocks import block_by_user
+from playfactor.operators.game_tiles import SHARD, lay_tiles
 from playfactor.operators.ranking import number_rows, rank_in_groups, top_per_group
 from playfactor.operators.ratings import pair_hours, rate
 from playfactor.plans.evaluation import error_by_activity, rating_residuals
@@ -17,7 +18,7 @@ from playfactor.plans.recommendations import approx_top_games
 from playfactor.runtime import Limit, divided, lookup, shared_folder
 from playfactor.session import SPLIT_HOT_JOINS, size_shuffles
 from playfactor.sources.workspace import Workspace
-from tests.helpers import assert_same_rows, executed_plan, session_conf, tuples
+from tests.helpers import assert_same_rows, executed_plan, largest_partition, session_conf, tuples
 
 NO_BROADCASTS = {Limit.BROADCAST_BYTES.key: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -35,10 +36,6 @@ def skewed(spark):
     )
 
 
-def largest_partition(rows):
-    return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
-
-
 def test_the_play_filter_reaches_the_scan_and_times_are_not_read(spark, sample):
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(pair_hours(Workspace(spark, sample.path).read("behavior_feed")))
@@ -105,6 +102,16 @@ def test_only_a_wide_user_is_spread_over_blocks(spark, skewed):
     assert tuples(spread.where("n > 1")) == [("shared", 8)]
 
 
+def test_tiles_stay_bounded_and_one_account_alone_fills_none(spark):
+    shared = spark.range(6400).selectExpr("-1L AS user", "id AS game_id")
+    others = spark.range(6000).selectExpr("id DIV 3 AS user", "id % 64 AS game_id")
+    with session_conf(spark, {Limit.TILE_GAMES.key: "64", Limit.BLOCK_ROWS.key: "1000"}):
+        tiles, crowded = lay_tiles(shared.union(others), min_users=2)
+    assert tuples(crowded) == [(0, 0, 7)]
+    sizes = [size for *_, size in tuples(tiles.groupBy(SHARD).count())]
+    assert sum(sizes) == 6064 and max(sizes) < 1100
+
+
 def test_division_uses_the_shared_folder_and_leaves_nothing_behind(spark, skewed):
     with divided(skewed, F.col("game_index") % 3, 3) as thirds:
         assert [third.count() for third in thirds] == [20_000] * 3
