@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from playfactor.functions.times import utc_date
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ratings import is_play
-from playfactor.operators.recommendations import as_points, for_users, top_games
+from playfactor.operators.recommendations import as_points, top_games, top_games_for
 from playfactor.operators.scoring import KnownNames
 from playfactor.operators.search import count_better
 from playfactor.operators.splits import is_train, is_val
 from playfactor.runtime import checkpoint, store
-from playfactor.sides import GAME, INDICES, USER
+from playfactor.sides import GAME, INDICES, NAMES, USER
 
 
 def holdout_metrics(model: FactorModel, ratings: DataFrame, limit: int = 10) -> DataFrame:
@@ -82,13 +82,14 @@ def exposure(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFr
 def backtest(model: FactorModel, ratings: DataFrame, feed: DataFrame, limit: int = 10) -> DataFrame:
     """Per day, how many of the unrated games that users began to play were in their lists."""
     names = KnownNames.indices(ratings, model.table)
+    first_plays = feed.where(is_play()).groupBy(NAMES).agg(F.min("received_at").alias("first_at"))
     discoveries = checkpoint(
-        names.resolve(feed.where(is_play()), "inner")
+        names.resolve(first_plays, "inner")
         .groupBy(INDICES)
-        .agg(utc_date(F.min("received_at")).alias("play_day"))
+        .agg(utc_date(F.min("first_at")).alias("play_day"))
         .join(ratings, INDICES, "left_anti")
     )
-    lists = top_games(for_users(model, discoveries), ratings, limit)
+    lists = top_games_for(discoveries, model, ratings, limit)
     return (
         discoveries.join(lists, INDICES, "left")
         .groupBy("play_day")

@@ -10,7 +10,7 @@ from playfactor.functions.randomness import bucket
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ratings import is_play
 from playfactor.operators.search import best_matches
-from playfactor.runtime import Limit, checkpoint, parts, store
+from playfactor.runtime import Limit, checkpoint, lookup, parts, store
 from playfactor.sides import GAME, INDICES, USER, Side
 
 
@@ -39,10 +39,11 @@ def top_users(model: FactorModel, rated: DataFrame, limit: int = 50) -> DataFram
     return _top(model, rated, GAME, USER, limit, 1.0)
 
 
-def for_users(model: FactorModel, rows: DataFrame) -> FactorModel:
-    """The model without the users that ``rows`` does not mention, to spare making their lists."""
-    wanted = rows.select(USER.index).distinct()
-    return replace(model, users=checkpoint(model.users.join(wanted, USER.index, "left_semi")))
+def top_games_for(users: DataFrame, model: FactorModel, rated: DataFrame, limit: int) -> DataFrame:
+    """As :func:`top_games`, but only for the ``user_index`` values that occur in ``users``."""
+    wanted = lookup(users.select(USER.index).distinct())
+    fewer = replace(model, users=model.users.join(wanted, USER.index, "left_semi"))
+    return top_games(fewer, rated.join(wanted, USER.index, "left_semi"), limit)
 
 
 def _top(

@@ -34,12 +34,12 @@ from playfactor.functions.numeric import range_number
 from playfactor.functions.randomness import bucket, draw
 from playfactor.operators.blocks import block_by_user
 from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order, visit
-from playfactor.runtime import Limit, Stored, cached, checkpoint, divided, parts, store, union_all
+from playfactor.runtime import Limit, cached, checkpoint, divided, lookup, parts, store, union_all
 from playfactor.settings import Training
 from playfactor.sides import GAME, INDICES, MEMBER, SIDES, USER, Side, by_side, stack_sides
 
 _CELL = "trial int, block int, wave int, ratings binary"
-_BLOCK = "trial int, side string, block int, weights binary, loss double"
+_BLOCK = "trial int, side string, block int, is_copy boolean, weights binary, loss double"
 _UNPACKED = "trial int, block int, model_index bigint, factors array<double>, bias double"
 
 _WAVES_PER_CHECKPOINT = 8
@@ -109,15 +109,10 @@ def _descend_on_grid(
                 finished.append(store(waves.run(cells[cohort], state, epoch), loss=F.sum("loss")))
                 states[cohort] = finished[-1].rows
                 games = states[cohort].where(GAME.matches())
-            yield _parameters(finished, games)
-
-
-def _parameters(cohorts: list[Stored], games: DataFrame) -> Epoch:
-    """Every cohort's users and the last state of the games, one row each."""
-    users = union_all([cohort.rows for cohort in cohorts]).where(USER.matches())
-    rows = stack_sides(lambda side: _unpacked(users if side == USER else games, side))
-    is_small = len(cohorts) == 1 and cohorts[0].is_small
-    return Epoch(rows.drop("block"), is_small, sum(c.measures["loss"] or 0.0 for c in cohorts))
+            everyone = union_all(states).where(USER.matches()).union(games)
+            loss = sum(cohort.measures["loss"] or 0.0 for cohort in finished)
+            is_small = cohorts == 1 and finished[0].is_small
+            yield Epoch(_unpacked(everyone).drop("block"), is_small, loss)
 
 
 def _partitioner(
@@ -148,31 +143,36 @@ def _partitioner(
 
 
 def _descend_averaged(
-    rows: DataFrame, parameters: DataFrame, trials: Sequence[Training], epochs: range
+    rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range
 ) -> Generator[Epoch]:
     blocked = block_by_user(rows, trials[0].blocks)
     waves = _Waves(trials, blocked.n_blocks, 1)
-    copies = store(by_side(blocked.rows, "block").groupBy("block", *MEMBER).count())
+    # Only rated games and wide users have copies. All others stay packed in a block of their own.
+    visits = by_side(blocked.rows, "block", "is_wide").where(GAME.matches() | F.col("is_wide"))
+    copies = lookup(visits.groupBy("block", *MEMBER).agg(F.count("*").alias("visits")))
+    unshared = start.join(copies, MEMBER, "left_anti")
+    own = waves.packed(unshared.withColumn("block", bucket(waves.blocks, "model_index")))
     longest = max(trial.latent_factors for trial in trials)
-    means = ", ".join(f"sum(count * get(factors, {dim})) / sum(count)" for dim in range(longest))
+    means = ", ".join(f"sum(visits * get(factors, {dim})) / sum(visits)" for dim in range(longest))
+
+    shared = start
     with cached(waves.cells(blocked.rows.withColumn("wave", F.lit(0)))) as cells:
         for epoch in epochs:
-            block = F.coalesce("block", bucket(waves.blocks, "model_index"))
-            copied = parameters.join(copies.for_join(), MEMBER, "left").withColumn("block", block)
-            trained = waves.run_wave(cells, waves.packed(copied), "block", 0, epoch)
-            trained = store(trained, loss=F.sum("loss"))
+            copied = waves.packed(shared.join(copies, MEMBER)).withColumn("is_copy", F.lit(True))
+            state = own.union(copied).withColumn("loss", F.lit(0.0))
+            trained = store(waves.run_wave(cells, state, "block", 0, epoch), loss=F.sum("loss"))
             averaged = store(
-                stack_sides(lambda side: _unpacked(trained.rows.where(side.matches()), side))
-                .join(copies.for_join(), ["block", *MEMBER], "left")
-                .fillna(1, ["count"])
+                _unpacked(trained.rows.where("is_copy"))
+                .join(copies, ["block", *MEMBER])
                 .groupBy("trial", *MEMBER)
                 .agg(
                     F.expr(f"slice(array({means}), 1, max(size(factors))) AS factors"),
-                    F.expr("sum(count * bias) / sum(count) AS bias"),
+                    F.expr("sum(visits * bias) / sum(visits) AS bias"),
                 )
             )
-            parameters = averaged.rows
-            yield Epoch(parameters, averaged.is_small, trained.measures["loss"] or 0.0)
+            own, shared = trained.rows.where("NOT is_copy"), averaged.rows
+            parameters = _unpacked(own).drop("block").unionByName(shared)
+            yield Epoch(parameters, trained.is_small, trained.measures["loss"] or 0.0)
 
 
 class _Waves(NamedTuple):
@@ -226,17 +226,22 @@ class _Waves(NamedTuple):
         return tasks.repartitionById(len(self.trials) * self.blocks, "task")
 
 
-def _unpacked(blocks: DataFrame, side: Side) -> DataFrame:
-    bias_column = -2 if side == USER else -1
+def _unpacked(blocks: DataFrame) -> DataFrame:
+    """One row per user or game. Sides are unpacked apart, so that a filter can skip one."""
+
+    def rows_of(side: Side) -> DataFrame:
+        return blocks.where(side.matches()).mapInArrow(_unpack_blocks, _UNPACKED)
+
+    return stack_sides(rows_of)
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            indices, weights = unpack(block["weights"])
-            place = {c: np.full(len(indices), block[c], np.int32) for c in ("trial", "block")}
-            values = {"factors": to_lists(weights[:, :-2]), "bias": weights[:, bias_column]}
-            yield pa.record_batch({**place, "model_index": indices, **values})
 
-    return blocks.mapInArrow(rows_of, _UNPACKED)
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        indices, weights = unpack(block["weights"])
+        place = {name: np.full(len(indices), block[name], np.int32) for name in ("trial", "block")}
+        bias = weights[:, -2 if block["side"] == "user" else -1]
+        values = {"model_index": indices, "factors": to_lists(weights[:, :-2]), "bias": bias}
+        yield pa.record_batch(place | values)
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
@@ -246,7 +251,8 @@ def _pack_block(rows: pa.Table) -> pa.Table:
     is_user = rows["side"][0].as_py() == "user"
     weights = np.column_stack([to_matrix(rows["factors"]), *(tail if is_user else tail[::-1])])
     place = {name: rows[name][:1] for name in ("trial", "side", "block")}
-    return pa.table({**place, "weights": [pack(rows["model_index"], weights)], "loss": [0.0]})
+    content = {"is_copy": [False], "weights": [pack(rows["model_index"], weights)], "loss": [0.0]}
+    return pa.table(place | content)
 
 
 def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
@@ -267,22 +273,24 @@ def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
 
 
 def _visit_cell(cell: pa.Table, blocks: pa.Table, rules: Sequence[Rule]) -> pa.Table:
-    """A block of users and one of games after their cell, whose loss the users carry along."""
+    """A task's blocks of users and games after their cell. The first carries its loss along."""
     blocks = blocks.drop_columns("task")
     if not cell.num_rows:
         return blocks
     users, games, ends, targets, starts = unpack(cell["ratings"][0].as_py())
     if not len(ends):
         return blocks
-    game_block, user_block = blocks.sort_by("side").to_pylist()
-    user_indices, user_weights = unpack(user_block["weights"])
-    game_indices, game_weights = unpack(game_block["weights"])
-    user_rows, game_rows = user_indices.searchsorted(users), game_indices.searchsorted(games)
-    touched = np.vstack([user_weights[user_rows], game_weights[game_rows]])
+    records, rule = blocks.to_pylist(), rules[blocks["trial"][0].as_py()]
+    touched, loans = np.full((len(users) + len(games), len(rule.keep) // 2), np.nan), []
+    for block in records:
+        indices, weights = unpack(block["weights"])
+        wanted, first = (users, 0) if block["side"] == "user" else (games, len(users))
+        _, there, here = np.intersect1d(indices, wanted, assume_unique=True, return_indices=True)
+        touched[first + here] = weights[there]
+        loans.append((indices, weights, there, first + here))
     with np.errstate(over="ignore", invalid="ignore"):
-        rule = rules[user_block["trial"]]
-        user_block["loss"] += visit(touched, ends.astype(np.intp), targets, starts, rule)
-    user_weights[user_rows], game_weights[game_rows] = np.split(touched, [len(users)])
-    user_block["weights"] = pack(user_indices, user_weights)
-    game_block["weights"] = pack(game_indices, game_weights)
-    return pa.Table.from_pylist([user_block, game_block], blocks.schema)
+        records[0]["loss"] += visit(touched, ends.astype(np.intp), targets, starts, rule)
+    for block, (indices, weights, there, here) in zip(records, loans):
+        weights[there] = touched[here]
+        block["weights"] = pack(indices, weights)
+    return pa.Table.from_pylist(records, blocks.schema)

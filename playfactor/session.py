@@ -14,6 +14,8 @@ _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Sizes measured during a checkpoint arrive through this queue, which drops events when full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Batches are bounded by rows already; at this value Spark stops measuring them after each row.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),

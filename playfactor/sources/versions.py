@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ranking import first_per_group
 from playfactor.operators.training import EpochReport, History
-from playfactor.runtime import restrict, small_frame, together
+from playfactor.runtime import lookup, small_frame, together
 from playfactor.settings import Training, describe
 from playfactor.sources import files, schemas
 from playfactor.sources.models import load_model, save_model
@@ -133,12 +133,15 @@ class VersionedTable:
     def read_versioned(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """As :meth:`read`, with the ``version`` that last wrote each row."""
         paths = self._paths(as_of)
-        rows = self._scan(paths)
-        if paths and among is not None:
-            rows = restrict(rows, among)
-        if len(paths) > 1 and self.keys:
-            rows = first_per_group(rows, self.keys, [F.desc("version")])
-        return rows.select(self.schema.names)
+        wanted = lookup(among.distinct()) if paths and among is not None else None
+        if len(paths) < 2 or not self.keys:
+            return self._scan(paths, wanted)
+        # The first version or snapshot is usually by far the largest, so it is only filtered.
+        base, later = self._scan(paths[:1], wanted), self._scan(paths[1:], wanted)
+        unchanged = base.join(later.select(self.keys), self.keys, "left_anti")
+        if len(paths) > 2:
+            later = first_per_group(later, self.keys, [F.desc("version")])
+        return later.unionByName(unchanged)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version brought."""
@@ -149,7 +152,10 @@ class VersionedTable:
         later = [self.changes.path(v) for v in self.changes.committed(as_of) if v > snapshot]
         return later if snapshot < 0 else [self.snapshots.path(snapshot), *later]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], wanted: DataFrame | None = None) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if wanted is None:
+            return rows
+        return rows.join(wanted, wanted.columns, "left_semi").select(self.schema.names)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playfactor.functions.randomness import bucket, draw
+from playfactor.operators.blocks import block_by_user
 from playfactor.operators.evaluation import rmse
 from playfactor.operators.gradient_steps import step_biases, step_factors
 from playfactor.operators.model import FactorModel
@@ -212,13 +213,17 @@ def test_training_ignores_the_order_of_rows(spark, odd_at_tight_limits, schedule
     assert_same_parameters(parameters_of(first.parameters()), parameters_of(second.parameters()))
 
 
-def test_averaging_weighs_each_copy_of_a_game_by_its_visits(spark, odd):
+@pytest.mark.parametrize("name", ["odd", "odd_at_tight_limits"])
+def test_averaging_weighs_each_copy_by_its_visits(spark, request, name):
+    odd = request.getfixturevalue(name)
     data = TrainingSet.of(Workspace(spark, odd.path).read("stored_ratings"))
     start = parameters_of(training.init_model(spark, odd.path))
-    train = data.ratings.where(is_train()).orderBy(draw(42, "visit", *INDICES))
+    blocked = block_by_user(data.ratings.where(is_train()), 3)
+    assert blocked.has_wide == (name == "odd_at_tight_limits")
+    train = blocked.rows.orderBy(draw(42, "visit", *INDICES))
     copies = defaultdict(list)
     for block in range(3):
-        visits = tuples(train.where(bucket(3, "user_index") == block).select(*INDICES, "rating"))
+        visits = tuples(train.where(F.col("block") == block).select(*INDICES, "rating"))
         serial_epoch(trained := dict(start), data.mean_rating, visits, 0)
         for user, game, _ in visits:
             for member in (("user", user), ("game", game)):
