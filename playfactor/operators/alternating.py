@@ -276,6 +276,7 @@ class _Played:
 
     def solve_users(self, sums: np.ndarray, game_total: np.ndarray) -> np.ndarray:
         k, confidence, full = self.settings.latent_factors, self.settings.confidence, unfold(sums)
+        # Before the first solve of the games their total is a single 0, which fills the matrix.
         matrices = np.resize(game_total, (k, k)) + confidence * full[:, :k, :k]
         counts = full[:, k, k:]
         penalties = self.settings.penalty_per_rating * counts

@@ -65,7 +65,7 @@ def block_by_user(ratings: DataFrame, n_blocks: int | None = None) -> UserBlocks
     users = store(ratings.groupBy("user_index").count(), n=F.sum("count"), wide=F.count_if(is_wide))
     n_rows, has_wide = users.measures["n"] or 0, users.measures["wide"] > 0
     early = min(_EARLY_BLOCKS, 2 * parts(n_rows, group_rows))
-    n_blocks = n_blocks or max(early, parts(n_rows, block_rows))
+    n_blocks = n_blocks or max(early, parts(n_rows, block_rows), parts(users.n_rows, group_rows))
     if has_wide:
         counted = ratings.join(lookup(users.rows.where(is_wide)), "user_index", "left")
     else:

@@ -69,11 +69,12 @@ class FactorModel:
     def predict(self, pairs: DataFrame, how: str = "inner", keys: Sequence[str] = ()) -> DataFrame:
         """Add the terms and the ``prediction`` to index pairs.
 
-        With ``how="left"``, pairs outside the model stay and get nulls. ``keys`` are further join
-        columns, for tables that hold several models.
+        With ``how="left"``, pairs outside the model stay and get nulls. Tables may hold several
+        models, told apart by ``keys``; pairs without those columns are predicted by each model.
         """
         for side in SIDES:
-            pairs = pairs.join(self.terms(side, *keys), [*keys, side.index], how)
+            chosen = [key for key in keys if key in pairs.columns]
+            pairs = pairs.join(self.terms(side, *keys), [*chosen, side.index], how)
         return pairs.withColumn("prediction", self.prediction())
 
     def residuals(self, ratings: DataFrame, how: str = "inner") -> DataFrame:

@@ -45,10 +45,9 @@ def tune(data: TrainingSet, base: Training, grid: Selection) -> list[Trial]:
     padded = F.expr(f"concat(factors, array_repeat(0D, {longest} - size(factors)))")
     parameters = state.parameters.withColumn("factors", padded)
     models = FactorModel.of(parameters, data.mean_rating, longest, state.is_small)
-    per_trial = data.ratings.withColumn("trial", F.expr(f"explode(sequence(0, {len(trials) - 1}))"))
     error = F.col("rating") - F.col("prediction")
     errors = (
-        models.predict(per_trial, keys=("trial",))
+        models.predict(data.ratings, keys=("trial",))
         .groupBy("trial")
         .agg(*(root_mean_square(F.when(part, error)) for part in (is_train(), is_val())))
     )

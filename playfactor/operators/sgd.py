@@ -45,6 +45,8 @@ _UNPACKED = "trial int, block int, model_index bigint, factors array<double>, bi
 _WAVES_PER_CHECKPOINT = 8
 # More blocks than this would mostly wait for the one with the most rated game.
 _USEFUL_BLOCKS = 32
+# An average cell fills this much of the block limit; smaller ones cost more to start than to run.
+_CELL_FILL = 0.25
 
 
 class Sizes(NamedTuple):
@@ -82,7 +84,7 @@ def _descend_on_grid(
 ) -> Generator[Epoch]:
     # The grid follows the data alone, so results do not depend on the size of the cluster.
     block_rows = Limit.BLOCK_ROWS.of(rows)
-    wanted = min(_USEFUL_BLOCKS, math.ceil(math.sqrt(sizes.ratings / Limit.GROUP_ROWS.of(rows))))
+    wanted = min(_USEFUL_BLOCKS, math.ceil(math.sqrt(sizes.ratings / (_CELL_FILL * block_rows))))
     blocks = trials[0].blocks or max(2, wanted, parts(sizes.games, block_rows))
     cohorts = parts(max(sizes.users, sizes.ratings / blocks), blocks * block_rows)
     waves = _Waves(trials, blocks, 2 * blocks - 1 if trials[0].schedule == "ordered" else blocks)

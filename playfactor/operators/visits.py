@@ -20,7 +20,7 @@ import numpy as np
 from playfactor.settings import Training
 
 # From this many ratings in a cell, a user or game is a hub; and a hub's step has at most this many.
-HUB_RATINGS = 256
+HUB_RATINGS = 1024
 _HUB_STEP = 512
 
 

@@ -55,8 +55,8 @@ def train_averaged_model(
 ) -> DataFrame:
     """Fit a new model with all blocks of users training at once, for the largest inputs.
 
-    As ``train_model``, but the blocks' copies of a game are averaged after each epoch, so an epoch
-    does not take longer as the most rated game gains users.
+    As ``train_model``, but the blocks' copies of a game are averaged after each epoch. No block
+    waits for another, so more executors make an epoch faster.
     """
     return train_model(spark, data_dir, settings.changed(training={"schedule": "averaged"}))
 

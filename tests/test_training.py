@@ -25,6 +25,7 @@ from playfactor.operators.training import (
     kept_epoch,
     train_epochs,
 )
+from playfactor.operators.visits import HUB_RATINGS
 from playfactor.plans import maintenance_sql, training
 from playfactor.runtime import Limit, small_frame
 from playfactor.settings import DEFAULTS, Selection, Training
@@ -144,12 +145,11 @@ def test_index_order_holds_for_any_blocks_and_cohorts(spark, odd, blocks, block_
 
 
 @pytest.mark.parametrize(
-    ("schedule", "shape"),
-    [("ordered", (700, 300)), ("ordered", (300, 700)), ("shuffled", (600, 600))],
+    ("schedule", "surplus"), [("ordered", (90, 1)), ("ordered", (1, 90)), ("shuffled", (50, 50))]
 )
-def test_hot_users_and_games_are_visited_as_if_one_by_one(spark, make_data, schedule, shape):
+def test_hot_users_and_games_are_visited_as_if_one_by_one(spark, make_data, schedule, surplus):
     random = np.random.default_rng(0)
-    rated = random.random(shape) < 0.005
+    rated = random.random(HUB_RATINGS + np.array(surplus)) < 0.005
     rated[[3, 40]] = rated[:, [5, 90]] = True
     rows = [(u, g, "", "", "train", random.uniform(0, 10)) for u, g in np.argwhere(rated).tolist()]
     folder = make_data(stored_ratings=rows).path
