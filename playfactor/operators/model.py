@@ -81,6 +81,10 @@ class FactorModel:
         """As :meth:`predict`, with the ``error``: positive where the model guesses too low."""
         return self.predict(ratings, how).withColumn("error", F.expr("rating - prediction"))
 
+    def has_names(self) -> bool:
+        """Whether any of the model's games carries its name."""
+        return GAME.name in self.games.columns and not self.games.dropna(subset=GAME.name).isEmpty()
+
     def with_names(self, ratings: DataFrame) -> "FactorModel":
         """The model with each row's name from the ratings, null for an index they lack."""
 

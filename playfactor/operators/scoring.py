@@ -69,6 +69,8 @@ class Scorer:
     @classmethod
     def of(cls, model: FactorModel, ratings: DataFrame | None = None) -> "Scorer":
         """Take the names from ``ratings``, or without them from a model saved with its names."""
+        if ratings is None and not model.has_names():
+            raise ValueError("the model has no names; look them up in the ratings it was fitted to")
         named = {side: model.table(side) if ratings is None else ratings for side in SIDES}
         return cls(model, KnownNames.of(named, {side: model.terms(side) for side in SIDES}))
 

@@ -17,10 +17,7 @@ from playfactor.sources.ledger import RatingLedger
 from playfactor.sources.versions import VersionedTable
 from playfactor.streaming.batches import first_deliveries, run_batches
 
-_PLAYS = (
-    "event_id bigint, user_id string, game string, hours double, event_time timestamp, "
-    "received_day date"
-)
+_PLAYS = f"event_id bigint, {schemas.BEHAVIOR}, event_time timestamp, received_day date"
 _CHARTS = "play_day date, place int, game string, n_players bigint"
 _FIRST_PLAYS = "user_id string, game string, in_log boolean, first_at timestamp"
 _QUALIFIED = "user_id string, n_log_games bigint, n_games bigint, qualified_at timestamp"
@@ -35,7 +32,10 @@ def new_events(feed: DataFrame, settings: Streaming) -> DataFrame:
 
 
 def land_plays(feed: DataFrame, folder: str, settings: Streaming = Streaming()) -> DataFrame:
-    """Append each play once to ``plays``, and every other event with a reason to ``quarantine``."""
+    """Append each play once to ``plays``, and every other event with a reason to ``quarantine``.
+
+    The plays keep the log's columns, so ``plays/changes/*`` can be prepared as a behavior log.
+    """
     spark = feed.sparkSession
     plays = VersionedTable(spark, f"{folder}/plays", _PLAYS)
     quarantine = VersionedTable(
@@ -53,7 +53,7 @@ def land_plays(feed: DataFrame, folder: str, settings: Streaming = Streaming())
         )
 
     run_batches(checked, land, folder, settings)
-    return plays.read()
+    return plays.read().drop("behavior")
 
 
 def maintain_ratings(
@@ -102,13 +102,15 @@ def detect_activations(
 ) -> DataFrame:
     """Keep the users whom the feed takes from under ``min_games`` played games to that many.
 
-    Each pair's earliest play is kept in a table that starts from the log. Taking a minimum twice
-    changes nothing, so repeats need no state, and a late play simply moves a time back.
+    The earliest play of each of their games is kept in a table that starts from the log. Taking a
+    minimum twice changes nothing, so repeats need no state, and a late play moves a time back.
     """
     spark = feed.sparkSession
     first_plays = VersionedTable(spark, f"{folder}/first_plays", _FIRST_PLAYS, NAMES)
     qualified = VersionedTable(spark, f"{folder}/qualified", _QUALIFIED, ["user_id"])
-    first_plays.write(played_pairs(log).selectExpr("*", "true AS in_log", "NULL AS first_at"), 0)
+    # Of a user who qualifies by the log alone, min_games of their games are enough to show that.
+    logged = top_per_group(played_pairs(log), ["user_id"], ["game"], min_games)
+    first_plays.write(logged.selectExpr(*NAMES, "true AS in_log", "NULL AS first_at"), 0)
 
     def advance(plays: DataFrame, number: int) -> None:
         known = first_plays.read(among=plays.select("user_id")).selectExpr("*", "first_at AS was")
@@ -117,28 +119,26 @@ def detect_activations(
             .groupBy(NAMES)
             .agg(F.max("in_log").alias("in_log"), *(F.min(c).alias(c) for c in ("first_at", "was")))
         )
-        earlier_than_before = pairs.where("NOT in_log AND NOT first_at <=> was")
+        light = lookup(
+            pairs.groupBy("user_id")
+            .agg(F.count_if("in_log").alias("n_log_games"), F.count("*").alias("n_games"))
+            .where(F.col("n_log_games") < min_games)
+        )
+        from_feed = pairs.where("NOT in_log")
+        earlier = from_feed.where("NOT first_at <=> was").join(light, "user_id", "left_semi")
+        deciding = (
+            top_per_group(from_feed, ["user_id"], ["first_at"], min_games)
+            .join(light, "user_id")
+            .where(F.col("n_log_games") + F.col("place") == min_games)
+            .withColumnRenamed("first_at", "qualified_at")
+        )
         together(
             spark,
-            lambda: first_plays.write(earlier_than_before, number + 1),
-            lambda: qualified.write(_qualified_users(pairs, min_games), number),
+            lambda: first_plays.write(earlier, number + 1),
+            lambda: qualified.write(deciding, number),
         )
 
     timed = feed.where(is_play() & F.col("event_time").isNotNull())
     plays = timed.selectExpr(*NAMES, "false AS in_log", "event_time AS first_at")
     run_batches(plays, advance, folder, settings)
     return qualified.read()
-
-
-def _qualified_users(pairs: DataFrame, min_games: int) -> DataFrame:
-    users = (
-        pairs.groupBy("user_id")
-        .agg(F.count_if("in_log").alias("n_log_games"), F.count("*").alias("n_games"))
-        .where(f"n_log_games < {min_games} AND n_games >= {min_games}")
-    )
-    return (
-        top_per_group(pairs.where("NOT in_log"), ["user_id"], ["first_at"], min_games)
-        .join(lookup(users), "user_id")
-        .where(f"n_log_games + place = {min_games}")
-        .withColumnRenamed("first_at", "qualified_at")
-    )

@@ -37,6 +37,11 @@ def test_a_model_saved_with_names_scores_by_itself(spark, sample, settings, outp
     assert scorer.score_one(known["user_id"], "no such game") == -1
 
 
+def test_a_model_without_names_cannot_score_by_itself(spark, odd):
+    with pytest.raises(ValueError, match="no names"):
+        Scorer.of(Workspace(spark, odd.path).model())
+
+
 def test_saving_again_replaces_the_model(spark, odd, output):
     model = Workspace(spark, odd.path).model()
     save_model(model, str(output))

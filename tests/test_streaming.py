@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from playfactor.operators.scoring import Scorer
 from playfactor.plans import live, live_sql, maintenance_sql
+from playfactor.plans.preparation import prepare_ratings
 from playfactor.sources.models import load_model
 from playfactor.sources.versions import NumberedFolders, VersionedTable
 from playfactor.sources.workspace import Workspace
@@ -73,9 +74,12 @@ def test_batches_and_stops_change_nothing(spark, odd, settings, tmp_path, monkey
     assert_same_rows(run(), odd.sql(definition))
 
 
-def test_every_event_that_is_no_play_is_quarantined_once(spark, odd, settings, output):
+def test_landed_plays_can_be_prepared_and_the_rest_is_quarantined(spark, odd, settings, output):
     live.stream_ingest_feed(spark, odd.path, settings)
 
+    from_plays = settings.changed(locations={"behavior_log": f"{output}/landed/plays/changes/*"})
+    ratings = prepare_ratings(spark, odd.path, from_plays).select("user_id", "game", "rating")
+    assert_same_rows(ratings, odd.sql(f"SELECT * EXCLUDE hours FROM ({live_sql.FEED_RATINGS})"))
     expected = f"""SELECT DISTINCT event_id, CASE
             WHEN user_id IS NULL OR game IS NULL THEN 'missing_name'
             WHEN behavior IS DISTINCT FROM 'play' THEN 'not_play' ELSE 'bad_hours' END AS reason
