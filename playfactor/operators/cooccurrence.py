@@ -96,7 +96,7 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
 def _summed_cosines(tiles: DataFrame, crowded: DataFrame) -> DataFrame:
     """The cosines of each crowded tile, added up over its shards and copied back to them."""
     cosines = (
-        tiles.where("shards > 1 AND NOT asks")
+        tiles.where("shards > 1")
         .groupBy(SHARD)
         .applyInArrow(_partial_cosines, _COSINES)
         .groupBy(*TILE, "a", "b")
@@ -106,9 +106,9 @@ def _summed_cosines(tiles: DataFrame, crowded: DataFrame) -> DataFrame:
     return copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
 
 
-def _overlaps(rows: pa.Table, limit: int, min_common: int) -> pa.Table:
+def _overlaps(baskets: pa.Table, limit: int, min_common: int) -> pa.Table:
     """Counts of common players: each game's best from a whole tile, every pair from a shard."""
-    tile, found = Tile(rows, min_common), []
+    tile, found = Tile(baskets, min_common), []
     counts = product(tile.low, tile.high).astype(np.int64)
     if tile.is_whole:
         for own, other, matrix in tile.directions(counts):
@@ -125,9 +125,14 @@ def _overlaps(rows: pa.Table, limit: int, min_common: int) -> pa.Table:
     return pa.table({"game_id": games, "other_id": others, "n_common": common, "is_whole": whole})
 
 
-def _partial_cosines(rows: pa.Table) -> pa.Table:
-    tile = Tile(rows, 1)
-    matrix = product(tile.low, tile.high, "unit")
+def _train_product(tile: Tile) -> np.ndarray:
+    low, high = (half.where(~half.column("asks")) for half in (tile.low, tile.high))
+    return product(low, high, "unit")
+
+
+def _partial_cosines(baskets: pa.Table) -> pa.Table:
+    tile = Tile(baskets, 1)
+    matrix = _train_product(tile)
     a, b = where_true(matrix != 0)
     low, high = (np.full(len(a), block, np.int32) for block in tile.blocks)
     ids = {"a": tile.low.game_ids[a], "b": tile.high.game_ids[b]}
@@ -138,7 +143,7 @@ def _cosines(tile: Tile, summed: pa.Table | None) -> np.ndarray:
     """The cosines of a tile's games: computed here if it is whole, otherwise as summed by Spark."""
     low, high = tile.low, tile.high
     if tile.is_whole:
-        return product(low.where(~low.column("asks")), high.where(~high.column("asks")), "unit")
+        return _train_product(tile)
     a, b = positions(summed["a"], low.game_ids), positions(summed["b"], high.game_ids)
     present = (a >= 0) & (b >= 0)
     matrix = np.zeros((len(low.game_ids), len(high.game_ids)))
@@ -146,11 +151,11 @@ def _cosines(tile: Tile, summed: pa.Table | None) -> np.ndarray:
     return matrix
 
 
-def _votes(rows: pa.Table, summed: pa.Table | None) -> pa.Table:
+def _votes(baskets: pa.Table, summed: pa.Table | None) -> pa.Table:
     """What a tile adds to each asked pair's count, weight and weighted sum of neighbours."""
-    if not rows.num_rows:
+    if not baskets.num_rows:
         return pa.table({})
-    tile, found = Tile(rows, _USERS_PER_NEIGHBOR), []
+    tile, found = Tile(baskets, _USERS_PER_NEIGHBOR), []
     for own, other, cosines in tile.directions(_cosines(tile, summed)):
         asked, rated = own.where(own.column("asks")), other.where(~other.column("asks"))
         ratings = rated.column("rating")

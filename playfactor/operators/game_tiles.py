@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playfactor.functions.arrays import rows_with, spans
 from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import number_rows
-from playfactor.runtime import Limit, Stored, store
+from playfactor.runtime import Limit, Stored, checkpoint, store
 
 TILE = ["low", "high"]
 SHARD = [*TILE, "shard"]
@@ -31,9 +32,9 @@ _ROWS_AT_ONCE = 2048
 
 
 class Tiling(NamedTuple):
-    """Rows with their tile, ``shard`` and number of ``shards``; and the tiles with several."""
+    """Baskets with their tile, ``shard`` and number of ``shards``; and the tiles with several."""
 
-    rows: DataFrame
+    baskets: DataFrame
     crowded: DataFrame | None
 
 
@@ -47,18 +48,18 @@ def number_games(counted: DataFrame, game: str) -> Stored:
 
 
 def lay_tiles(rows: DataFrame, min_users: int) -> Tiling:
-    """Copy each row of ``user`` and ``game_id`` once per block in which that user has a game.
+    """Send rows of ``user`` and ``game_id`` to their tiles.
 
-    Large tiles with fewer than ``min_users`` users are left out, which spares nearly all those of
-    an account with a great many games. Users are renumbered, as numbers are cheap to copy.
+    A user's rows in one block travel as a ``basket``, which is no larger than a block, to one tile
+    for each block that the user touches. Large tiles with fewer than ``min_users`` users are left
+    out, which spares nearly all those of an account with a great many games.
     """
     size = Limit.TILE_GAMES.of(rows)
-    rows = rows.withColumn("block", F.expr(f"int(game_id DIV {size})"))
+    basket = F.collect_list(F.struct(rows.drop("user").columns)).alias("basket")
+    baskets = checkpoint(rows.groupBy("user", F.expr(f"int(game_id DIV {size}) block")).agg(basket))
     users = store(
-        rows.groupBy("user", "block")
-        .count()
-        .groupBy("user")
-        .agg(F.collect_list(F.struct("block", "count")).alias("touched"))
+        baskets.groupBy("user")
+        .agg(F.collect_list(F.struct("block", F.size("basket").alias("count"))).alias("touched"))
         .selectExpr("user", "touched.block AS blocks", "touched.count AS counts")
         .withColumn("number", F.monotonically_increasing_id())
     )
@@ -75,9 +76,9 @@ def lay_tiles(rows: DataFrame, min_users: int) -> Tiling:
         n_crowded=F.count_if(F.col("shards") > 1),
     )
     copies = (
-        rows.join(users.for_join().drop("counts"), "user")
-        .withColumns({"user": F.col("number"), "other": F.explode("blocks")})
-        .selectExpr(*rows.columns, *_TILE_OF_BLOCKS)
+        baskets.join(users.for_join().drop("counts"), "user")
+        .withColumn("other", F.explode("blocks"))
+        .selectExpr("number AS user", "block", "basket", *_TILE_OF_BLOCKS)
         .join(unusual.for_join(), TILE, "left")
         .fillna(1, ["shards"])
         .where("shards > 0")
@@ -94,6 +95,17 @@ class Half(NamedTuple):
     game_ids: np.ndarray
     slots: np.ndarray
 
+    @classmethod
+    def of(cls, baskets: pa.Table, min_users: int) -> "Half":
+        """The rows in the baskets, for the games that have at least ``min_users`` of them."""
+        baskets = baskets.sort_by("user")
+        contents = baskets["basket"].combine_chunks()
+        users = baskets["user"].take(pc.list_parent_indices(contents))
+        rows = pa.Table.from_struct_array(contents.flatten()).append_column("user", users)
+        game_ids, game, counts = np.unique(rows["game_id"], return_inverse=True, return_counts=True)
+        is_kept = counts >= min_users
+        return cls(rows, game_ids[is_kept], (np.cumsum(is_kept) - 1)[game]).where(is_kept[game])
+
     def column(self, name: str) -> np.ndarray:
         """A value for each row."""
         return np.asarray(self.rows[name])
@@ -112,16 +124,12 @@ class Half(NamedTuple):
 class Tile:
     """A tile or shard inside a task. A whole tile omits the games with under ``min_users`` rows."""
 
-    def __init__(self, rows: pa.Table, min_users: int):
-        self.blocks = rows["low"][0].as_py(), rows["high"][0].as_py()
-        self.is_whole = rows["shards"][0].as_py() == 1
-        if self.is_whole:
-            _, game, counts = np.unique(rows["game_id"], return_inverse=True, return_counts=True)
-            rows = rows.filter(counts[game] >= min_users)
-        halves = (rows_with(rows, "block", block) for block in self.blocks)
-        by_user = (half.take(np.argsort(half["user"])) for half in halves)
+    def __init__(self, baskets: pa.Table, min_users: int):
+        self.blocks = baskets["low"][0].as_py(), baskets["high"][0].as_py()
+        self.is_whole = baskets["shards"][0].as_py() == 1
         self.low, self.high = (
-            Half(half, *np.unique(half["game_id"], return_inverse=True)) for half in by_user
+            Half.of(rows_with(baskets, "block", block), min_users if self.is_whole else 1)
+            for block in self.blocks
         )
 
     def directions(self, matrix: np.ndarray) -> list[tuple[Half, Half, np.ndarray]]:

@@ -108,7 +108,7 @@ def test_tiles_stay_bounded_and_one_account_alone_fills_none(spark):
     with session_conf(spark, {Limit.TILE_GAMES.key: "64", Limit.BLOCK_ROWS.key: "1000"}):
         tiles, crowded = lay_tiles(shared.union(others), min_users=2)
     assert tuples(crowded) == [(0, 0, 7)]
-    sizes = [size for *_, size in tuples(tiles.groupBy(SHARD).count())]
+    sizes = [size for *_, size in tuples(tiles.groupBy(SHARD).agg(F.sum(F.size("basket"))))]
     assert sum(sizes) == 6064 and max(sizes) < 1100
 
 
