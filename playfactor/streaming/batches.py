@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playfactor.runtime import checkpoint, small_frame
-from playfactor.session import unless_set
+from playfactor.runtime import checkpoint, cores, small_frame
+from playfactor.session import is_single_process, unless_set
 from playfactor.settings import Streaming
 
 # State goes to disk rather than the heap, and a batch uploads only what it changed.
@@ -59,7 +59,11 @@ def run_batches(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with unless_set(spark, _STATE_ON_DISK):
+    conf = dict(_STATE_ON_DISK)
+    if is_single_process(spark):
+        # Every partition opens a state store of its own, and Spark's default is 200 of them.
+        conf["spark.sql.shuffle.partitions"] = str(cores(stream))
+    with unless_set(spark, conf):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -1,11 +1,14 @@
 """What keeps jobs working on large and skewed tables: plans, size checks and the shared folder."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,10 +16,12 @@ from playfactor.operators.blocks import block_by_user
 from playfactor.operators.game_tiles import SHARD, lay_tiles
 from playfactor.operators.ranking import number_rows, rank_in_groups, top_per_group
 from playfactor.operators.ratings import pair_hours, rate
+from playfactor.operators.visits import Rule
 from playfactor.plans.evaluation import error_by_activity, rating_residuals
 from playfactor.plans.recommendations import approx_top_games
 from playfactor.runtime import Limit, divided, lookup, shared_folder
 from playfactor.session import SPLIT_HOT_JOINS, size_shuffles
+from playfactor.settings import Training
 from playfactor.sources.workspace import Workspace
 from tests.helpers import assert_same_rows, executed_plan, largest_partition, session_conf, tuples
 
@@ -120,6 +125,16 @@ def test_division_uses_the_shared_folder_and_leaves_nothing_behind(spark, skewed
     assert file.parents[2] == root and root.exists() and not file.parents[1].exists()
 
 
+def test_task_code_runs_where_the_package_cannot_be_imported():
+    task = cloudpickle.dumps(lambda: Rule.of(Training(), 0).keep.shape)
+    program = """
+import pickle, sys
+sys.modules["playfactor"] = None
+print(pickle.load(sys.stdin.buffer)())
+"""
+    assert subprocess.check_output([sys.executable, "-c", program], input=task) == b"(28, 28)\n"
+
+
 def test_shuffles_grow_with_the_input_unless_they_were_chosen(spark):
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     session = spark.newSession()

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playfactor.operators.model import starting_parameters
 from playfactor.operators.scoring import Scorer
 from playfactor.plans import live, live_sql, maintenance_sql
 from playfactor.plans.preparation import prepare_ratings
+from playfactor.runtime import small_frame
 from playfactor.sources.models import load_model
 from playfactor.sources.versions import NumberedFolders, VersionedTable
 from playfactor.sources.workspace import Workspace
@@ -23,6 +25,7 @@ from tests.helpers import (
     write_rows,
 )
 from tests.odd_tables import START
+from tests.serial import serial_epoch
 
 STREAMS = {
     live.stream_ingest_feed: ("behavior_feed", live_sql.LANDED_PLAYS),
@@ -131,6 +134,27 @@ def test_a_clock_far_ahead_does_not_end_the_charts(spark, empty, settings, tmp_p
     assert tuples(charts) == [(START.date(), 1, "g", 1)]
 
 
+def test_an_online_batch_equals_the_serial_loop_over_changed_ratings(spark, make_data, settings):
+    vectors = np.random.default_rng(5).normal(0, 0.5, (7, 12)).tolist()
+    plays = [("old", "g0", 4.0)] + [("new", game, 2.0) for game in ("g0", "g1", "g2", "g3", "")]
+    data = make_data(
+        stored_ratings=[(0, g, "old", f"g{g}", "val" if g == 4 else "train", 9) for g in range(5)],
+        user_model=[(0, vectors[5], 0.5), (7, vectors[6], 0.0)],
+        game_model=[(game, vectors[game], -0.5) for game in range(5)],
+        behavior_log=[("old", f"g{game}", "play", 4.0) for game in range(5)],
+        behavior_feed=[(n, u, g, "play", h, None, START) for n, (u, g, h) in enumerate(plays)] * 2,
+    )
+    newcomers = small_frame(spark, [("user", 8), ("game", 5)], "side string, model_index bigint")
+    expected = data.parameters() | parameters_of(starting_parameters(newcomers, settings.online))
+    rescaled = [(0, 0, 10), (0, 1, 5), (0, 2, 5), (0, 3, 5)]
+    serial_epoch(expected, data.mean_rating(), rescaled + [(8, g, 10) for g in (0, 1, 2, 3, 5)], 0)
+
+    in_order = settings.changed(online={"schedule": "ordered"})
+    rows = live.stream_online_training(spark, data.path, in_order)
+
+    assert_same_parameters(parameters_of(rows), expected)
+
+
 def test_online_training_learns_the_feed_and_keeps_the_rest(spark, sample, settings, output):
     rows = live.stream_online_training(spark, sample.path, settings)
 
