@@ -10,7 +10,7 @@ from playfactor.functions.randomness import bucket
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ratings import is_play
 from playfactor.operators.search import best_matches
-from playfactor.runtime import Limit, checkpoint, lookup, parts, store
+from playfactor.runtime import Limit, checkpoint, parts, store
 from playfactor.sides import GAME, INDICES, USER, Side
 
 
@@ -41,9 +41,12 @@ def top_users(model: FactorModel, rated: DataFrame, limit: int = 50) -> DataFram
 
 def top_games_for(users: DataFrame, model: FactorModel, rated: DataFrame, limit: int) -> DataFrame:
     """As :func:`top_games`, but only for the ``user_index`` values that occur in ``users``."""
-    wanted = lookup(users.select(USER.index).distinct())
-    fewer = replace(model, users=model.users.join(wanted, USER.index, "left_semi"))
-    return top_games(fewer, rated.join(wanted, USER.index, "left_semi"), limit)
+    wanted = store(users.select(USER.index).distinct())
+    fewer = replace(model, users=model.users.join(wanted.for_join(), USER.index, "left_semi"))
+    if wanted.is_small:
+        # Other users' ratings do no harm, so they are dropped only where that takes no shuffle.
+        rated = rated.join(wanted.for_join(), USER.index, "left_semi")
+    return top_games(fewer, rated, limit)
 
 
 def _top(
