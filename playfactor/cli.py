@@ -6,6 +6,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -44,11 +45,11 @@ _PLANS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(plans: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the plans that take a session first."""
     return {
         name: function
-        for plan in _PLANS
+        for plan in plans
         for name, function in vars(plan).items()
         if inspect.isfunction(function)
         and function.__module__ == plan.__name__

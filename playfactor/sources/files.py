@@ -47,6 +47,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = _locate(spark, path)
