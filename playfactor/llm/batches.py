@@ -13,9 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from playfactor.llm.columns import utf8
+from playfactor.session import set_if_unset
 
 T = TypeVar("T")
 
+# Texts vary so much in length that batches for Python must be bounded by bytes, not just by rows.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of fixed size. Each Python worker unpacks it once and then keeps it."""
@@ -37,6 +41,7 @@ def map_texts(
     slice_bytes: int = 1 << 20,
 ) -> Column:
     """Apply a function to the UTF-8 bytes of whole texts, about ``slice_bytes`` in each call."""
+    set_if_unset(SparkSession.active(), TEXT_BATCHES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

@@ -1,16 +1,30 @@
 """The corpus jobs: each applies one operator to a whole table and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfactor.llm import quality
-from playfactor.llm.columns import utf8
+from playfactor.llm import quality, segmentation, warc
+from playfactor.llm.columns import or_empty, utf8
+from playfactor.llm.credentials import KINDS, find_credentials
 from playfactor.llm.decontamination import contamination
+from playfactor.llm.language import identify_languages, train_language_model
 from playfactor.llm.near_duplicates import near_duplicate_groups
+from playfactor.llm.pieces import Vocabulary
 from playfactor.llm.repeats import remove_repeats
 from playfactor.llm.spans import covered
 from playfactor.llm.tables import read_table
-from playfactor.runtime import checkpoint
+from playfactor.llm.token_counts import count_tokens
+from playfactor.llm.urls import ALLOW, BLOCK, Rule, judge_urls, train_url_model
+from playfactor.runtime import checkpoint, new_folder
+
+# The sites and sections on which the crawl's owners have decided by hand.
+SITE_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +65,73 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw a held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's four best segmentations, and whether the best decodes to its text."""
+    vocabulary = Vocabulary.load(model)
+    encoded = segmentation.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return segmentation.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        *("token_ids", "score", "alternatives"),
+        (F.col("decoded") == or_empty("text")).alias("round_trip"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 4,096."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load(model))
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page's address is allowed, by the site rules and then by a learned model.
+
+    The model learns from ``url, blocked``: the rows given, or else the table ``url_labels``.
+    """
+    labelled = read_table(spark, data_dir, "url_labels") if labelled is None else labelled
+    judged = judge_urls(read_table(spark, data_dir, "pages"), train_url_model(labelled), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the strong findings."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*names))
+
+    def listed(findings: Column | str) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    strong = [kind.name for kind in KINDS if kind.is_strong]
+    return find_credentials(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, and report on each as it is read back from them.
+
+    Without ``folder``, the archive goes to a new one under ``spark.checkpoint.dir``.
+    """
+    folder = folder or new_folder(spark)
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = checkpoint(warc.read_archive(spark, folder).withColumns(measures).drop("payload", "url"))
+    return warc.with_responses(records, "page_id", *measures).select(
+        *("page_id", "response.payload_bytes", "response.payload_digest", "record_type"),
+        F.when(F.isnotnull("response_id"), F.col("response.page_id")).alias("refers_to"),
+    )

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playfactor.llm.batches import TEXT_BATCHES
 from playfactor.runtime import new_folder
 from playfactor.session import SPLIT_HOT_JOINS, set_if_unset, unless_set
 
@@ -16,7 +17,7 @@ class Scratch:
     """A new folder of tables that is removed on leaving; checkpoint what must last longer."""
 
     def __init__(self, spark: SparkSession):
-        set_if_unset(spark, SPLIT_HOT_JOINS)
+        set_if_unset(spark, SPLIT_HOT_JOINS | TEXT_BATCHES)
         self._spark, self._folder, self._numbers = spark, new_folder(spark), itertools.count()
 
     def __enter__(self) -> Self:

@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playfactor.session import SPLIT_HOT_JOINS, set_if_unset
-
-# Texts vary so much in length that batches for Python must be bounded by bytes, not just by rows.
-TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table at ``<data_dir>/<table>.parquet``, in a session made ready for texts."""
-    set_if_unset(spark, SPLIT_HOT_JOINS | TEXT_BATCHES)
+    """The table at ``<data_dir>/<table>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")

@@ -1,9 +1,14 @@
 """Builders of small corpus tables, and the sample tables as plain rows."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
+from playfactor.llm.pieces import Vocabulary
 from playfactor.runtime import small_frame
 from tests.helpers import tuples
 
@@ -36,3 +41,18 @@ def sample_rows(sample):
         return tuples(pq.read_table(f"{sample.path}/{table}.parquet", columns=list(columns)))
 
     return read
+
+
+@pytest.fixture(scope="session")
+def model_file():
+    return Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+
+
+@pytest.fixture(scope="session")
+def vocabulary(model_file):
+    return Vocabulary.load(model_file)
+
+
+@pytest.fixture(scope="session")
+def library(model_file):
+    return sentencepiece.SentencePieceProcessor(model_file=str(model_file))
