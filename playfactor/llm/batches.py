@@ -90,9 +90,3 @@ def bytes_as_rows(values: pa.Array, dtype: type) -> np.ndarray:
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some parts laid end to end starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, end to end."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])

@@ -60,7 +60,7 @@ def matching(rows: DataFrame, other: DataFrame, keys: dict[str, Column], how: st
 
 
 def attach(rows: DataFrame, found: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    """The rows with the other columns of their match in ``found``, which replace their namesakes."""
+    """Add the other columns of each row's match in ``found``, which replace their namesakes."""
     added = [name for name in found.columns if name not in keys]
     joined = matching(rows.drop(*added), found, keys, "left")
     return joined.select("own.*", *(f"other.{name}" for name in added))

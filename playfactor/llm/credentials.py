@@ -131,7 +131,9 @@ def _matches(text: Column, number: int, kinds: list[Kind]) -> Column:
     def described(match: Column, value: Column, before: Column) -> Column:
         return F.struct(
             F.lit(number).alias("pattern"),
-            F.coalesce(*(F.when(value.rlike(kind.value), kind.name) for kind in kinds)).alias("kind"),
+            F.coalesce(
+                *(F.when(value.rlike(kind.value), kind.name) for kind in kinds)
+            ).alias("kind"),
             (F.length(before) + F.length(match)).alias("step"),
             F.length(match).alias("length"),
             F.length(value).alias("value_length"),
@@ -173,4 +175,6 @@ def _partners(candidates: DataFrame, reach: int) -> DataFrame:
     distance = F.expr("greatest(a.start - b.end, b.start - a.end, 0)")
     met = in_cells(reach).alias("a").join(in_cells(0).alias("b"), ["row", "scope", "cell"])
     met = met.where(F.concat_ws(" ", "a.kind", "b.kind").isin(names) & (distance <= reach))
-    return met.groupBy("row", "a.number").agg(F.min(F.struct(distance, "b.start")).start.alias("partner"))
+    return met.groupBy("row", "a.number").agg(
+        F.min(F.struct(distance, "b.start")).start.alias("partner")
+    )

@@ -63,7 +63,9 @@ def contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(
         sources = matches.join(windows.for_join(), "terms").groupBy("row")
         sources = sources.agg(
             F.sort_array(exact_ids).alias("item_ids"),
-            F.sort_array(F.array_except(F.collect_set("item_id"), exact_ids)).alias("near_item_ids"),
+            F.sort_array(
+                F.array_except(F.collect_set("item_id"), exact_ids)
+            ).alias("near_item_ids"),
         )
         hits = merge_spans(matches.where(is_exact), "row").groupBy("row").agg(listed_spans())
         report = index.documents().join(hits, "row", "left")

@@ -1,7 +1,7 @@
 """Language identification by a linear softmax over averaged subword embeddings.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). It is
-fitted to a bounded sample, a fifth of which is set aside to calibrate when it should not be trusted.
+fitted to a bounded sample, a fifth of which is set aside to calibrate when not to trust it.
 """
 
 from dataclasses import dataclass, field, replace
@@ -119,10 +119,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _balanced_sample(labelled: DataFrame, training: LanguageTraining) -> DataFrame:
     """The distinct rows with the lowest ``draw``: a row's expected rank within its language."""
-    usable = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\pL"))
+    usable = labelled.select("lang", "text").where(
+        F.isnotnull("lang") & F.col("text").rlike(r"\pL")
+    )
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), _DRAWS)
     sizes = store(usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n_texts")))
-    drawn = usable.join(sizes.for_join(), "lang").withColumn("draw", draw / _DRAWS * F.col("n_texts"))
+    drawn = usable.join(sizes.for_join(), "lang").withColumn(
+        "draw", draw / _DRAWS * F.col("n_texts")
+    )
     likely = drawn.where(F.col("draw") * sizes.n_rows <= training.max_examples).distinct()
     return likely.orderBy("draw", "lang").limit(training.max_examples)
 
@@ -177,7 +181,9 @@ def _calibrated(
     order = np.argsort(-scores, kind="stable")
     precisions = np.cumsum(logits.argmax(axis=1)[order] == truth[order]) / np.arange(1, n + 1)
     n_accepted = np.flatnonzero(precisions >= training.precision).max(initial=-1) + 1
-    least_score = model.least_score if n_accepted == n else np.nextafter(scores[order[n_accepted]], 2)
+    least_score = model.least_score if n_accepted == n else np.nextafter(
+        scores[order[n_accepted]], 2
+    )
     return replace(
         model,
         temperature=float(temperature),

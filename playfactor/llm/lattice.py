@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playfactor.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges
+from playfactor.llm.batches import cut_bytes, flat_bytes, offsets_of
 from playfactor.llm.pieces import Vocabulary
 
 SEGMENTED = (
@@ -155,7 +155,9 @@ def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> pa.Array:
     lattice, codes = Lattice(units.dictionary, trie), units.indices.to_numpy()
 
     tokens, first_unit = lattice.token_ids.take(codes), np.searchsorted(borders, offsets)
-    first_token, best, gaps = tokens.offsets.to_numpy(), tokens.values.to_numpy(), lattice.gap[codes]
+    first_token, best, gaps = tokens.offsets.to_numpy(), tokens.values.to_numpy(), lattice.gap[
+        codes
+    ]
     scores = np.diff(offsets_of(lattice.score[codes])[first_unit])
 
     def alternatives(low: int, high: int, score: int) -> Iterator[tuple]:
@@ -171,7 +173,9 @@ def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> pa.Array:
 
     edit = pa.struct({"start": pa.int32(), "end": pa.int32(), "token_ids": pa.list_(pa.int32())})
     listed = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(edit)}))
-    others = [list(alternatives(*text)) for text in zip(first_unit, first_unit[1:], scores.tolist())]
+    others = [
+        list(alternatives(*text)) for text in zip(first_unit, first_unit[1:], scores.tolist())
+    ]
     ids = pa.ListArray.from_arrays(first_token[first_unit], tokens.values)
     columns = [ids, scores * _SCORE_UNIT, pa.array(others, listed)]
     return pa.StructArray.from_arrays(columns, ["token_ids", "score", "alternatives"])

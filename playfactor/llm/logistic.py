@@ -8,8 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.llm.columns import let
-
 _REMEMBERED_STEPS = 10
 
 

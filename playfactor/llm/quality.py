@@ -85,7 +85,7 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Words are runs without ASCII white space, and lines are those between line feeds that hold a
     word. ``word_chars`` counts code points, ``n_dup_lines`` the lines equal to an earlier one, and
     ``n_repeat_words`` the words in any run of three that occurs twice. Null counts as empty and
-    measures 0 throughout. Rows are judged one by one, whatever their key. Other columns are ignored.
+    measures 0 throughout. Rows are judged singly, whatever their key. Other columns are ignored.
     """
     measured = map_texts(
         lambda texts: [_measure(text) for text in texts.to_pylist()],
@@ -124,7 +124,9 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     that are set whenever it fails. An empty ledger gives no rows.
     """
     failures, n_docs, n_words = F.col("failures"), F.col("n_docs"), F.col("n_words")
-    masks = ledger.groupBy(failures).agg(F.count("*").alias("n_docs"), F.sum(n_words).alias("n_words"))
+    masks = ledger.groupBy(failures).agg(
+        F.count("*").alias("n_docs"), F.sum(n_words).alias("n_words")
+    )
     rules = F.array(*(F.struct(F.lit(name), F.lit(bit).cast("long")) for name, bit in BITS.items()))
     masks = masks.select("*", F.inline(rules).alias("rule", "bit"))
     without = failures.bitwiseAND(F.bitwise_not("bit"))

@@ -93,7 +93,9 @@ def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
     """Whether each page's address is allowed, by the site rules and then by a learned model.
 
     The model learns from ``url, blocked``: the rows given, or else the table ``url_labels``.
@@ -129,8 +131,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or new_folder(spark)
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    records = checkpoint(warc.read_archive(spark, folder).withColumns(measures).drop("payload", "url"))
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")
+    }
+    records = checkpoint(
+        warc.read_archive(spark, folder).withColumns(measures).drop("payload", "url")
+    )
     return warc.with_responses(records, "page_id", *measures).select(
         *("page_id", "response.payload_bytes", "response.payload_digest", "record_type"),
         F.when(F.isnotnull("response_id"), F.col("response.page_id")).alias("refers_to"),

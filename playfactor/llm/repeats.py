@@ -112,7 +112,9 @@ def _rank_ties(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     ranked = ordered.sortWithinPartitions("left", "right").mapInArrow(_rank_range, schema)
     ranked = scratch.table(ranked)
     runs = defaultdict(list)
-    for row in ranked.where(F.isnotnull("left")).select("left", "right", "rank", "is_tied").collect():
+    for row in ranked.where(F.isnotnull("left")).select(
+        "left", "right", "rank", "is_tied"
+    ).collect():
         runs[row.left, row.right].append(row)
     mended = {}
     for rows in runs.values():
@@ -140,7 +142,9 @@ def _rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = rank + np.cumsum(is_new[:-1])
         columns = {c: batch[c] for c in batch.column_names if c not in ("left", "right")}
         columns |= {"rank": ranks, "is_tied": is_tied}
-        columns |= {"left": pa.array(left, mask=~is_border), "right": pa.array(right, mask=~is_border)}
+        columns |= {
+            "left": pa.array(left, mask=~is_border), "right": pa.array(right, mask=~is_border)
+        }
         yield pa.record_batch(columns).filter(is_tied | is_border)
         rank, previous, batch = ranks[-1], batch, following
 
@@ -149,7 +153,9 @@ def _pair(batch: pa.RecordBatch | None, row: int) -> tuple[int, int] | None:
     return None if batch is None else (batch["left"][row].as_py(), batch["right"][row].as_py())
 
 
-def _undecided(cores: DataFrame, spans: DataFrame, texts: DataFrame, sampling: Sampling) -> DataFrame:
+def _undecided(
+    cores: DataFrame, spans: DataFrame, texts: DataFrame, sampling: Sampling
+) -> DataFrame:
     """The cores that tie with one whose strings may reach outside the spans known so far."""
     first, last = F.col("start"), F.col("end")
     inside = spans.join(texts.select("text_no", "n_bytes"), "text_no").select(
@@ -158,7 +164,9 @@ def _undecided(cores: DataFrame, spans: DataFrame, texts: DataFrame, sampling: S
         F.when(last < F.col("n_bytes"), last - sampling.min_bytes)
         .otherwise(_WHOLE_TEXT)
         .alias("last"),
-        F.explode(F.sequence(*(F.shiftright(at, _PAGE_BITS) for at in (first, last)))).alias("page"),
+        F.explode(
+            F.sequence(*(F.shiftright(at, _PAGE_BITS) for at in (first, last)))
+        ).alias("page"),
     )
     is_inside = [
         F.col("text_no") == F.col("in_text"),
@@ -186,7 +194,9 @@ def _exact_ends(
 def _flat_map(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    return rows.mapInArrow(lambda batches: (out for one in batches for out in function(one)), schema)
+    return rows.mapInArrow(
+        lambda batches: (out for one in batches for out in function(one)), schema
+    )
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:

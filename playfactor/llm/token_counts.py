@@ -46,11 +46,15 @@ def count_texts(texts: pa.Array, transducer: Transducer) -> np.ndarray:
     A text gets the model's leading space, and end symbols up to the end of its last chunk. They
     return the transducer to its start, so one scan over all chunks serves the whole batch.
     """
-    spelled = [(text and b" " + text).decode(errors="surrogateescape") for text in texts.to_pylist()]
+    spelled = [
+        (text and b" " + text).decode(errors="surrogateescape") for text in texts.to_pylist()
+    ]
     first_chunk = offsets_of([len(text) // CHUNK + 1 for text in spelled])
     symbols = np.full(first_chunk[-1] * CHUNK, END, np.int32)
     for at, text in zip(first_chunk * CHUNK, spelled):
-        symbols[at : at + len(text)] = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<i4")
+        symbols[at : at + len(text)] = np.frombuffer(
+            text.encode("utf-32-le", "surrogatepass"), "<i4"
+        )
     chunks, totals, pending = symbols.reshape(-1, CHUNK), [np.zeros(1, np.int64)], ""
     for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
         counts, pending = transducer.count(chunks[first : first + _CHUNKS_AT_ONCE], pending)

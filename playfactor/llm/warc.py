@@ -81,7 +81,9 @@ def write_archive(pages: DataFrame, folder: str, archiving: Archiving = Archivin
         shard = F.expr(f"offset DIV {archiving.file_bytes}").alias("shard")
         places = store(_offsets(records, scratch).select("*", shard), last=F.max("shard"))
         placed = records.select("row", "record").join(places.for_join(), "row")
-        placed = placed.repartitionById((places.measures["last"] or 0) + 1, F.col("shard").cast("int"))
+        placed = placed.repartitionById(
+            (places.measures["last"] or 0) + 1, F.col("shard").cast("int")
+        )
         manifest = scratch.table(placed.sortWithinPartitions("offset").mapInArrow(write, MANIFEST))
         pending = f"{folder}/_pending/manifest-{uuid.uuid4().hex}"
         manifest.coalesce(1).sortWithinPartitions("file").write.json(pending)
@@ -128,19 +130,25 @@ def with_responses(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _records(pages: DataFrame, archiving: Archiving) -> DataFrame:
-    """Each page's compressed ``record`` and its ``size``, with a ``row`` number and its sort key."""
+    """Each page's compressed ``record`` and its ``size``, with a ``row`` number and sort key."""
 
     def compress(batch: pa.Array) -> pa.Array:
-        return pa.array([page_record(page, archiving.date) for page in batch.to_pylist()], pa.binary())
+        return pa.array(
+            [page_record(page, archiving.date) for page in batch.to_pylist()], pa.binary()
+        )
 
-    pages = pages.select("page_id", "url", utf8("html").alias("payload"), digest("html").alias("sum"))
+    pages = pages.select(
+        "page_id", "url", utf8("html").alias("payload"), digest("html").alias("sum")
+    )
     pages = pages.withColumn("key", digest(F.to_json(F.struct("page_id", "url", "sum"))))
     large = pages.where(F.length("payload") >= archiving.revisit_bytes).groupBy("sum")
     last = F.max(F.struct("page_id", "key", "url")).alias("last")
     copied = large.agg(last, F.count("*").alias("n")).where("n > 1")
     originals = copied.selectExpr("sum", "last.key AS last_key", "last.url AS last_url")
     pages = pages.join(lookup(originals), "sum", "left")
-    original = F.expr("IF(last_key != key, struct(last_key AS key, last_url AS url), NULL) original")
+    original = F.expr(
+        "IF(last_key != key, struct(last_key AS key, last_url AS url), NULL) original"
+    )
     record = F.arrow_udf(compress, "binary")(F.struct(*_ORDER, "payload", original))
     records = pages.select(*_ORDER, record.alias("record"))
     return records.withColumns({"row": F.monotonically_increasing_id(), "size": F.length("record")})
@@ -161,9 +169,13 @@ def _offsets(records: DataFrame, scratch: Scratch) -> DataFrame:
     summed = ordered.select("row", "size").mapInArrow(add_up, "row bigint, size int, end bigint")
     summed = scratch.table(summed.withColumn("range", F.spark_partition_id()))
     totals = sorted(summed.groupBy("range").agg(F.max("end").alias("total")).collect())
-    before = zip((row.range for row in totals), accumulate((row.total for row in totals), initial=0))
+    before = zip(
+        (row.range for row in totals), accumulate((row.total for row in totals), initial=0)
+    )
     before = small_frame(records.sparkSession, list(before), "range int, before bigint")
-    return summed.join(F.broadcast(before), "range").selectExpr("row", "before + end - size AS offset")
+    return summed.join(F.broadcast(before), "range").selectExpr(
+        "row", "before + end - size AS offset"
+    )
 
 
 class _Checksummed:
@@ -192,7 +204,9 @@ def _write_file(folder: str, shard: int, records: Iterable[bytes], date: str) ->
             stream.write(info_record(name, record, date) + record if n_pages == 1 else record)
         n_bytes = file.tell()
     system.move(pending, f"{root}/{name}")
-    return {"file": name, "n_pages": n_pages, "n_bytes": n_bytes, "sha256": stream.sha256.hexdigest()}
+    return {
+        "file": name, "n_pages": n_pages, "n_bytes": n_bytes, "sha256": stream.sha256.hexdigest()
+    }
 
 
 def _read_file(folder: str, listed: dict) -> Iterator[dict]:

@@ -16,7 +16,7 @@ _NO_ADDRESS = "about:blank"
 
 
 def page_record(page: dict, date: str) -> bytes:
-    """A response for ``page_id, url, key, payload``, or a revisit if the page has an ``original``."""
+    """A response for ``page_id, url, key, payload``, or a revisit if it has an ``original``."""
     payload, original = page["payload"], page["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",

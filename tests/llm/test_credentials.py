@@ -56,7 +56,9 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(documents):
         f"{ACCESS}{' ' * 200}{KEY}": [("access", 220), ("bare_key", 0)],
         f"{ACCESS}{' ' * 201}{KEY}": [("access", None)],
         "mysql://ann:pw@db.example.com": [("endpoint", 5), ("url_password", 0)],
-        "host=a.b password=hunter2 host=c.d": [("endpoint", 9), ("short_secret", 0), ("endpoint", 9)],
+        "host=a.b password=hunter2 host=c.d": [
+            ("endpoint", 9), ("short_secret", 0), ("endpoint", 9)
+        ],
     }
     found = find_credentials(documents(list(cases))).orderBy("doc_id").collect()
     assert [[(one.kind, one.partner) for one in row.findings] for row in found] == [*cases.values()]

@@ -17,7 +17,9 @@ ITEMS = "item_id bigint, text string"
 
 
 def test_sample_report(spark, sample, sample_rows):
-    docs, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    docs, items = sample_rows("documents", "doc_id", "text"), sample_rows(
+        "benchmark", "item_id", "text"
+    )
     expected = []
     for doc_id, n_words, n_hit, ids, verdict in plain.contamination(docs, items):
         names = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
@@ -66,7 +68,9 @@ def test_stored_index_finds_exact_and_near_phrases(spark, documents, tmp_path, s
     index = PositionalIndex.load(spark, str(tmp_path / "index"))
     asked = small_frame(spark, [(list(phrase),) for phrase in phrases], "terms array<string>")
     found = index.search(asked, slop).join(index.documents(), "row")
-    assert_same_rows(found.selectExpr("doc_id", "array_join(terms, ' ') t", "start", "end"), expected)
+    assert_same_rows(
+        found.selectExpr("doc_id", "array_join(terms, ' ') t", "start", "end"), expected
+    )
 
 
 def test_rows_are_dropped_one_by_one_and_keep_their_columns(spark, documents, with_clashes):
@@ -81,4 +85,6 @@ def test_rows_are_dropped_one_by_one_and_keep_their_columns(spark, documents, wi
 def test_empty_tables(spark, documents):
     assert contamination(documents([]), small_frame(spark, [(1, "a b")], ITEMS)).count() == 0
     found = contamination(documents(["a b"]), small_frame(spark, [], ITEMS))
-    assert tuples(found.select("n_words", "n_hit", "item_ids", "contaminated")) == [(2, 0, [], False)]
+    assert tuples(
+        found.select("n_words", "n_hit", "item_ids", "contaminated")
+    ) == [(2, 0, [], False)]

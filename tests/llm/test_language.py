@@ -38,7 +38,9 @@ def test_held_out_sample_documents(spark, sample, sample_rows):
 
 
 def test_odd_texts_ids_and_columns(documents, with_clashes, model):
-    docs = with_clashes(documents([(doc_id, text) for doc_id in (1, 1, None) for text in ODD_TEXTS]))
+    docs = with_clashes(
+        documents([(doc_id, text) for doc_id in (1, 1, None) for text in ODD_TEXTS])
+    )
     found = identify_languages(docs, model).collect()
     assert len(found) == 3 * len(ODD_TEXTS) and model.languages == sorted(LETTERS)
     for row in found:

@@ -29,7 +29,9 @@ def test_crowds_around_the_threshold_lose_no_link(documents, tight_limits):
     at_threshold = [" ".join(f"w{i}" for i in range(n)) for n in (16, 20, 26)]
     crowd = [edited(base, seed, 1 + seed % 5) for seed in range(90)]
     long = [prose(3, 60_000), edited(prose(3, 60_000), 0, 500)]
-    texts = [*crowd, *chain, *at_threshold, *long, *ODD_TEXTS * 2, "ONE", "É", "é", *[chain[0]] * 40]
+    texts = [
+        *crowd, *chain, *at_threshold, *long, *ODD_TEXTS * 2, "ONE", "É", "é", *[chain[0]] * 40
+    ]
     docs = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     found = near_duplicate_groups(documents(docs), block_rows=16).drop("digest")
     assert_same_rows(found, plain.near_duplicates(docs))
@@ -37,7 +39,9 @@ def test_crowds_around_the_threshold_lose_no_link(documents, tight_limits):
 
 def test_links_that_avoid_the_pivot_are_found_in_tiles(documents):
     one_bucket, header = MinHash(bands=1, band_rows=1), prose(0, 60)
-    texts = [f"{header} {prose(seed, 40)}{tail}" for seed in range(1, 150) for tail in ("", " more")]
+    texts = [
+        f"{header} {prose(seed, 40)}{tail}" for seed in range(1, 150) for tail in ("", " more")
+    ]
     texts = [text for text in texts if one_bucket.sign(text)[1] == one_bucket.sign(header)[1]]
     assert len(texts) > 10
     found = near_duplicate_groups(documents(texts), one_bucket, block_rows=4).drop("digest")

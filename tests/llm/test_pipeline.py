@@ -13,7 +13,9 @@ def test_each_stage_takes_effect(spark, sample, sample_rows, library, tmp_path):
     tables = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     columns = pq.read_schema(f"{sample.path}/documents.parquet").names
     assert all(table.column_names == columns for table in tables)
-    good, distinct, clean, redacted = ({r["doc_id"]: r["text"] for r in t.to_pylist()} for t in tables)
+    good, distinct, clean, redacted = (
+        {r["doc_id"]: r["text"] for r in t.to_pylist()} for t in tables
+    )
 
     assert len(sample_rows("documents", "doc_id")) > len(good) > len(distinct) > len(clean) > 500
     assert all(plain.quality_measurements(text)[0] >= 50 for text in good.values())
@@ -29,7 +31,9 @@ def test_each_stage_takes_effect(spark, sample, sample_rows, library, tmp_path):
 
 def write_tables(spark, folder, docs):
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.sql("SELECT 1L AS item_id, 'a b c' AS text").write.parquet(str(folder / "benchmark.parquet"))
+    spark.sql(
+        "SELECT 1L AS item_id, 'a b c' AS text"
+    ).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

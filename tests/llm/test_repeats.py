@@ -24,7 +24,9 @@ def test_sample_report(spark, sample, sample_rows):
     expected = []
     for (doc_id, text), spans in zip(docs, plain.repeated_spans([text for _, text in docs], 400)):
         kept, size = plain.without(text, spans), len(text.encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_rows(queries.repeated_passages(spark, sample.path), expected)
 
 

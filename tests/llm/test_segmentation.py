@@ -22,10 +22,15 @@ def best_scores(text, vocabulary, n):
         if start == len(text):
             return [0.0]
         ends = range(start + 1, min(start + 16, len(text)) + 1)
-        steps = [(e, scores[vocabulary.ids[text[start:e]]]) for e in ends if text[start:e] in vocabulary.ids]
+        pieces = [(end, vocabulary.ids.get(text[start:end])) for end in ends]
+        steps = [(end, scores[piece]) for end, piece in pieces if piece]
         if text[start] not in vocabulary.ids:
-            steps.append((start + 1, sum(scores[vocabulary.byte_ids[b]] for b in text[start].encode())))
-        return sorted((score + rest for end, score in steps for rest in of_suffix(end)), reverse=True)[:n]
+            steps.append(
+                (start + 1, sum(scores[vocabulary.byte_ids[b]] for b in text[start].encode()))
+            )
+        return sorted(
+            (score + rest for end, score in steps for rest in of_suffix(end)), reverse=True
+        )[:n]
 
     return [of_suffix(start) for start in range(len(text), -1, -1)][-1]
 
@@ -37,7 +42,9 @@ def test_paths_are_the_n_best_distinct_ones(documents, vocabulary, library, n_be
     scores = vocabulary.log_probabilities()
     for doc_id, text in enumerate(texts):
         own = [row for row in paths if row.doc_id == doc_id]
-        assert [row.score for row in own] == pytest.approx(best_scores(text, vocabulary, n_best), abs=3e-4)
+        assert [row.score for row in own] == pytest.approx(
+            best_scores(text, vocabulary, n_best), abs=3e-4
+        )
         assert len({tuple(row.token_ids) for row in own}) == len(own)
         for row in own:
             assert scores[row.token_ids].sum() == pytest.approx(row.score, abs=3e-4)

@@ -17,7 +17,9 @@ LABELLED, PAGES = "url string, blocked boolean", "page_id bigint, url string"
 
 def made_up_labels(seeds):
     def address(seed):
-        topic = random.Random(seed).choice(("casino", "pills") if seed % 3 == 0 else ("news", "wiki"))
+        topic = random.Random(seed).choice(
+            ("casino", "pills") if seed % 3 == 0 else ("news", "wiki")
+        )
         host, path = (topic, "") if seed % 2 else ("", topic)
         return f"https://{prose(seed, 1)}{host}.example.org/{path}/{seed}", seed % 3 == 0
 
@@ -51,7 +53,9 @@ def test_hosts_paths_and_rules(spark, with_clashes, model):
         "a?b://c.net?d://e.net/fr/": ("c.net", "", None),
         "://x.net/fr/" + "é/" * 100_000: ("x.net", "/fr/" + "é/" * 100_000, "net/fr/"),
     }
-    pages = with_clashes(small_frame(spark, [(i, url) for i in (1, 1, None) for url in cases], PAGES))
+    pages = with_clashes(
+        small_frame(spark, [(i, url) for i in (1, 1, None) for url in cases], PAGES)
+    )
     verdicts = {rule.name: rule.verdict for rule in queries.SITE_RULES}
     judged = judge_urls(pages, model, queries.SITE_RULES).collect()
     assert len(judged) == 3 * len(cases)
@@ -61,7 +65,9 @@ def test_hosts_paths_and_rules(spark, with_clashes, model):
 
 
 def test_blocking_wins_a_tie(spark, model):
-    pages, rules = small_frame(spark, [(1, "x://a/")], PAGES), [Rule("allow", "a"), Rule("block", "a")]
+    pages, rules = small_frame(spark, [(1, "x://a/")], PAGES), [
+        Rule("allow", "a"), Rule("block", "a")
+    ]
     assert tuples(judge_urls(pages, model, rules).select("verdict")) == [("block",)]
 
 
@@ -74,7 +80,9 @@ def test_held_out_addresses_without_python_or_a_shuffle(spark, model):
 def test_sample_pages_are_all_judged(spark, sample, sample_rows, labelled):
     found = queries.url_verdicts(spark, sample.path, labelled)
     expected = [(i, url.split("/")[2]) for i, url in sample_rows("pages", "page_id", "url")]
-    assert_same_rows(found.where("verdict IN ('allow', 'block')").select("page_id", "host"), expected)
+    assert_same_rows(
+        found.where("verdict IN ('allow', 'block')").select("page_id", "host"), expected
+    )
 
 
 def test_fit_reaches_the_optimum_of_dense_algebra(spark):

@@ -41,7 +41,9 @@ def test_odd_pages_come_back_whole(spark, with_clashes, tmp_path):
     rows = with_clashes(small_frame(spark, [*pages, *pages, (99, "x://é\r\nA: b", "")], PAGES))
     write_archive(rows, str(tmp_path / "with space"))
     records = with_responses(read_archive(spark, str(tmp_path / "with space")), "payload")
-    expected = [(i, url, html or "") for i, url, html in pages] + [(99, "x://%C3%A9%0D%0AA:%20b", "")]
+    expected = [
+        (i, url, html or "") for i, url, html in pages
+    ] + [(99, "x://%C3%A9%0D%0AA:%20b", "")]
     assert_same_rows(records.selectExpr("page_id", "url", "string(response.payload)"), expected)
 
 
@@ -50,7 +52,9 @@ def test_files_are_sorted_rolled_and_the_same_under_any_partitioning(spark, tmp_
     small = Archiving(file_bytes=20_000)
     manifest = write_archive(small_frame(spark, pages, PAGES), str(tmp_path / "a"), small).collect()
     with session_conf(spark, TIGHT_LIMITS):
-        write_archive(small_frame(spark, pages[::-1], PAGES).repartition(5), str(tmp_path / "b"), small)
+        write_archive(
+            small_frame(spark, pages[::-1], PAGES).repartition(5), str(tmp_path / "b"), small
+        )
     written = archive_bytes(tmp_path / "a")
     assert written == archive_bytes(tmp_path / "b") and len(written) > 5
     assert all(18_000 < len(data) < 22_000 for data in [*written.values()][:-1])
