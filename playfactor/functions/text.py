@@ -1,4 +1,6 @@
-"""Normal forms of game titles."""
+"""Normal forms of game titles, which are the same under any locale."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 
 def clean_title(title: Column) -> Column:
     """Lower case, with one space for every code point that is not an ASCII letter or digit."""
-    return F.regexp_replace(F.lower(title), "[^a-z0-9]", " ")
+    return F.regexp_replace(_lower(title), "[^a-z0-9]", " ")
 
 
 def merged_title(title: Column) -> Column:
@@ -14,5 +16,14 @@ def merged_title(title: Column) -> Column:
 
     A title with no ASCII letter stays as it is, or all titles in other scripts would merge.
     """
-    squeezed = F.trim(F.regexp_replace(F.lower(title), "[^a-z0-9]+", " "))
-    return F.when(F.lower(title).rlike("[a-z]"), squeezed).otherwise(title)
+    squeezed = F.trim(F.regexp_replace(_lower(title), "[^a-z0-9]+", " "))
+    return F.when(_lower(title).rlike("[a-z]"), squeezed).otherwise(title)
+
+
+def _lower(title: Column) -> Column:
+    """Unicode's lower case wherever it yields an ASCII letter; Spark's own follows the locale.
+
+    Beyond A to Z, that holds for the Kelvin sign and for the dotted I, which keeps its dot apart.
+    """
+    undotted = F.replace(title, F.lit("\u0130"), F.lit("i\u0307"))
+    return F.translate(undotted, f"{string.ascii_uppercase}\u212a", f"{string.ascii_lowercase}k")
