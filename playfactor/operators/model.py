@@ -32,12 +32,8 @@ class FactorModel:
         cls, parameters: DataFrame, mean_rating: float, latent_factors: int, is_small: bool = False
     ) -> "FactorModel":
         """The model whose two sides are stacked in ``parameters``."""
-
-        def table(side: Side) -> DataFrame:
-            rows = parameters.where(side.matches()).drop("side")
-            return rows.withColumnsRenamed({"model_index": side.index, "name": side.name})
-
-        return cls(table(USER), table(GAME), mean_rating, latent_factors, is_small)
+        users, games = (side.rows_of(parameters) for side in SIDES)
+        return cls(users, games, mean_rating, latent_factors, is_small)
 
     def table(self, side: Side) -> DataFrame:
         """One side's rows."""

@@ -1,7 +1,10 @@
 """What operators need from the cluster: size limits, checkpoints and size-checked broadcasts."""
 
+import atexit
 import math
+import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +25,8 @@ from playfactor.session import is_single_process
 
 T = TypeVar("T")
 
+_OBSERVATION_SECONDS = 30
+
 
 class Limit(Enum):
     """Sizes beyond which work is divided further: a session setting and its default."""
@@ -30,13 +35,18 @@ class Limit(Enum):
     GROUP_ROWS = ("spark.playfactor.groupRows", 50_000)
     BLOCK_ROWS = ("spark.playfactor.blockRows", 500_000)
     TILE_GAMES = ("spark.playfactor.tileGames", 1024)
+    TABLE_BUCKETS = ("spark.playfactor.tableBuckets", 16)
 
     def __init__(self, key: str, default: int):
         self.key, self.default = key, default
 
     def of(self, rows: DataFrame) -> int:
         """The limit in the session of ``rows``."""
-        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        return self.within(rows.sparkSession)
+
+    def within(self, spark: SparkSession) -> int:
+        """The limit in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 def parts(n_rows: float, limit: int) -> int:
@@ -53,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, made ready for checkpoints.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session that runs in a single
-    process may do without, and gets a temporary folder.
+    process may do without, and gets a temporary folder for as long as that process runs.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -62,6 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playfactor-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -137,10 +148,18 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     measures = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(rows.schema)), **measures}
     named = [measure.alias(name) for name, measure in measures.items()]
     kept = checkpoint(rows.observe(observation, *named))
-    seen = observation.get
+    seen = observation.get if _arrives(observation) else kept.agg(*named).first().asDict()
     return Stored(kept, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
+def _arrives(observation: Observation) -> bool:
+    """Wait a while for observed values. They come through a queue that drops events when full."""
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while not (done := observation._jo.future().isCompleted()) and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return done
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute the lookup side of a join and broadcast it if it proves small."""
     return store(rows).for_join()

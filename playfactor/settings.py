@@ -36,11 +36,13 @@ class Database:
     """A table behind JDBC, read as about ``readers`` ranges of the ``split_columns``.
 
     ``split_points`` fixes the borders in the first of those columns; otherwise borders are
-    estimated. ``properties`` go to the connection, for example ``user`` and ``password``.
+    estimated. ``properties`` go to the connection, for example ``user`` and ``password``. A
+    session that the command line opens finds the ``driver`` class in the file ``jar``.
     """
 
     url: str | None = field(default=None, repr=False)
     driver: str | None = None
+    jar: str | None = None
     table: str = "behavior_log"
     readers: int = 8
     split_columns: tuple[str, ...] = ("user_id", "game")
@@ -52,21 +54,31 @@ class Database:
         _require(self.readers >= 1, "readers must be at least 1")
         _require(len(self.split_columns) >= 1, "split_columns must name a column")
 
+    def session_conf(self) -> dict[str, str]:
+        """What a new session needs to load the driver, here and on the executors."""
+        keys = ("spark.jars", "spark.driver.extraClassPath") if self.jar else ()
+        return dict.fromkeys(keys, self.jar)
+
 
 @dataclass(frozen=True)
 class Preparation:
-    """How hours become ratings. ``min_users`` applies to the dense core only."""
+    """How hours become ratings. ``min_users`` applies to the dense core only.
+
+    ``index_type`` must be ``bigint`` for more names than 32 bits can number.
+    """
 
     max_rating: float = 10.0
     min_games: int = 5
     val_share: float = 0.2
     min_users: int = 5
+    index_type: str = "int"
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(self.max_rating > 0, "max_rating must be above 0")
         _require(min(self.min_games, self.min_users) >= 1, "minimum counts must be at least 1")
         _require(0 <= self.val_share <= 1, "val_share must lie between 0 and 1")
+        _require(self.index_type in ("int", "bigint"), "index_type must be 'int' or 'bigint'")
 
 
 @dataclass(frozen=True)
@@ -91,8 +103,9 @@ class Training:
     Epochs within the first ``warmup_share`` never count as the best. ``early_stopping`` ends a run
     ``patience`` epochs after the best, and ``keep`` says whether the best or the last is returned.
 
-    ``schedule`` is the way an epoch is spread over the cluster and ``blocks`` how finely, by
-    default from the size of the data; see :mod:`playfactor.operators.sgd`.
+    ``schedule`` is the way an epoch is spread over the cluster and ``blocks`` how finely; see
+    :mod:`playfactor.operators.sgd`. Only the averaged schedule's result depends on ``blocks``, and
+    on ``block_user_ratings``, beyond which a user's ratings are dealt to several blocks.
     """
 
     latent_factors: int = 12
@@ -111,10 +124,11 @@ class Training:
     keep: str = "last"
     schedule: str = "shuffled"
     blocks: int | None = None
+    block_user_ratings: int = 50_000
     seed: int = 42
 
     def __post_init__(self) -> None:
-        for name in ("latent_factors", "epochs", "patience"):
+        for name in ("latent_factors", "epochs", "patience", "block_user_ratings"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         _require(self.blocks is None or self.blocks >= 1, "blocks must be at least 1")
         _require(self.keep in ("last", "best"), "keep must be 'last' or 'best'")
@@ -122,6 +136,7 @@ class Training:
             self.schedule in ("shuffled", "ordered", "averaged"),
             "schedule must be 'shuffled', 'ordered' or 'averaged'",
         )
+        _require(self.schedule != "averaged" or bool(self.blocks), "averaging needs blocks")
 
     def learning_rate(self, epoch: int) -> float:
         """The factors' rate in an epoch counted from 0. It decays from start_lr towards end_lr."""
@@ -148,7 +163,8 @@ class LeastSquares:
     """Alternating least squares on ratings.
 
     The factors of a user or game with n ratings are penalised by ``factor_penalty + n *
-    penalty_per_rating``. Fitting ends once a sweep moves the loss by less than ``tolerance`` of it.
+    penalty_per_rating``. Fitting ends once a sweep moves the loss by less than ``tolerance`` of it,
+    and fails if that takes more than ``max_sweeps``.
     """
 
     latent_factors: int = 12
@@ -190,6 +206,13 @@ class Scoring:
     names_from_model: bool = False
 
 
+@dataclass(frozen=True)
+class Release:
+    """``candidates`` are folders of saved models, to offer for service in place of new ones."""
+
+    candidates: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Lists:
     """The length of a list and of a game's audience, and the players that two games must share.
@@ -210,7 +233,10 @@ class Lists:
 
 @dataclass(frozen=True)
 class Segments:
-    """Taste segments. Refinement ends once at most ``tolerance`` of the users would move."""
+    """Taste segments. Refinement ends once at most ``tolerance`` of the users would move.
+
+    It fails if that takes more than ``max_passes``.
+    """
 
     count: int = 8
     tolerance: float = 0.02
@@ -227,7 +253,8 @@ class Streaming:
 
     Without ``interval`` (such as ``"1 minute"``) a stream takes what has arrived and ends. Without
     ``forget_after`` (such as ``"30 days"``) it recognises a repeat however late it comes, and its
-    state grows for ever; with it, state is dropped at that age and so are rows older than that.
+    state grows for ever; with it, state is dropped at that age, and rows that can then no longer be
+    told from repeats are set aside with a reason.
     """
 
     interval: str | None = None
@@ -251,6 +278,7 @@ class Settings:
     least_squares: LeastSquares = LeastSquares()
     implicit: Implicit = Implicit()
     scoring: Scoring = Scoring()
+    release: Release = Release()
     lists: Lists = Lists()
     segments: Segments = Segments()
     streaming: Streaming = Streaming()

@@ -27,6 +27,11 @@ class Side(NamedTuple):
         """Whether a row with a ``side`` column belongs to this side."""
         return F.col("side") == self.label
 
+    def rows_of(self, stacked: DataFrame) -> DataFrame:
+        """This side's rows of a table of both, under its own names for index and name."""
+        rows = stacked.where(self.matches()).drop("side")
+        return rows.withColumnsRenamed({"model_index": self.index, "name": self.name})
+
 
 USER = Side("user", "user_id", "user_index")
 GAME = Side("game", "game", "game_index")
