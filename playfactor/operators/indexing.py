@@ -12,8 +12,12 @@ from playfactor.sides import GAME, USER, Side, by_side
 
 
 def index_by_frequency(names: DataFrame, side: Side, frequency: str, start: int = 0) -> Stored:
-    """Give distinct names consecutive indices: most frequent first, ties in code point order."""
-    return number_rows(names, [F.desc(frequency), side.name], side.index, start)
+    """Give distinct names consecutive indices: most frequent first, ties in code point order.
+
+    The ``largest`` frequency is measured on the way.
+    """
+    order = [F.desc(frequency), side.name]
+    return number_rows(names, order, side.index, start, largest=F.max(frequency))
 
 
 def frequencies(pairs: DataFrame, settings: Preparation) -> dict[Side, DataFrame]:

@@ -26,16 +26,17 @@ def first_per_group(rows: DataFrame, keys: list[str], order: Order) -> DataFrame
     return rows.withColumn("row_number", number).where("`row_number` = 1").drop("row_number")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Stored:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, start: int = 0, **measures: Column
+) -> Stored:
     """Number all rows consecutively in the given order.
 
     Rows are sorted into ranges and counted within them; one row per range is then collected to
     learn where each range starts. The ranges are sampled, so they are checkpointed before use.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = store(
-        ranges.withColumns({"range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    places = {"range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = store(ranges.withColumns(places), **measures)
     sizes = sorted(stored.rows.groupBy("range").agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (sizes[-1]["range"] + 1 if sizes else 1)
     for number, first, size in sizes:
@@ -46,19 +47,24 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Sto
 
 
 def rank_in_groups(
-    rows: DataFrame, keys: list[str], order: Order, sizes: DataFrame | None = None
+    rows: DataFrame,
+    keys: list[str],
+    order: Order,
+    sizes: DataFrame | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add each row's ``place`` in its group, counted from 1. Keys must not be null.
 
     Ordinary groups take a window. Groups above the group limit are sorted across the cluster
-    instead. A caller that has counted the groups passes ``sizes``: the keys and a ``count``.
+    instead. A caller that has counted the groups passes ``sizes``: the keys and a ``count``. If it
+    knows the ``largest`` count too, no job is spent on learning that no group is large.
     """
     limit = Limit.GROUP_ROWS.of(rows)
     if sizes is None:
         stored = store(rows)
-        rows, sizes = stored.rows, stored.rows.groupBy(keys).count()
-        if stored.n_rows <= limit:
-            return _window_rank(rows, keys, order)
+        rows, sizes, largest = stored.rows, stored.rows.groupBy(keys).count(), stored.n_rows
+    if largest is not None and largest <= limit:
+        return _window_rank(rows, keys, order)
     hot = store(sizes.where(F.col("count") > limit).select(keys))
     if not hot.n_rows:
         return _window_rank(rows, keys, order)

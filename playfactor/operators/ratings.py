@@ -103,12 +103,13 @@ def rate_dense_core(pairs: DataFrame, settings: Preparation) -> DataFrame:
     """Rate the largest set of pairs in which users and games both reach their minimum.
 
     Thin users and thin games are peeled off in turn. Once no game is thin right after the thin
-    users have gone, both rules hold.
+    users have gone, both rules hold. The pairs are stored once, and a pass hands on only the games
+    that are left: a user who was thin stays so among those.
     """
+    remaining = pairs = checkpoint(pairs)
     while True:
-        pairs = checkpoint(pairs)
-        users = lookup(user_activity(pairs).where(is_active(settings)))
-        of_active = pairs.join(users, USER.name)
+        users = lookup(user_activity(remaining).where(is_active(settings)))
+        of_active = remaining.join(users, USER.name)
         is_thin = F.col("n_game_users") < settings.min_users
         counts = of_active.groupBy(GAME.name).agg(F.count("*").alias("n_game_users"))
         games = store(counts, n_thin=F.count_if(is_thin))
@@ -116,9 +117,7 @@ def rate_dense_core(pairs: DataFrame, settings: Preparation) -> DataFrame:
         if not games.measures["n_thin"]:
             n_user_games = F.col("n_games").alias("n_user_games")
             return counted.select(*NAMES, n_user_games, "n_game_users", rating(settings))
-        pairs = pairs.join(users, USER.name, "left_semi").join(
-            games.for_join().where(is_thin), GAME.name, "left_anti"
-        )
+        remaining = pairs.join(games.for_join().where(~is_thin), GAME.name, "left_semi")
 
 
 def rescale_from_train(ratings: DataFrame, settings: Preparation) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.randomness import draw
 from playfactor.operators.ranking import rank_in_groups
-from playfactor.runtime import store
+from playfactor.runtime import Stored, store
 from playfactor.settings import Preparation
 from playfactor.sides import INDICES
 
@@ -29,24 +29,27 @@ def holdout_size(n_ratings: Column, settings: Preparation) -> Column:
 
 
 def label_holdout(
-    ratings: DataFrame, users: DataFrame, pair: list[str], settings: Preparation
+    ratings: DataFrame, users: Stored, pair: list[str], settings: Preparation
 ) -> DataFrame:
     """Set ``dataset`` on ratings that carry their user's ``n_games``, as ``users`` lists it.
 
-    ``pair`` names the user and game columns, which alone decide the draw.
+    ``pair`` names the user and game columns, which alone decide the draw. ``users`` was stored with
+    the ``largest`` of its counts.
     """
     user, game = pair
-    sizes = users.select(user, F.col("n_games").alias("count"))
-    shuffled = rank_in_groups(ratings, [user], [draw(settings.seed, "holdout", *pair), game], sizes)
+    sizes = users.rows.select(user, F.col("n_games").alias("count"))
+    order = [draw(settings.seed, "holdout", *pair), game]
+    shuffled = rank_in_groups(ratings, [user], order, sizes, users.measures["largest"])
     held_out = F.col("place") <= holdout_size(F.col("n_games"), settings)
     return shuffled.withColumn("dataset", F.when(held_out, VAL).otherwise(TRAIN)).drop("place")
 
 
 def resplit(ratings: DataFrame, settings: Preparation = Preparation()) -> DataFrame:
     """Draw a holdout for indexed ratings, replacing any earlier one."""
-    users = store(ratings.groupBy("user_index").agg(F.count("*").alias("n_games")))
+    counts = ratings.groupBy("user_index").agg(F.count("*").alias("n_games"))
+    users = store(counts, largest=F.max("n_games"))
     counted = ratings.join(users.for_join(), "user_index")
-    labelled = label_holdout(counted, users.rows, INDICES, settings)
+    labelled = label_holdout(counted, users, INDICES, settings)
     return labelled.select(*INDICES, "user_id", "game", "dataset", "rating")
 
 

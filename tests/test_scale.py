@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from playfactor.operators.blocks import block_by_user
 from playfactor.operators.game_tiles import SHARD, lay_tiles
+from playfactor.operators.preparation import prepare
 from playfactor.operators.ranking import number_rows, rank_in_groups, top_per_group
 from playfactor.operators.ratings import pair_hours, rate
 from playfactor.operators.visits import Rule
 from playfactor.plans.evaluation import error_by_activity, rating_residuals
 from playfactor.plans.recommendations import approx_top_games
-from playfactor.runtime import Limit, divided, lookup, shared_folder
+from playfactor.runtime import Limit, divided, lookup, shared_folder, store
 from playfactor.session import SPLIT_HOT_JOINS, size_shuffles
-from playfactor.settings import Training
+from playfactor.settings import Preparation, Training
 from playfactor.sources.workspace import Workspace
 from tests.helpers import assert_same_rows, executed_plan, largest_partition, session_conf, tuples
 
@@ -157,3 +158,18 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
 
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+
+
+def test_measures_are_taken_again_if_their_event_is_lost(spark, skewed, monkeypatch):
+    expected = store(skewed, top=F.max("hours"))
+    monkeypatch.setattr("playfactor.runtime._arrives", lambda observation: False)
+    found = store(skewed, top=F.max("hours"))
+    assert (found.n_rows, found.n_bytes, found.measures) == (60_000, expected.n_bytes, {"top": 11})
+
+
+def test_too_many_names_for_the_index_type_are_an_error(skewed, monkeypatch):
+    log = skewed.limit(300).selectExpr("user_id", "game", "'play' AS behavior", "hours")
+    monkeypatch.setattr("playfactor.operators.preparation._INT_INDICES", 10)
+    with pytest.raises(ValueError, match="index_type"):
+        prepare(log)
+    assert prepare(log, Preparation(index_type="bigint")).dtypes[1] == ("game_index", "bigint")
