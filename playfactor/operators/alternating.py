@@ -35,6 +35,18 @@ _NO_TOTAL = np.zeros(1)
 def fit_biases(ratings: DataFrame, sweeps: int, penalty: float) -> DataFrame:
     """Every user's and game's ``n_train`` and ``bias`` in a model without factors, games first."""
     members, train, _ = _centred(ratings)
+    return _solve_biases(members, train, sweeps, penalty)
+
+
+def fit_bias_model(ratings: DataFrame, sweeps: int, penalty: float, k: int) -> FactorModel:
+    """Those biases as a model around the mean train rating, with ``k`` factors that are all 0."""
+    members, train, mean_rating = _centred(ratings)
+    biases = _solve_biases(members, train, sweeps, penalty)
+    parameters = biases.select(*MEMBER, F.array_repeat(F.lit(0.0), k).alias("factors"), "bias")
+    return FactorModel.of(parameters, mean_rating, k)
+
+
+def _solve_biases(members: DataFrame, train: DataFrame, sweeps: int, penalty: float) -> DataFrame:
     objective = _Biases(penalty)
     with rating_blocks(train) as blocks:
         steps = [_Biases(penalty, users_at_zero=True)] + [objective] * (sweeps - 1)
@@ -125,7 +137,7 @@ def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[St
                 break
             before = loss
         else:
-            logger.warning("the loss had not settled after %d sweeps", settings.max_sweeps)
+            raise ArithmeticError("the loss has not settled; raise max_sweeps or tolerance")
         solved = _or_zeros(members, _solution(blocks, answers, objective), width)
     return store(solved), mean_rating
 

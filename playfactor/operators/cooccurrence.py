@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import best_per_owner, positions, where_true
+from playfactor.functions.arrays import positions, where_true
 from playfactor.operators.game_tiles import (
     SHARD,
     TILE,
@@ -112,11 +112,10 @@ def _overlaps(baskets: pa.Table, limit: int, min_common: int) -> pa.Table:
     counts = product(tile.low, tile.high).astype(np.int64)
     if tile.is_whole:
         for own, other, matrix in tile.directions(counts):
-            a, b = where_true((matrix >= min_common) & (own.game_ids[:, None] != other.game_ids))
-            common = matrix[a, b]
-            either = own.per_game("count")[a] + other.per_game("count")[b] - common
-            best, _ = best_per_owner(a, common / either, b, limit)
-            found.append((own.game_ids[a[best]], other.game_ids[b[best]], common[best]))
+            is_pair = (matrix >= min_common) & (own.game_ids[:, None] != other.game_ids)
+            either = own.per_game("count")[:, None] + other.per_game("count") - matrix
+            a, b = where_true(is_pair & _among_best(matrix * is_pair / either, limit))
+            found.append((own.game_ids[a], other.game_ids[b], matrix[a, b]))
     else:
         a, b = where_true((counts > 0) & (tile.low.game_ids[:, None] < tile.high.game_ids))
         found.append((tile.low.game_ids[a], tile.high.game_ids[b], counts[a, b]))
@@ -125,6 +124,16 @@ def _overlaps(baskets: pa.Table, limit: int, min_common: int) -> pa.Table:
     return pa.table({"game_id": games, "other_id": others, "n_common": common, "is_whole": whole})
 
 
+def _among_best(scores: np.ndarray, limit: int) -> np.ndarray:
+    """Marks each row's ``limit`` highest scores without sorting; ties go to the earlier column."""
+    if scores.shape[1] <= limit:
+        return np.ones(scores.shape, bool)
+    bar = np.partition(scores, -limit, axis=1)[:, -limit, None]
+    above, level = scores > bar, scores == bar
+    room = limit - above.sum(axis=1, keepdims=True)
+    return above | level & (level.cumsum(axis=1, dtype=np.int32) <= room)
+
+
 def _train_product(tile: Tile) -> np.ndarray:
     low, high = (half.where(~half.column("asks")) for half in (tile.low, tile.high))
     return product(low, high, "unit")

@@ -79,7 +79,7 @@ def matches_within_cells(
     queries, targets = (rows.join(sizes.for_join(), "cell") for rows in (queries, targets))
     rows = _Grid(F.col("blocks"), F.col("shards")).rows(queries, targets)
     rows = rows.selectExpr("key", "vector", "offset", "role", f"cell + {n_cells}L * tile AS tile")
-    n_tasks = max(cores(rows), parts(sizes.measures["size"], Limit.BLOCK_ROWS.of(rows)))
+    n_tasks = max(cores(rows), parts(sizes.measures["size"] or 0, Limit.BLOCK_ROWS.of(rows)))
     return _in_tiles(rows, n_tasks, lambda tile: _search(tile, limit, 1.0), _MATCHES)
 
 

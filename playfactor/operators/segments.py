@@ -1,93 +1,103 @@
 """Taste segments: k-means over the users' factors, the same for any order of the rows."""
 
-import logging
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playfactor.functions.arrays import to_matrix
-from playfactor.functions.randomness import draw
-from playfactor.runtime import small_frame
+from playfactor.functions.randomness import draw, uniform
+from playfactor.runtime import cached, small_frame
 from playfactor.settings import Segments
 
-logger = logging.getLogger(__name__)
-
 _SEGMENTS = "segment int, n_users bigint, centre array<double>"
 # Only the starting centres come from a sample; every pass after that covers all users.
-_SEED_SAMPLE = 512
+_SEEDS_PER_SEGMENT = 64
 _SEED_TRIES = 8
 
 
 def segment_users(users: DataFrame, settings: Segments = Segments()) -> tuple[DataFrame, DataFrame]:
     """The users with ``segment`` and squared ``distance`` to its mean, and the segments."""
-    distinct = users.select("factors").distinct()
-    sample = distinct.orderBy(draw(settings.seed, "centre", "factors")).limit(_SEED_SAMPLE)
-    sample = to_matrix(sample.toArrow()["factors"])
-    segment, found = _refine(users, sample, settings) if len(sample) else (F.lit(0), [])
+    with cached(users.groupBy("factors").count()) as vectors:
+        segment, found = (F.lit(0), []) if vectors.isEmpty() else _refine(vectors, settings)
     # There are at most settings.count of these, so they can be broadcast.
     segments = small_frame(users.sparkSession, found, _SEGMENTS)
-    squares = F.zip_with("factors", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    assigned = (
-        users.withColumn("segment", segment)
-        .join(F.broadcast(segments), "segment", "left")
-        .select("user_index", "segment", distance.alias("distance"))
-    )
-    return assigned, segments
-
-
-def _refine(users: DataFrame, sample: np.ndarray, settings: Segments) -> tuple[Column, list[tuple]]:
-    """Lloyd's passes. Returns the last division without an empty segment, with its summary."""
-    centres = _starting_centres(sample, settings)
-    means = ", ".join(f"avg(factors[{dim}])" for dim in range(sample.shape[1]))
+    assigned = users.withColumn("segment", segment).join(F.broadcast(segments), "segment", "left")
+    return assigned.selectExpr("user_index", "segment", f"{_gap('centre')} AS distance"), segments
+
+
+def _refine(vectors: DataFrame, settings: Segments) -> tuple[Column, list[tuple]]:
+    """Lloyd's passes over distinct vectors with their ``count``: a division and its summary."""
+    dims = range(len(vectors.first().factors))
+    mean = F.array(*(F.expr(f"sum(count * factors[{dim}]) / sum(count)") for dim in dims))
+    centres = _starting_centres(*_weighted_sample(vectors, mean, settings), settings)
     accepted, summary = F.lit(-1), []
     for _ in range(settings.max_passes):
-        segment = _nearest(centres)
+        segment = _nearest(centres).segment
         found = sorted(
-            users.select("factors", segment.alias("segment"), accepted.alias("before"))
+            vectors.select("*", segment.alias("segment"), accepted.alias("before"))
             .groupBy("segment")
-            .agg(F.count("*"), F.expr(f"array({means})"), F.expr("count_if(segment != before)"))
+            .agg(F.sum("count"), mean, F.expr("sum(IF(segment != before, count, 0))"))
             .collect()
         )
-        _, sizes, vectors, moved = zip(*found)
+        _, sizes, means, moved = zip(*found)
         if summary and sum(moved) <= settings.tolerance * sum(sizes):
-            break
+            return accepted, summary
         if len(found) == len(centres):
             accepted, summary = segment, [row[:3] for row in found]
-        wanted, centres = len(centres), np.array(vectors)
+        wanted, centres = len(centres), np.array(means)
         while len(centres) < wanted:
-            centres = np.vstack([centres, sample[_distances(sample, centres).min(axis=1).argmax()]])
-    else:
-        logger.warning("segments were still moving after %d passes", settings.max_passes)
-    return accepted, summary
+            farthest = vectors.orderBy(_nearest(centres).gap.desc(), "factors").first()
+            centres = np.vstack([centres, farthest.factors])
+    raise ArithmeticError("the segments have not settled; raise max_passes or tolerance")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def nearest(factors: pa.Array) -> pa.Array:
-        return pa.array(_distances(to_matrix(factors), centres).argmin(axis=1), pa.int32())
-
-    return nearest("factors")
+def _gap(centre: str) -> str:
+    return f"aggregate(zip_with(factors, {centre}, (x, c) -> x - c), 0D, (s, d) -> s + d * d)"
 
 
-def _starting_centres(sample: np.ndarray, settings: Segments) -> np.ndarray:
+def _nearest(centres: np.ndarray) -> Column:
+    """The squared distance ``gap`` to the nearest centre, and that centre's ``segment``."""
+    listed = (f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres.tolist())
+    options = (f"struct({_gap(one)} AS gap, {n} AS segment)" for n, one in enumerate(listed))
+    return F.expr(f"array_min(array({', '.join(options)}))")
+
+
+def _weighted_sample(
+    vectors: DataFrame, mean: Column, settings: Segments
+) -> tuple[np.ndarray, np.ndarray]:
+    """Some vectors, and how many users each stands for.
+
+    Half of a vector's chance follows its squared distance from the mean, so a small, distant
+    segment is seen (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
+    """
+    gap, count = _nearest(np.array(vectors.agg(mean).first())).gap, F.col("count")
+    [spread] = vectors.agg(F.sum(count * gap) / F.sum(count)).first()
+    weighted = vectors.withColumn("chance", count * (1 + gap / (spread or 1.0)))
+    priority = F.col("chance") / uniform(draw(settings.seed, "centre", "factors"))
+    size = _SEEDS_PER_SEGMENT * settings.count
+    drawn = weighted.withColumn("priority", priority).orderBy(F.desc("priority"))
+    drawn = drawn.limit(size + 1).toArrow()
+    bar, drawn = sum(drawn["priority"][size:].to_pylist()), drawn[:size]
+    users = np.asarray(drawn["count"]) * np.maximum(1, bar / np.asarray(drawn["chance"]))
+    return to_matrix(drawn["factors"]), users
+
+
+def _starting_centres(sample: np.ndarray, users: np.ndarray, settings: Segments) -> np.ndarray:
     """The tightest of several greedy k-means++ draws, as one alone can miss a segment."""
     random = np.random.default_rng(settings.seed)
 
     def spread_out() -> np.ndarray:
-        centres = random.choice(sample, 1)
+        centres = random.choice(sample, 1, p=users / users.sum())
         gaps = _distances(sample, centres)[:, 0]
         while len(centres) < settings.count and gaps.any():
-            tries = random.choice(sample, _SEED_TRIES, p=gaps / gaps.sum())
+            tries = random.choice(sample, _SEED_TRIES, p=users * gaps / (users @ gaps))
             remaining = np.minimum(_distances(sample, tries), gaps[:, None])
-            best = remaining.sum(axis=0).argmin()
+            best = (users @ remaining).argmin()
             centres, gaps = np.vstack([centres, tries[best]]), remaining[:, best]
         return centres
 
     draws = (spread_out() for _ in range(_SEED_TRIES))
-    return min(draws, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
+    return min(draws, key=lambda centres: users @ _distances(sample, centres).min(axis=1))
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

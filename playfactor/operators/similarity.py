@@ -12,10 +12,12 @@ from playfactor.functions.numeric import norm
 from playfactor.functions.randomness import draw
 from playfactor.operators.ranking import top_per_group
 from playfactor.operators.search import best_matches, matches_within_cells, merge_matches
-from playfactor.runtime import Limit, checkpoint, store, together
+from playfactor.runtime import checkpoint, store, together
 from playfactor.sides import Side
 
 _MIN_PROBES = 11
+# Bounds what is broadcast, and is reached at some 17 billion rows.
+_MAX_LANDMARKS = 1 << 16
 _SCORES_AT_ONCE = 1 << 21
 
 
@@ -30,9 +32,9 @@ def approximate_neighbors(
 ) -> DataFrame:
     """As :func:`nearest_neighbors`, at a cost of about ``n ** 1.5`` instead of ``n ** 2``.
 
-    About ``sqrt(n) / 2`` random rows become landmarks, as far as the broadcast limit allows, so
-    cells are small where rows are dense. A row is filed under its nearest landmark and looks for
-    neighbours under several. Every cell holds at least its landmark, so every list is full.
+    About ``sqrt(n) / 2`` random rows become landmarks, so cells are small where rows are dense. A
+    row is filed under its nearest landmark and looks for neighbours under several. Every cell holds
+    at least its landmark, so every list is full.
     """
     points = _directions(parameters, side)
     # Among copies of one vector only the first few can be anyone's neighbours, as ties go by key.
@@ -40,12 +42,8 @@ def approximate_neighbors(
     first_copies = top_per_group(hashed, ["hash", "vector"], ["key"], limit + 1)
     candidates = store(first_copies.select(points.columns))
 
-    n_probes = max(_MIN_PROBES, limit + 1)
-    affordable = Limit.BROADCAST_BYTES.of(points) * candidates.n_rows // max(candidates.n_bytes, 1)
-    n_cells = min(math.isqrt(candidates.n_rows) // 2, affordable)
-    if n_cells <= n_probes:
-        return _without_self(best_matches(points, candidates.rows, limit + 1), side, limit)
-
+    n_cells = min(max(1, math.isqrt(candidates.n_rows) // 2), _MAX_LANDMARKS)
+    n_probes = min(max(_MIN_PROBES, limit + 1), n_cells)
     sample = candidates.rows.orderBy(draw(seed, "landmark", "key"), "key").limit(n_cells).toArrow()
     landmarks = points.sparkSession.sparkContext.broadcast(
         (np.asarray(sample["key"]), to_matrix(sample["vector"]))

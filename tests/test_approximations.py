@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from playfactor.plans import profiles, recommendations
+from playfactor.plans import alternating, profiles, recommendations
 from playfactor.plans.common_sql import FEED_PLAYS, LISTS, LOG_PLAYS, LOG_RATINGS
 from playfactor.runtime import Limit
+from playfactor.settings import DEFAULTS
 from tests.helpers import assert_same_rows, read_report, session_conf, tuples
 
 
@@ -127,3 +128,21 @@ def test_segments_ignore_the_order_of_rows(spark, odd, make_data):
     reordered = make_data(user_model=odd.rows("user_model")[::-1])
     expected = recommendations.cluster_users(spark, odd.path)
     assert_same_rows(recommendations.cluster_users(spark, reordered.path), expected)
+
+
+def test_a_tiny_distant_segment_is_found(spark, make_data):
+    vectors = np.random.default_rng(3).normal(size=(20_000, 12)) * np.eye(12)[0]
+    vectors[-2:, 1] = 500
+    segments = recommendations.cluster_users(spark, make_data(user_model=users_with(vectors)).path)
+    assert min(size for _, size in tuples(segments.groupBy("segment").count())) == 2
+
+
+def test_fits_that_do_not_settle_are_errors(spark, odd):
+    hasty = DEFAULTS.changed(segments={"max_passes": 1}, least_squares={"max_sweeps": 1})
+    for job in (recommendations.cluster_users, alternating.fit_converged_model):
+        with pytest.raises(ArithmeticError, match="not settled"):
+            job(spark, odd.path, hasty)
+
+
+def test_similar_users_of_nobody(spark, empty):
+    assert recommendations.approx_similar_users(spark, empty.path).collect() == []
