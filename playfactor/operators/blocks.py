@@ -58,9 +58,12 @@ class UserBlocks(NamedTuple):
     has_wide: bool
 
 
-def block_by_user(ratings: DataFrame, n_blocks: int | None = None) -> UserBlocks:
+def block_by_user(
+    ratings: DataFrame, n_blocks: int | None = None, group_rows: int | None = None
+) -> UserBlocks:
     """Keep each user's ratings in one block, unless they exceed the group limit."""
-    group_rows, block_rows = Limit.GROUP_ROWS.of(ratings), Limit.BLOCK_ROWS.of(ratings)
+    group_rows = group_rows or Limit.GROUP_ROWS.of(ratings)
+    block_rows = Limit.BLOCK_ROWS.of(ratings)
     is_wide = F.col("count") > group_rows
     users = store(ratings.groupBy("user_index").count(), n=F.sum("count"), wide=F.count_if(is_wide))
     n_rows, has_wide = users.measures["n"] or 0, users.measures["wide"] > 0

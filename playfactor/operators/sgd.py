@@ -1,22 +1,24 @@
 """Row-by-row stochastic gradient descent, spread over a cluster.
 
-Visits that share neither user nor game commute. So users and games are each cut into blocks, and
-the cells of that grid which share no block run as one *wave* of tasks (Gemulla et al., KDD 2011).
-A hot game is spread over all user blocks and a hot user over all game blocks. Ratings stay cached
-with their task; a block of parameters travels as a single row.
-
-Users beyond what one grid holds form further *cohorts*, which the game blocks pass through in
-turn. That bounds both the size of a task and how often a user is moved in an epoch.
+The exact schedules visit the ratings user by user, and a user's ratings game by game:
 
 ``shuffled``
-    Hashed blocks, one wave per block. Equal to visiting the rows one by one in a seeded order.
+    Users and games each come in an order drawn from the seed and their index alone.
 ``ordered``
-    Ranges of indices, one wave per anti-diagonal. Equal to visiting the rows by ascending user
-    and game index, whatever the number of blocks.
+    Users and games each come by ascending index.
+
+Visits that share neither user nor game commute. So both orders are cut into blocks, and each
+anti-diagonal of that grid runs as one *wave* of tasks (after Gemulla et al., KDD 2011). The result
+is the same for any grid. A hot game is spread over all user blocks and a hot user over all game
+blocks. Ratings stay cached with their task; a block of parameters travels as a single row.
+
+User blocks beyond the number of game blocks form further *cohorts*. One enters the waves while the
+one before is leaving, so all tasks stay busy, and a user is moved only while they take part.
+
 ``averaged``
-    One wave: every block of users trains its own copy of its games, and the copies are averaged
-    (McDonald et al., NAACL 2010). It is not equal to any serial order. In exchange it uses any
-    number of tasks, as the visits of the most rated game no longer follow one another.
+    One wave: every block of users trains its own copy of its games, and the copies are merged
+    (after McDonald et al., NAACL 2010). It is not equal to any serial order. In exchange it uses
+    any number of tasks, as the visits of the most rated game no longer follow one another.
 """
 
 import math
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.arrays import pack, to_lists, to_matrix, unpack
 from playfactor.functions.numeric import range_number
-from playfactor.functions.randomness import bucket, draw
+from playfactor.functions.randomness import bucket, draw, uniform
 from playfactor.operators.blocks import block_by_user
 from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order, visit
 from playfactor.runtime import Limit, cached, checkpoint, divided, lookup, parts, store, union_all
@@ -43,10 +45,10 @@ _BLOCK = "trial int, side string, block int, is_copy boolean, weights binary, lo
 _UNPACKED = "trial int, block int, model_index bigint, factors array<double>, bias double"
 
 _WAVES_PER_CHECKPOINT = 8
-# More blocks than this would mostly wait for the one with the most rated game.
-_USEFUL_BLOCKS = 32
 # An average cell fills this much of the block limit; smaller ones cost more to start than to run.
 _CELL_FILL = 0.25
+# Momentum along a vector makes it move at a few times its learning rate.
+_FACTOR_PACE = 3
 
 
 class Sizes(NamedTuple):
@@ -79,54 +81,81 @@ def descend(
     return _descend_on_grid(rows, start, trials, epochs, sizes)
 
 
+class Grid(NamedTuple):
+    """Ratings with their ``block`` of users, ``leg`` and ``wave``; parameters with their ``block``.
+
+    A leg is the waves from the entry of one cohort to that of the next, and the last one goes on
+    until every cell is visited. A wave has a task for each of the ``width`` blocks of games.
+    """
+
+    rows: DataFrame
+    parameters: DataFrame
+    width: int
+    cohorts: int
+
+
+def lay_grid(rows: DataFrame, parameters: DataFrame, settings: Training, sizes: Sizes) -> Grid:
+    """As many blocks of games as the ratings can fill cells for, and blocks of users to match."""
+    block_rows = Limit.BLOCK_ROWS.of(rows)
+    n_cells, least_height = sizes.ratings / (
+        _CELL_FILL * block_rows
+    ), parts(sizes.users, block_rows)
+    filled = math.ceil(min(math.sqrt(n_cells), n_cells / least_height))
+    width = settings.blocks or max(filled, parts(sizes.games, block_rows))
+    cohorts = parts(max(sizes.users, sizes.ratings / width), width * block_rows)
+
+    block_of = _partitioner(rows, parameters, settings, {USER: cohorts * width, GAME: width})
+    user_block, game_block = (block_of(side, side.index) for side in SIDES)
+    leg = F.least(((user_block + game_block) / width).cast("int"), F.lit(cohorts - 1))
+    place = {"block": user_block, "leg": leg, "wave": user_block + game_block - leg * width}
+    as_user, as_game = (block_of(side, "model_index") for side in SIDES)
+    own_block = F.when(USER.matches(), as_user).otherwise(as_game)
+    return Grid(rows.withColumns(place), parameters.withColumn("block", own_block), width, cohorts)
+
+
+def turn(settings: Training, side: Side, index: str) -> Column:
+    """What an exact schedule orders a side by; the index settles ties."""
+    if settings.schedule == "ordered":
+        return F.col(index)
+    return uniform(draw(settings.seed, f"{side.label} turn", F.col(index).cast("bigint")))
+
+
 def _descend_on_grid(
     rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
 ) -> Generator[Epoch]:
-    # The grid follows the data alone, so results do not depend on the size of the cluster.
-    block_rows = Limit.BLOCK_ROWS.of(rows)
-    wanted = min(_USEFUL_BLOCKS, math.ceil(math.sqrt(sizes.ratings / (_CELL_FILL * block_rows))))
-    blocks = trials[0].blocks or max(2, wanted, parts(sizes.games, block_rows))
-    cohorts = parts(max(sizes.users, sizes.ratings / blocks), blocks * block_rows)
-    waves = _Waves(trials, blocks, 2 * blocks - 1 if trials[0].schedule == "ordered" else blocks)
-
-    part_of = _partitioner(rows, start, trials[0].schedule, {USER: cohorts * blocks, GAME: blocks})
-    user_part, game_block = (part_of(side, side.index) for side in SIDES)
-    block = user_part % blocks
-    rows = rows.withColumns({"block": block, "wave": (block + game_block) % waves.count})
-    own_part = {side: part_of(side, "model_index") for side in SIDES}
-    part = F.when(USER.matches(), own_part[USER]).otherwise(own_part[GAME])
-
+    rows, start, width, cohorts = lay_grid(rows, start, trials[0], sizes)
+    legs = [_Waves(trials, width, width)] * (cohorts - 1) + [_Waves(trials, width, 2 * width - 1)]
     with ExitStack() as held:
-        rows_by_cohort = held.enter_context(divided(rows, F.floor(user_part / blocks), cohorts))
-        cells = [held.enter_context(cached(waves.cells(cohort))) for cohort in rows_by_cohort]
-        start = start.withColumn("block", part % blocks)
-        starts = held.enter_context(divided(start, F.floor(part / blocks), cohorts))
-        # The games begin in the first cohort, and from then on come from the one trained last.
-        states, games = [waves.packed(cohort) for cohort in starts], None
+        rows_by_leg = held.enter_context(divided(rows, F.col("leg"), cohorts))
+        cells = [held.enter_context(cached(leg.cells(own))) for leg, own in zip(legs, rows_by_leg)]
+        starts = held.enter_context(divided(start, F.floor(F.col("block") / width), cohorts))
+        # The games enter with the first cohort.
+        entering = [legs[0].packed(cohort) for cohort in starts]
         for epoch in epochs:
-            finished = []
-            for cohort, state in enumerate(states):
-                if cohorts > 1 and games is not None:
-                    state = state.where(USER.matches()).union(games)
-                finished.append(store(waves.run(cells[cohort], state, epoch), loss=F.sum("loss")))
-                states[cohort] = finished[-1].rows
-                games = states[cohort].where(GAME.matches())
-            everyone = union_all(states).where(USER.matches()).union(games)
-            loss = sum(cohort.measures["loss"] or 0.0 for cohort in finished)
-            is_small = cohorts == 1 and finished[0].is_small
-            yield Epoch(_unpacked(everyone).drop("block"), is_small, loss)
+            staying, left, loss = [], [], 0.0
+            for number, leg in enumerate(legs):
+                state = union_all([entering[number], *staying])
+                after = store(leg.run(cells[number], state, epoch), loss=F.sum("loss"))
+                has_left = USER.matches() & (F.col("block") < number * width)
+                staying, loss = [after.rows.where(~has_left)], loss + (after.measures["loss"] or 0)
+                left.append(after.rows.where(has_left))
+            users, games = (staying[0].where(side.matches()) for side in SIDES)
+            first, *others = *left[1:], users
+            entering = [first.union(games), *others]
+            is_small = cohorts == 1 and after.is_small
+            yield Epoch(_unpacked(union_all(left[1:] + staying)).drop("block"), is_small, loss)
 
 
 def _partitioner(
-    rows: DataFrame, members: DataFrame, schedule: str, counts: dict[Side, int]
+    rows: DataFrame, members: DataFrame, settings: Training, counts: dict[Side, int]
 ) -> Callable[[Side, str], Column]:
-    """Which of its side's parts an index is in: by hash, or for the ordered schedule by range.
+    """Which of the ranges of its side's turns an index is in.
 
-    Half the borders of ranges divide the ratings evenly and half the members, so that a part has at
-    most twice its share of either.
+    Drawn turns are spread evenly. Of the borders between indices, half divide the ratings evenly
+    and half the members, so that a range has at most twice its share of either.
     """
-    if schedule != "ordered":
-        return lambda side, index: bucket(counts[side], index)
+    if settings.schedule != "ordered":
+        return lambda side, index: (turn(settings, side, index) * counts[side]).cast("int")
 
     def borders(side: Side, of_ratings: bool, n_parts: int) -> Column:
         index = F.when(side.matches() & (F.col("is_rating") == of_ratings), F.col("model_index"))
@@ -147,15 +176,13 @@ def _partitioner(
 def _descend_averaged(
     rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range
 ) -> Generator[Epoch]:
-    blocked = block_by_user(rows, trials[0].blocks)
+    blocked = block_by_user(rows, trials[0].blocks, trials[0].block_user_ratings)
     waves = _Waves(trials, blocked.n_blocks, 1)
     # Only rated games and wide users have copies. All others stay packed in a block of their own.
     visits = by_side(blocked.rows, "block", "is_wide").where(GAME.matches() | F.col("is_wide"))
     copies = lookup(visits.groupBy("block", *MEMBER).agg(F.count("*").alias("visits")))
     unshared = start.join(copies, MEMBER, "left_anti")
     own = waves.packed(unshared.withColumn("block", bucket(waves.blocks, "model_index")))
-    longest = max(trial.latent_factors for trial in trials)
-    means = ", ".join(f"sum(visits * get(factors, {dim})) / sum(visits)" for dim in range(longest))
 
     shared = start
     with cached(waves.cells(blocked.rows.withColumn("wave", F.lit(0)))) as cells:
@@ -163,22 +190,43 @@ def _descend_averaged(
             copied = waves.packed(shared.join(copies, MEMBER)).withColumn("is_copy", F.lit(True))
             state = own.union(copied).withColumn("loss", F.lit(0.0))
             trained = store(waves.run_wave(cells, state, "block", 0, epoch), loss=F.sum("loss"))
-            averaged = store(
-                _unpacked(trained.rows.where("is_copy"))
-                .join(copies, ["block", *MEMBER])
-                .groupBy("trial", *MEMBER)
-                .agg(
-                    F.expr(f"slice(array({means}), 1, max(size(factors))) AS factors"),
-                    F.expr("sum(visits * bias) / sum(visits) AS bias"),
-                )
-            )
-            own, shared = trained.rows.where("NOT is_copy"), averaged.rows
+            moved = _unpacked(trained.rows.where("is_copy")).join(copies, ["block", *MEMBER])
+            own = trained.rows.where("NOT is_copy")
+            shared = checkpoint(_merged(shared, moved, trials, epoch))
             parameters = _unpacked(own).drop("block").unionByName(shared)
             yield Epoch(parameters, trained.is_small, trained.measures["loss"] or 0.0)
 
 
+def _merged(
+    start: DataFrame, moved: DataFrame, trials: Sequence[Training], epoch: int
+) -> DataFrame:
+    """Each start plus the sum of its copies' moves, scaled to the way that all visits would cover.
+
+    At a pace r, n visits cover about ``1 - exp(-r * n)`` of the way to where the ratings pull. So
+    the moves of a rarely rated game add up and those of a popular one are averaged, and the result
+    depends little on the number of blocks.
+    """
+    settings, longest = trials[0], max(trial.latent_factors for trial in trials)
+    paces = {"factors": _FACTOR_PACE * settings.learning_rate(epoch), "bias": settings.bias_lr}
+    scales = (
+        F.expr(f"coalesce(try_divide(expm1(-{r}D * sum(visits)), sum(expm1(-{r}D * visits))), 0)")
+        .alias(f"{name}_scale")
+        for name, r in paces.items()
+    )
+    sums = ", ".join(f"sum(get(factors, {dim}))" for dim in range(longest))
+    totals = moved.groupBy("trial", *MEMBER).agg(
+        *scales, *map(F.expr, ("count(*) n", f"array({sums}) sums", "sum(bias) bias_sum"))
+    )
+    return start.join(totals, ["trial", *MEMBER]).selectExpr(
+        "trial",
+        *MEMBER,
+        "transform(factors, (x, dim) -> x + factors_scale * (sums[dim] - n * x)) AS factors",
+        "bias + bias_scale * (bias_sum - n * bias) AS bias",
+    )
+
+
 class _Waves(NamedTuple):
-    """``count`` waves, in each of which every trial has one task per block of users."""
+    """``count`` waves, in each of which every trial has ``blocks`` tasks."""
 
     trials: Sequence[Training]
     blocks: int
@@ -186,19 +234,23 @@ class _Waves(NamedTuple):
 
     def cells(self, rows: DataFrame) -> DataFrame:
         """The ratings of each task and wave as one row, with their visits planned."""
-        ordered, seed = self.trials[0].schedule == "ordered", self.trials[0].seed
-        cell = F.expr(f"block * {self.count} + wave")
+        settings = self.trials[0]
+        if settings.schedule == "averaged":
+            order = {"draw": draw(settings.seed, "visit", *INDICES)}
+        else:
+            order = {f"{side.label}_turn": turn(settings, side, side.index) for side in SIDES}
+        cell = F.expr(f"block % {self.blocks} * {self.count} + wave")
         planned = (
-            rows.withColumns({"cell": cell, "draw": draw(seed, "visit", *INDICES)})
+            rows.withColumns({"cell": cell, **order})
             .repartitionById(self.blocks * self.count, "cell")
             .groupBy("cell")
-            .applyInArrow(lambda ratings: _pack_cell(ratings, ordered), _CELL)
+            .applyInArrow(_pack_cell, _CELL)
         )
         return self._sent_to(planned, "block").sortWithinPartitions("task")
 
     def packed(self, parameters: DataFrame) -> DataFrame:
         """The parameters of each trial, side and ``block`` as one row."""
-        blocks = self._sent_to(parameters, "block").groupBy("task", "side")
+        blocks = self._sent_to(parameters, "block").groupBy("task", "side", "block")
         return blocks.applyInArrow(_pack_block, _BLOCK)
 
     def run(self, cells: DataFrame, state: DataFrame, epoch: int) -> DataFrame:
@@ -224,7 +276,8 @@ class _Waves(NamedTuple):
         )
 
     def _sent_to(self, rows: DataFrame, user_block: str) -> DataFrame:
-        tasks = rows.selectExpr("*", f"trial * {self.blocks} + {user_block} AS task")
+        task = f"trial * {self.blocks} + {user_block} % {self.blocks} AS task"
+        tasks = rows.selectExpr("*", task)
         return tasks.repartitionById(len(self.trials) * self.blocks, "task")
 
 
@@ -257,14 +310,22 @@ def _pack_block(rows: pa.Table) -> pa.Table:
     return pa.table(place | content)
 
 
-def _pack_cell(ratings: pa.Table, ordered: bool) -> pa.Table:
+def _in_turn(ratings: pa.Table, side: Side) -> tuple[np.ndarray, np.ndarray]:
+    """A side's distinct indices, by their turn if they have one, and each rating's among them."""
+    indices, first, ends = np.unique(ratings[side.index], return_index=True, return_inverse=True)
+    if f"{side.label}_turn" not in ratings.column_names:
+        return indices, ends
+    order = np.argsort(np.asarray(ratings[f"{side.label}_turn"])[first], kind="stable")
+    return indices[order], np.argsort(order)[ends]
+
+
+def _pack_cell(ratings: pa.Table) -> pa.Table:
     """For each trial, a cell's users, games and ratings in the order of their steps."""
-    users, user_ends = np.unique(ratings["user_index"], return_inverse=True)
-    games, game_ends = np.unique(ratings["game_index"], return_inverse=True)
+    (users, user_ends), (games, game_ends) = (_in_turn(ratings, side) for side in SIDES)
     ends = np.column_stack([user_ends, len(users) + game_ends])
-    draws = np.asarray(ratings["draw"])
-    steps = steps_in_index_order(ends) if ordered else steps_in_random_order(ends, draws)
-    order = np.lexsort((*ends.T, steps) if ordered else (*ends.T, draws, steps))
+    draws = [np.asarray(ratings["draw"])] if "draw" in ratings.column_names else []
+    steps = steps_in_random_order(ends, *draws) if draws else steps_in_index_order(ends)
+    order = np.lexsort((*ends.T, *draws, steps))
     packed = []
     for targets in to_matrix(ratings["targets"]).T:
         used = order[~np.isnan(targets[order])]

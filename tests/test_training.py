@@ -2,19 +2,20 @@
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playfactor.functions.randomness import bucket, draw
+from playfactor.functions.randomness import draw
 from playfactor.operators.blocks import block_by_user
 from playfactor.operators.evaluation import rmse
 from playfactor.operators.gradient_steps import step_biases, step_factors
 from playfactor.operators.model import FactorModel
 from playfactor.operators.selection import tune
+from playfactor.operators.sgd import Sizes, lay_grid, turn
 from playfactor.operators.splits import is_train, is_val
 from playfactor.operators.training import (
     EpochReport,
@@ -29,7 +30,7 @@ from playfactor.operators.visits import HUB_RATINGS
 from playfactor.plans import maintenance_sql, training
 from playfactor.runtime import Limit, small_frame
 from playfactor.settings import DEFAULTS, Selection, Training
-from playfactor.sides import INDICES
+from playfactor.sides import INDICES, SIDES, by_side
 from playfactor.sources.models import load_model
 from playfactor.sources.workspace import Workspace
 from tests.helpers import (
@@ -119,8 +120,13 @@ def test_index_order_holds_for_any_blocks_and_cohorts(spark, odd, blocks, block_
     np.testing.assert_allclose(history, losses)
 
 
+def in_turn(settings):
+    return [key for side in SIDES for key in (turn(settings, side, side.index), side.index)]
+
+
 @pytest.mark.parametrize(
-    ("schedule", "surplus"), [("ordered", (90, 1)), ("ordered", (1, 90)), ("shuffled", (50, 50))]
+    ("schedule", "surplus"),
+    [("ordered", (90, 1)), ("ordered", (1, 90)), ("shuffled", (50, 50)), ("averaged", (50, 50))],
 )
 def test_hot_users_and_games_are_visited_as_if_one_by_one(spark, make_data, schedule, surplus):
     random = np.random.default_rng(0)
@@ -129,38 +135,68 @@ def test_hot_users_and_games_are_visited_as_if_one_by_one(spark, make_data, sche
     rows = [(u, g, "", "", "train", random.uniform(0, 10)) for u, g in np.argwhere(rated).tolist()]
     folder = make_data(stored_ratings=rows).path
     data = TrainingSet.of(Workspace(spark, folder).read("stored_ratings"))
+    settings = Training(epochs=1, schedule=schedule, blocks=1)
     hubs = """CASE WHEN game_index IN (5, 90) THEN 100 + game_index
         WHEN user_index IN (3, 40) THEN user_index END"""
-    order = INDICES if schedule == "ordered" else [F.expr(hubs).desc(), draw(42, "visit", *INDICES)]
+    hubs_first = [F.expr(hubs).desc(), draw(42, "visit", *INDICES)]
+    order = hubs_first if schedule == "averaged" else in_turn(settings)
     expected = parameters_of(training.init_model(spark, folder))
     visits = tuples(data.ratings.orderBy(order).select(*INDICES, "rating"))
     loss = serial_epoch(expected, data.mean_rating, visits, 0)
 
-    model, [report] = fit(data, Training(epochs=1, schedule=schedule, blocks=1))
+    model, [report] = fit(data, settings)
 
     assert_same_parameters(parameters_of(model.parameters()), expected)
     assert report.train_rmse == pytest.approx(loss)
 
 
 @pytest.mark.parametrize(
-    ("schedule", "blocks"), [("shuffled", 2), ("shuffled", 5), ("averaged", 1)]
+    ("schedule", "blocks", "block_rows"),
+    [
+        ("shuffled", None, 500_000),
+        ("shuffled", None, 300),
+        ("shuffled", 2, 20),
+        ("shuffled", 5, 500_000),
+        ("averaged", 1, 500_000),
+    ],
 )
-def test_a_new_model_equals_the_serial_loop(spark, odd, settings, output, schedule, blocks):
+def test_a_new_model_equals_the_same_serial_loop_on_any_grid(
+    spark, odd, settings, output, schedule, blocks, block_rows
+):
     settings = settings.changed(training={"schedule": schedule, "blocks": blocks, "epochs": 2})
     ratings = Workspace(spark, odd.path).read("stored_ratings")
-    wave = (bucket(blocks, "user_index") + bucket(blocks, "game_index")) % blocks
-    in_order = ratings.where(is_train()).orderBy(wave, draw(42, "visit", *INDICES))
-    visits = tuples(in_order.select(*INDICES, "rating"))
+    order = draw(42, "visit", *INDICES) if schedule == "averaged" else in_turn(Training())
+    visits = tuples(ratings.where(is_train()).orderBy(order).select(*INDICES, "rating"))
     mean = odd.frame("FROM stored_ratings").rating.mean()
     expected = parameters_of(training.init_model(spark, odd.path))
     losses = [serial_epoch(expected, mean, visits, epoch) for epoch in range(2)]
 
-    trained = training.train_model(spark, odd.path, settings)
+    with session_conf(spark, {Limit.BLOCK_ROWS.key: str(block_rows)}):
+        trained = training.train_model(spark, odd.path, settings)
 
     assert_same_parameters(parameters_of(trained), expected)
     assert [e["train_rmse"] for e in read_report(output / "history")] == pytest.approx(losses)
 
 
+def test_waves_widen_with_the_data_and_cohorts_overlap(spark):
+    rows = spark.range(600_000).selectExpr("id DIV 100 AS user_index", "id % 1999 AS game_index")
+    with session_conf(spark, {Limit.BLOCK_ROWS.key: "100"}):
+        grid = lay_grid(rows, by_side(rows), Training(blocks=40), Sizes(600_000, 6000, 1999))
+    busy = grid.rows.groupBy("leg", "wave").agg(F.count_distinct(F.col("block") % grid.width))
+    tasks = [n_tasks for *_, n_tasks in sorted(tuples(busy))]
+    assert grid.cohorts == 4 and tasks == [*range(1, 40), *[40] * 121, *range(39, 0, -1)]
+    assert lay_grid(rows, by_side(rows), Training(), Sizes(10**10, 10**8, 10**5)).width == 283
+
+
+def test_averaging_stays_close_to_exact_training_at_many_blocks(spark, sample):
+    data = TrainingSet.of(Workspace(spark, sample.path).read("stored_ratings"))
+    exact, averaged = (
+        fit(data, s)[1][-1] for s in (Training(), Training(schedule="averaged", blocks=50))
+    )
+    assert averaged.val_rmse < 1.05 * exact.val_rmse
+    assert averaged.train_rmse < 1.05 * exact.train_rmse
+
+
 @pytest.mark.parametrize("job", [training.train_model, training.train_averaged_model])
 def test_training_learns_and_writes_a_loadable_model(spark, sample, settings, output, job):
     trained = job(spark, sample.path, settings)
@@ -179,34 +215,39 @@ def test_training_learns_and_writes_a_loadable_model(spark, sample, settings, ou
     assert history[-1]["val_rmse"] == pytest.approx(rmse(model, ratings.where(is_val())))
 
 
-@pytest.mark.parametrize("schedule", ["shuffled", "averaged"])
-def test_training_ignores_the_order_of_rows(spark, odd_at_tight_limits, schedule):
+@pytest.mark.parametrize(("schedule", "blocks"), [("shuffled", None), ("averaged", 8)])
+def test_training_ignores_the_order_of_rows(spark, odd_at_tight_limits, schedule, blocks):
     ratings = Workspace(spark, odd_at_tight_limits.path).read("stored_ratings")
-    settings = Training(epochs=1, schedule=schedule)
+    settings = Training(epochs=1, schedule=schedule, blocks=blocks, block_user_ratings=24)
     first, _ = fit(TrainingSet.of(ratings), settings)
     second, _ = fit(TrainingSet.of(ratings.repartition(7)), settings)
     assert_same_parameters(parameters_of(first.parameters()), parameters_of(second.parameters()))
 
 
-@pytest.mark.parametrize("name", ["odd", "odd_at_tight_limits"])
-def test_averaging_weighs_each_copy_by_its_visits(spark, request, name):
-    odd = request.getfixturevalue(name)
+@pytest.mark.parametrize("per_block", [50_000, 24])
+def test_copies_are_merged_by_the_way_their_visits_cover(spark, odd, per_block):
     data = TrainingSet.of(Workspace(spark, odd.path).read("stored_ratings"))
     start = parameters_of(training.init_model(spark, odd.path))
-    blocked = block_by_user(data.ratings.where(is_train()), 3)
-    assert blocked.has_wide == (name == "odd_at_tight_limits")
+    blocked = block_by_user(data.ratings.where(is_train()), 3, per_block)
+    assert blocked.has_wide == (per_block == 24)
     train = blocked.rows.orderBy(draw(42, "visit", *INDICES))
-    copies = defaultdict(list)
+    moves, paces = defaultdict(list), np.array([3 * 0.006] * 12 + [0.005])
     for block in range(3):
         visits = tuples(train.where(F.col("block") == block).select(*INDICES, "rating"))
         serial_epoch(trained := dict(start), data.mean_rating, visits, 0)
-        for user, game, _ in visits:
-            for member in (("user", user), ("game", game)):
-                copies[member].append(trained[member])
-
-    model, _ = fit(data, Training(epochs=1, schedule="averaged", blocks=3))
+        counts = Counter(member for u, g, _ in visits for member in (("user", u), ("game", g)))
+        for member, n_visits in counts.items():
+            moves[member].append((n_visits, trained[member] - start[member]))
+    expected = dict(start)
+    for member, own in moves.items():
+        counts, steps = map(np.array, zip(*own))
+        scale = (1 - np.exp(-paces * counts.sum())) / (1 - np.exp(-np.outer(counts, paces))).sum(0)
+        expected[member] = start[member] + scale * steps.sum(0)
+
+    model, _ = fit(
+        data, Training(epochs=1, schedule="averaged", blocks=3, block_user_ratings=per_block)
+    )
 
-    expected = start | {member: np.mean(rows, axis=0) for member, rows in copies.items()}
     assert_same_parameters(parameters_of(model.parameters()), expected)
 
 
