@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.operators.scoring import KnownNames
 from playfactor.settings import DEFAULTS, Settings
-from playfactor.sources.models import save_model
+from playfactor.sources.models import load_model, save_model
 from playfactor.sources.workspace import Workspace
 from playfactor.streaming import feed, requests
 from playfactor.streaming.online import OnlineModel
@@ -47,6 +47,7 @@ def stream_user_activation(
         work.path("activations"),
         settings.preparation.min_games,
         settings.streaming,
+        work.stamps("behavior_log"),
     )
 
 
@@ -74,13 +75,15 @@ def stream_online_training(
 ) -> DataFrame:
     """Keep training the model in service on arriving plays, taking in new users and games.
 
-    Writes a version per batch to ``online``, and the last as ``model`` when the stream ends.
-    Returns all parameters with their name and the version that last moved them.
+    Writes a version per batch to ``online``, a model folder from which scoring loads the newest
+    while the stream runs, and a plain copy of the last to ``model`` when it ends. Returns all
+    parameters with their name and the version that last moved them.
     """
     work = Workspace(spark, data_dir, settings)
     start, ratings = work.model(), work.read("stored_ratings")
     training = replace(settings.online, latent_factors=start.latent_factors)
-    online = OnlineModel(work.path("online"), start, ratings, settings.preparation, training)
+    folder, inputs = work.path("online"), work.stamps("model", "stored_ratings", "behavior_log")
+    online = OnlineModel(folder, start, ratings, settings.preparation, training, inputs)
     online.follow(work.stream("behavior_feed"), work.read("behavior_log"), settings.streaming)
-    save_model(online.model(), work.path("model"))
+    save_model(load_model(spark, folder, verify=False), work.path("model"))
     return online.rows()

@@ -5,20 +5,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playfactor.operators.accounts import fold_in
 from playfactor.operators.indexing import extend_vocabulary, frequencies, remap_parameters
 from playfactor.operators.interactions import decode_entries, entry_changes
 from playfactor.operators.model import per_dimension
-from playfactor.operators.ratings import pair_hours, played_pairs, rate
+from playfactor.operators.preparation import rating_stats
+from playfactor.operators.purging import Purge
+from playfactor.operators.ratings import pair_hours, played_pairs
 from playfactor.operators.ridge import fit_against_fixed
 from playfactor.operators.scoring import KnownNames
 from playfactor.operators.splits import is_train
 from playfactor.runtime import together
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import GAME, INDICES, NAMES, USER, for_sides, stack_sides
-from playfactor.sources import schemas
+from playfactor.sources import files, schemas
+from playfactor.sources.history import RatingHistory
 from playfactor.sources.ledger import RatingLedger
-from playfactor.sources.models import read_meta
-from playfactor.sources.versions import VersionedTable
+from playfactor.sources.models import load_model, read_meta, save_model
+from playfactor.sources.versions import NumberedFolders, VersionedTable
 from playfactor.sources.workspace import Workspace
 
 
@@ -28,10 +32,12 @@ def merge_feed_into_ratings(
     """Keep ratings current by merging the feed into them, one span of time after another.
 
     Writes the versioned table ``rating_ledger``. Only its first run reads the log, and no event is
-    counted twice, so the job can be run again whenever the feed has grown.
+    counted twice, so the job can be run again whenever the feed has grown. Another log or other
+    settings need a new output folder.
     """
     work = Workspace(spark, data_dir, settings)
-    ledger = RatingLedger(spark, work.path("rating_ledger"), settings.preparation)
+    folder, inputs = work.path("rating_ledger"), work.stamps("behavior_log")
+    ledger = RatingLedger(spark, folder, settings.preparation, inputs)
     if ledger.is_empty():
         ledger.add_plays(work.read("behavior_log"), 0)
     for batch in _equal_spans(work.read("behavior_feed"), settings.merging.feed_batches):
@@ -55,11 +61,13 @@ def upsert_interactions(
 ) -> DataFrame:
     """Merge handed-over ratings into a copy of the stored ones, and say what happened to each row.
 
-    Writes the versioned table ``merged_ratings`` and the invalid entries to ``quarantine``.
+    Writes the versioned table ``merged_ratings`` and the invalid entries to ``quarantine``. Later
+    runs merge into that copy, so they refuse stored ratings that have changed since it was taken.
     """
     work = Workspace(spark, data_dir, settings)
     schema = f"{schemas.RATINGS}, action string"
     table = VersionedTable(spark, work.path("merged_ratings"), schema, INDICES)
+    table.changes.claim(work.stamps("stored_ratings"))
     _, (valid, invalid) = together(
         spark,
         lambda: table.write(work.read("stored_ratings").withColumn("action", F.lit("kept")), 0),
@@ -103,7 +111,7 @@ def remap_model_indices(
         spark, lambda side: remap_parameters(work.parameters(side), ratings, counted[side], side)
     )
     written = work.write("remapped_parameters", stack_sides(remapped.get), partition_by=["side"])
-    narrow = {"new_index": "int", "factors": "array<float>"}
+    narrow = {"new_index": settings.preparation.index_type, "factors": "array<float>"}
     return written.withColumns({name: F.col(name).cast(kind) for name, kind in narrow.items()})
 
 
@@ -112,12 +120,11 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Fit active users whom the model lacks against its fixed games, so that they can be served."""
     work = Workspace(spark, data_dir, settings)
-    modelled = {USER: work.parameters(USER).select(USER.index), GAME: work.parameters(GAME)}
-    known = KnownNames.of(dict.fromkeys(modelled, work.read("stored_ratings")), modelled).tables
-    pairs = pair_hours(work.read("behavior_log"))
-    of_new_users = pairs.join(known[USER].for_join(), USER.name, "left_anti")
-    rows = rate(of_new_users, settings.preparation).join(known[GAME].for_join(), GAME.name)
-    return _fit_each(work, rows, USER.name)
+    model, ratings = work.model(), work.read("stored_ratings")
+    modelled = {USER: model.users.select(USER.index), GAME: model.games.drop(GAME.name)}
+    known = KnownNames.of(dict.fromkeys(modelled, ratings), modelled)
+    fitted = fold_in(pair_hours(work.read("behavior_log")), model, known, settings)
+    return _listed(fitted, USER.name)
 
 
 def refit_game_factors(
@@ -126,11 +133,52 @@ def refit_game_factors(
     """Fit every rated game against the model's fixed users, those the model lacks included."""
     work = Workspace(spark, data_dir, settings)
     rows = work.read("stored_ratings").where(is_train()).join(work.parameters(USER), USER.index)
-    return _fit_each(work, rows, GAME.index)
+    meta = read_meta(spark, work.model_folder)
+    training = replace(settings.training, latent_factors=meta.latent_factors)
+    return _listed(fit_against_fixed(rows, GAME.index, meta.mean_rating, training), GAME.index)
 
 
-def _fit_each(work: Workspace, rows: DataFrame, key: str) -> DataFrame:
-    meta = read_meta(work.spark, work.model_folder)
-    training = replace(work.settings.training, latent_factors=meta.latent_factors)
-    fitted = fit_against_fixed(rows, key, meta.mean_rating, training)
+def purge_deleted_users(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Remove the users whom the log no longer names from ratings and model, and close the gaps.
+
+    Commits a new numbered data folder under ``purged``, so that the two take effect together. It
+    also holds ``rating_stats`` and the counts of what was ``removed``. Returns the remaining
+    ratings with both their user indices and the rewritten model's prediction.
+    """
+    work = Workspace(spark, data_dir, settings)
+    ratings, model = work.read("stored_ratings"), work.model(verify=True)
+    purge = Purge.of(ratings, work.read("behavior_log"))
+    with NumberedFolders(spark, work.path("purged")).next_step() as folder:
+        name = read_meta(spark, work.model_folder).model_name
+        kept, _ = together(
+            spark,
+            lambda: files.write_table(purge.apply(ratings), f"{folder}/stored_ratings.parquet"),
+            lambda: save_model(replace(model, users=purge.apply(model.users)), folder, name),
+        )
+        together(
+            spark,
+            lambda: files.write_report(rating_stats(kept), f"{folder}/rating_stats"),
+            lambda: files.write_report(purge.losses(ratings, model), f"{folder}/removed"),
+        )
+    predicted = load_model(spark, folder, verify=False).predict(purge.with_old_index(kept), "left")
+    return predicted.select("old_user_index", *INDICES, *NAMES, "dataset", "prediction", "rating")
+
+
+def rating_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep every version of every rating with the days on which it held.
+
+    Writes the versioned table ``rating_history``. Only its first run reads the log; later ones add
+    the days that the feed has gained.
+    """
+    work = Workspace(spark, data_dir, settings)
+    folder, inputs = work.path("rating_history"), work.stamps("behavior_log")
+    history = RatingHistory(spark, folder, settings.preparation, inputs)
+    log = work.read("behavior_log") if history.is_empty() else None
+    history.add_days(work.read("behavior_feed"), log)
+    return history.versions()
+
+
+def _listed(fitted: DataFrame, key: str) -> DataFrame:
     return per_dimension(fitted).select(key, "dim", "n_ratings", "factor", "bias")

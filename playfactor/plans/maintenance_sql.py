@@ -3,11 +3,14 @@
 from playfactor.plans.common_sql import (
     FEED_PLAYS,
     FRESH_NAMES,
+    IS_PLAY,
     LOG_PLAYS,
     PARAMETERS,
+    PREDICTION,
     SIDED,
     VALID_ENTRIES,
     ratings_of,
+    utc,
 )
 
 RATINGS_OF_LOG_AND_FEED = f"""
@@ -55,3 +58,38 @@ SELECT side, name, new_index::INTEGER AS new_index, model_index AS old_index, fa
     coalesce(bias, 0) AS bias
 FROM fresh LEFT JOIN known USING (side, name)
 """
+
+PURGED_RATINGS = f"""
+WITH remaining AS (
+    SELECT user_index, row_number() OVER (ORDER BY user_index) - 1 AS new_index
+    FROM stored_ratings SEMI JOIN behavior_log USING (user_id) GROUP BY user_index
+)
+SELECT user_index AS old_user_index, new_index AS user_index, game_index, user_id, game, dataset,
+    {PREDICTION} AS prediction, rating
+FROM stored_ratings JOIN remaining USING (user_index)
+LEFT JOIN user_model u USING (user_index) LEFT JOIN game_model g USING (game_index)
+"""
+
+# Rates everything afresh for every day.
+RATING_VERSIONS = f"""
+WITH plays AS (
+    SELECT *, DATE '0001-01-01' AS since FROM ({LOG_PLAYS})
+    UNION ALL SELECT user_id, game, hours, {utc("received_at")}::DATE
+    FROM (SELECT DISTINCT * FROM behavior_feed) WHERE {IS_PLAY}
+),
+totals AS (
+    SELECT day, user_id, game, sum(hours) AS hours
+    FROM plays JOIN (SELECT DISTINCT since AS day FROM plays) ON since <= day GROUP BY ALL
+),
+daily AS (
+    SELECT day, user_id, game, hours / max(hours) OVER per_user * 10 AS rating FROM totals
+    WINDOW per_user AS (PARTITION BY day, user_id) QUALIFY count(*) OVER per_user >= 5
+),
+starts AS (
+    SELECT *, lag(rating) OVER (PARTITION BY user_id, game ORDER BY day) AS was FROM daily
+    QUALIFY was IS NULL OR abs(rating - was) > 1e-10 * was
+)
+SELECT user_id, game, (row_number() OVER per_pair)::INTEGER AS version,
+    nullif(day, DATE '0001-01-01') AS valid_from, lead(day) OVER per_pair AS valid_to, rating
+FROM starts WINDOW per_pair AS (PARTITION BY user_id, game ORDER BY day)
+"""

@@ -25,10 +25,11 @@ from playfactor.runtime import small_frame, together
 from playfactor.settings import DEFAULTS, Settings, Training, describe
 from playfactor.sides import MEMBER, by_side, stack_sides
 from playfactor.sources import files, schemas
+from playfactor.sources.epochs import EpochStore
 from playfactor.sources.models import save_model
-from playfactor.sources.versions import EpochStore
 from playfactor.sources.workspace import Workspace
 
+_AVERAGED_BLOCKS = 8
 _TRIALS = (
     "latent_factors int, l2_reg double, init_std double, train_rmse double, val_rmse double, "
     "is_best boolean"
@@ -55,10 +56,12 @@ def train_averaged_model(
 ) -> DataFrame:
     """Fit a new model with all blocks of users training at once, for the largest inputs.
 
-    As ``train_model``, but the blocks' copies of a game are averaged after each epoch. No block
-    waits for another, so more executors make an epoch faster.
+    As ``train_model``, but the blocks' copies of a game are merged after each epoch. No block waits
+    for another, so more executors make an epoch faster. ``training.blocks`` is 8 unless set; it
+    has a say in the result, so it never follows the data, and is saved with the model.
     """
-    return train_model(spark, data_dir, settings.changed(training={"schedule": "averaged"}))
+    averaged = {"schedule": "averaged", "blocks": settings.training.blocks or _AVERAGED_BLOCKS}
+    return train_model(spark, data_dir, settings.changed(training=averaged))
 
 
 def train_early_stopping(
@@ -98,7 +101,8 @@ def resume_training(
 
     Writes every finished epoch to ``epochs``, and at the end ``model`` and ``history``. It stops
     once by itself, after epoch ``pause_after``, and goes on from what it stored; so storage that
-    cannot be resumed from shows early in a run, not after a crash late in it.
+    cannot be resumed from shows early in a run, not after a crash late in it. Stored epochs of
+    other ratings, another model or other settings are an error.
     """
     work = Workspace(spark, data_dir, settings)
     continue_training(work, last_epoch=pause_after)
@@ -108,7 +112,8 @@ def resume_training(
 def continue_training(work: Workspace, last_epoch: int | None = None) -> History:
     """Go on from the last stored epoch, or from the model in service, up to ``last_epoch``."""
     training = replace(work.settings.training, schedule="ordered")
-    epochs = EpochStore(work.spark, work.path("epochs"), training)
+    inputs = work.stamps("stored_ratings", "model")
+    epochs = EpochStore(work.spark, work.path("epochs"), training, inputs)
     history = epochs.history()
     start = epochs.model(history[-1].epoch) if history else work.model()
     data = TrainingSet.covered_by(start, work.read("stored_ratings"))

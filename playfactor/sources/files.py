@@ -85,11 +85,16 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when a table is rewritten or files are added to it."""
+def table_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a table's data files, without markers and what an unfinished write left."""
+    return size(spark, path if is_file(spark, path) else f"{path}/[!_.]*")
+
+
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when a table is rewritten or files are added to it; None without one."""
     system, target = _locate(spark, path)
     times = [status.getModificationTime() for status in system.globStatus(target) or ()]
-    return f"{path} {size(spark, path)} {max(times, default=0)}"
+    return f"{absolute(spark, path)} {size(spark, path)} {max(times)}" if times else None
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,11 +1,13 @@
 """A ratings table that takes in new plays without going back to the log."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.operators.ratings import is_active, is_play, pair_hours, rating, user_activity
 from playfactor.runtime import checkpoint, lookup, store
-from playfactor.settings import Preparation
+from playfactor.settings import Preparation, describe
 from playfactor.sides import NAMES
 from playfactor.sources import files
 from playfactor.sources.versions import VersionedTable
@@ -17,12 +19,20 @@ _EVENTS = "event_id bigint, received_at timestamp"
 class RatingLedger:
     """Total hours for every pair ever played, rated where the user has enough games.
 
-    The hours of other users wait unrated, so that they count once the user qualifies.
+    The hours of other users wait unrated, so that they count once the user qualifies. A ledger
+    refuses to go on under other settings, or with other stamps of the ``inputs`` it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Preparation = Preparation()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Preparation = Preparation(),
+        inputs: Mapping[str, str | None] | None = None,
+    ):
         self.spark, self.folder, self.settings = spark, folder, settings
         self.pairs = VersionedTable(spark, folder, _PAIRS, NAMES)
+        self.pairs.changes.claim({"settings": describe(settings), **(inputs or {})})
 
     def is_empty(self) -> bool:
         """Whether no version has been committed yet."""

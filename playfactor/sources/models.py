@@ -1,6 +1,11 @@
-"""A model folder: the tables ``user_model``, ``game_model`` and ``model_meta``."""
+"""Model folders. Loading takes any of three layouts:
 
-import uuid
+- the tables ``user_model``, ``game_model`` and ``model_meta``, as another system hands them over;
+- numbered ``saves`` of those tables, of which the last committed one counts;
+- ``model_meta`` beside the versioned ``parameters`` and ``names`` of a model that trains online.
+"""
+
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,49 +13,57 @@ from pyspark.sql import functions as F
 
 from playfactor.operators.model import FactorModel
 from playfactor.runtime import small_frame, together
-from playfactor.sides import GAME, SIDES, USER, Side, stack_sides
+from playfactor.sides import GAME, MEMBER, SIDES, USER, Side, stack_sides
 from playfactor.sources import files
+from playfactor.sources.versions import NumberedFolders, VersionedTable
 
-_META = "model_name string, mean_rating double, latent_factors int, save_id string"
+_META = "model_name string, mean_rating double, latent_factors int"
+_NAMES = "side string, name string, model_index bigint"
+_PARAMETERS = "side string, model_index bigint, factors array<double>, bias double"
 
 
 def save_model(model: FactorModel, folder: str, name: str = "model") -> None:
-    """Store a model, with its names if it has them, in place of an earlier one.
+    """Store a model, with its names if it has them, to be loaded in place of an earlier one.
 
-    All three tables carry one ``save_id``, by which loading tells a save that was cut short.
+    The earlier one stays as it is, and counts until this save is whole and committed.
     """
-    spark, save_id = model.users.sparkSession, uuid.uuid4().hex
-    constants = (name, model.mean_rating, model.latent_factors, save_id)
-    pieces = {"model_meta": small_frame(spark, [constants], _META)}
+    spark, pieces = model.users.sparkSession, {"model_meta": _meta(model, name)}
     for side in SIDES:
         table = model.table(side)
         columns = [c for c in (side.index, side.name, "factors", "bias") if c in table.columns]
-        pieces[f"{side.label}_model"] = table.select(*columns, F.lit(save_id).alias("save_id"))
-    writes = (partial(files.write_table, pieces[piece], _path(folder, piece)) for piece in pieces)
-    together(spark, *writes)
+        pieces[f"{side.label}_model"] = table.select(columns)
+    with saves(spark, folder).next_step() as save:
+        together(spark, *(partial(files.write_table, pieces[p], _path(save, p)) for p in pieces))
+        sizes = {piece: files.table_size(spark, _path(save, piece)) for piece in pieces}
+        files.write_note(spark, f"{save}/sizes.json", json.dumps(sizes))
+
+
+def saves(spark: SparkSession, folder: str) -> NumberedFolders:
+    """All saves in a model folder. Each is a model folder too."""
+    return NumberedFolders(spark, f"{folder}/saves")
 
 
 def load_model(spark: SparkSession, folder: str, verify: bool = True) -> FactorModel:
-    """Load a model. ``verify`` spends one pass on checking that its pieces belong together."""
-    meta = read_meta(spark, folder)
-    tables = {side: _read_side(spark, folder, side) for side in SIDES}
+    """Load a model; an error if a piece is missing or has lost files since it was saved.
+
+    ``verify`` spends one pass on checking every row as well.
+    """
+    folder = _current(spark, folder)
+    meta, tables = read_meta(spark, folder), _read_sides(spark, folder, SIDES)
     if verify:
         fault = F.when(
-            ~F.col("save_id").eqNullSafe(meta.save_id), "comes from another save than model_meta"
-        ).when(
             ~F.size("factors").eqNullSafe(meta.latent_factors),
             f"has a vector whose length is not {meta.latent_factors}",
-        )
+        ).when(F.isnull("bias") | F.exists("factors", F.isnull), "lacks a number")
         faults = stack_sides(lambda side: tables[side].select(fault.alias("fault")))
         if found := faults.agg(F.min(F.concat("side", F.lit("_model "), "fault"))).first()[0]:
             raise ValueError(f"{found} in {folder}")
-    users, games = tables[USER].drop("save_id"), tables[GAME].drop("save_id")
-    return FactorModel(users, games, meta.mean_rating, meta.latent_factors)
+    return FactorModel(tables[USER], tables[GAME], meta.mean_rating, meta.latent_factors)
 
 
 def read_meta(spark: SparkSession, folder: str) -> Row:
     """A model's name, ``mean_rating`` and ``latent_factors``."""
-    rows = _read_piece(spark, folder, "model_meta", _META).take(2)
+    rows = _read_piece(spark, _current(spark, folder), "model_meta", _META).take(2)
     if len(rows) != 1 or None in (rows[0].mean_rating, rows[0].latent_factors):
         raise ValueError(f"model_meta in {folder} must hold exactly one complete row")
     return rows[0]
@@ -58,17 +71,73 @@ def read_meta(spark: SparkSession, folder: str) -> Row:
 
 def read_parameters(spark: SparkSession, folder: str, side: Side) -> DataFrame:
     """One side's index, ``factors`` and ``bias``, for work that needs no more of the model."""
-    return _read_side(spark, folder, side).select(side.index, "factors", "bias")
+    table = _read_sides(spark, _current(spark, folder), (side,))[side]
+    return table.select(side.index, "factors", "bias")
+
+
+def stamp_model(spark: SparkSession, folder: str) -> str | None:
+    """A text that changes when the model in a folder does; None if there is none."""
+    pieces = "{user_model.parquet,game_model.parquet,model_meta.parquet,parameters/changes}"
+    return files.stamp(spark, f"{_current(spark, folder)}/{pieces}")
+
+
+class ModelVersions:
+    """A model of which each version stores only the names and parameters that it touched.
+
+    A version counts once its parameters are committed, which must be after its names.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self.parameters = VersionedTable(spark, f"{folder}/parameters", _PARAMETERS, MEMBER[::-1])
+        self.names = VersionedTable(spark, f"{folder}/names", _NAMES, ["name", *MEMBER])
+
+    def begin(self, model: FactorModel, names: DataFrame) -> None:
+        """Store version 0, unless it is there already."""
+        if not self.parameters.has(0):
+            files.write_table(_meta(model, "online"), _path(self.folder, "model_meta"))
+            self.names.write(names, 0)
+            self.parameters.write(model.parameters(), 0)
+
+    def rows(self, version: int | None = None) -> DataFrame:
+        """A version's parameters, each with its ``name`` and the ``version`` that last moved it."""
+        version = self.parameters.next_version() - 1 if version is None else version
+        names = self.names.read(version).groupBy(MEMBER).agg(F.min("name").alias("name"))
+        named = self.parameters.read_versioned(version).join(names, MEMBER, "left")
+        return named.select(*MEMBER, "name", "version", "factors", "bias")
+
+
+def _meta(model: FactorModel, name: str) -> DataFrame:
+    constants = (name, model.mean_rating, model.latent_factors)
+    return small_frame(model.users.sparkSession, [constants], _META)
+
+
+def _current(spark: SparkSession, folder: str) -> str:
+    made = saves(spark, folder)
+    return made.latest() if made.committed() else folder
+
+
+def _read_sides(spark: SparkSession, folder: str, sides: tuple[Side, ...]) -> dict[Side, DataFrame]:
+    if files.exists(spark, f"{folder}/parameters/changes"):
+        versions = ModelVersions(spark, folder)
+        if not versions.parameters.has(0):
+            raise FileNotFoundError(f"the model in {folder} has no committed version")
+        rows = versions.rows().drop("version")
+        return {side: side.rows_of(rows) for side in sides}
 
+    def read(side: Side) -> DataFrame:
+        schema = f"{side.index} bigint, {side.name} string, factors array<double>, bias double"
+        return _read_piece(spark, folder, f"{side.label}_model", schema)
 
-def _read_side(spark: SparkSession, folder: str, side: Side) -> DataFrame:
-    schema = f"{side.index} bigint, {side.name} string, factors array<double>, bias double"
-    return _read_piece(spark, folder, f"{side.label}_model", f"{schema}, save_id string")
+    return {side: read(side) for side in sides}
 
 
 def _read_piece(spark: SparkSession, folder: str, piece: str, schema: str) -> DataFrame:
-    if not files.exists(spark, _path(folder, piece)):
+    size = files.table_size(spark, _path(folder, piece))
+    if not size:
         raise FileNotFoundError(f"the model in {folder} has no {piece}")
+    if size != json.loads(files.read_note(spark, f"{folder}/sizes.json") or "{}").get(piece, size):
+        raise ValueError(f"{piece} in {folder} is not as it was saved")
     return spark.read.schema(schema).parquet(_path(folder, piece))
 
 

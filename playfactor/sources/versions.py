@@ -1,27 +1,27 @@
 """Outputs that change step by step and stay readable if a step is cut short.
 
 Every step writes a numbered folder of its own and then an empty marker file. Readers see only
-folders with a marker, and a step that is repeated writes over its unfinished folder. There is one
-writer at a time.
+folders with a marker. There is one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playfactor.operators.model import FactorModel
+from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import first_per_group
-from playfactor.operators.training import EpochReport, History
-from playfactor.runtime import lookup, small_frame, together
-from playfactor.settings import Training, describe
-from playfactor.sources import files, schemas
-from playfactor.sources.models import load_model, save_model
+from playfactor.runtime import Limit, small_frame, store
+from playfactor.sources import files
 
 _MARKER = "_COMMITTED"
 
+# For each bucket of a table, the folders that hold its rows, oldest first.
+_Layers = dict[int, list[str]]
+
 
 class NumberedFolders:
     """The steps under one folder that were finished when it was opened, or since through it."""
@@ -44,49 +44,41 @@ class NumberedFolders:
         """The finished steps in ascending order."""
         return [number for number in self._numbers if up_to is None or number <= up_to]
 
+    @contextmanager
+    def next_step(self) -> Iterator[str]:
+        """An unused folder, which is committed unless writing to it raises an error."""
+        begun = files.matching(self.spark, f"{self.folder}/[0-9]*")
+        number = max((int(path.rpartition("/")[2]) for path in begun), default=-1) + 1
+        yield self.path(number)
+        self.commit(number)
+
+    def latest(self) -> str:
+        """The folder of the last finished step."""
+        if not self._numbers:
+            raise FileNotFoundError(f"nothing has been committed in {self.folder}")
+        return self.path(self._numbers[-1])
 
-class EpochStore:
-    """The model and history after each finished epoch of a training run."""
-
-    def __init__(self, spark: SparkSession, folder: str, settings: Training):
-        """Open or begin a run. It may be extended by more epochs, but not otherwise changed."""
-        self.spark, self.epochs = spark, NumberedFolders(spark, folder)
-        note, recipe = f"{folder}/recipe.json", describe(replace(settings, epochs=1))
-        if not self.epochs.committed():
-            files.write_note(spark, note, recipe)
-        elif files.read_note(spark, note) != recipe:
-            raise ValueError(f"the epochs in {folder} were trained with other settings")
-
-    def save(self, model: FactorModel, history: History) -> None:
-        """Store the state after the last epoch of ``history``."""
-        folder = self.epochs.path(history[-1].epoch)
-        reports = small_frame(self.spark, history, schemas.HISTORY)
-        together(
-            self.spark,
-            lambda: save_model(model, folder),
-            lambda: files.write_report(reports, f"{folder}/history"),
-        )
-        self.epochs.commit(history[-1].epoch)
-
-    def history(self) -> History:
-        """The history up to the last finished epoch; empty before the first."""
-        if not (finished := self.epochs.committed()):
-            return []
-        path = f"{self.epochs.path(finished[-1])}/history"
-        reports = files.read_report(self.spark, path, schemas.HISTORY).collect()
-        return sorted(EpochReport(*report) for report in reports)
-
-    def model(self, epoch: int) -> FactorModel:
-        """The model after a finished epoch."""
-        return load_model(self.spark, self.epochs.path(epoch), verify=False)
+    def claim(self, recipe: Mapping[str, str | None]) -> None:
+        """Record what the steps are made from, or refuse to go on from steps made otherwise.
+
+        None stands for an input that is gone. Stored steps do not need it, so it is no mismatch.
+        """
+        note = f"{self.folder}/_recipe.json"
+        if not self._numbers:
+            files.write_note(self.spark, note, json.dumps(recipe))
+        recorded = json.loads(files.read_note(self.spark, note) or "{}")
+        for name, value in recipe.items():
+            if value is not None and value != recorded.get(name):
+                raise ValueError(f"{self.folder} was made with other {name}; use a new folder")
 
 
 class VersionedTable:
     """A Parquet table that takes numbered batches of rows, each at most once.
 
-    With ``keys``, a row replaces earlier rows of its key. A version stores only its own rows, and
-    every ``compact_after`` versions a snapshot spares readers the ones before it. Without keys,
-    rows are appended. Nothing is ever deleted, so earlier versions stay readable.
+    Without ``keys``, rows are appended. With them, a row replaces earlier rows of its key, and rows
+    lie sorted in hash buckets of the first key. A version stores only its own rows. A bucket that
+    more than ``compact_after`` versions have touched gets a snapshot, which spares readers those.
+    So a batch costs the buckets it touches. Nothing is deleted, and earlier versions stay readable.
     """
 
     def __init__(
@@ -96,11 +88,12 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         compact_after: int = 16,
+        buckets: int | None = None,
     ):
-        self.spark, self.keys, self.compact_after = spark, list(keys), compact_after
-        self.schema = StructType.fromDDL(f"{schema}, version bigint")
+        self.spark, self.folder, self.compact_after = spark, folder, compact_after
+        self.keys, self.schema = list(keys), StructType.fromDDL(f"{schema}, version bigint")
         self.changes = NumberedFolders(spark, f"{folder}/changes")
-        self.snapshots = NumberedFolders(spark, f"{folder}/snapshots")
+        self.buckets = self._index(None)["buckets"] or buckets or Limit.TABLE_BUCKETS.within(spark)
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 for a new table."""
@@ -114,48 +107,82 @@ class VersionedTable:
         """Commit rows, unique by key, as a version, unless the table has reached it already."""
         if self.has(version):
             return
-        stamped = rows.withColumn("version", F.lit(version))
+        stamped, path = rows.withColumn("version", F.lit(version)), self.changes.path(version)
         typed = stamped.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        files.write_table(typed, self.changes.path(version))
+        if self.keys:
+            index = {"buckets": self.buckets, "layers": [*self._add_layer(typed, version).items()]}
+            files.write_note(self.spark, f"{path}/_index.json", json.dumps(index))
+        else:
+            files.write_table(typed, path)
         self.changes.commit(version)
-        if self.keys and len(self._paths(version)) > self.compact_after:
-            files.write_table(self.read_versioned(version), self.snapshots.path(version))
-            self.snapshots.commit(version)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of an earlier version.
 
-        ``among`` holds some of the key columns and limits the result to their values before
-        anything is shuffled.
+        ``among`` holds the first key column and perhaps others. It limits the result to their
+        values before anything is shuffled, and buckets that it does not touch are not opened.
         """
         return self.read_versioned(as_of, among).drop("version")
 
     def read_versioned(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """As :meth:`read`, with the ``version`` that last wrote each row."""
-        paths = self._paths(as_of)
-        wanted = lookup(among.distinct()) if paths and among is not None else None
-        if len(paths) < 2 or not self.keys:
-            return self._scan(paths, wanted)
-        # The first version or snapshot is usually by far the largest, so it is only filtered.
-        base, later = self._scan(paths[:1], wanted), self._scan(paths[1:], wanted)
-        unchanged = base.join(later.select(self.keys), self.keys, "left_anti")
-        if len(paths) > 2:
-            later = first_per_group(later, self.keys, [F.desc("version")])
-        return later.unionByName(unchanged)
+        if not self.keys:
+            return self._scan([self.changes.path(v) for v in self.changes.committed(as_of)])
+        layers, wanted = dict(self._index(as_of)["layers"]), None
+        if layers and among is not None:
+            asked = store(among.distinct(), touched=F.to_json(F.collect_set(self._bucket())))
+            touched, wanted = json.loads(asked.measures["touched"]), asked.for_join()
+            layers = {number: layers[number] for number in touched if number in layers}
+        return self._merged(layers, wanted)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version brought."""
         return self._scan([self.changes.path(version)]).drop("version")
 
-    def _paths(self, as_of: int | None) -> list[str]:
-        snapshot = max(self.snapshots.committed(as_of), default=-1)
-        later = [self.changes.path(v) for v in self.changes.committed(as_of) if v > snapshot]
-        return later if snapshot < 0 else [self.snapshots.path(snapshot), *later]
+    def _index(self, as_of: int | None) -> dict:
+        if not (self.keys and (versions := self.changes.committed(as_of))):
+            return {"buckets": None, "layers": []}
+        note = f"{self.changes.path(versions[-1])}/_index.json"
+        return json.loads(files.read_note(self.spark, note))
+
+    def _bucket(self) -> Column:
+        return bucket(self.buckets, F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+
+    def _add_layer(self, rows: DataFrame, version: int) -> _Layers:
+        layers = dict(self._index(None)["layers"])
+        for number, added in self._write_buckets(rows, f"changes/{version:08d}").items():
+            layers[number] = layers.get(number, []) + added
+        deep = {number: own for number, own in layers.items() if len(own) > self.compact_after}
+        if deep:
+            layers |= self._write_buckets(self._merged(deep), f"snapshots/{version:08d}")
+        return layers
+
+    def _write_buckets(self, rows: DataFrame, name: str) -> _Layers:
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        path = f"{self.folder}/{name}"
+        files.write_table(placed.sortWithinPartitions("bucket", *self.keys), path, ["bucket"])
+        numbers = (found.split("=")[-1] for found in files.matching(self.spark, f"{path}/bucket=*"))
+        return {int(number): [f"{name}/bucket={number}"] for number in numbers}
+
+    def _merged(self, layers: _Layers, wanted: DataFrame | None = None) -> DataFrame:
+        def scan(depths: slice) -> DataFrame:
+            paths = [f"{self.folder}/{name}" for own in layers.values() for name in own[depths]]
+            return self._scan(paths, wanted)
+
+        depth = max(map(len, layers.values()), default=0)
+        if depth < 2:
+            return scan(slice(1))
+        # A bucket's first layer is usually by far the largest, so it is only filtered.
+        base, later = scan(slice(1)), scan(slice(1, None))
+        unchanged = base.join(later.select(self.keys), self.keys, "left_anti")
+        if depth > 2:
+            later = first_per_group(later, self.keys, [F.desc("version")])
+        return later.unionByName(unchanged)
 
     def _scan(self, paths: list[str], wanted: DataFrame | None = None) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         if wanted is None:
             return rows
         return rows.join(wanted, wanted.columns, "left_semi").select(self.schema.names)

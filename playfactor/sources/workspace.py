@@ -12,7 +12,7 @@ from playfactor.session import SPLIT_HOT_JOINS, set_if_unset
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import Side
 from playfactor.sources import files, schemas
-from playfactor.sources.models import load_model, read_parameters
+from playfactor.sources.models import load_model, read_parameters, stamp_model
 
 
 class Workspace:
@@ -64,9 +64,15 @@ class Workspace:
             return None
         return files.read_report(self.spark, path, schemas.RATING_STATS).first().mean_rating
 
-    def stamp(self, table: str) -> str:
-        """A text that changes when an input table does."""
-        return files.stamp(self.spark, self.location(table))
+    def stamps(self, *inputs: str) -> dict[str, str | None]:
+        """For tables or the ``model``, a text that changes when they do; None for a missing one."""
+
+        def stamp(name: str) -> str | None:
+            if name == "model":
+                return stamp_model(self.spark, self.model_folder)
+            return files.stamp(self.spark, self.location(name))
+
+        return {name: stamp(name) for name in inputs}
 
     def largest_input(self) -> int:
         """The bytes of the largest input table."""

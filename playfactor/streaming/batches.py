@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playfactor.runtime import checkpoint, cores, small_frame
+from playfactor.runtime import checkpoint, cores, small_frame, union_all
 from playfactor.session import is_single_process, unless_set
 from playfactor.settings import Streaming
+from playfactor.sources.versions import VersionedTable
 
 # State goes to disk rather than the heap, and a batch uploads only what it changed.
 _STATE_ON_DISK = {
@@ -19,18 +21,40 @@ _STATE_ON_DISK = {
 }
 
 
-def first_deliveries(
-    stream: DataFrame, keys: list[str], time: str, settings: Streaming
-) -> DataFrame:
-    """The first of the rows that agree in ``keys`` and ``time``, which must be copies.
+def run_first_deliveries(
+    stream: DataFrame,
+    keys: list[str],
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    settings: Streaming,
+    is_ahead: Column | None = None,
+) -> None:
+    """As :func:`run_batches`, with only the first of the rows that agree in ``keys``.
 
-    Spark drops a stream's duplicates only after the shuffle, so a flood of one row would meet in
-    one task. Copies that arrive close together are therefore dropped where they are read.
+    The last key is a time. With ``forget_after``, a row older than the state cannot be told from a
+    repeat, and one that ``is_ahead`` would make all others look old. Neither is handled. Both go to
+    the table ``set_aside`` with a reason, along with the repeats of earlier batches.
     """
+    # Spark drops a stream's duplicates only after the shuffle, so a flood of one row would meet in
+    # one task. Copies that arrive close together are therefore dropped where they are read.
     stream = stream.mapInArrow(_distinct_per_batch, stream.schema)
-    if settings.forget_after:
-        stream = stream.withWatermark(time, settings.forget_after)
-    return stream.dropDuplicates([*keys, time])
+    if not settings.forget_after:
+        run_batches(stream.dropDuplicates(keys), handle, folder, settings)
+        return
+
+    is_ahead = F.lit(False) if is_ahead is None else is_ahead
+    timely = stream.where(~is_ahead).withWatermark(keys[-1], settings.forget_after)
+    reason = F.when(is_ahead, "dated_ahead").otherwise("late_or_repeated")
+    schema = f"{stream.schema.toDDL()}, reason string"
+    set_aside = VersionedTable(stream.sparkSession, f"{folder}/set_aside", schema)
+
+    def sort_out(batch: DataFrame, number: int) -> None:
+        firsts = batch.where("reason IS NULL").drop("reason")
+        set_aside.write(batch.join(firsts, keys, "left_anti").distinct(), number)
+        handle(firsts, number)
+
+    both = union_all([timely.dropDuplicates(keys), stream.withColumn("reason", reason)])
+    run_batches(both, sort_out, folder, settings)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,11 +63,7 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    folder: str,
-    settings: Streaming,
-    mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, settings: Streaming
 ) -> None:
     """Call ``handle`` with each batch and its number until the stream ends.
 
@@ -58,7 +78,7 @@ def run_batches(
         handle(small_frame(spark, [], batch.schema).unionByName(checkpoint(batch)), number)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     conf = dict(_STATE_ON_DISK)
     if is_single_process(spark):
         # Every partition opens a state store of its own, and Spark's default is 200 of them.

@@ -1,5 +1,6 @@
 """Tables kept current from the live activity feed. Each function returns its table at the end."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,13 @@ from playfactor.sides import NAMES
 from playfactor.sources import schemas
 from playfactor.sources.ledger import RatingLedger
 from playfactor.sources.versions import VersionedTable
-from playfactor.streaming.batches import first_deliveries, run_batches
+from playfactor.streaming.batches import run_batches, run_first_deliveries
+
+# What the deliveries of one event have in common.
+EVENT = ["event_id", "received_at"]
 
 _PLAYS = f"event_id bigint, {schemas.BEHAVIOR}, event_time timestamp, received_day date"
+_PLAYERS = "play_day date, game string, n_players bigint"
 _CHARTS = "play_day date, place int, game string, n_players bigint"
 _FIRST_PLAYS = "user_id string, game string, in_log boolean, first_at timestamp"
 _QUALIFIED = "user_id string, n_log_games bigint, n_games bigint, qualified_at timestamp"
@@ -26,11 +31,6 @@ _QUALIFIED = "user_id string, n_log_games bigint, n_games bigint, qualified_at t
 _STALE_AFTER = timedelta(hours=24)
 
 
-def new_events(feed: DataFrame, settings: Streaming) -> DataFrame:
-    """Each event of the feed once."""
-    return first_deliveries(feed, ["event_id"], "received_at", settings)
-
-
 def land_plays(feed: DataFrame, folder: str, settings: Streaming = Streaming()) -> DataFrame:
     """Append each play once to ``plays``, and every other event with a reason to ``quarantine``.
 
@@ -41,18 +41,17 @@ def land_plays(feed: DataFrame, folder: str, settings: Streaming = Streaming())
     quarantine = VersionedTable(
         spark, f"{folder}/quarantine", f"{schemas.INPUTS['behavior_feed']}, reason string"
     )
-    checked = new_events(feed, settings).withColumns(
-        {"reason": play_fault(), "received_day": utc_date(F.col("received_at"))}
-    )
 
     def land(events: DataFrame, version: int) -> None:
+        day = utc_date(F.col("received_at"))
+        events = events.withColumns({"reason": play_fault(), "received_day": day})
         together(
             spark,
             lambda: plays.write(events.where("reason IS NULL"), version),
             lambda: quarantine.write(events.where("reason IS NOT NULL"), version),
         )
 
-    run_batches(checked, land, folder, settings)
+    run_first_deliveries(feed, EVENT, land, folder, settings)
     return plays.read().drop("behavior")
 
 
@@ -61,7 +60,7 @@ def maintain_ratings(
 ) -> DataFrame:
     """Add each batch's hours to a ledger, which rates the users of that batch again."""
     ledger = RatingLedger(feed.sparkSession, f"{folder}/ratings", preparation)
-    run_batches(new_events(feed.where(is_play()), settings), ledger.add_plays, folder, settings)
+    run_first_deliveries(feed.where(is_play()), EVENT, ledger.add_plays, folder, settings)
     return ledger.ratings()
 
 
@@ -72,19 +71,21 @@ def maintain_daily_charts(
 
     Counts only grow, so a day's new chart lies within its old chart and the counts that changed.
     """
-    charts = VersionedTable(feed.sparkSession, f"{folder}/charts", _CHARTS, ["play_day", "place"])
+    spark, day = feed.sparkSession, utc_date(F.col("day")).alias("play_day")
+    players = VersionedTable(spark, f"{folder}/players", _PLAYERS, ["play_day", "game"])
+    charts = VersionedTable(spark, f"{folder}/charts", _CHARTS, ["play_day", "place"], buckets=1)
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    if settings.forget_after:
-        # One sender's clock far ahead would otherwise make every other play look too old.
-        delay = F.abs(delay)
-    plays = feed.where(is_play() & (delay <= _STALE_AFTER // timedelta(microseconds=1)))
-    daily = plays.select(*NAMES, utc_day_start(F.col("event_time")).alias("day"))
-    counts = first_deliveries(daily, NAMES, "day", settings).groupBy("day", "game").count()
-
-    def rechart(changed: DataFrame, version: int) -> None:
-        changed = changed.select(
-            utc_date(F.col("day")).alias("play_day"), "game", F.col("count").alias("n_players")
-        )
+    longest = _STALE_AFTER // timedelta(microseconds=1)
+    daily = feed.where(is_play() & (delay <= longest)).select(
+        *NAMES, utc_day_start(F.col("event_time")).alias("day"), (delay < -longest).alias("ahead")
+    )
+
+    def rechart(firsts: DataFrame, version: int) -> None:
+        added = firsts.groupBy(day, "game").agg(F.count("*").alias("n_players"))
+        both = added.unionByName(players.read(among=added.drop("n_players")))
+        totals = both.groupBy("play_day", "game").agg(F.sum("n_players").alias("n_players"))
+        players.write(totals, version)
+        changed = players.written_by(version)
         contenders = (
             changed.unionByName(charts.read(among=changed.select("play_day")).drop("place"))
             .groupBy("play_day", "game")
@@ -93,20 +94,27 @@ def maintain_daily_charts(
         order = [F.desc("n_players"), "game"]
         charts.write(top_per_group(contenders, ["play_day"], order, limit), version)
 
-    run_batches(counts, rechart, folder, settings, mode="update")
+    run_first_deliveries(daily, [*NAMES, "day"], rechart, folder, settings, F.col("ahead"))
     return charts.read()
 
 
 def detect_activations(
-    feed: DataFrame, log: DataFrame, folder: str, min_games: int, settings: Streaming = Streaming()
+    feed: DataFrame,
+    log: DataFrame,
+    folder: str,
+    min_games: int,
+    settings: Streaming = Streaming(),
+    inputs: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
     """Keep the users whom the feed takes from under ``min_games`` played games to that many.
 
     The earliest play of each of their games is kept in a table that starts from the log. Taking a
-    minimum twice changes nothing, so repeats need no state, and a late play moves a time back.
+    minimum twice changes nothing, so repeats need no state, and a late play moves a time back. The
+    table refuses to go on with another ``min_games`` or other stamps of its ``inputs``.
     """
     spark = feed.sparkSession
     first_plays = VersionedTable(spark, f"{folder}/first_plays", _FIRST_PLAYS, NAMES)
+    first_plays.changes.claim({"min_games": str(min_games), **(inputs or {})})
     qualified = VersionedTable(spark, f"{folder}/qualified", _QUALIFIED, ["user_id"])
     # Of a user who qualifies by the log alone, min_games of their games are enough to show that.
     logged = top_per_group(played_pairs(log), ["user_id"], ["game"], min_games)

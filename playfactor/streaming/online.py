@@ -1,5 +1,7 @@
 """Training the model in service on plays as they arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,20 @@ from playfactor.operators.ranking import rank_in_groups
 from playfactor.operators.ratings import is_play
 from playfactor.operators.splits import TRAIN, is_val
 from playfactor.operators.training import TrainingSet, train_epochs
-from playfactor.runtime import checkpoint, lookup, restrict, store, together
-from playfactor.settings import Preparation, Streaming, Training
+from playfactor.runtime import checkpoint, lookup, store, together
+from playfactor.settings import Preparation, Streaming, Training, describe
 from playfactor.sides import MEMBER, NAMES, SIDES, USER, by_side, stack_sides
 from playfactor.sources.ledger import RatingLedger
+from playfactor.sources.models import ModelVersions
 from playfactor.sources.versions import VersionedTable
-from playfactor.streaming.batches import run_batches
-from playfactor.streaming.feed import new_events
+from playfactor.streaming.batches import run_first_deliveries
+from playfactor.streaming.feed import EVENT
 
-_NAMES = "side string, name string, model_index bigint"
-_PARAMETERS = "side string, model_index bigint, factors array<double>, bias double"
+_PAIRS = "user_id string, game string"
+_MEMBERS = "side string, model_index bigint"
 
 
-class OnlineModel:
+class OnlineModel(ModelVersions):
     """A model that gains one version per batch of plays. Version 0 is the model it starts from.
 
     A batch updates the ratings of its users, gives new names the next free indices, and trains on
@@ -35,32 +38,27 @@ class OnlineModel:
         ratings: DataFrame,
         preparation: Preparation,
         training: Training,
+        inputs: Mapping[str, str | None],
     ):
-        self.spark, self.folder = ratings.sparkSession, folder
+        self.spark = spark = ratings.sparkSession
+        super().__init__(spark, folder)
         self.start, self.ratings, self.training = start, ratings, training
-        self.ledger = RatingLedger(self.spark, f"{folder}/ratings", preparation)
-        self.names = VersionedTable(self.spark, f"{folder}/names", _NAMES)
-        self.parameters = VersionedTable(self.spark, f"{folder}/parameters", _PARAMETERS, MEMBER)
+        self.names.changes.claim({"settings": describe(training), **inputs})
+        self.ledger = RatingLedger(spark, f"{folder}/ratings", preparation, inputs)
+        self.held_out = VersionedTable(spark, f"{folder}/held_out", _PAIRS, NAMES)
+        self.last = VersionedTable(spark, f"{folder}/last_indices", _MEMBERS, ["side"], buckets=1)
 
     def follow(self, feed: DataFrame, log: DataFrame, settings: Streaming = Streaming()) -> None:
         """Learn from the feed, whose hours add to those of the log, until it ends."""
+        taken = by_side(self.ratings).union(self.start.parameters().select(MEMBER))
         together(
             self.spark,
+            lambda: self.begin(self.start, by_side(self.ratings, names=True).distinct()),
             lambda: self.ledger.add_plays(log, 0),
-            lambda: self.names.write(by_side(self.ratings, names=True).distinct(), 0),
-            lambda: self.parameters.write(self.start.parameters(), 0),
+            lambda: self.held_out.write(self.ratings.where(is_val()).select(NAMES).distinct(), 0),
+            lambda: self.last.write(_highest(taken), 0),
         )
-        run_batches(new_events(feed.where(is_play()), settings), self._learn, self.folder, settings)
-
-    def rows(self, version: int | None = None) -> DataFrame:
-        """A version's parameters, each with its ``name`` and the ``version`` that last moved it."""
-        names = self.names.read(version).groupBy(MEMBER).agg(F.min("name").alias("name"))
-        named = self.parameters.read_versioned(version).join(names, MEMBER, "left")
-        return named.select(*MEMBER, "name", "version", "factors", "bias")
-
-    def model(self, version: int | None = None) -> FactorModel:
-        """A version as a model with names, by default the latest."""
-        return FactorModel.of(self.rows(version), self.start.mean_rating, self.start.latent_factors)
+        run_first_deliveries(feed.where(is_play()), EVENT, self._learn, self.folder, settings)
 
     def _learn(self, plays: DataFrame, batch_number: int) -> None:
         version = batch_number + 1
@@ -68,7 +66,7 @@ class OnlineModel:
             return
         self.ledger.add_plays(plays, version)
         changed = self.ledger.changed_by(version)
-        held_out = restrict(self.ratings.where(is_val()), changed.select(USER.name))
+        held_out = self.held_out.read(among=changed.select(USER.name))
         indexed = self._indexed(checkpoint(changed.join(held_out, NAMES, "left_anti")), version)
         data = TrainingSet.of(checkpoint(indexed.withColumn("dataset", F.lit(TRAIN))))
 
@@ -86,14 +84,18 @@ class OnlineModel:
         )
         if not self.names.has(version):
             new = mentioned.join(self.names.read(among=mentioned), ["side", "name"], "left_anti")
-            taken = self.names.read().select(MEMBER).union(self.start.parameters().select(MEMBER))
-            last = lookup(taken.groupBy("side").agg(F.max("model_index").alias("last")))
+            last = lookup(self.last.read().withColumnRenamed("model_index", "last"))
             numbered = rank_in_groups(new, ["side"], ["name"]).join(last, "side", "left")
             index = F.expr("coalesce(last, -1) + place")
             self.names.write(numbered.withColumn("model_index", index), version)
+        self.last.write(_highest(self.names.written_by(version)), version)
         known = self.names.read(among=mentioned).groupBy("side", "name").min("model_index")
         indices = store(known).for_join()
         for side in SIDES:
             own = indices.where(side.matches()).drop("side").toDF(side.name, side.index)
             ratings = ratings.join(own, side.name)
         return ratings
+
+
+def _highest(members: DataFrame) -> DataFrame:
+    return members.groupBy("side").agg(F.max("model_index").alias("model_index"))

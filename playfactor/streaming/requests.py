@@ -9,8 +9,9 @@ from playfactor.runtime import checkpoint
 from playfactor.settings import Streaming
 from playfactor.sides import GAME, USER
 from playfactor.sources.versions import VersionedTable
-from playfactor.streaming.batches import first_deliveries, run_batches
+from playfactor.streaming.batches import run_first_deliveries
 
+_REQUEST = ["request_id", "requested_at"]
 _ANSWERS = "request_id bigint, requested_at timestamp, known boolean, prediction double"
 _COUNTS = ("n_requests", "n_unknown_user", "n_unknown_game", "n_known")
 
@@ -24,7 +25,7 @@ def answer_requests(
     def answer(batch: DataFrame, version: int) -> None:
         answers.write(scorer.among(batch).score(batch), version)
 
-    run_batches(_new_requests(requests, settings), answer, folder, settings)
+    run_first_deliveries(requests, _REQUEST, answer, folder, settings)
     return answers.read()
 
 
@@ -33,7 +34,8 @@ def watch_coverage(
 ) -> DataFrame:
     """Add each batch to the counts of its requests' hours, and return all hours at the end."""
     schema = ", ".join(["hour_start timestamp", *(f"{count} bigint" for count in _COUNTS)])
-    hours = VersionedTable(requests.sparkSession, f"{folder}/hours", schema, ["hour_start"])
+    spark = requests.sparkSession
+    hours = VersionedTable(spark, f"{folder}/hours", schema, ["hour_start"], buckets=1)
 
     def add(batch: DataFrame, version: int) -> None:
         conditions = (F.lit(True), ~knows(USER), ~knows(GAME), knows(USER) & knows(GAME))
@@ -46,9 +48,5 @@ def watch_coverage(
         both = added.unionByName(hours.read(among=added.select("hour_start")))
         hours.write(both.groupBy("hour_start").agg(*(F.sum(n).alias(n) for n in _COUNTS)), version)
 
-    run_batches(_new_requests(requests, settings), add, folder, settings)
+    run_first_deliveries(requests, _REQUEST, add, folder, settings)
     return hours.read().withColumn("known_share", F.expr("n_known / n_requests")).drop("n_known")
-
-
-def _new_requests(requests: DataFrame, settings: Streaming) -> DataFrame:
-    return first_deliveries(requests, ["request_id"], "requested_at", settings)

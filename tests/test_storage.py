@@ -3,19 +3,29 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from playfactor.operators.scoring import Scorer
 from playfactor.plans import maintenance_sql, scoring_sql
 from playfactor.plans.exchange import save_and_load_model
-from playfactor.plans.maintenance import merge_feed_into_ratings
+from playfactor.plans.maintenance import merge_feed_into_ratings, upsert_interactions
 from playfactor.plans.scoring import score_pairs
+from playfactor.plans.training import resume_training
 from playfactor.runtime import small_frame
 from playfactor.sources import files
 from playfactor.sources.ledger import RatingLedger
 from playfactor.sources.models import load_model, save_model
 from playfactor.sources.versions import NumberedFolders, VersionedTable
 from playfactor.sources.workspace import Workspace
-from tests.helpers import assert_same_rows, tuples, write_rows
+from tests.helpers import (
+    assert_same_parameters,
+    assert_same_rows,
+    parameters_of,
+    tuples,
+    write_rows,
+)
+
+PIECES = ("user_model", "game_model", "model_meta")
 
 
 def cut_short(*arguments, **keywords):
@@ -51,19 +61,72 @@ def test_saving_again_replaces_the_model(spark, odd, output):
     assert (loaded.users.count(), loaded.mean_rating) == (2, 1.5)
 
 
-def test_loading_notices_a_save_that_was_cut_short(spark, odd, output, monkeypatch):
+@pytest.mark.parametrize("piece", PIECES)
+def test_a_task_that_fails_in_a_save_leaves_the_earlier_model(
+    spark, odd, output, monkeypatch, piece
+):
     model, write = Workspace(spark, odd.path).model(), files.write_table
     save_model(model, str(output))
 
-    def all_but_games(rows, path):
-        return cut_short() if "game_model" in path else write(rows, path)
+    def failing(rows, path):
+        broken = rows.withColumn("fault", F.raise_error("cut short").cast("int"))
+        return write(broken if f"{piece}.parquet" in path else rows, path)
+
+    monkeypatch.setattr(files, "write_table", failing)
+    with pytest.raises(Exception, match="cut short"):
+        save_model(replace(model, users=model.users.limit(1), mean_rating=1.5), str(output))
 
-    monkeypatch.setattr(files, "write_table", all_but_games)
-    with pytest.raises(OSError):
-        save_model(model, str(output))
+    loaded = load_model(spark, str(output))
+    assert loaded.mean_rating == odd.mean_rating()
+    assert_same_parameters(parameters_of(loaded.parameters()), odd.parameters())
 
-    with pytest.raises(ValueError, match="game_model comes from another save"):
-        load_model(spark, str(output))
+
+@pytest.mark.parametrize("piece", PIECES)
+def test_a_piece_that_lost_a_file_stops_scoring(spark, odd, tmp_path, settings, piece):
+    model = Workspace(spark, odd.path).model()
+    save_model(replace(model, users=model.users.repartition(3)), str(tmp_path / "model"))
+    next(tmp_path.glob(f"model/saves/*/{piece}.parquet/part-*")).unlink()
+
+    with pytest.raises((FileNotFoundError, ValueError), match=piece):
+        load_model(spark, str(tmp_path / "model"), verify=False)
+    with pytest.raises((FileNotFoundError, ValueError), match=piece):
+        score_pairs(spark, odd.path, settings.changed(locations={"model": str(tmp_path / "model")}))
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (resume_training, "stored_ratings"),
+        (resume_training, "model"),
+        (upsert_interactions, "stored_ratings"),
+        (merge_feed_into_ratings, "behavior_log"),
+        (merge_feed_into_ratings, "settings"),
+    ],
+)
+def test_stored_state_refuses_other_inputs(spark, empty, odd, settings, job, changed):
+    settings = settings.changed(training={"epochs": 1})
+    job(spark, empty.path, settings)
+    if changed == "settings":
+        settings = settings.changed(preparation={"max_rating": 5})
+    else:
+        other = odd.path if changed == "model" else f"{odd.path}/{changed}.parquet"
+        settings = settings.changed(locations={changed: other})
+    with pytest.raises(ValueError, match=f"other {changed}"):
+        job(spark, empty.path, settings)
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, output):
+    def opened(buckets):
+        return VersionedTable(spark, str(output), "id int, n int", ["id"], 2, buckets)
+
+    opened(8).write(spark.range(100).selectExpr("id", "0 AS n"), 0)
+    for version in (1, 2):
+        opened(3).write(spark.sql(f"SELECT 7 AS id, {version} AS n"), version)
+
+    one = opened(3).read(among=spark.range(7, 8))
+    assert tuples(one) == [(7, 2)] and len(one.inputFiles()) == 1
+    assert len(list(output.glob("snapshots/*/bucket=*"))) == 1
+    assert_same_rows(opened(3).read(), [(key, 2 * (key == 7)) for key in range(100)])
 
 
 def test_loading_refuses_missing_pieces_and_wrong_lengths(spark, make_data, tmp_path):
@@ -85,8 +148,8 @@ def test_a_job_will_not_write_over_its_own_input(spark, odd, settings, output):
 
 def test_versioned_table_keeps_the_latest_row_of_each_key(spark, output):
     schema = "key int, value string"
-    table = VersionedTable(spark, str(output), schema, ["key"], compact_after=2)
-    batches = [{1: "a", 2: "b"}, {2: "c"}, {}, {1: "d", 3: None}, {3: "e"}]
+    table = VersionedTable(spark, str(output), schema, ["key"], compact_after=2, buckets=1)
+    batches = [{1: "a", 2: "b"}, {2: "c"}, {}, {1: "d", 3: None}, {3: "e"}, {4: "f"}]
     states = [{}]
     assert table.read().isEmpty()
     for version, batch in enumerate(batches):

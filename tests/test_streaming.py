@@ -12,6 +12,7 @@ from playfactor.operators.model import starting_parameters
 from playfactor.operators.scoring import Scorer
 from playfactor.plans import live, live_sql, maintenance_sql
 from playfactor.plans.preparation import prepare_ratings
+from playfactor.plans.scoring import score_pairs
 from playfactor.runtime import small_frame
 from playfactor.sources.models import load_model
 from playfactor.sources.versions import NumberedFolders, VersionedTable
@@ -103,7 +104,7 @@ def test_a_stream_with_an_interval_writes_while_it_runs(spark, odd, settings, ou
     assert_same_rows(job.result(), odd.sql(live_sql.TIMED_SCORES))
 
 
-def test_a_horizon_drops_only_what_is_older(spark, empty, settings, tmp_path):
+def test_a_horizon_sets_aside_what_is_older(spark, empty, settings, tmp_path, output):
     def event(number, day):
         return number, "u", "g", "play", 1.0, None, START + timedelta(days=day)
 
@@ -119,9 +120,11 @@ def test_a_horizon_drops_only_what_is_older(spark, empty, settings, tmp_path):
     landed = live.stream_ingest_feed(spark, empty.path, settings)
 
     assert sorted(tuples(landed.select("event_id"))) == [(1,), (2,), (4,)]
+    aside = VersionedTable(spark, f"{output}/landed/set_aside", "event_id bigint, reason string")
+    assert_same_rows(aside.read(), [(number, "late_or_repeated") for number in (1, 2, 3)])
 
 
-def test_a_clock_far_ahead_does_not_end_the_charts(spark, empty, settings, tmp_path):
+def test_a_clock_far_ahead_does_not_end_the_charts(spark, empty, settings, tmp_path, output):
     inbox = tmp_path / "inbox"
     settings = settings.changed(
         locations={"behavior_feed": str(inbox)}, streaming={"forget_after": "5 days"}
@@ -132,6 +135,31 @@ def test_a_clock_far_ahead_does_not_end_the_charts(spark, empty, settings, tmp_p
         charts = live.stream_trending_games(spark, empty.path, settings)
 
     assert tuples(charts) == [(START.date(), 1, "g", 1)]
+    aside = VersionedTable(spark, f"{output}/trending/set_aside", "user_id string, reason string")
+    assert tuples(aside.read()) == [("u", "dated_ahead")]
+
+
+def test_scoring_loads_each_online_version_while_the_stream_runs(
+    spark, make_data, settings, output
+):
+    data = make_data(
+        behavior_feed=[(game, "new", f"g{game}", "play", 1.0, None, START) for game in range(5)],
+        score_requests=[(1, "new", "g3", START), (2, "other", "g3", START)],
+    )
+    scoring = settings.changed(
+        locations={"model": f"{output}/online"}, scoring={"names_from_model": True}
+    )
+    with ThreadPoolExecutor(1) as pool:
+        running = settings.changed(streaming={"interval": "1 second"})
+        job = pool.submit(live.stream_online_training, spark, data.path, running)
+        while not (job.done() or list(output.glob("online/progress/commits/0"))):
+            time.sleep(0.1)
+        [query] = spark.streams.active or job.result()
+        try:
+            known = tuples(score_pairs(spark, data.path, scoring).select("request_id", "known"))
+        finally:
+            query.stop()
+    assert sorted(known) == [(1, True), (2, False)] and job.result().count() == 6
 
 
 def test_an_online_batch_equals_the_serial_loop_over_changed_ratings(spark, make_data, settings):
