@@ -2,10 +2,11 @@
 
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playfactor.plans.preparation import prepare_ratings
+from playfactor.plans.preparation import prepare_from_database, prepare_ratings
 from playfactor.plans.scoring import score_pairs
 from playfactor.plans.training import train_model
 from playfactor.settings import DEFAULTS, Settings, describe
@@ -21,9 +22,14 @@ def log_to_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Go from the raw log to answered requests, each stage reading what the one before wrote.
 
     Writes the outputs of the three stages, and ``finished_stages``. A new run in the same folder
-    starts at the first stage that was not finished with the same settings and input.
+    starts at the first stage that was not finished with the same settings and input. With
+    ``database.url`` the log is read from there, and every time, as a change there cannot be seen.
     """
     work = Workspace(spark, data_dir, settings)
+    if settings.database.url:
+        preparation, source = prepare_from_database, uuid.uuid4().hex
+    else:
+        preparation, source = prepare_ratings, work.stamps("behavior_log")
     chained = settings.changed(
         locations={
             "output": work.output,
@@ -33,15 +39,15 @@ def log_to_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
     stages = [
         (
-            prepare_ratings,
+            preparation,
             settings.changed(locations={"output": work.output}),
-            [describe(settings.preparation), work.stamp("behavior_log")],
+            [describe(settings.preparation), source],
         ),
         (train_model, chained, [describe(settings.training)]),
         (
             score_pairs,
             chained.changed(locations={"model": work.path("model")}),
-            [work.stamp("score_requests")],
+            [work.stamps("score_requests")],
         ),
     ]
     note = work.path("finished_stages")

@@ -6,14 +6,16 @@ import uuid
 
 import pytest
 
+from playfactor.plans.end_to_end import log_to_scores
 from playfactor.plans.exchange import (
     export_interaction_map,
     ingest_behavior_table,
     load_interaction_map,
 )
 from playfactor.plans.maintenance import upsert_interactions
+from playfactor.plans.preparation import prepare_from_database, prepare_ratings
 from playfactor.settings import DEFAULTS, Database
-from playfactor.sources.jdbc import read_behavior_table
+from playfactor.sources.jdbc import read_behavior_table, read_jdbc, read_plays
 from tests.helpers import assert_same_rows, executed_plan, largest_partition, tuples
 
 
@@ -140,3 +142,26 @@ def test_missing_column_or_address_is_an_error(spark, database):
         read_behavior_table(spark, Database(**database | {"table": "incomplete"}))
     with pytest.raises(ValueError, match="database.url"):
         read_behavior_table(spark, Database())
+
+
+def test_a_table_stored_in_order_is_read_in_even_ranges(spark, database):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("string(1000000 + id DIV 3) AS user_id")
+    types = {"createTableColumnTypes": "user_id VARCHAR(9)", "driver": database["driver"]}
+    rows.write.jdbc(database["url"], "in_order", properties=types)
+    source = Database(**database | {"table": "in_order"}, split_columns=("user_id",), readers=8)
+    assert largest_partition(read_jdbc(spark, source)) < 1.2 * 120_000 / 8
+
+
+def test_preparing_from_the_database_equals_preparing_from_files(spark, odd, database):
+    assert "play " in {behavior for _, _, behavior, _ in odd.rows("behavior_log")}
+    plays = read_plays(spark, Database(**database))
+    assert set(tuples(plays.select("behavior"))) == {("play",)}
+    assert """WHERE "BEHAVIOR" = 'play' AND""" in executed_plan(plays)
+    settings = DEFAULTS.changed(database=database)
+    assert_same_rows(prepare_from_database(spark, ".", settings), prepare_ratings(spark, odd.path))
+
+
+def test_the_whole_chain_can_start_from_the_database(spark, odd, database, tmp_path):
+    brief = DEFAULTS.changed(training={"epochs": 1})
+    no_log = brief.changed(database=database, locations={"behavior_log": str(tmp_path / "gone")})
+    assert_same_rows(log_to_scores(spark, odd.path, no_log), log_to_scores(spark, odd.path, brief))
