@@ -22,6 +22,7 @@ from playfactor.plans import (
     preparation,
     profiles,
     recommendations,
+    release,
     scoring,
     training,
 )
@@ -41,6 +42,7 @@ _PLANS = (
     alternating,
     recommendations,
     evaluation,
+    release,
     live,
 )
 
@@ -110,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playfactor").setLevel(logging.INFO)
 
-    spark = open_session(f"playfactor {options.job}")
+    spark = open_session(f"playfactor {options.job}", settings.database.session_conf())
     work = Workspace(spark, options.data, settings)
     size_shuffles(spark, work.largest_input())
     result = jobs()[options.job](spark, options.data, settings)

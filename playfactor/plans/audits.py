@@ -12,6 +12,7 @@ from playfactor.operators.audits import (
     rating_findings,
 )
 from playfactor.operators.ratings import pair_hours, rate
+from playfactor.operators.titles import match_titles
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import stack_sides
 from playfactor.sources.workspace import Workspace
@@ -53,3 +54,15 @@ def rating_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     work = Workspace(spark, data_dir, settings)
     today = rate(pair_hours(work.read("behavior_log")), settings.preparation)
     return rating_differences(work.read("stored_ratings"), today)
+
+
+def match_unknown_titles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Suggest for every title that the ratings lack the stored one it most likely means.
+
+    Writes ``title_suggestions``, by which misspelt requests could be answered.
+    """
+    work = Workspace(spark, data_dir, settings)
+    tables = map(work.read, ("behavior_log", "score_requests", "stored_ratings"))
+    return work.write("title_suggestions", match_titles(*tables))

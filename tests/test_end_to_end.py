@@ -9,6 +9,7 @@ from playfactor.operators.scoring import Scorer
 from playfactor.plans import end_to_end, training
 from playfactor.plans.common_sql import LOG_RATINGS
 from playfactor.settings import DEFAULTS
+from playfactor.sources.models import read_meta
 from tests.helpers import assert_same_rows, read_report
 
 
@@ -37,7 +38,7 @@ def test_scores_follow_the_ratings_in_the_log(spark, request, name, settings, ou
     assert (rows.prediction[~rows.known] == -1).all()
     rated = rows.merge(data.frame(f"WITH {LOG_RATINGS} FROM ratings"))
     assert rated.prediction.corr(rated.rating) > 0.2
-    [meta] = spark.read.parquet(str(output / "model" / "model_meta.parquet")).collect()
+    meta = read_meta(spark, str(output / "model"))
     assert meta.mean_rating == read_report(output / "rating_stats")[0]["mean_rating"]
 
 
@@ -101,3 +102,10 @@ def test_printed_settings_hide_the_connection():
     # The address and password are made up for the test.
     database = {"url": "jdbc:example://host?secret", "properties": {"password": "secret"}}
     assert "secret" not in repr(DEFAULTS.changed(database=database))
+
+
+def test_command_line_hands_the_database_jar_to_its_session(spark, odd, output, monkeypatch):
+    opened = {}
+    monkeypatch.setattr(cli, "open_session", lambda name, conf: opened.update(conf) or spark)
+    cli.main(f"init_model --data {odd.path} --output {output} --set database.jar=x.jar".split())
+    assert opened == {"spark.jars": "x.jar", "spark.driver.extraClassPath": "x.jar"}
