@@ -18,11 +18,11 @@ from playfactor.runtime import checkpoint, lookup
 
 @dataclass(frozen=True)
 class Kind:
-    """The matches of ``pattern`` whose ``value``, group 1 at their end, has the given form."""
+    """Candidates are the group that ends each match of ``pattern``, if it has the ``form``."""
 
     name: str
     pattern: str
-    value: str = ""
+    form: str = ""
     is_strong: bool = False
     is_secret: bool = True
 
@@ -58,10 +58,10 @@ _SCOPE_BORDER = Kind("border", r"(\n)(?=[ \t\r]*[\n\[])")
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash`` and its ``findings``.
 
-    A finding has a ``kind``, the ``start`` and exclusive ``end`` of its match in code points, the
-    ``value_start``, and the start of its ``partner``: the nearest complement at most ``reach`` code
-    points away, and of two the earlier. Each pattern matches leftmost without overlapping itself.
-    Findings are ordered by start, then as in ``KINDS``. They hold no secret text.
+    A finding is a value without the keyword that announces it. It has a ``kind``, a ``start`` and
+    an exclusive ``end`` in code points, and the start of its ``partner``: the nearest complement at
+    most ``reach`` code points away, and of two the earlier. Each pattern matches leftmost without
+    overlapping itself. Findings are ordered by start, then as in ``KINDS``, and hold no text.
 
     Null counts as empty. Rows are scanned one by one, whether their ids repeat or are null. Other
     columns are ignored.
@@ -77,7 +77,7 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
         is_strong = F.col("kind").isin([kind.name for kind in KINDS if kind.is_strong])
         linked = candidates.join(_partners(candidates, reach), ["row", "number"], "left")
         precedence = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
-        finding = F.struct("kind", "start", "end", "value_start", "partner").alias("finding")
+        finding = F.struct("kind", "start", "end", "partner").alias("finding")
         in_order = F.sort_array(F.collect_list(F.struct("start", precedence, finding))).finding
         findings = linked.where(is_strong | F.isnotnull("partner")).groupBy("row")
         findings = findings.agg(in_order.alias("findings"))
@@ -95,7 +95,7 @@ def redact_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 2
     keys = origin_keys()
     findings = find_credentials(docs, reach).select(*keys, F.inline("findings"))
     secrets = findings.where(F.col("kind").isin([kind.name for kind in KINDS if kind.is_secret]))
-    values = secrets.select(*keys, F.col("value_start").alias("start"), "end").distinct()
+    values = secrets.select(*keys, "start", "end").distinct()
     values = lookup(merge_spans(values, *keys).groupBy(*keys).agg(listed_spans()))
 
     def masked(characters: Column) -> Column:
@@ -129,14 +129,12 @@ def _matches(text: Column, number: int, kinds: list[Kind]) -> Column:
     pattern = kinds[0].pattern
 
     def described(match: Column, value: Column, before: Column) -> Column:
+        fitting = (F.when(value.rlike(kind.form), kind.name) for kind in kinds)
         return F.struct(
             F.lit(number).alias("pattern"),
-            F.coalesce(
-                *(F.when(value.rlike(kind.value), kind.name) for kind in kinds)
-            ).alias("kind"),
+            F.coalesce(*fitting).alias("kind"),
             (F.length(before) + F.length(match)).alias("step"),
-            F.length(match).alias("length"),
-            F.length(value).alias("value_length"),
+            F.length(value).alias("length"),
         )
 
     def listed(matches: Column) -> Column:
@@ -154,9 +152,7 @@ def _placed(matches: DataFrame) -> DataFrame:
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum("step").over(so_far.partitionBy("row", "pattern").orderBy("number")).cast("int")
     placed = matches.where(F.isnotnull("number")).repartition("row").withColumn("end", end)
-    placed = placed.selectExpr(
-        "row", "number", "kind", "end - length AS start", "end", "end - value_length AS value_start"
-    )
+    placed = placed.selectExpr("row", "number", "kind", "end - length AS start", "end")
     is_border = F.col("kind") == _SCOPE_BORDER.name
     scope = F.count_if(is_border).over(so_far.partitionBy("row").orderBy("start"))
     return placed.withColumn("scope", scope).where(~is_border)
@@ -175,6 +171,5 @@ def _partners(candidates: DataFrame, reach: int) -> DataFrame:
     distance = F.expr("greatest(a.start - b.end, b.start - a.end, 0)")
     met = in_cells(reach).alias("a").join(in_cells(0).alias("b"), ["row", "scope", "cell"])
     met = met.where(F.concat_ws(" ", "a.kind", "b.kind").isin(names) & (distance <= reach))
-    return met.groupBy("row", "a.number").agg(
-        F.min(F.struct(distance, "b.start")).start.alias("partner")
-    )
+    nearest = F.min(F.struct(distance, "b.start"))
+    return met.groupBy("row", "a.number").agg(nearest.start.alias("partner"))

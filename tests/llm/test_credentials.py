@@ -16,7 +16,7 @@ _ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-
 
 def strong_findings(text):
     text = text or ""
-    found = [("assign", *m.span()) for m in re.finditer(_ASSIGN, text) if len(m[2]) >= 12]
+    found = [("assign", *m.span(2)) for m in re.finditer(_ASSIGN, text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda finding: finding[1])
@@ -37,7 +37,7 @@ def test_strong_findings_in_odd_and_long_texts(documents, tight_limits):
         *ODD_TEXTS,
         f'😀é API_KEY" : "{HEX}" 😀 {ACCESS}{ACCESS} {ACCESS[:17]} {HEX[1:]}',
         f"token=secret = {KEY} ſecret={KEY} toKen={KEY} passwd:elevenchars\n",
-        f"{HEX}\n\n{HEX}",
+        f"{HEX}\n\n{HEX} secret={ACCESS}",
         f"{prose(0, 50_000)} " + f"é user=ann token={HEX} " * 5000,
     ]
     for row in find_credentials(documents(texts)).collect():
@@ -49,15 +49,15 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(documents):
     cases = {
         f"password=hunter2 {KEY}": [],
         f"user=ann https://db.example.com {KEY[:31]}": [],
-        "user=ann\npassword=hunter2": [("account", 9), ("short_secret", 0)],
+        "user=ann\npassword=hunter2": [("account", 18), ("short_secret", 5)],
         "user=ann\n \npassword=hunter2": [],
         "user=ann\n[other]\npassword=hunter2": [],
         "user=ann password=abc": [],
         f"{ACCESS}{' ' * 200}{KEY}": [("access", 220), ("bare_key", 0)],
         f"{ACCESS}{' ' * 201}{KEY}": [("access", None)],
-        "mysql://ann:pw@db.example.com": [("endpoint", 5), ("url_password", 0)],
-        "host=a.b password=hunter2 host=c.d": [
-            ("endpoint", 9), ("short_secret", 0), ("endpoint", 9)
+        "mysql://ann:pw@db.example.com": [("endpoint", 12), ("url_password", 8)],
+        "host=a.b password=hunter2     host=c.d": [
+            ("endpoint", 18), ("short_secret", 5), ("endpoint", 18)
         ],
     }
     found = find_credentials(documents(list(cases))).orderBy("doc_id").collect()
