@@ -10,6 +10,7 @@ from playfactor.operators.game_tiles import (
     SHARD,
     TILE,
     Tile,
+    heavy_users,
     lay_tiles,
     number_games,
     product,
@@ -167,10 +168,18 @@ def _votes(baskets: pa.Table, summed: pa.Table | None) -> pa.Table:
     tile, found = Tile(baskets, _USERS_PER_NEIGHBOR), []
     for own, other, cosines in tile.directions(_cosines(tile, summed)):
         asked, rated = own.where(own.column("asks")), other.where(~other.column("asks"))
-        ratings = rated.column("rating")
         n, weight, weighted = totals = np.zeros((3, asked.rows.num_rows))
+        cosines = np.maximum(cosines, 0)
+        for users in heavy_users(asked, rated):
+            rows, has_rated = asked.is_of(users), rated.dense(users).T
+            cells = asked.slots[rows], users.searchsorted(asked.column("user")[rows])
+            n[rows] = (np.sign(cosines) @ has_rated)[cells]
+            weight[rows] = (cosines @ has_rated)[cells]
+            weighted[rows] = (cosines @ rated.dense(users, "rating").T)[cells]
+            rated = rated.where(~rated.is_of(users))
+        ratings = rated.column("rating")
         for a, b in same_user(asked, rated):
-            cosine = np.maximum(cosines[asked.slots[a], rated.slots[b]], 0)
+            cosine = cosines[asked.slots[a], rated.slots[b]]
             for total, terms in zip(totals, (np.sign(cosine), cosine, cosine * ratings[b])):
                 np.add.at(total, a, terms)
         pair = {index: asked.rows[index] for index in INDICES}

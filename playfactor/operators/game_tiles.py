@@ -29,6 +29,8 @@ SHARD = [*TILE, "shard"]
 _TILE_OF_BLOCKS = ("least(block, other) AS low", "greatest(block, other) AS high")
 # A row has at most one block of partners, so this many rows give a bounded number of products.
 _ROWS_AT_ONCE = 2048
+# A matrix product handles about so many cells in the time that one listed pair takes.
+_DENSE_GAIN = 50
 
 
 class Tiling(NamedTuple):
@@ -116,6 +118,17 @@ class Half(NamedTuple):
         values[self.slots] = self.column(name)
         return values
 
+    def is_of(self, users: np.ndarray) -> np.ndarray:
+        """Whether each row belongs to one of the users."""
+        return np.isin(self.column("user"), users)
+
+    def dense(self, users: np.ndarray, name: str | None = None) -> np.ndarray:
+        """For some sorted users and all games, a column's value, or 1; 0 where there is no row."""
+        own = self.where(self.is_of(users))
+        matrix = np.zeros((len(users), len(self.game_ids)))
+        matrix[users.searchsorted(own.column("user")), own.slots] = own.column(name) if name else 1
+        return matrix
+
     def where(self, mask: np.ndarray) -> "Half":
         """Some of the rows, in the same slots."""
         return Half(self.rows.filter(mask), self.game_ids, self.slots[mask])
@@ -151,8 +164,21 @@ def same_user(left: Half, right: Half) -> Iterator[tuple[np.ndarray, np.ndarray]
 def product(left: Half, right: Half, weight: str | None = None) -> np.ndarray:
     """For each left and right game, the sum over common users of the weights' product, or of 1."""
     matrix = np.zeros((len(left.game_ids), len(right.game_ids)))
+    for users in heavy_users(left, right):
+        matrix += left.dense(users, weight).T @ right.dense(users, weight)
+        right = right.where(~right.is_of(users))
     weights = (left.column(weight), right.column(weight)) if weight else None
     for a, b in same_user(left, right):
         cells = left.slots[a] * matrix.shape[1] + right.slots[b]
         np.add.at(matrix.ravel(), cells, weights[0][a] * weights[1][b] if weights else 1.0)
     return matrix
+
+
+def heavy_users(left: Half, right: Half) -> list[np.ndarray]:
+    """In bounded groups, the users for whom a matrix product is cheaper than listing pairs."""
+    (ours, n_left), (theirs, n_right) = (
+        np.unique(half.column("user"), return_counts=True) for half in (left, right)
+    )
+    users, a, b = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
+    users = users[n_left[a] * n_right[b] * _DENSE_GAIN > len(left.game_ids) * len(right.game_ids)]
+    return [users[span] for span in spans(len(users), _ROWS_AT_ONCE)]
