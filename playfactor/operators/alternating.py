@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 _SWEEPS_PER_CHECKPOINT = 3
 _STARTING_STD = 0.3
 _HISTORY_MOMENTUM = 0.8
-_NO_TOTAL = np.zeros(1)
+_NO_TOTAL = np.zeros(0)
 
 
 def fit_biases(ratings: DataFrame, sweeps: int, penalty: float) -> DataFrame:
@@ -120,7 +120,7 @@ def _run(blocks: RatingBlocks, answers: DataFrame, steps: Sequence[Objective]) -
 
 def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[Stored, float]:
     """Sweep until the penalised train loss settles. A game's row has ``width`` numbers."""
-    settings = objective.settings
+    settings, must_settle = objective.settings, objective.settings.tolerance is not None
     members, train, mean_rating = _centred(ratings)
     factors = normal_vector(settings.seed, settings.latent_factors, _STARTING_STD, GAME.index)
     zeros = F.array_repeat(F.lit(0.0), width - settings.latent_factors)
@@ -133,11 +133,12 @@ def _converge(ratings: DataFrame, objective: "_Ratings", width: int) -> tuple[St
             stored = store(answers, loss=blocks.game_total())
             answers, loss = stored.rows, stored.measures["loss"] or 0.0
             logger.info("sweep %d: penalised loss %.6g", done + sweeps, loss)
-            if abs(before - loss) <= sweeps * settings.tolerance * loss:
+            if must_settle and abs(before - loss) <= sweeps * settings.tolerance * loss:
                 break
             before = loss
         else:
-            raise ArithmeticError("the loss has not settled; raise max_sweeps or tolerance")
+            if must_settle:
+                raise ArithmeticError("the loss has not settled; raise max_sweeps or tolerance")
         solved = _or_zeros(members, _solution(blocks, answers, objective), width)
     return store(solved), mean_rating
 

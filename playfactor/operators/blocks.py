@@ -43,10 +43,10 @@ _CELL = "block int, wide_only boolean, games array<bigint>, ratings binary"
 
 # Small inputs get up to this many blocks before any block is filled to its limit.
 _EARLY_BLOCKS = 8
-# Each block sends its share of the total to each bucket of games, so buckets are limited.
+# A block that has a share of a total sends it to each bucket of games, so buckets are limited.
 _MAX_BUCKETS = 4096
 
-# One row for each user or game, and those rows' share of a total over their whole side.
+# One row for each user or game, and their share of a total over their side; empty without one.
 RowsAndShare = tuple[np.ndarray, np.ndarray]
 
 
@@ -237,13 +237,11 @@ def _users(block: Block, objective: Objective) -> pa.Table:
 
 def _game_sums(block: Block, objective: Objective, n_buckets: int) -> pa.Table:
     sums, share = objective.game_sums(block, _solve_users(block, objective))
-    shares = to_blobs(np.tile(share, (n_buckets, 1)))
-    return pa.concat_tables(
-        [
-            _addressed(_GAME, block.game_keys, block.number, sums=to_blobs(sums)),
-            _addressed(_TOTAL, np.arange(n_buckets), block.number, sums=shares),
-        ]
-    )
+    sent = [_addressed(_GAME, block.game_keys, block.number, sums=to_blobs(sums))]
+    if len(share):
+        shares = to_blobs(np.tile(share, (n_buckets, 1)))
+        sent.append(_addressed(_TOTAL, np.arange(n_buckets), block.number, sums=shares))
+    return pa.concat_tables(sent)
 
 
 def _answer(received: pa.Table, solve: Callable) -> pa.Table:
@@ -262,6 +260,9 @@ def _answer(received: pa.Table, solve: Callable) -> pa.Table:
         address = {name: to[name] for name in ("kind", "key", "block")}
         return pa.table({**address, "is_first": is_first, "values": to_lists(values)})
 
+    if len(share) and not shares.num_rows:
+        # No block needs this total, so a single copy goes out, to be measured.
+        shares = _addressed(_TOTAL, keys[:1], sent["block"][0].as_py())
     return pa.concat_tables(
         [
             reply(sent, is_first, values[np.cumsum(is_first) - 1]),

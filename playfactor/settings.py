@@ -164,7 +164,7 @@ class LeastSquares:
 
     The factors of a user or game with n ratings are penalised by ``factor_penalty + n *
     penalty_per_rating``. Fitting ends once a sweep moves the loss by less than ``tolerance`` of it,
-    and fails if that takes more than ``max_sweeps``.
+    and fails if that takes more than ``max_sweeps``. Without a tolerance, exactly so many are run.
     """
 
     latent_factors: int = 12
@@ -173,7 +173,7 @@ class LeastSquares:
     bias_penalty: float = 3.0
     history_penalty: float = 100.0
     max_sweeps: int = 40
-    tolerance: float = 0.005
+    tolerance: float | None = 0.005
     bias_sweeps: int = 10
     seed: int = 42
 
