@@ -176,8 +176,10 @@ def _row_bytes(schema: StructType) -> Column:
         if isinstance(column.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
-            sizes.append(f"16 + 8L * greatest(size(`{column.name}`), 0)")
-            if isinstance(column.dataType.elementType, StringType):
+            element = column.dataType.elementType
+            width = 8 * (len(element) + 2) if isinstance(element, StructType) else 8
+            sizes.append(f"16 + {width}L * greatest(size(`{column.name}`), 0)")
+            if isinstance(element, StringType):
                 sizes.append(f"octet_length(concat_ws('', `{column.name}`))")
     return F.expr(" + ".join(sizes))
 

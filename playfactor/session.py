@@ -50,9 +50,13 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     context = spark.sparkContext
     # A cluster may not have its executors yet, so it gets no less than Spark's own default.
     least = 1 if is_single_process(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    conf = shuffle_conf(max(context.defaultParallelism, least), input_bytes)
-    if all(spark.conf.get(key, None) is None for key in conf):
-        set_if_unset(spark, conf)
+    if not has_sized_shuffles(spark):
+        set_if_unset(spark, shuffle_conf(max(context.defaultParallelism, least), input_bytes))
+
+
+def has_sized_shuffles(spark: SparkSession) -> bool:
+    """Whether anyone has chosen a number of shuffle partitions for the session."""
+    return any(spark.conf.get(key, None) is not None for key in shuffle_conf(1, 0))
 
 
 def is_single_process(spark: SparkSession) -> bool:

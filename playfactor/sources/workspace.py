@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playfactor.operators.model import FactorModel
 from playfactor.operators.scoring import Scorer
 from playfactor.runtime import new_folder
-from playfactor.session import SPLIT_HOT_JOINS, set_if_unset
+from playfactor.session import SPLIT_HOT_JOINS, has_sized_shuffles, set_if_unset, size_shuffles
 from playfactor.settings import DEFAULTS, Settings
 from playfactor.sides import Side
 from playfactor.sources import files, schemas
@@ -23,6 +23,8 @@ class Workspace:
         self.spark, self.data_dir, self.settings = spark, str(data_dir).rstrip("/"), settings
         self.model_folder = settings.locations.model or self.data_dir
         self.output = (settings.locations.output or new_folder(spark)).rstrip("/")
+        if not has_sized_shuffles(spark):
+            size_shuffles(spark, self.largest_input())
 
     def location(self, table: str) -> str:
         """Where an input table is."""
