@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playfactor.llm.batches import TEXT_BATCHES
 from playfactor.runtime import new_folder
-from playfactor.session import SPLIT_HOT_JOINS, set_if_unset, unless_set
+from playfactor.session import SPLIT_HOT_JOINS, set_if_unset
 
 # Once a step is stored, nothing reads its shuffle files again.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -33,7 +33,10 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read from Parquet."""
-        path = self.path()
-        with unless_set(self._spark, _DROP_SHUFFLES):
+        path, borrowed = self.path(), set_if_unset(self._spark, _DROP_SHUFFLES)
+        try:
             rows.write.parquet(path)
+        finally:
+            for key in borrowed:
+                self._spark.conf.unset(key)
         return self._spark.read.schema(rows.schema).parquet(path)
