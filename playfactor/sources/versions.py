@@ -19,7 +19,7 @@ from playfactor.sources import files
 
 _MARKER = "_COMMITTED"
 
-# For each bucket of a table, the folders that hold its rows, oldest first.
+# The folders that hold a table, oldest first: by bucket, or without keys by how often merged.
 _Layers = dict[int, list[str]]
 
 
@@ -75,10 +75,13 @@ class NumberedFolders:
 class VersionedTable:
     """A Parquet table that takes numbered batches of rows, each at most once.
 
-    Without ``keys``, rows are appended. With them, a row replaces earlier rows of its key, and rows
-    lie sorted in hash buckets of the first key. A version stores only its own rows. A bucket that
-    more than ``compact_after`` versions have touched gets a snapshot, which spares readers those.
-    So a batch costs the buckets it touches. Nothing is deleted, and earlier versions stay readable.
+    With ``keys``, a row replaces earlier rows of its key, and rows lie sorted in hash buckets of
+    the first key. A version stores only its own rows. A bucket that more than ``compact_after``
+    versions have touched gets a snapshot, which spares readers those. So a batch costs the buckets
+    it touches.
+
+    Without keys, rows are appended. Every ``compact_after`` versions are copied into a snapshot,
+    and so are as many snapshots of one size. Nothing is deleted, so earlier versions stay readable.
     """
 
     def __init__(
@@ -109,11 +112,9 @@ class VersionedTable:
             return
         stamped, path = rows.withColumn("version", F.lit(version)), self.changes.path(version)
         typed = stamped.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        if self.keys:
-            index = {"buckets": self.buckets, "layers": [*self._add_layer(typed, version).items()]}
-            files.write_note(self.spark, f"{path}/_index.json", json.dumps(index))
-        else:
-            files.write_table(typed, path)
+        layers = self._add_layer(typed, version) if self.keys else self._append(typed, version)
+        index = {"buckets": self.buckets, "layers": [*layers.items()]}
+        files.write_note(self.spark, f"{path}/_index.json", json.dumps(index))
         self.changes.commit(version)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -126,8 +127,6 @@ class VersionedTable:
 
     def read_versioned(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """As :meth:`read`, with the ``version`` that last wrote each row."""
-        if not self.keys:
-            return self._scan([self.changes.path(v) for v in self.changes.committed(as_of)])
         layers, wanted = dict(self._index(as_of)["layers"]), None
         if layers and among is not None:
             asked = store(among.distinct(), touched=F.to_json(F.collect_set(self._bucket())))
@@ -139,8 +138,18 @@ class VersionedTable:
         """The rows that one version brought."""
         return self._scan([self.changes.path(version)]).drop("version")
 
+    def expired(self, keep_versions: int) -> list[str]:
+        """The folders that none of the last ``keep_versions`` needs, for their owner to remove."""
+        versions = self.changes.committed()
+        old, kept = versions[:-keep_versions], versions[-keep_versions:]
+        layers = (name for v in kept for _, own in self._index(v)["layers"] for name in own)
+        needed = {name.partition("/bucket=")[0] for name in layers}
+        unused = {f"{kind}/{v:08d}" for kind in ("changes", "snapshots") for v in old} - needed
+        paths = (f"{self.folder}/{name}" for name in sorted(unused))
+        return [path for path in paths if files.exists(self.spark, path)]
+
     def _index(self, as_of: int | None) -> dict:
-        if not (self.keys and (versions := self.changes.committed(as_of))):
+        if not (versions := self.changes.committed(as_of)):
             return {"buckets": None, "layers": []}
         note = f"{self.changes.path(versions[-1])}/_index.json"
         return json.loads(files.read_note(self.spark, note))
@@ -157,6 +166,16 @@ class VersionedTable:
             layers |= self._write_buckets(self._merged(deep), f"snapshots/{version:08d}")
         return layers
 
+    def _append(self, rows: DataFrame, version: int) -> _Layers:
+        layers, name, full = dict(self._index(None)["layers"]), f"changes/{version:08d}", {}
+        files.write_table(rows, f"{self.folder}/{name}")
+        while len(layers.get(len(full), [])) >= max(1, self.compact_after - 1):
+            full[len(full)] = layers.pop(len(full))
+        if full:
+            merged, name = self._merged(full | {len(full): [name]}), f"snapshots/{version:08d}"
+            files.write_table(merged, f"{self.folder}/{name}")
+        return layers | {len(full): [*layers.get(len(full), []), name]}
+
     def _write_buckets(self, rows: DataFrame, name: str) -> _Layers:
         placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         path = f"{self.folder}/{name}"
@@ -170,8 +189,8 @@ class VersionedTable:
             return self._scan(paths, wanted)
 
         depth = max(map(len, layers.values()), default=0)
-        if depth < 2:
-            return scan(slice(1))
+        if depth < 2 or not self.keys:
+            return scan(slice(None))
         # A bucket's first layer is usually by far the largest, so it is only filtered.
         base, later = scan(slice(1)), scan(slice(1, None))
         unchanged = base.join(later.select(self.keys), self.keys, "left_anti")

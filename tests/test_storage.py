@@ -1,6 +1,7 @@
 """Model folders, versioned tables and the rating ledger, including writes that are cut short."""
 
 from dataclasses import replace
+from shutil import rmtree
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,6 +164,21 @@ def test_versioned_table_keeps_the_latest_row_of_each_key(spark, output):
     assert all("snapshots" in path for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_readers_open_few_folders_and_need_no_expired_one(spark, output, keys):
+    table = VersionedTable(spark, str(output), "id bigint", keys, compact_after=2, buckets=1)
+    for version in range(6):
+        table.write(spark.range(version, version + 1), version)
+
+    assert len(table.expired(keep_versions=2)) >= 5
+    for folder in table.expired(keep_versions=2):
+        rmtree(folder)
+    table = VersionedTable(spark, str(output), "id bigint", keys)
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    for version in (4, 5):
+        assert sorted(tuples(table.read(as_of=version))) == [*zip(range(version + 1))]
+
+
 def test_merging_the_feed_again_needs_no_log_and_changes_nothing(spark, odd, settings, tmp_path):
     merge_feed_into_ratings(spark, odd.path, settings.changed(merging={"feed_batches": 1}))
     again = settings.changed(locations={"behavior_log": str(tmp_path / "gone")})
