@@ -7,6 +7,7 @@ Null and empty texts go in the first stage. Repeated rows stay once from the sec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playfactor.llm.columns import unused_name
 from playfactor.llm.credentials import redact_credentials
 from playfactor.llm.decontamination import drop_contaminated
 from playfactor.llm.near_duplicates import drop_near_duplicates
@@ -33,11 +34,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secret parts of credentials, and bring ``n_chars`` up to date if it is there."""
-    redacted = redact_credentials(docs)
+    """Mask the secret parts of credentials, and move ``n_chars`` by what that changes."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_credentials(docs)
+    surplus, length = unused_name(docs), F.length("text")
+    redacted = redact_credentials(docs.withColumn(surplus, F.col("n_chars") - length))
+    n_chars = F.coalesce(F.col(surplus) + length, "n_chars")
+    return redacted.withColumn("n_chars", n_chars).drop(surplus)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
