@@ -168,10 +168,10 @@ class LeastSquares:
     """
 
     latent_factors: int = 12
-    factor_penalty: float = 10.0
+    factor_penalty: float = 5.0
     penalty_per_rating: float = 0.2
     bias_penalty: float = 3.0
-    history_penalty: float = 100.0
+    history_penalty: float = 50.0
     max_sweeps: int = 40
     tolerance: float | None = 0.005
     bias_sweeps: int = 10

@@ -18,7 +18,7 @@ from playfactor.sources.models import load_model
 from playfactor.sources.workspace import Workspace
 from tests.helpers import assert_same_parameters, assert_same_rows, parameters_of, tuples
 
-BRIEF = LeastSquares(max_sweeps=2, tolerance=None)
+BRIEF = LeastSquares(factor_penalty=10, history_penalty=100, max_sweeps=2, tolerance=None)
 FITS = {
     "ratings": lambda ratings: fit_ratings(ratings, BRIEF),
     "history": lambda ratings: fit_with_history(ratings, BRIEF)[1],
