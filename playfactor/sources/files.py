@@ -99,5 +99,5 @@ def stamp(spark: SparkSession, path: str) -> str | None:
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
