@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 # Texts vary so much in length that batches for Python must be bounded by bytes, not just by rows.
 TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_SLICE_BYTES = 1 << 20
 
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
@@ -35,29 +36,26 @@ def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array | list],
-    result: str,
-    text: Column | str = "text",
-    slice_bytes: int = 1 << 20,
+    function: Callable[[pa.Array], pa.Array | list], result: str, text: Column | str = "text"
 ) -> Column:
-    """Apply a function to the UTF-8 bytes of whole texts, about ``slice_bytes`` in each call."""
+    """Apply a function to the UTF-8 bytes of whole texts, about a megabyte in each call."""
     set_if_unset(SparkSession.active(), TEXT_BATCHES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = [pa.array(function(part), arrow_type) for part in _slices(texts, slice_bytes)]
+        results = [pa.array(function(part), arrow_type) for part in _slices(texts)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
 
 
-def _slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     _, offsets = flat_bytes(texts)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + n_bytes, "right") - 1)
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, "right") - 1)
         yield texts[start:stop]
         start = stop
 

@@ -145,7 +145,7 @@ class Lattice:
                 yield -gain, ids
 
 
-def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> pa.Array:
+def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> dict[str, pa.Array]:
     """The best path of each text, and its next best as edits of that, as in ``SEGMENTED``."""
     is_empty = pc.equal(pc.binary_length(texts), 0)
     texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
@@ -176,6 +176,8 @@ def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> pa.Array:
     others = [
         list(alternatives(*text)) for text in zip(first_unit, first_unit[1:], scores.tolist())
     ]
-    ids = pa.ListArray.from_arrays(first_token[first_unit], tokens.values)
-    columns = [ids, scores * _SCORE_UNIT, pa.array(others, listed)]
-    return pa.StructArray.from_arrays(columns, ["token_ids", "score", "alternatives"])
+    return {
+        "token_ids": pa.ListArray.from_arrays(first_token[first_unit], tokens.values),
+        "score": pa.array(scores * _SCORE_UNIT),
+        "alternatives": pa.array(others, listed),
+    }

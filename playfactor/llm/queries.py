@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.llm import quality, segmentation, warc
-from playfactor.llm.columns import or_empty, utf8
+from playfactor.llm.columns import utf8
 from playfactor.llm.credentials import KINDS, find_credentials
 from playfactor.llm.decontamination import contamination
 from playfactor.llm.language import identify_languages, train_language_model
@@ -77,13 +77,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each document's four best segmentations, and whether the best decodes to its text."""
-    vocabulary = Vocabulary.load(model)
-    encoded = segmentation.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return segmentation.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return segmentation.encode(docs, Vocabulary.load(model), verify=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        *("token_ids", "score", "alternatives"),
-        (F.col("decoded") == or_empty("text")).alias("round_trip"),
+        *("token_ids", "score", "alternatives", "round_trip"),
     )
 
 

@@ -1,8 +1,11 @@
 """Texts to SentencePiece ids and back, with the n most probable segmentations of each text."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfactor.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, per_worker
@@ -10,17 +13,17 @@ from playfactor.llm.columns import with_fields
 from playfactor.llm.lattice import SEGMENTED, PieceTrie, segment
 from playfactor.llm.pieces import Vocabulary
 
-# Words repeat, so more text in one slice means less work for each.
-_SLICE_BYTES = 2 << 20
-
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, verify: bool = False
+) -> DataFrame:
     """Add the most probable ``token_ids`` of each whole text and their log probability ``score``.
 
     ``alternatives`` are the next ``n_best - 1`` segmentations in order, or all there are. Each has
     its score and the edits that make it from the best; :func:`segmentations` spells them out. Ties
     are settled by the text alone. With a byte-pair model the best path need not be the one that its
-    merges take, but every path decodes to the text.
+    merges take, but every path decodes to the text. With ``verify`` the ids are decoded again on
+    the spot, and ``round_trip`` says whether that gave the text.
 
     A null or empty text has no ids, score 0 and no alternatives. Rows are encoded one by one,
     without a shuffle. The new columns replace any of the same names.
@@ -28,8 +31,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     trie = per_worker(docs.sparkSession, PieceTrie(vocabulary))
-    found = map_texts(lambda texts: segment(texts, trie(), n_best), SEGMENTED, "text", _SLICE_BYTES)
-    return with_fields(docs, found)
+    spell = _speller(docs.sparkSession, vocabulary)
+
+    def segmented(texts: pa.Array) -> pa.Array:
+        found = segment(texts, trie(), n_best)
+        if verify:
+            found["round_trip"] = pc.equal(spell(found["token_ids"]), texts)
+        return pa.record_batch(found).to_struct_array()
+
+    columns = f"{SEGMENTED}, round_trip boolean" if verify else SEGMENTED
+    return with_fields(docs, map_texts(segmented, columns))
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
@@ -55,9 +66,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null counts as no ids, and control ids stand for nothing. An id that is null or outside the
     vocabulary, and bytes that are not UTF-8, read as U+FFFD.
     """
+    spelled = F.arrow_udf(_speller(rows.sparkSession, vocabulary), "binary")("token_ids")
+    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
+
+
+def _speller(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to their bytes, for use in tasks."""
     unknown = len(vocabulary.scores)
     spellings = pa.array([*vocabulary.spellings(), "\ufffd".encode()], pa.binary())
-    spellings = per_worker(rows.sparkSession, spellings)
+    spellings = per_worker(spark, spellings)
 
     def spell(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
@@ -66,5 +83,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
         return pa.array([text.removeprefix(b" ") for text in texts.to_pylist()], pa.binary())
 
-    spelled = F.arrow_udf(spell, "binary")("token_ids")
-    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
+    return spell
