@@ -1,20 +1,19 @@
 """Writes pages as sharded WARC files whose bytes depend on the pages alone, and reads them back.
 
-Records are compressed first and sorted by address across the cluster. Running totals of their
-sizes then tell where each file ends, whatever the partitioning. A task writes a file under a
+Pages are sorted by address across the cluster, and each range is compressed into a segment. Running
+totals of the record sizes then tell where each file ends, whatever the partitioning, and a file is
+copied together from slices of segments, so payloads are shuffled once. A task writes a file under a
 temporary name and renames it, so a retry or a second attempt puts the same bytes in the same place.
 The manifest comes last, and readers trust only the files it lists.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
-from operator import itemgetter
+from itertools import accumulate
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from playfactor.llm.columns import digest, utf8
 from playfactor.llm.scratch import Scratch
 from playfactor.llm.warc_records import info_record, page_record, read_pages
-from playfactor.runtime import lookup, small_frame, store
+from playfactor.runtime import lookup, parts, small_frame
 from playfactor.sources import files
 
 MANIFEST = "file string, n_pages bigint, n_bytes bigint, sha256 string"
@@ -70,21 +69,15 @@ def write_archive(pages: DataFrame, folder: str, archiving: Archiving = Archivin
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds an archive")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for shard, own in groupby(rows, itemgetter("shard")):
-            written = _write_file(folder, shard, map(itemgetter("record"), own), archiving.date)
-            yield pa.RecordBatch.from_pylist([written])
-
     with Scratch(spark) as scratch:
-        records = scratch.table(_records(pages, archiving))
-        shard = F.expr(f"offset DIV {archiving.file_bytes}").alias("shard")
-        places = store(_offsets(records, scratch).select("*", shard), last=F.max("shard"))
-        placed = records.select("row", "record").join(places.for_join(), "row")
-        placed = placed.repartitionById(
-            (places.measures["last"] or 0) + 1, F.col("shard").cast("int")
+        segments = files.absolute(spark, scratch.path())
+        places = scratch.table(
+            _write_segments(_records(pages, archiving), segments, archiving.date)
         )
-        manifest = scratch.table(placed.sortWithinPartitions("offset").mapInArrow(write, MANIFEST))
+        written = _slices(places, archiving.file_bytes).groupBy("shard").applyInArrow(
+            lambda slices: _write_file(slices, segments, folder, archiving.date), MANIFEST
+        )
+        manifest = scratch.table(written)
         pending = f"{folder}/_pending/manifest-{uuid.uuid4().hex}"
         manifest.coalesce(1).sortWithinPartitions("file").write.json(pending)
     files.rename(spark, pending, f"{folder}/manifest")
@@ -130,13 +123,7 @@ def with_responses(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _records(pages: DataFrame, archiving: Archiving) -> DataFrame:
-    """Each page's compressed ``record`` and its ``size``, with a ``row`` number and sort key."""
-
-    def compress(batch: pa.Array) -> pa.Array:
-        return pa.array(
-            [page_record(page, archiving.date) for page in batch.to_pylist()], pa.binary()
-        )
-
+    """What each page's record is made from. A revisit has an ``original`` in place of a payload."""
     pages = pages.select(
         "page_id", "url", utf8("html").alias("payload"), digest("html").alias("sum")
     )
@@ -145,39 +132,49 @@ def _records(pages: DataFrame, archiving: Archiving) -> DataFrame:
     last = F.max(F.struct("page_id", "key", "url")).alias("last")
     copied = large.agg(last, F.count("*").alias("n")).where("n > 1")
     originals = copied.selectExpr("sum", "last.key AS last_key", "last.url AS last_url")
-    pages = pages.join(lookup(originals), "sum", "left")
-    original = F.expr(
-        "IF(last_key != key, struct(last_key AS key, last_url AS url), NULL) original"
-    )
-    record = F.arrow_udf(compress, "binary")(F.struct(*_ORDER, "payload", original))
-    records = pages.select(*_ORDER, record.alias("record"))
-    return records.withColumns({"row": F.monotonically_increasing_id(), "size": F.length("record")})
-
-
-def _offsets(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """``row, offset``: where each distinct record would start if all were in one sorted file."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            ends = total + np.cumsum(batch["size"].to_numpy(), dtype=np.int64)
-            yield batch.append_column("end", pa.array(ends))
-            total = ends[-1]
-
-    distinct = records.groupBy(*_ORDER, "size").agg(F.min("row").alias("row"))
-    ordered = distinct.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    summed = ordered.select("row", "size").mapInArrow(add_up, "row bigint, size int, end bigint")
-    summed = scratch.table(summed.withColumn("range", F.spark_partition_id()))
-    totals = sorted(summed.groupBy("range").agg(F.max("end").alias("total")).collect())
-    before = zip(
-        (row.range for row in totals), accumulate((row.total for row in totals), initial=0)
-    )
-    before = small_frame(records.sparkSession, list(before), "range int, before bigint")
-    return summed.join(F.broadcast(before), "range").selectExpr(
-        "row", "before + end - size AS offset"
+    return pages.join(lookup(originals), "sum", "left").selectExpr(
+        *_ORDER,
+        "length(payload) AS n_bytes",
+        "unhex(sha1(payload)) AS sha1",
+        "IF(last_key != key, struct(last_key AS key, last_url AS url), NULL) AS original",
+        "IF(last_key != key, X'', payload) AS payload",
     )
 
 
+def _write_segments(records: DataFrame, folder: str, date: str) -> DataFrame:
+    """Compress each sorted range into a file with a new name; returns where each record lies."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), segment, key = _locate(folder), uuid.uuid4().hex, None
+        system.create_dir(root)
+        with system.open_output_stream(f"{root}/{segment}", buffer_size=_BATCH_BYTES) as file:
+            for batch in batches:
+                places = []
+                for page in batch.to_pylist():
+                    if page["key"] != key:
+                        key, start = page["key"], file.tell()
+                        end = start + file.write(page_record(page, date))
+                        places.append({"segment": segment, "key": key, "start": start, "end": end})
+                if places:
+                    yield pa.RecordBatch.from_pylist(places)
+
+    ordered = records.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    places = ordered.mapInArrow(write, "segment string, key binary, start bigint, end bigint")
+    return places.withColumn("range", F.spark_partition_id())
+
+
+def _slices(places: DataFrame, file_bytes: int) -> DataFrame:
+    """The part of each segment that goes into each ``shard``, with a task for every shard."""
+    sizes = dict(sorted(places.groupBy("range").agg(F.max("end")).collect()))
+    before = list(zip(sizes, accumulate(sizes.values(), initial=0)))
+    before = small_frame(places.sparkSession, before, "range int, before bigint")
+    shard = F.expr(f"int((before + start) DIV {file_bytes}) AS shard")
+    totals = ("min(start) start", "max(end) end", "min_by(key, start) key", "count(*) n_pages")
+    slices = places.join(F.broadcast(before), "range").groupBy(shard, "range", "segment")
+    n_shards = parts(sum(sizes.values()), file_bytes)
+    return slices.agg(*map(F.expr, totals)).repartitionById(n_shards, "shard")
+
+
 class _Checksummed:
     """A stream that hashes the bytes that pass through it."""
 
@@ -193,20 +190,28 @@ class _Checksummed:
         self._stream.write(data)
 
 
-def _write_file(folder: str, shard: int, records: Iterable[bytes], date: str) -> dict:
+def _write_file(slices: pa.Table, segments: str, folder: str, date: str) -> pa.Table:
     """Write and rename one file, and return its row of the manifest."""
-    (system, root), name = _locate(folder), f"pages-{shard:08d}.warc.gz"
+    slices = slices.sort_by("range").to_pylist()
+    (system, root), name = _locate(folder), f"pages-{slices[0]['shard']:08d}.warc.gz"
     pending = f"{root}/_pending/{name}-{uuid.uuid4().hex}"
     system.create_dir(f"{root}/_pending")
-    with system.open_output_stream(pending, compression=None, buffer_size=1 << 20) as file:
+    with system.open_output_stream(pending, compression=None) as file:
         stream = _Checksummed(file)
-        for n_pages, record in enumerate(records, 1):
-            stream.write(info_record(name, record, date) + record if n_pages == 1 else record)
-        n_bytes = file.tell()
+        stream.write(info_record(name, slices[0]["key"], date))
+        for data in _bytes_of(slices, segments):
+            stream.write(data)
+        sizes = {"n_pages": sum(part["n_pages"] for part in slices), "n_bytes": file.tell()}
     system.move(pending, f"{root}/{name}")
-    return {
-        "file": name, "n_pages": n_pages, "n_bytes": n_bytes, "sha256": stream.sha256.hexdigest()
-    }
+    return pa.Table.from_pylist([{"file": name, **sizes, "sha256": stream.sha256.hexdigest()}])
+
+
+def _bytes_of(slices: list[dict], segments: str) -> Iterator[bytes]:
+    system, root = _locate(segments)
+    for part in slices:
+        with system.open_input_file(f"{root}/{part['segment']}") as file:
+            for start in range(part["start"], part["end"], _BATCH_BYTES):
+                yield file.read_at(min(_BATCH_BYTES, part["end"] - start), start)
 
 
 def _read_file(folder: str, listed: dict) -> Iterator[dict]:

@@ -16,14 +16,14 @@ _NO_ADDRESS = "about:blank"
 
 
 def page_record(page: dict, date: str) -> bytes:
-    """A response for ``page_id, url, key, payload``, or a revisit if it has an ``original``."""
-    payload, original = page["payload"], page["original"]
+    """The response that holds a page, or a revisit if the page has an ``original``."""
+    original = page["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page["key"]),
         "WARC-Date": date,
         "WARC-Target-URI": _address(page["url"]),
-        "WARC-Payload-Digest": _digest(payload),
+        "WARC-Payload-Digest": _labelled(page["sha1"]),
         "Page-ID": page["page_id"],
         "Content-Type": "application/http;msgtype=response",
     }
@@ -32,15 +32,15 @@ def page_record(page: dict, date: str) -> bytes:
         fields["WARC-Refers-To"] = _record_id(original["key"])
         fields["WARC-Refers-To-Target-URI"] = _address(original["url"])
         fields["WARC-Refers-To-Date"] = date
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    return _record(fields, _head(b"HTTP/1.1 200 OK", http) + (b"" if original else payload))
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["n_bytes"]}
+    return _record(fields, _head(b"HTTP/1.1 200 OK", http) + page["payload"])
 
 
-def info_record(file_name: str, first_record: bytes, date: str) -> bytes:
+def info_record(file_name: str, first_key: bytes, date: str) -> bytes:
     """The record that opens a file."""
     fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": _record_id(hashlib.sha256(file_name.encode() + first_record).digest()),
+        "WARC-Record-ID": _record_id(file_name.encode() + first_key),
         "WARC-Date": date,
         "WARC-Filename": file_name,
         "Content-Type": "application/warc-fields",
@@ -83,7 +83,11 @@ def _head(first_line: bytes, fields: dict) -> bytes:
 
 
 def _digest(data: bytes) -> str:
-    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    return _labelled(hashlib.sha1(data).digest())
+
+
+def _labelled(sha1: bytes) -> str:
+    return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
 def _record_id(key: bytes) -> str:
