@@ -74,18 +74,23 @@ class MinHash:
         words = text.lower().split()
         return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
 
+    def hashes(self, text: bytes) -> np.ndarray:
+        """A text's set as distinct 64-bit numbers."""
+        words = text.lower().split()
+        if not words:
+            return np.empty(0, np.int64)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        shingles = np.sort(np.correlate(hashes, self._multipliers[0][: len(words)]))
+        return shingles[np.append(True, shingles[1:] != shingles[:-1])].view(np.int64)
+
     def sign(self, text: bytes) -> tuple[int, bytes | None]:
         """The size of a text's set and, unless that is empty, its signature of 16-bit values.
 
         So few bits add some chance matches, which can only save a pair from being pruned.
         """
-        words = text.lower().split()
-        if not words:
+        shingles, by_value = self.hashes(text), self._multipliers[1]
+        if not len(shingles):
             return 0, None
-        by_word, by_value = self._multipliers
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        shingles = np.sort(np.correlate(hashes, by_word[: len(words)]))
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
         odd = (shingles >> 32).astype(np.uint32) | 1
         minima = [
             np.multiply.outer(odd[start : start + _SHINGLES_AT_ONCE], by_value).min(axis=0)

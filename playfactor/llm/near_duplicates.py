@@ -5,10 +5,12 @@ bucket is a candidate, but only connectivity matters, so the pairs are never lis
 
 1. Each member is tested against the bucket's most central member, its pivot. That takes linear
    work and connects nearly all of a group of near copies, however large.
-2. Members still apart are tested against the rest of their bucket in tiles of bounded size, which
+2. Where a bucket still spans several groups, a text with too many shingles that no other group has
+   can gain no link, and leaves. That empties the buckets which only common boilerplate fills.
+3. Members still apart are tested against the rest of their bucket in tiles of bounded size, which
    skip the pairs that are connected already and return only links that join two groups.
 
-In both steps a pair is pruned on batches of its signatures, and survivors are compared exactly.
+A pair is always pruned on batches of its signatures first, and survivors are compared exactly.
 """
 
 from collections.abc import Iterator
@@ -56,8 +58,9 @@ def near_duplicate_groups(
         members = scratch.table(_with_pivots(members, candidates))
 
         groups = components(_pivot_links(members, candidates, minhash), scratch)
-        tiles = _tiles(scratch.table(_with_groups(members, groups)), candidates, block_rows)
-        further = scratch.table(_tile_links(tiles, minhash))
+        members = _in_open_buckets(scratch.table(_with_groups(members, groups)))
+        members = _linkable(members, candidates, minhash, scratch)
+        further = scratch.table(_tile_links(_tiles(members, candidates, block_rows), minhash))
         if not further.isEmpty():
             groups = components(further.union(groups), scratch)
 
@@ -166,6 +169,30 @@ def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.withColumn("apart", apart).drop("pivot", "of_pivot")
 
 
+def _in_open_buckets(members: DataFrame, *measures: Column) -> DataFrame:
+    """The members of the buckets that span several components, with aggregates of their bucket."""
+    is_open = (F.min("component") < F.max("component")).alias("is_open")
+    buckets = members.groupBy("bucket").agg(is_open, *measures).where("is_open").drop("is_open")
+    return members.join(lookup(buckets), "bucket")
+
+
+def _linkable(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, scratch: Scratch
+) -> DataFrame:
+    """The members of whose shingles enough occur in other components to allow a link there."""
+    hashes = map_texts(lambda texts: [*map(minhash.hashes, texts.to_pylist())], "array<bigint>")
+    texts = candidates.join(lookup(members.select("node", "component").distinct()), "node")
+    listed = texts.select("node", "component", "n_shingles", hashes.alias("shingle"))
+    shingles = scratch.table(listed.withColumn("shingle", F.explode("shingle")))
+    spread = shingles.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("is_shared")
+    )
+    own = shingles.join(lookup(spread.where("is_shared")), "shingle", "left_anti")
+    counted = own.groupBy("node", "n_shingles").count()
+    hopeless = counted.where(100 * F.col("count") > (100 - minhash.percent) * F.col("n_shingles"))
+    return members.join(lookup(hopeless.select("node")), "node", "left_anti")
+
+
 def _tiles(members: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
     """Members of buckets that span several components, copied to each tile of their block.
 
@@ -178,12 +205,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_rows: int) -> DataFr
         return F.ceil(F.sum(F.least(weight / block_rows, F.lit(1)) * chosen.cast("int")))
 
     apart, n_apart, n_joined = F.col("apart"), F.col("n_apart"), F.col("n_joined")
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("is_open"),
-        n_blocks(apart).alias("n_apart"),
-        n_blocks(~apart).alias("n_joined"),
-    )
-    members = members.join(lookup(buckets.where("is_open")), "bucket").drop("n_shingles")
+    counts = n_blocks(apart).alias("n_apart"), n_blocks(~apart).alias("n_joined")
+    members = _in_open_buckets(members, *counts).drop("n_shingles")
     draw = F.xxhash64("node")
     block = F.when(apart, F.pmod(draw, n_apart)).otherwise(n_apart + F.pmod(draw, n_joined))
     partners = F.sequence(F.lit(0), F.when(apart, n_apart + n_joined).otherwise(n_apart) - 1)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from playfactor.llm import queries
+from playfactor.llm import near_duplicates, queries
 from playfactor.llm.components import components
 from playfactor.llm.minhash import MinHash
 from playfactor.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -48,6 +48,19 @@ def test_links_that_avoid_the_pivot_are_found_in_tiles(documents):
     assert_same_rows(found, plain.near_duplicates(list(enumerate(texts))))
 
 
+def test_texts_that_share_only_boilerplate_never_reach_a_tile(documents, monkeypatch):
+    link, n_rows = near_duplicates._tile_links, []
+
+    def counting(tiles, minhash):
+        n_rows.append(tiles.count())
+        return link(tiles, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    texts = [f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 2000)]
+    assert near_duplicate_groups(documents(texts)).where("kept").count() == len(texts)
+    assert n_rows == [0]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents, with_clashes):
     a, b, c = (prose(seed, 80) for seed in range(3))
     rows = [(5, a), (5, a), (6, edited(a, 0, 1)), (None, a), (6, b), (None, c), (7, ""), (8, None)]
