@@ -64,7 +64,7 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     overlapping itself. Findings are ordered by start, then as in ``KINDS``, and hold no text.
 
     Null counts as empty. Rows are scanned one by one, whether their ids repeat or are null. Other
-    columns are ignored.
+    columns are ignored. Texts of any length are taken whole, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")

@@ -51,7 +51,7 @@ def contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(
 
     A null text has no words. Rows are judged one by one, whether their ids repeat or are null.
     Repeated items count once; one with a null id hits words but is not listed. Other columns are
-    ignored.
+    ignored. Texts of any length are taken whole. No documents give no rows, and no items no hits.
     """
     windows = store(item_windows(items, overlap.window_words))
     vocabulary = windows.rows.select(F.explode("terms").alias("term"))
@@ -60,12 +60,10 @@ def contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(
         index = PositionalIndex.build(docs, scratch.path(), vocabulary)
         matches = scratch.table(index.search(windows.rows, overlap.slop))
         exact_ids = F.collect_set(F.when(is_exact, F.col("item_id")))
+        near_ids = F.array_except(F.collect_set("item_id"), exact_ids)
         sources = matches.join(windows.for_join(), "terms").groupBy("row")
         sources = sources.agg(
-            F.sort_array(exact_ids).alias("item_ids"),
-            F.sort_array(
-                F.array_except(F.collect_set("item_id"), exact_ids)
-            ).alias("near_item_ids"),
+            F.sort_array(exact_ids).alias("item_ids"), F.sort_array(near_ids).alias("near_item_ids")
         )
         hits = merge_spans(matches.where(is_exact), "row").groupBy("row").agg(listed_spans())
         report = index.documents().join(hits, "row", "left")

@@ -107,7 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole text is looked at. If it is null or has no letter, or the model learned no
     language, the result is ``und`` with score 0, rejected. Of tied languages the first in sort
     order wins. Rows are judged one by one, without a shuffle. The new columns replace any of the
-    same names.
+    same names. Texts of any length are taken whole, and an empty table gives no rows.
     """
     shared = per_worker(docs.sparkSession, model)
     predictions = map_texts(
@@ -119,14 +119,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _balanced_sample(labelled: DataFrame, training: LanguageTraining) -> DataFrame:
     """The distinct rows with the lowest ``draw``: a row's expected rank within its language."""
-    usable = labelled.select("lang", "text").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\pL")
-    )
+    usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\pL"))
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), _DRAWS)
     sizes = store(usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n_texts")))
-    drawn = usable.join(sizes.for_join(), "lang").withColumn(
-        "draw", draw / _DRAWS * F.col("n_texts")
-    )
+    rank = draw / _DRAWS * F.col("n_texts")
+    drawn = usable.join(sizes.for_join(), "lang").withColumn("draw", rank)
     likely = drawn.where(F.col("draw") * sizes.n_rows <= training.max_examples).distinct()
     return likely.orderBy("draw", "lang").limit(training.max_examples)
 
@@ -181,9 +178,8 @@ def _calibrated(
     order = np.argsort(-scores, kind="stable")
     precisions = np.cumsum(logits.argmax(axis=1)[order] == truth[order]) / np.arange(1, n + 1)
     n_accepted = np.flatnonzero(precisions >= training.precision).max(initial=-1) + 1
-    least_score = model.least_score if n_accepted == n else np.nextafter(
-        scores[order[n_accepted]], 2
-    )
+    rejected = scores[order[n_accepted:]]
+    least_score = np.nextafter(rejected[0], 2) if len(rejected) else model.least_score
     return replace(
         model,
         temperature=float(temperature),

@@ -155,10 +155,8 @@ def segment(texts: pa.Array, trie: PieceTrie, n_best: int) -> dict[str, pa.Array
     lattice, codes = Lattice(units.dictionary, trie), units.indices.to_numpy()
 
     tokens, first_unit = lattice.token_ids.take(codes), np.searchsorted(borders, offsets)
-    first_token, best, gaps = tokens.offsets.to_numpy(), tokens.values.to_numpy(), lattice.gap[
-        codes
-    ]
-    scores = np.diff(offsets_of(lattice.score[codes])[first_unit])
+    first_token, best = tokens.offsets.to_numpy(), tokens.values.to_numpy()
+    scores, gaps = np.diff(offsets_of(lattice.score[codes])[first_unit]), lattice.gap[codes]
 
     def alternatives(low: int, high: int, score: int) -> Iterator[tuple]:
         closest = low + np.argsort(gaps[low:high], kind="stable")[: n_best - 1]

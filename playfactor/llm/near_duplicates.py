@@ -43,7 +43,8 @@ def near_duplicate_groups(
     that document is ``kept``. Words are runs without ASCII white space, with A to Z in lower case.
     A text that is null or has no words is linked with nothing. Repeated rows get equal results. A
     null id counts as the largest. Other columns are ignored. ``block_rows`` bounds one side of a
-    tile and does not change the result.
+    tile and does not change the result. Texts of any length are taken whole, and an empty table
+    gives no rows.
     """
     signed = map_texts(
         lambda texts: [minhash.sign(text) for text in texts.to_pylist()],

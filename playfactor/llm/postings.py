@@ -79,9 +79,8 @@ class PositionalIndex:
         def follow(state: Column, posting: Column) -> Column:
             is_due = F.when(state.n == 0, posting.position == start).otherwise(state.n < size)
             found = F.struct((state.n + 1).alias("n"), (posting.position + 1).alias("end"))
-            return F.when(
-                is_due & (posting.term == F.get("terms", state.n)), found
-            ).otherwise(state)
+            is_next = is_due & (posting.term == F.get("terms", state.n))
+            return F.when(is_next, found).otherwise(state)
 
         end = F.aggregate(
             "nearby",

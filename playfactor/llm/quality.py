@@ -86,6 +86,7 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     word. ``word_chars`` counts code points, ``n_dup_lines`` the lines equal to an earlier one, and
     ``n_repeat_words`` the words in any run of three that occurs twice. Null counts as empty and
     measures 0 throughout. Rows are judged singly, whatever their key. Other columns are ignored.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     measured = map_texts(
         lambda texts: [_measure(text) for text in texts.to_pylist()],

@@ -41,6 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ``kept_text``, in which a character that was cut through reads as U+FFFD. They replace columns
     of those names. Matches may overlap but never cross documents. Null counts as empty. Every row
     is a document whatever its id, so repeated rows of ``min_bytes`` or more are removed entirely.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         found = store(_repeated_spans(docs, Sampling(min_bytes), scratch))
@@ -112,9 +113,7 @@ def _rank_ties(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     ranked = ordered.sortWithinPartitions("left", "right").mapInArrow(_rank_range, schema)
     ranked = scratch.table(ranked)
     runs = defaultdict(list)
-    for row in ranked.where(F.isnotnull("left")).select(
-        "left", "right", "rank", "is_tied"
-    ).collect():
+    for row in ranked.where(F.isnotnull("left")).drop(*others).collect():
         runs[row.left, row.right].append(row)
     mended = {}
     for rows in runs.values():
@@ -142,9 +141,7 @@ def _rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = rank + np.cumsum(is_new[:-1])
         columns = {c: batch[c] for c in batch.column_names if c not in ("left", "right")}
         columns |= {"rank": ranks, "is_tied": is_tied}
-        columns |= {
-            "left": pa.array(left, mask=~is_border), "right": pa.array(right, mask=~is_border)
-        }
+        columns["left"], columns["right"] = (pa.array(c, mask=~is_border) for c in (left, right))
         yield pa.record_batch(columns).filter(is_tied | is_border)
         rank, previous, batch = ranks[-1], batch, following
 
@@ -158,15 +155,14 @@ def _undecided(
 ) -> DataFrame:
     """The cores that tie with one whose strings may reach outside the spans known so far."""
     first, last = F.col("start"), F.col("end")
+    pages = F.sequence(F.shiftright(first, _PAGE_BITS), F.shiftright(last, _PAGE_BITS))
     inside = spans.join(texts.select("text_no", "n_bytes"), "text_no").select(
         F.col("text_no").alias("in_text"),
         F.when(first > 0, first + sampling.window - 1).otherwise(0).alias("first"),
         F.when(last < F.col("n_bytes"), last - sampling.min_bytes)
         .otherwise(_WHOLE_TEXT)
         .alias("last"),
-        F.explode(
-            F.sequence(*(F.shiftright(at, _PAGE_BITS) for at in (first, last)))
-        ).alias("page"),
+        F.explode(pages).alias("page"),
     )
     is_inside = [
         F.col("text_no") == F.col("in_text"),

@@ -26,7 +26,8 @@ def encode(
     the spot, and ``round_trip`` says whether that gave the text.
 
     A null or empty text has no ids, score 0 and no alternatives. Rows are encoded one by one,
-    without a shuffle. The new columns replace any of the same names.
+    without a shuffle. The new columns replace any of the same names. Texts of any length are taken
+    whole, and an empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -19,6 +19,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 4096) ->
     The count is that of the SentencePiece library for a byte-pair model, without begin or end
     tokens; the names of special tokens are ordinary text. Null counts as empty and has no tokens.
     Rows are counted one by one, without a shuffle. The new columns replace any of the same names.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     transducer = per_worker(docs.sparkSession, Transducer(vocabulary))
     counted = docs.withColumns(
@@ -52,9 +53,8 @@ def count_texts(texts: pa.Array, transducer: Transducer) -> np.ndarray:
     first_chunk = offsets_of([len(text) // CHUNK + 1 for text in spelled])
     symbols = np.full(first_chunk[-1] * CHUNK, END, np.int32)
     for at, text in zip(first_chunk * CHUNK, spelled):
-        symbols[at : at + len(text)] = np.frombuffer(
-            text.encode("utf-32-le", "surrogatepass"), "<i4"
-        )
+        code_points = text.encode("utf-32-le", "surrogatepass")
+        symbols[at : at + len(text)] = np.frombuffer(code_points, "<i4")
     chunks, totals, pending = symbols.reshape(-1, CHUNK), [np.zeros(1, np.int64)], ""
     for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
         counts, pending = transducer.count(chunks[first : first + _CHUNKS_AT_ONCE], pending)

@@ -75,7 +75,8 @@ def judge_urls(
     Of the rules that fit, the longest decides, and among equals one that blocks. Without a rule, a
     score above the threshold blocks. An address that is null or lacks ``://`` has an empty host and
     path, and is scored by the bias alone. Rows are judged one by one, without a shuffle. The new
-    columns replace any of the same names.
+    columns replace any of the same names. Addresses of any length are taken whole, and an empty
+    table gives no rows.
     """
     host, path, best = F.col("host"), F.col("path"), unused_name(pages)
     fitting = (

@@ -63,17 +63,16 @@ def write_archive(pages: DataFrame, folder: str, archiving: Archiving = Archivin
     columns are one page. Other columns are ignored, and no pages give an empty manifest.
 
     The folder must be one that PyArrow reaches from every executor. An archive that was committed
-    there is never replaced; one that was interrupted can be written again.
+    there is never replaced; one that was interrupted can be written again. A record is never split,
+    however long it is.
     """
     spark, folder = pages.sparkSession, files.absolute(pages.sparkSession, folder)
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds an archive")
 
     with Scratch(spark) as scratch:
-        segments = files.absolute(spark, scratch.path())
-        places = scratch.table(
-            _write_segments(_records(pages, archiving), segments, archiving.date)
-        )
+        records, segments = _records(pages, archiving), files.absolute(spark, scratch.path())
+        places = scratch.table(_write_segments(records, segments, archiving.date))
         written = _slices(places, archiving.file_bytes).groupBy("shard").applyInArrow(
             lambda slices: _write_file(slices, segments, folder, archiving.date), MANIFEST
         )

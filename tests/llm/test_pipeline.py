@@ -1,9 +1,12 @@
 """The whole pipeline, each stage against a plain loop on that stage's own input."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from playfactor.llm.__main__ import main
+from playfactor.runtime import small_frame
+from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.test_credentials import strong_findings
 
@@ -45,6 +48,14 @@ def test_odd_rows_and_clashing_columns(spark, documents, with_clashes, tmp_path)
     assert found == [(None, long, "mine"), (50, short, "mine")]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_pass_null_and_empty_texts_on(spark, documents, tmp_path, name, stage):
+    rows = [(1, None, 7), (2, "", None), (None, "miscounted", 3), (3, None, None)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    passed = stage(spark, docs, write_tables(spark, tmp_path, documents([])))
+    assert_same_rows(passed.select(docs.columns), rows)
+
+
 def test_empty_table(spark, documents, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents([]))).collect() == []
 
