@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes all that the one before kept, and all but the last return the columns they got.
-Null and empty texts go in the first stage. Repeated rows stay once from the second on.
+Null and empty texts go in the first stage; later ones would pass them on. Repeated rows stay once
+from the second stage on, where a null id counts as the largest. Other columns travel along as they
+are, unless the last stage makes one of the same name. Texts of any length are taken whole, and no
+rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
