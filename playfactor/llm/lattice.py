@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playfactor.llm.batches import cut_bytes, flat_bytes, offsets_of
+from playfactor.llm.merges import Merges
 from playfactor.llm.pieces import Vocabulary
 
 SEGMENTED = (
@@ -30,9 +31,10 @@ _NEVER = 1 << 61
 
 
 class PieceTrie:
-    """Finds the pieces of a vocabulary at all positions of a buffer at once."""
+    """Finds and scores the pieces of a vocabulary at all positions of a buffer at once."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, follow_merges: bool = False):
+        self._merges = Merges(vocabulary) if follow_merges and not vocabulary.is_unigram else None
         self.scores = np.rint(vocabulary.log_probabilities() / _SCORE_UNIT).astype(np.int64)
         self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self._is_character = np.zeros(len(self.scores), bool)
@@ -74,6 +76,17 @@ class PieceTrie:
         found.append((at, np.ones_like(at), self._byte_ids[data[at]]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def edge_scores(
+        self, units: pa.Array, start: np.ndarray, end: np.ndarray, piece: np.ndarray
+    ) -> np.ndarray:
+        """Each edge's log probability; where merges are followed, their own tokens cost nothing."""
+        if self._merges is None:
+            return self.scores[piece]
+        is_border = self._merges.borders(units.to_pylist())
+        n_before = np.cumsum(is_border)
+        is_token = is_border[start] & is_border[end] & (n_before[end] - n_before[start] == 1)
+        return np.where(is_token, 0, self.scores[piece])
+
 
 class Lattice:
     """The lattices of many units side by side, after the forward pass.
@@ -87,7 +100,7 @@ class Lattice:
         start, length, piece = trie.edges(data, offsets[1:][unit_at])
         # A unit has one node more than it has bytes.
         first_node, source = offsets + np.arange(len(offsets)), start + unit_at[start]
-        target, score = source + length, trie.scores[piece]
+        target, score = source + length, trie.edge_scores(units, start, start + length, piece)
 
         forward = np.full(first_node[-1], -_NEVER)
         forward[first_node[:-1]] = 0

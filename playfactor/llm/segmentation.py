@@ -15,15 +15,23 @@ from playfactor.llm.pieces import Vocabulary
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, verify: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    n_best: int = 4,
+    verify: bool = False,
+    follow_merges: bool = False,
 ) -> DataFrame:
     """Add the most probable ``token_ids`` of each whole text and their log probability ``score``.
 
     ``alternatives`` are the next ``n_best - 1`` segmentations in order, or all there are. Each has
     its score and the edits that make it from the best; :func:`segmentations` spells them out. Ties
-    are settled by the text alone. With a byte-pair model the best path need not be the one that its
-    merges take, but every path decodes to the text. With ``verify`` the ids are decoded again on
-    the spot, and ``round_trip`` says whether that gave the text.
+    are settled by the text alone, and every path decodes to the text. With ``verify`` the ids are
+    decoded again on the spot, and ``round_trip`` says whether that gave the text.
+
+    With a byte-pair model the most probable path need not be the one that its merges take. With
+    ``follow_merges`` only the pieces that depart from that one count towards a score, so it comes
+    first, with score 0. Its ids are those of the SentencePiece library, except that a U+2581 in the
+    text stays itself instead of becoming a space. A unigram model has no merges to follow.
 
     A null or empty text has no ids, score 0 and no alternatives. Rows are encoded one by one,
     without a shuffle. The new columns replace any of the same names. Texts of any length are taken
@@ -31,7 +39,7 @@ def encode(
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    trie = per_worker(docs.sparkSession, PieceTrie(vocabulary))
+    trie = per_worker(docs.sparkSession, PieceTrie(vocabulary, follow_merges))
     spell = _speller(docs.sparkSession, vocabulary)
 
     def segmented(texts: pa.Array) -> pa.Array:

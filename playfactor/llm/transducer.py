@@ -7,10 +7,10 @@ Tokenization", 2023), but there are too many to list: a transition is compiled w
 """
 
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 
+from playfactor.llm.merges import Merges
 from playfactor.llm.pieces import SPACE_MARK, Vocabulary
 
 # Texts are cut into chunks of so many symbols. A symbol is a code point, or the end of a text.
@@ -29,8 +29,8 @@ class Transducer:
     def __init__(self, vocabulary: Vocabulary, max_transitions: int = 1 << 20):
         if vocabulary.is_unigram:
             raise ValueError("only a byte-pair model compiles to a transducer")
-        self._priority = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
-        self._prefixes = {piece[:size] for piece in self._priority for size in range(len(piece))}
+        self._merges = Merges(vocabulary)
+        self._prefixes = {piece[:size] for piece in vocabulary.ids for size in range(len(piece))}
         self._max_transitions = max_transitions
         self._reset()
 
@@ -119,26 +119,15 @@ class Transducer:
         comes before a token is split as if it stood alone, so what all such splits share is final.
         """
         text = pending + _character(symbol)
-        tokens = self._split(text)
+        tokens, pieces = self._merges.split(text), self._merges.priorities
         for start in range(len(text)) if symbol != END else ():
             if tokens and text[start:] in self._prefixes:
-                other = self._split(text[:start])
+                other = self._merges.split(text[:start])
                 while tokens != other[: len(tokens)]:
                     tokens.pop()
-        count = sum(1 if token in self._priority else len(token.encode()) for token in tokens)
+        count = sum(1 if token in pieces else len(token.encode()) for token in tokens)
         return text[sum(map(len, tokens)) :], count
 
-    def _split(self, text: str) -> list[str]:
-        """Merge neighbours into pieces, highest priority first and among equals leftmost."""
-        tokens = list(text)
-        while len(tokens) > 1:
-            priorities = [self._priority.get(a + b, -np.inf) for a, b in pairwise(tokens)]
-            if (highest := max(priorities)) == -np.inf:
-                break
-            at = priorities.index(highest)
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-        return tokens
-
 
 def _character(symbol: int) -> str:
     """As SentencePiece reads it: its own space mark is a space, and a stray byte is U+FFFD."""

@@ -1,11 +1,16 @@
 """N-best segmentation against listing all paths and against the library, and round trips."""
 
 from functools import cache
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playfactor.llm import queries
+from playfactor.llm.lattice import PieceTrie, segment
 from playfactor.llm.pieces import Vocabulary
 from playfactor.llm.segmentation import decode, encode, segmentations
 from playfactor.runtime import small_frame
@@ -61,6 +66,53 @@ def test_unigram_model_gives_the_paths_of_the_library(documents, model_file, tmp
     assert [row.token_ids for row in found] == library.nbest_encode_as_ids(text, 5)
 
 
+@pytest.fixture(scope="module")
+def merging_trie(vocabulary):
+    return PieceTrie(vocabulary, follow_merges=True)
+
+
+_RUNS = st.builds(str.__mul__, st.text(" aeht=-.я", min_size=1, max_size=3), st.integers(1, 200))
+_SCRAPS = st.text(st.characters(codec="utf-8", exclude_characters="▁"), max_size=20)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(_RUNS | _SCRAPS, max_size=6).map("".join), min_size=1))
+def test_following_merges_gives_the_ids_of_the_library(merging_trie, library, texts):
+    found = segment(pa.array(texts).cast(pa.binary()), merging_trie, 2)
+    assert found["token_ids"].to_pylist() == library.encode(texts)
+
+
+def test_following_merges_on_odd_and_long_texts(documents, vocabulary, library):
+    texts = [*ODD_TEXTS, "a▁b", "ab" * 20_000, f"{prose(0, 400)} " * 1000]
+    encoded = encode(documents(texts), vocabulary, verify=True, follow_merges=True)
+    found = tuples(encoded.select("text", "token_ids", "score", "round_trip"))
+    assert [row[2:] for row in found] == [(0, True)] * len(texts)
+    assert all(ids == library.encode(text or "") or "▁" in text for text, ids, *_ in found)
+
+
+def test_departures_from_the_merges_are_the_cheapest_of_all_paths(documents, vocabulary, library):
+    text = "unread tokens"
+    scores, spellings = vocabulary.log_probabilities(), vocabulary.spellings()
+
+    def paths(rest):
+        heads = (rest[:size] for size in range(1, len(rest) + 1) if rest[:size] in vocabulary.ids)
+        listed = [[vocabulary.ids[h], *tail] for h in heads for tail in paths(rest[len(h) :])]
+        return listed if rest else [[]]
+
+    def placed(ids):
+        return set(zip(accumulate(len(spellings[i]) for i in ids), ids))
+
+    def score(ids):
+        return sum(scores[i] for _, i in placed(ids) - placed(library.encode(text)))
+
+    encoded = encode(documents([text]), vocabulary, 30, follow_merges=True)
+    found = segmentations(encoded).orderBy("rank").collect()
+    expected = pytest.approx(sorted(map(score, paths(f" {text}")), reverse=True)[:30], abs=1e-4)
+    assert [row.score for row in found] == expected
+    assert [score(row.token_ids) for row in found] == expected
+    assert len({tuple(row.token_ids) for row in found}) == 30
+
+
 def test_sample_round_trip(spark, sample, sample_rows, library):
     texts = dict(sample_rows("documents", "doc_id", "text"))
     found = queries.encoded_documents(spark, sample.path).toArrow().to_pylist()
