@@ -47,8 +47,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, and the next best segmentations as edits of them."""
-    return encode(docs, Vocabulary.load()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add the token ids that the tokenizer gives when serving, and the next best as edits."""
+    encoded = encode(docs, Vocabulary.load(), follow_merges=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
