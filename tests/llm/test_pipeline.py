@@ -29,6 +29,7 @@ def test_each_stage_takes_effect(spark, sample, sample_rows, library, tmp_path):
     assert changed == {doc_id for doc_id, text in clean.items() if strong_findings(text)} != set()
     assert not any(map(strong_findings, redacted.values()))
     assert {row["doc_id"]: library.decode(row["token_ids"]) for row in encoded} == redacted
+    assert all(row["token_ids"] == library.encode(row["text"]) for row in encoded)
     assert all(row["n_chars"] == len(row["text"]) for row in encoded)
 
 
