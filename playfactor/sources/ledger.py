@@ -32,6 +32,7 @@ class RatingLedger:
     ):
         self.spark, self.folder, self.settings = spark, folder, settings
         self.pairs = VersionedTable(spark, folder, _PAIRS, NAMES)
+        self.counted = VersionedTable(spark, f"{folder}/counted", _EVENTS)
         self.pairs.changes.claim({"settings": describe(settings), **(inputs or {})})
 
     def is_empty(self) -> bool:
@@ -67,28 +68,32 @@ class RatingLedger:
     def merge_events(self, events: DataFrame) -> None:
         """Count the plays among feed events that no earlier call has counted.
 
-        Their ids are written first, under the version that the ratings then commit; ids of a
-        version that never got committed are disregarded and written over.
+        Their ids are staged first, under the version that the ratings then commit. The next call
+        adds them to the compacted table ``counted``, or writes over them if that commit never came.
         """
         version = self.pairs.next_version()
+        self._count_staged_events()
         plays = store(
             events.where(is_play()).distinct(),
             first=F.unix_micros(F.min("received_at")),
             last=F.unix_micros(F.max("received_at")),
         )
-        if plays.n_rows and (counted := self._counted_events(version)) is not None:
+        if plays.n_rows and self.counted.has(0):
             # A repeat has its original's time, so files from other times are skipped unread.
             span = (F.timestamp_micros(F.lit(plays.measures[end])) for end in ("first", "last"))
-            nearby = counted.where(F.col("received_at").between(*span))
+            nearby = self.counted.read().where(F.col("received_at").between(*span))
             repeats = store(nearby.join(plays.for_join(), "event_id", "left_semi"))
             if repeats.n_rows:
                 plays = store(plays.rows.join(repeats.for_join(), "event_id", "left_anti"))
         if plays.n_rows:
             ids = plays.rows.select("event_id", "received_at")
-            files.write_table(ids, f"{self.folder}/events/{version:08d}")
+            files.write_table(ids, self._staging(version))
             self.add_plays(plays.rows, version)
 
-    def _counted_events(self, before: int) -> DataFrame | None:
-        written = files.matching(self.spark, f"{self.folder}/events/[0-9]*")
-        paths = [path for path in written if int(path.rpartition("/")[2]) < before]
-        return self.spark.read.schema(_EVENTS).parquet(*paths) if paths else None
+    def _staging(self, version: int) -> str:
+        return f"{self.folder}/events/{version:08d}"
+
+    def _count_staged_events(self) -> None:
+        for version in range(self.counted.next_version(), self.pairs.next_version()):
+            if files.exists(self.spark, staged := self._staging(version)):
+                self.counted.write(self.spark.read.schema(_EVENTS).parquet(staged), version)

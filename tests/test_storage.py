@@ -188,6 +188,18 @@ def test_merging_the_feed_again_needs_no_log_and_changes_nothing(spark, odd, set
     assert_same_rows(ratings, odd.sql(maintenance_sql.RATINGS_OF_LOG_AND_FEED))
 
 
+def test_ledger_finds_repeats_in_few_folders_after_many_merges(spark, output):
+    play = "'ann' AS user_id", "'Chess' AS game", "'play' AS behavior", "1D AS hours"
+    feed = spark.range(5).selectExpr("id AS event_id", *play, "timestamp_seconds(id) received_at")
+    for last in range(5):
+        ledger = RatingLedger(spark, str(output))
+        ledger.counted.compact_after = 2
+        ledger.merge_events(feed.where(F.col("event_id") <= last))
+
+    assert tuples(ledger.pairs.read()) == [("ann", "Chess", 5.0, None)]
+    assert len({path.rpartition("/")[0] for path in ledger.counted.read().inputFiles()}) == 1
+
+
 def test_ledger_survives_a_stop_and_overlapping_batches(spark, odd, output, monkeypatch):
     work, ledger = Workspace(spark, odd.path), RatingLedger(spark, str(output))
     feed = work.read("behavior_feed")
