@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from playfactor.functions.arrays import positions, where_true
 from playfactor.operators.game_tiles import (
     SHARD,
     TILE,
+    Half,
     Tile,
     heavy_users,
     lay_tiles,
@@ -18,7 +20,7 @@ from playfactor.operators.game_tiles import (
 )
 from playfactor.operators.ranking import top_per_group
 from playfactor.operators.splits import is_train, is_val
-from playfactor.runtime import checkpoint
+from playfactor.runtime import lookup
 from playfactor.sides import INDICES
 
 _OVERLAPS = "game_id bigint, other_id bigint, n_common bigint, is_whole boolean"
@@ -79,7 +81,7 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
     if crowded is None:
         votes = tiles.groupBy(SHARD).applyInArrow(lambda tile: _votes(tile, None), _VOTES)
     else:
-        summed = _summed_cosines(tiles, crowded)
+        summed = asked_cosines(tiles.where("shards > 1"))
         votes = tiles.groupBy(SHARD).cogroup(summed.groupBy(SHARD)).applyInArrow(_votes, _VOTES)
     return (
         ratings.where(is_val())
@@ -94,17 +96,24 @@ def predict_from_neighbors(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _summed_cosines(tiles: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The cosines of each crowded tile, added up over its shards and copied back to them."""
-    cosines = (
-        tiles.where("shards > 1")
-        .groupBy(SHARD)
+def asked_cosines(shards: DataFrame) -> DataFrame:
+    """For each game that a shard asks about, its positive ``cosines`` with the tile's ``others``.
+
+    They are added up over all shards of the tile. A row lists no more than a block of games.
+    """
+    summed = (
+        shards.groupBy(SHARD)
         .applyInArrow(_partial_cosines, _COSINES)
         .groupBy(*TILE, "a", "b")
         .agg(F.sum("cosine").alias("cosine"))
+        .where("cosine > 0")
+        .selectExpr(*TILE, "cosine", "stack(2, a, b, b, a) AS (game_id, other)")
+        .groupBy(*TILE, "game_id")
+        .agg(F.collect_list(F.struct("other", "cosine")).alias("listed"))
+        .selectExpr(*TILE, "game_id", "listed.other AS others", "listed.cosine AS cosines")
     )
-    copies = checkpoint(cosines).join(crowded, TILE)
-    return copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    asked = shards.selectExpr(*SHARD, "explode(filter(basket, row -> row.asks).game_id)")
+    return asked.toDF(*SHARD, "game_id").distinct().join(lookup(summed), [*TILE, "game_id"])
 
 
 def _overlaps(baskets: pa.Table, limit: int, min_common: int) -> pa.Table:
@@ -143,22 +152,24 @@ def _train_product(tile: Tile) -> np.ndarray:
 def _partial_cosines(baskets: pa.Table) -> pa.Table:
     tile = Tile(baskets, 1)
     matrix = _train_product(tile)
-    a, b = where_true(matrix != 0)
+    a, b = where_true((matrix != 0) & (tile.low.game_ids[:, None] < tile.high.game_ids))
     low, high = (np.full(len(a), block, np.int32) for block in tile.blocks)
     ids = {"a": tile.low.game_ids[a], "b": tile.high.game_ids[b]}
     return pa.table({"low": low, "high": high, **ids, "cosine": matrix[a, b]})
 
 
-def _cosines(tile: Tile, summed: pa.Table | None) -> np.ndarray:
-    """The cosines of a tile's games: computed here if it is whole, otherwise as summed by Spark."""
-    low, high = tile.low, tile.high
+def _cosines(tile: Tile, summed: pa.Table | None) -> list[tuple[Half, Half, np.ndarray]]:
+    """A tile's cosines from both sides: computed if it is whole, otherwise as summed by Spark."""
     if tile.is_whole:
-        return _train_product(tile)
-    a, b = positions(summed["a"], low.game_ids), positions(summed["b"], high.game_ids)
-    present = (a >= 0) & (b >= 0)
-    matrix = np.zeros((len(low.game_ids), len(high.game_ids)))
-    matrix[a[present], b[present]] = np.asarray(summed["cosine"])[present]
-    return matrix
+        return tile.directions(_train_product(tile))
+    others, cosines = (summed[name].combine_chunks() for name in ("others", "cosines"))
+    games = summed["game_id"].take(pc.list_parent_indices(others))
+    sides = tile.directions(np.zeros((len(tile.low.game_ids), len(tile.high.game_ids))))
+    for own, other, matrix in sides:
+        a, b = positions(games, own.game_ids), positions(others.flatten(), other.game_ids)
+        present = (a >= 0) & (b >= 0)
+        matrix[a[present], b[present]] = np.asarray(cosines.flatten())[present]
+    return sides
 
 
 def _votes(baskets: pa.Table, summed: pa.Table | None) -> pa.Table:
@@ -166,7 +177,7 @@ def _votes(baskets: pa.Table, summed: pa.Table | None) -> pa.Table:
     if not baskets.num_rows:
         return pa.table({})
     tile, found = Tile(baskets, _USERS_PER_NEIGHBOR), []
-    for own, other, cosines in tile.directions(_cosines(tile, summed)):
+    for own, other, cosines in _cosines(tile, summed):
         asked, rated = own.where(own.column("asks")), other.where(~other.column("asks"))
         n, weight, weighted = totals = np.zeros((3, asked.rows.num_rows))
         cosines = np.maximum(cosines, 0)

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playfactor.operators.blocks import block_by_user
+from playfactor.operators.cooccurrence import asked_cosines
 from playfactor.operators.game_tiles import SHARD, lay_tiles
 from playfactor.operators.preparation import prepare
 from playfactor.operators.ranking import number_rows, rank_in_groups, top_per_group
@@ -118,6 +119,15 @@ def test_tiles_stay_bounded_and_one_account_alone_fills_none(spark):
     assert sum(sizes) == 6064 and max(sizes) < 1100
 
 
+def test_a_shard_gets_only_the_cosines_of_the_games_it_asks_about(spark):
+    rows = spark.range(400).selectExpr("id DIV 4 user", "id % 4 game_id", "id = 2 asks", "1D unit")
+    with session_conf(spark, {Limit.BLOCK_ROWS.key: "100"}):
+        tiles, crowded = lay_tiles(rows, min_users=2)
+    assert tuples(crowded) == [(0, 0, 4)]
+    [sent] = asked_cosines(tiles).collect()
+    assert (sent.game_id, dict(zip(sent.others, sent.cosines))) == (2, {0: 99, 1: 99, 3: 99})
+
+
 def test_division_uses_the_shared_folder_and_leaves_nothing_behind(spark, skewed):
     with divided(skewed, F.col("game_index") % 3, 3) as thirds:
         assert [third.count() for third in thirds] == [20_000] * 3
