@@ -17,14 +17,14 @@ from playfactor.operators.game_tiles import (
     number_games,
     product,
     same_user,
+    summed_products,
 )
 from playfactor.operators.ranking import top_per_group
 from playfactor.operators.splits import is_train, is_val
 from playfactor.runtime import lookup
 from playfactor.sides import INDICES
 
-_OVERLAPS = "game_id bigint, other_id bigint, n_common bigint, is_whole boolean"
-_COSINES = "low int, high int, a bigint, b bigint, cosine double"
+_OVERLAPS = "game_id bigint, other_id bigint, n_common bigint"
 _VOTES = "user_index bigint, game_index bigint, n bigint, weight double, weighted double"
 
 # A neighbour takes two users: the one who asks, and one who trained on both games.
@@ -40,15 +40,11 @@ def most_co_played(pairs: DataFrame, limit: int, min_common: int) -> DataFrame:
     games = number_games(counted, "game").for_join()
     rows = pairs.join(games, "game").selectExpr("user_id AS user", "game_id", "count")
     tiles, crowded = lay_tiles(rows, min_common)
-    overlaps = tiles.groupBy(SHARD).applyInArrow(
-        lambda tile: _overlaps(tile, limit, min_common), _OVERLAPS
-    )
+    whole, shards = tiles.where("shards = 1").groupBy(SHARD), tiles.where("shards > 1")
+    overlaps = whole.applyInArrow(lambda tile: _overlaps(tile, limit, min_common), _OVERLAPS)
     if crowded is not None:
-        pair = "least(game_id, other_id) AS a", "greatest(game_id, other_id) AS b"
-        # A whole tile may report a pair from both sides; each shard reports its part once.
-        total = F.expr("coalesce(max(IF(is_whole, n_common, NULL)), sum(n_common)) AS n_common")
-        summed = overlaps.selectExpr("*", *pair).groupBy("a", "b").agg(total)
-        overlaps = summed.selectExpr("stack(2, a, b, b, a) AS (game_id, other_id)", "n_common")
+        summed = summed_products(shards, lambda tile: product(tile.low, tile.high))
+        overlaps = overlaps.union(summed.selectExpr("game_id", "other_id", "bigint(total)"))
     others = games.selectExpr("game_id AS other_id", "game AS other_game", "count AS other_count")
     similar = (
         overlaps.where(F.col("n_common") >= min_common)
@@ -102,36 +98,25 @@ def asked_cosines(shards: DataFrame) -> DataFrame:
     They are added up over all shards of the tile. A row lists no more than a block of games.
     """
     summed = (
-        shards.groupBy(SHARD)
-        .applyInArrow(_partial_cosines, _COSINES)
-        .groupBy(*TILE, "a", "b")
-        .agg(F.sum("cosine").alias("cosine"))
-        .where("cosine > 0")
-        .selectExpr(*TILE, "cosine", "stack(2, a, b, b, a) AS (game_id, other)")
+        summed_products(shards, _train_product)
         .groupBy(*TILE, "game_id")
-        .agg(F.collect_list(F.struct("other", "cosine")).alias("listed"))
-        .selectExpr(*TILE, "game_id", "listed.other AS others", "listed.cosine AS cosines")
+        .agg(F.collect_list(F.struct("other_id", "total")).alias("listed"))
+        .selectExpr(*TILE, "game_id", "listed.other_id AS others", "listed.total AS cosines")
     )
     asked = shards.selectExpr(*SHARD, "explode(filter(basket, row -> row.asks).game_id)")
     return asked.toDF(*SHARD, "game_id").distinct().join(lookup(summed), [*TILE, "game_id"])
 
 
 def _overlaps(baskets: pa.Table, limit: int, min_common: int) -> pa.Table:
-    """Counts of common players: each game's best from a whole tile, every pair from a shard."""
+    """The counts of common players for each game's best partners in a whole tile."""
     tile, found = Tile(baskets, min_common), []
-    counts = product(tile.low, tile.high).astype(np.int64)
-    if tile.is_whole:
-        for own, other, matrix in tile.directions(counts):
-            is_pair = (matrix >= min_common) & (own.game_ids[:, None] != other.game_ids)
-            either = own.per_game("count")[:, None] + other.per_game("count") - matrix
-            a, b = where_true(is_pair & _among_best(matrix * is_pair / either, limit))
-            found.append((own.game_ids[a], other.game_ids[b], matrix[a, b]))
-    else:
-        a, b = where_true((counts > 0) & (tile.low.game_ids[:, None] < tile.high.game_ids))
-        found.append((tile.low.game_ids[a], tile.high.game_ids[b], counts[a, b]))
+    for own, other, counts in tile.directions(product(tile.low, tile.high).astype(np.int64)):
+        is_pair = (counts >= min_common) & (own.game_ids[:, None] != other.game_ids)
+        either = own.per_game("count")[:, None] + other.per_game("count") - counts
+        a, b = where_true(is_pair & _among_best(counts * is_pair / either, limit))
+        found.append((own.game_ids[a], other.game_ids[b], counts[a, b]))
     games, others, common = map(np.concatenate, zip(*found))
-    whole = np.full(len(games), tile.is_whole)
-    return pa.table({"game_id": games, "other_id": others, "n_common": common, "is_whole": whole})
+    return pa.table({"game_id": games, "other_id": others, "n_common": common})
 
 
 def _among_best(scores: np.ndarray, limit: int) -> np.ndarray:
@@ -149,15 +134,6 @@ def _train_product(tile: Tile) -> np.ndarray:
     return product(low, high, "unit")
 
 
-def _partial_cosines(baskets: pa.Table) -> pa.Table:
-    tile = Tile(baskets, 1)
-    matrix = _train_product(tile)
-    a, b = where_true((matrix != 0) & (tile.low.game_ids[:, None] < tile.high.game_ids))
-    low, high = (np.full(len(a), block, np.int32) for block in tile.blocks)
-    ids = {"a": tile.low.game_ids[a], "b": tile.high.game_ids[b]}
-    return pa.table({"low": low, "high": high, **ids, "cosine": matrix[a, b]})
-
-
 def _cosines(tile: Tile, summed: pa.Table | None) -> list[tuple[Half, Half, np.ndarray]]:
     """A tile's cosines from both sides: computed if it is whole, otherwise as summed by Spark."""
     if tile.is_whole:

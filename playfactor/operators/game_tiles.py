@@ -6,10 +6,10 @@ users who have games in both, multiplies them in memory and returns only what is
 users touch few blocks; an account with many games is spread over many tiles.
 
 A tile with more rows than the block limit is cut into *shards* by user. Their partial products
-have to be added up by Spark.
+travel as one packed line per game, and are added up across the cluster.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playfactor.functions.arrays import rows_with, spans
+from playfactor.functions.arrays import from_blobs, rows_with, spans, to_blobs
 from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import number_rows
 from playfactor.runtime import Limit, Stored, checkpoint, store
@@ -26,6 +26,8 @@ from playfactor.runtime import Limit, Stored, checkpoint, store
 TILE = ["low", "high"]
 SHARD = [*TILE, "shard"]
 
+_LINES = "low int, high int, game_id bigint, line binary"
+_TOTALS = "low int, high int, a bigint, b bigint, total double"
 _TILE_OF_BLOCKS = ("least(block, other) AS low", "greatest(block, other) AS high")
 # A row has at most one block of partners, so this many rows give a bounded number of products.
 _ROWS_AT_ONCE = 2048
@@ -151,6 +153,36 @@ class Tile:
         return both[: len(set(self.blocks))]
 
 
+def summed_products(shards: DataFrame, multiply: Callable[[Tile], np.ndarray]) -> DataFrame:
+    """Each tile's positive ``total`` over its shards for a ``game_id`` and an ``other_id``.
+
+    A shard sends no pairs, only a line of its product for each game. The lines of one game are
+    added as they arrive, so memory does not grow with the number of shards.
+    """
+    size = Limit.TILE_GAMES.of(shards)
+
+    def lines(baskets: pa.Table) -> pa.Table:
+        tile = Tile(baskets, 1)
+        games, others = tile.low.game_ids, tile.high.game_ids
+        matrix = np.zeros((len(games), size))
+        matrix[:, others % size] = np.where(games[:, None] < others, multiply(tile), 0)
+        place = {name: pa.repeat(baskets[name][0], len(games)) for name in TILE}
+        return pa.table({**place, "game_id": games, "line": to_blobs(matrix)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size)
+        for batch in batches:
+            totals += from_blobs(pa.table(batch)["line"]).sum(axis=0)
+        [slots] = np.nonzero(totals > 0)
+        low, high, game = (pa.repeat(batch[name][0], len(slots)) for name in (*TILE, "game_id"))
+        others = batch["high"][0].as_py() * size + slots
+        yield pa.record_batch([low, high, game, others, totals[slots]], [*TILE, "a", "b", "total"])
+
+    sent = shards.groupBy(SHARD).applyInArrow(lines, _LINES)
+    summed = sent.groupBy(*TILE, "game_id").applyInArrow(add, _TOTALS)
+    return summed.selectExpr(*TILE, "stack(2, a, b, b, a) AS (game_id, other_id)", "total")
+
+
 def same_user(left: Half, right: Half) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of left and right rows that share a user, a bounded number at a time."""
     left_users, right_users = left.column("user"), right.column("user")
