@@ -82,7 +82,7 @@ class PieceTrie:
         """Each edge's log probability; where merges are followed, their own tokens cost nothing."""
         if self._merges is None:
             return self.scores[piece]
-        is_border = self._merges.borders(units.to_pylist())
+        is_border = self._merges.borders(units, start, end, piece)
         n_before = np.cumsum(is_border)
         is_token = is_border[start] & is_border[end] & (n_before[end] - n_before[start] == 1)
         return np.where(is_token, 0, self.scores[piece])

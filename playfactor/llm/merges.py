@@ -3,19 +3,22 @@
 from heapq import heappop, heappush
 
 import numpy as np
+import pyarrow as pa
 
+from playfactor.llm.batches import flat_bytes
 from playfactor.llm.pieces import Vocabulary
 
-# What a worker may remember of merged words, and what an entry costs beside its bytes.
-_REMEMBERED_BYTES, _ENTRY_BYTES = 32 << 20, 120
+# Words merge side by side, once in each pass. One of more bytes would take too many passes.
+_LONG_WORD = 64
+_NO_MERGE = np.iinfo(np.int64).max
 
 
 class Merges:
-    """Splits short texts as the model's merges do."""
+    """Splits texts as the model's merges do."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.priorities = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
-        self._remembered, self._n_bytes = {}, 0
+        self._ranks = np.unique(np.negative(vocabulary.scores), return_inverse=True)[1]
 
     def split(self, text: str) -> list[str]:
         """Merge neighbours into pieces, highest priority first and among equals leftmost."""
@@ -37,18 +40,38 @@ class Merges:
                 offer(start)
         return [text[start:end] for start, end in enumerate(ends) if end]
 
-    def borders(self, words: list[bytes]) -> np.ndarray:
-        """For each offset in the words laid end to end, whether a token starts or ends there."""
-        marks = [self._remembered.get(word) or self._token_starts(word) for word in words]
-        return np.frombuffer(b"".join([*marks, b"\1"]), bool)
+    def borders(
+        self, words: pa.Array, start: np.ndarray, end: np.ndarray, piece: np.ndarray
+    ) -> np.ndarray:
+        """For each offset in the words laid end to end, whether a token starts or ends there.
 
-    def _token_starts(self, word: bytes) -> bytes:
+        The other arguments are the edges of the words' lattices. One over two tokens is a merge.
+        """
+        data, offsets = flat_bytes(words)
+        is_border, sizes = np.zeros(len(data) + 1, bool), np.diff(offsets)
+        is_border[start] = is_border[-1] = True
+        characters, following = np.flatnonzero(is_border), np.zeros(len(is_border), np.int64)
+        following[characters[:-1]] = characters[1:]
+        word = np.repeat(np.arange(len(words)), sizes)[start]
+        turn = self._ranks[piece] << 32 | start
+        is_open = (sizes[word] <= _LONG_WORD) & (following[start] < end)
+        while len(left := np.flatnonzero(is_open)):
+            start, end, word, turn = start[left], end[left], word[left], turn[left]
+            due = np.flatnonzero(following[following[start]] == end)
+            first = np.full(len(words), _NO_MERGE)
+            np.minimum.at(first, word[due], turn[due])
+            made = due[turn[due] == first[word[due]]]
+            is_border[following[start[made]]] = False
+            following[start[made]] = end[made]
+            is_open = (first[word] < _NO_MERGE) & is_border[start] & is_border[end]
+        for long in np.flatnonzero(sizes > _LONG_WORD):
+            is_border[offsets[long] : offsets[long + 1]] = self._token_starts(words[long].as_py())
+        return is_border
+
+    def _token_starts(self, word: bytes) -> np.ndarray:
         """A mark for each byte. Every byte of a character that is no piece is a token."""
         marks = bytearray()
         for token in self.split(word.decode(errors="surrogateescape")):
             n_bytes = len(token.encode(errors="surrogateescape"))
             marks += b"\1".ljust(n_bytes, b"\0" if token in self.priorities else b"\1")
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._n_bytes = {}, 0
-        self._n_bytes += 2 * len(word) + _ENTRY_BYTES
-        return self._remembered.setdefault(word, bytes(marks))
+        return np.frombuffer(marks, bool)
