@@ -1,4 +1,4 @@
-"""The merges of a byte-pair model, which the transducer and the lattice both have to follow."""
+"""Where the merges of a byte-pair model leave the borders between tokens."""
 
 from heapq import heappop, heappush
 
@@ -17,16 +17,16 @@ class Merges:
     """Splits texts as the model's merges do."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.priorities = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
+        self._priorities = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
         self._ranks = np.unique(np.negative(vocabulary.scores), return_inverse=True)[1]
 
-    def split(self, text: str) -> list[str]:
+    def _split(self, text: str) -> list[str]:
         """Merge neighbours into pieces, highest priority first and among equals leftmost."""
         ends, previous, agenda = [*range(1, len(text) + 1)], [*range(-1, len(text))], []
 
         def offer(start: int) -> None:
             if start >= 0 and (middle := ends[start]) < len(text):
-                priority = self.priorities.get(text[start : ends[middle]])
+                priority = self._priorities.get(text[start : ends[middle]])
                 if priority is not None:
                     heappush(agenda, (-priority, start, middle, ends[middle]))
 
@@ -71,7 +71,7 @@ class Merges:
     def _token_starts(self, word: bytes) -> np.ndarray:
         """A mark for each byte. Every byte of a character that is no piece is a token."""
         marks = bytearray()
-        for token in self.split(word.decode(errors="surrogateescape")):
+        for token in self._split(word.decode(errors="surrogateescape")):
             n_bytes = len(token.encode(errors="surrogateescape"))
-            marks += b"\1".ljust(n_bytes, b"\0" if token in self.priorities else b"\1")
+            marks += b"\1".ljust(n_bytes, b"\0" if token in self._priorities else b"\1")
         return np.frombuffer(marks, bool)
