@@ -81,14 +81,19 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The kept document of each group with all its columns, once even if its row is repeated."""
+    """The kept document of each group with all its columns, once even if its row is repeated.
+
+    Only the repeated rows are shuffled to choose that one.
+    """
     groups = near_duplicate_groups(docs, minhash)
     outcomes = groups.groupBy("doc_id", "digest", "kept").count()
     noted = store(outcomes.where(~F.col("kept") | (F.col("count") > 1)), repeats=F.max("kept"))
-    dropped = noted.for_join().where(~F.col("kept"))
     keys = {"doc_id": F.col("own.doc_id"), "digest": digest("own.text")}
-    kept = matching(docs, dropped, keys, "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]) if noted.measures["repeats"] else kept
+    single = matching(docs, noted.for_join(), keys, "left_anti")
+    if not noted.measures["repeats"]:
+        return single
+    repeated = matching(docs, lookup(noted.rows.where("kept")), keys, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def test_one_row_of_each_group_stays_with_its_columns(documents, with_clashes):
     assert_same_rows(kept.select("doc_id", "text"), [(5, a), (6, b), (None, c), (7, ""), (8, None)])
 
 
+def test_a_repeated_row_leaves_the_other_documents_in_their_partitions(spark):
+    texts = spark.range(400, numPartitions=4).selectExpr("id % 399 AS doc_id", "id DIV 100 AS home")
+    kept = drop_near_duplicates(texts.selectExpr("*", "string(doc_id) AS text"))
+    places = tuples(kept.selectExpr("doc_id", "home", "spark_partition_id()"))
+    assert sorted(doc_id for doc_id, *_ in places) == list(range(399))
+    assert all(home == partition for doc_id, home, partition in places if doc_id)
+
+
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
