@@ -36,26 +36,33 @@ def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array | list], result: str, text: Column | str = "text"
+    function: Callable[[pa.Array], pa.Array | list],
+    result: str,
+    text: Column | str = "text",
+    slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """Apply a function to the UTF-8 bytes of whole texts, about a megabyte in each call."""
+    """Apply a function to the UTF-8 bytes of whole texts, about ``slice_bytes`` in each call.
+
+    Each call's results go back to Spark at once, so a worker never holds those of a whole batch.
+    """
     set_if_unset(SparkSession.active(), TEXT_BATCHES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = [pa.array(function(part), arrow_type) for part in _slices(texts)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in _slices(texts, slice_bytes):
+                yield pa.array(function(part), arrow_type)
 
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def _slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     _, offsets = flat_bytes(texts)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, "right") - 1)
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + n_bytes, "right") - 1)
         yield texts[start:stop]
         start = stop
 

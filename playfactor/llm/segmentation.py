@@ -13,6 +13,9 @@ from playfactor.llm.columns import with_fields
 from playfactor.llm.lattice import SEGMENTED, PieceTrie, segment
 from playfactor.llm.pieces import Vocabulary
 
+# The lattices of a slice of texts take about a hundred times its bytes.
+_SLICE_BYTES = 256 << 10
+
 
 def encode(
     docs: DataFrame,
@@ -49,7 +52,7 @@ def encode(
         return pa.record_batch(found).to_struct_array()
 
     columns = f"{SEGMENTED}, round_trip boolean" if verify else SEGMENTED
-    return with_fields(docs, map_texts(segmented, columns))
+    return with_fields(docs, map_texts(segmented, columns, slice_bytes=_SLICE_BYTES))
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
