@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from playfactor.llm.columns import ascii_lower, or_empty, origin
 from playfactor.runtime import checkpoint, lookup, store
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class much faster than the negation of the separators.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # Every document has one posting of this term, just after its last word.
 _END = ""
 # Matches are completed on the postings of a stretch of so many words.

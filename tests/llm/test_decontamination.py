@@ -7,7 +7,7 @@ import pytest
 
 from playfactor.llm import queries
 from playfactor.llm.decontamination import contamination, drop_contaminated
-from playfactor.llm.postings import PositionalIndex
+from playfactor.llm.postings import PositionalIndex, words
 from playfactor.runtime import small_frame
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import plain
@@ -88,3 +88,9 @@ def test_empty_tables(spark, documents):
     assert tuples(
         found.select("n_words", "n_hit", "item_ids", "contaminated")
     ) == [(2, 0, [], False)]
+
+
+def test_words_are_cut_at_ascii_separators_only(documents):
+    code_points = [*range(0x300), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    text = "".join(f"A{chr(code_point)}" for code_point in code_points)
+    assert documents([text]).select(words("text")).first()[0] == plain.index_words(text)
