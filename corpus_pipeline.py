@@ -17,8 +17,9 @@ from playfactor.llm.near_duplicates import drop_near_duplicates
 from playfactor.llm.pieces import Vocabulary
 from playfactor.llm.quality import drop_low_quality
 from playfactor.llm.segmentation import encode
-from playfactor.llm.tables import read_table
+from playfactor.llm.tables import read_table, stamp_table
 from playfactor.runtime import new_folder
+from playfactor.sources.versions import NumberedFolders
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the table ``documents`` through all stages, and return what the last one stored.
 
-    Each stage is written to ``<output>/<stage>``, which must not exist yet. Without ``output``, a
-    new folder under ``spark.checkpoint.dir`` is used.
+    Each stage is written to ``<output>/<stage>/<attempt>`` and then committed. Given the same
+    ``output``, a run goes on after the last committed stage, or fails if the tables or the
+    tokenizer have changed since. Without one, a new folder under ``spark.checkpoint.dir`` is used.
     """
     docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark)
+    inputs = {table: stamp_table(spark, sf_dir, table) for table in ("documents", "benchmark")}
+    inputs["tokenizer pieces"] = Vocabulary.load().stamp()
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        attempts = NumberedFolders(spark, f"{output}/{name}")
+        attempts.claim(inputs)
+        if not attempts.committed():
+            with attempts.next_step() as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(attempts.latest())
     return docs

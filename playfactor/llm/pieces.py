@@ -1,5 +1,6 @@
 """The vocabulary of a SentencePiece model file."""
 
+import hashlib
 import os
 from dataclasses import dataclass
 from typing import Self
@@ -51,6 +52,10 @@ class Vocabulary:
             is_unigram=_has_probabilities(model),
         )
 
+    def stamp(self) -> str:
+        """A text that changes when a piece, its id or its score does."""
+        return hashlib.sha256(ascii(self).encode()).hexdigest()
+
     def log_probabilities(self) -> np.ndarray:
         """One for each id. A byte-pair model has none, so its pieces get Zipf's law by their id.
 

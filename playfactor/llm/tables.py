@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playfactor.sources import files
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table at ``<data_dir>/<table>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(_location(data_dir, table))
+
+
+def stamp_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """A text that changes when the table does; None for a missing one."""
+    return files.stamp(spark, _location(data_dir, table))
+
+
+def _location(data_dir: str, table: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"

@@ -61,6 +61,27 @@ def test_empty_table(spark, documents, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents([]))).collect() == []
 
 
+def test_a_run_goes_on_after_its_last_whole_stage(spark, documents, tmp_path, monkeypatch):
+    data, calls = write_tables(spark, tmp_path, documents(["a", "b", "c"])), []
+
+    def run(last_condition):
+        def stage(name, condition):
+            return name, lambda spark, docs, folder: calls.append(name) or docs.where(condition)
+
+        stages = [stage("first", "doc_id > 0"), stage("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data, str(tmp_path / "out"))
+
+    with pytest.raises(Exception, match="cut short"):
+        run("assert_true(doc_id < 2, 'cut short') IS NULL")
+    assert run("doc_id < 2").collect() == [(1, "b")]
+    assert calls == ["first", "last", "last"]
+
+    documents(["d"]).write.parquet(f"{data}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        run("doc_id < 2")
+
+
 def test_command_line_stores_a_result(spark, documents, tmp_path):
     data = write_tables(spark, tmp_path, documents(["one two"]))
     main(["quality_verdicts", "--data", data, "--output", str(tmp_path / "out")])
