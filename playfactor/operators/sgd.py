@@ -10,10 +10,11 @@ The exact schedules visit the ratings user by user, and a user's ratings game by
 Visits that share neither user nor game commute. So both orders are cut into blocks, and each
 anti-diagonal of that grid runs as one *wave* of tasks (after Gemulla et al., KDD 2011). The result
 is the same for any grid. A hot game is spread over all user blocks and a hot user over all game
-blocks. Ratings stay cached with their task; a block of parameters travels as a single row.
+blocks. Ratings and users stay with their task, and only the blocks of games travel; see
+:mod:`playfactor.operators.waves`.
 
 User blocks beyond the number of game blocks form further *cohorts*. One enters the waves while the
-one before is leaving, so all tasks stay busy, and a user is moved only while they take part.
+one before is leaving, so all tasks stay busy, and a user is held only while they take part.
 
 ``averaged``
     One wave: every block of users trains its own copy of its games, and the copies are merged
@@ -28,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ from playfactor.functions.arrays import pack, to_lists, to_matrix, unpack
 from playfactor.functions.numeric import range_number
 from playfactor.functions.randomness import bucket, draw, uniform
 from playfactor.operators.blocks import block_by_user
-from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order, visit
-from playfactor.runtime import Limit, cached, checkpoint, divided, lookup, parts, store, union_all
+from playfactor.operators.visits import Rule, steps_in_index_order, steps_in_random_order
+from playfactor.operators.waves import Lanes, visit_cell
+from playfactor.runtime import Limit, cached, checkpoint, cores, divided, lookup, parts, store
 from playfactor.settings import Training
 from playfactor.sides import GAME, INDICES, MEMBER, SIDES, USER, Side, by_side, stack_sides
 
@@ -44,7 +47,8 @@ _CELL = "trial int, block int, wave int, ratings binary"
 _BLOCK = "trial int, side string, block int, is_copy boolean, weights binary, loss double"
 _UNPACKED = "trial int, block int, model_index bigint, factors array<double>, bias double"
 
-_WAVES_PER_CHECKPOINT = 8
+# A cluster may not have all its executors yet, so a wave may always have this many tasks.
+_WAVE_TASKS = 12
 # An average cell fills this much of the block limit; smaller ones cost more to start than to run.
 _CELL_FILL = 0.25
 # Momentum along a vector makes it move at a few times its learning rate.
@@ -60,25 +64,35 @@ class Sizes(NamedTuple):
 
 
 class Epoch(NamedTuple):
-    """The parameters after an epoch, whether they were measured as small, and the squared error."""
+    """The parameters after an epoch, whether they were measured as small, and the squared error.
+
+    ``held_out_rmse`` is None unless the schedule has measured it on the way.
+    """
 
     parameters: DataFrame
     is_small: bool
     loss: float
+    held_out_rmse: float | None = None
 
 
 def descend(
-    rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
+    rows: DataFrame,
+    start: DataFrame,
+    trials: Sequence[Training],
+    epochs: range,
+    sizes: Sizes,
+    held_out: DataFrame | None = None,
 ) -> Generator[Epoch]:
     """Train through the given epochs, yielding each once it is checkpointed.
 
     Several trials can share the waves; the first one's schedule, blocks and seed apply to all.
     ``rows`` has both indices and ``targets``: for each trial the rating less that trial's mean, or
     NaN to leave the row out. ``start`` has each ``trial``'s parameters for every index in ``rows``.
+    The exact schedules also score ``held_out`` rows of the same form, where their users lie.
     """
     if trials[0].schedule == "averaged":
         return _descend_averaged(rows, start, trials, epochs)
-    return _descend_on_grid(rows, start, trials, epochs, sizes)
+    return _descend_on_grid(rows, start, trials, epochs, sizes, held_out)
 
 
 class Grid(NamedTuple):
@@ -86,21 +100,32 @@ class Grid(NamedTuple):
 
     A leg is the waves from the entry of one cohort to that of the next, and the last one goes on
     until every cell is visited. A wave has a task for each of the ``width`` blocks of games.
+    ``place`` holds those three columns, for further ratings.
     """
 
     rows: DataFrame
     parameters: DataFrame
     width: int
     cohorts: int
+    place: dict[str, Column]
 
 
-def lay_grid(rows: DataFrame, parameters: DataFrame, settings: Training, sizes: Sizes) -> Grid:
-    """As many blocks of games as the ratings can fill cells for, and blocks of users to match."""
+def lay_grid(
+    rows: DataFrame,
+    parameters: DataFrame,
+    settings: Training,
+    sizes: Sizes,
+    tasks: float = math.inf,
+) -> Grid:
+    """As many blocks of games as the ratings can fill cells for, and blocks of users to match.
+
+    Blocks beyond the ``tasks`` that can run at once would only add waves for every user.
+    """
     block_rows = Limit.BLOCK_ROWS.of(rows)
     n_cells, least_height = sizes.ratings / (
         _CELL_FILL * block_rows
     ), parts(sizes.users, block_rows)
-    filled = math.ceil(min(math.sqrt(n_cells), n_cells / least_height))
+    filled = math.ceil(min(math.sqrt(n_cells), n_cells / least_height, tasks))
     width = settings.blocks or max(filled, parts(sizes.games, block_rows))
     cohorts = parts(max(sizes.users, sizes.ratings / width), width * block_rows)
 
@@ -110,7 +135,8 @@ def lay_grid(rows: DataFrame, parameters: DataFrame, settings: Training, sizes:
     place = {"block": user_block, "leg": leg, "wave": user_block + game_block - leg * width}
     as_user, as_game = (block_of(side, "model_index") for side in SIDES)
     own_block = F.when(USER.matches(), as_user).otherwise(as_game)
-    return Grid(rows.withColumns(place), parameters.withColumn("block", own_block), width, cohorts)
+    parameters = parameters.withColumn("block", own_block)
+    return Grid(rows.withColumns(place), parameters, width, cohorts, place)
 
 
 def turn(settings: Training, side: Side, index: str) -> Column:
@@ -121,29 +147,50 @@ def turn(settings: Training, side: Side, index: str) -> Column:
 
 
 def _descend_on_grid(
-    rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range, sizes: Sizes
+    rows: DataFrame,
+    start: DataFrame,
+    trials: Sequence[Training],
+    epochs: range,
+    sizes: Sizes,
+    held_out: DataFrame | None,
 ) -> Generator[Epoch]:
-    rows, start, width, cohorts = lay_grid(rows, start, trials[0], sizes)
-    legs = [_Waves(trials, width, width)] * (cohorts - 1) + [_Waves(trials, width, 2 * width - 1)]
+    grid = lay_grid(rows, start, trials[0], sizes, max(cores(rows), _WAVE_TASKS) / len(trials))
+    spark, width, height = rows.sparkSession, grid.width, grid.cohorts * grid.width
+    lanes, cohort = Lanes(len(trials), width), F.floor(F.col("block") / width)
+
+    def placed(packed: DataFrame, part: Column, count: int) -> list[RDD]:
+        return [lanes.place(own) for own in held.enter_context(divided(packed, part, count))]
+
+    def cached_cells(ratings: DataFrame, part: Column, count: int) -> list[RDD]:
+        ratings = ratings.withColumn("wave", F.expr(f"leg * {width} + wave")).drop("leg")
+        cell = F.expr(f"block * {width} + wave - block")
+        found = placed(_cells(ratings, cell, height * width, trials[0]), part, count)
+        for own in found:
+            held.callback(own.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+        return found
+
+    def as_table(*blocks: RDD) -> DataFrame:
+        records = spark.sparkContext.union([own.values() for own in blocks])
+        return spark.createDataFrame(records, _BLOCK)
+
     with ExitStack() as held:
-        rows_by_leg = held.enter_context(divided(rows, F.col("leg"), cohorts))
-        cells = [held.enter_context(cached(leg.cells(own))) for leg, own in zip(legs, rows_by_leg)]
-        starts = held.enter_context(divided(start, F.floor(F.col("block") / width), cohorts))
+        cells = cached_cells(grid.rows, F.col("wave"), height + width - 1)
+        scored = []
+        if held_out is not None:
+            held_out = held_out.dropna(subset=INDICES).withColumns(grid.place)
+            scored = cached_cells(held_out, cohort, grid.cohorts)
+        blocks = grid.parameters.repartitionById(height, "block").groupBy("block", "trial", "side")
+        cohorts = placed(blocks.applyInArrow(_pack_block, _BLOCK), cohort, grid.cohorts)
         # The games enter with the first cohort.
-        entering = [legs[0].packed(cohort) for cohort in starts]
+        games = cohorts[0]
         for epoch in epochs:
-            staying, left, loss = [], [], 0.0
-            for number, leg in enumerate(legs):
-                state = union_all([entering[number], *staying])
-                after = store(leg.run(cells[number], state, epoch), loss=F.sum("loss"))
-                has_left = USER.matches() & (F.col("block") < number * width)
-                staying, loss = [after.rows.where(~has_left)], loss + (after.measures["loss"] or 0)
-                left.append(after.rows.where(has_left))
-            users, games = (staying[0].where(side.matches()) for side in SIDES)
-            first, *others = *left[1:], users
-            entering = [first.union(games), *others]
-            is_small = cohorts == 1 and after.is_small
-            yield Epoch(_unpacked(union_all(left[1:] + staying)).drop("block"), is_small, loss)
+            rules = [Rule.of(trial, epoch) for trial in trials]
+            users, (games, n_bytes, loss) = lanes.run_epoch(cells, cohorts, games, rules)
+            cohorts = [saved.blocks for saved in users]
+            is_small = n_bytes + sum(own.n_bytes for own in users) <= Limit.BROADCAST_BYTES.of(rows)
+            error = lanes.rmse(scored, cohorts, games) if scored else None
+            parameters = _unpacked(as_table(*cohorts), as_table(games)).drop("block")
+            yield Epoch(parameters, is_small, loss, error)
 
 
 def _partitioner(
@@ -177,19 +224,19 @@ def _descend_averaged(
     rows: DataFrame, start: DataFrame, trials: Sequence[Training], epochs: range
 ) -> Generator[Epoch]:
     blocked = block_by_user(rows, trials[0].blocks, trials[0].block_user_ratings)
-    waves = _Waves(trials, blocked.n_blocks, 1)
+    wave = _SingleWave(trials, blocked.n_blocks)
     # Only rated games and wide users have copies. All others stay packed in a block of their own.
     visits = by_side(blocked.rows, "block", "is_wide").where(GAME.matches() | F.col("is_wide"))
     copies = lookup(visits.groupBy("block", *MEMBER).agg(F.count("*").alias("visits")))
     unshared = start.join(copies, MEMBER, "left_anti")
-    own = waves.packed(unshared.withColumn("block", bucket(waves.blocks, "model_index")))
+    own = wave.packed(unshared.withColumn("block", bucket(wave.blocks, "model_index")))
 
     shared = start
-    with cached(waves.cells(blocked.rows.withColumn("wave", F.lit(0)))) as cells:
+    with cached(wave.cells(blocked.rows)) as cells:
         for epoch in epochs:
-            copied = waves.packed(shared.join(copies, MEMBER)).withColumn("is_copy", F.lit(True))
+            copied = wave.packed(shared.join(copies, MEMBER)).withColumn("is_copy", F.lit(True))
             state = own.union(copied).withColumn("loss", F.lit(0.0))
-            trained = store(waves.run_wave(cells, state, "block", 0, epoch), loss=F.sum("loss"))
+            trained = store(wave.run(cells, state, epoch), loss=F.sum("loss"))
             moved = _unpacked(trained.rows.where("is_copy")).join(copies, ["block", *MEMBER])
             own = trained.rows.where("NOT is_copy")
             shared = checkpoint(_merged(shared, moved, trials, epoch))
@@ -225,67 +272,56 @@ def _merged(
     )
 
 
-class _Waves(NamedTuple):
-    """``count`` waves, in each of which every trial has ``blocks`` tasks."""
+class _SingleWave(NamedTuple):
+    """A wave in which every trial has ``blocks`` tasks, each with games of its own."""
 
     trials: Sequence[Training]
     blocks: int
-    count: int
 
     def cells(self, rows: DataFrame) -> DataFrame:
-        """The ratings of each task and wave as one row, with their visits planned."""
-        settings = self.trials[0]
-        if settings.schedule == "averaged":
-            order = {"draw": draw(settings.seed, "visit", *INDICES)}
-        else:
-            order = {f"{side.label}_turn": turn(settings, side, side.index) for side in SIDES}
-        cell = F.expr(f"block % {self.blocks} * {self.count} + wave")
-        planned = (
-            rows.withColumns({"cell": cell, **order})
-            .repartitionById(self.blocks * self.count, "cell")
-            .groupBy("cell")
-            .applyInArrow(_pack_cell, _CELL)
-        )
-        return self._sent_to(planned, "block").sortWithinPartitions("task")
+        """The ratings of each task as one row."""
+        rows = rows.withColumn("wave", F.lit(0))
+        planned = _cells(rows, F.col("block"), self.blocks, self.trials[0])
+        return self._sent(planned).sortWithinPartitions("task")
 
     def packed(self, parameters: DataFrame) -> DataFrame:
         """The parameters of each trial, side and ``block`` as one row."""
-        blocks = self._sent_to(parameters, "block").groupBy("task", "side", "block")
+        blocks = self._sent(parameters).groupBy("task", "side", "block")
         return blocks.applyInArrow(_pack_block, _BLOCK)
 
     def run(self, cells: DataFrame, state: DataFrame, epoch: int) -> DataFrame:
-        """All waves of a grid. In wave ``w``, user block ``a`` meets game block ``w - a``."""
-        state = state.withColumn("loss", F.lit(0.0))
-        for wave in range(self.count):
-            if wave and wave % _WAVES_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
-            meets = f"IF(side = '{USER.label}', block, pmod({wave} - block, {self.blocks}))"
-            state = self.run_wave(cells, state, meets, wave, epoch)
-        return state
-
-    def run_wave(
-        self, cells: DataFrame, state: DataFrame, user_block: str, wave: int, epoch: int
-    ) -> DataFrame:
-        """Send every block to the task of the ``user_block`` it meets, and visit their cell."""
+        """Send every block to its task, and visit that task's cell."""
         rules = [Rule.of(trial, epoch) for trial in self.trials]
         return (
-            cells.where(f"wave = {wave}")
-            .groupBy("task")
-            .cogroup(self._sent_to(state, user_block).groupBy("task"))
-            .applyInArrow(lambda cell, blocks: _visit_cell(cell, blocks, rules), _BLOCK)
+            cells.groupBy("task")
+            .cogroup(self._sent(state).groupBy("task"))
+            .applyInArrow(lambda cell, blocks: _visited(cell, blocks, rules), _BLOCK)
         )
 
-    def _sent_to(self, rows: DataFrame, user_block: str) -> DataFrame:
-        task = f"trial * {self.blocks} + {user_block} % {self.blocks} AS task"
-        tasks = rows.selectExpr("*", task)
+    def _sent(self, rows: DataFrame) -> DataFrame:
+        tasks = rows.selectExpr("*", f"trial * {self.blocks} + block AS task")
         return tasks.repartitionById(len(self.trials) * self.blocks, "task")
 
 
-def _unpacked(blocks: DataFrame) -> DataFrame:
-    """One row per user or game. Sides are unpacked apart, so that a filter can skip one."""
+def _cells(rows: DataFrame, cell: Column, n_cells: int, settings: Training) -> DataFrame:
+    """The ratings of each ``cell`` as one row per trial, with their visits planned."""
+    if settings.schedule == "averaged":
+        order = {"draw": draw(settings.seed, "visit", *INDICES)}
+    else:
+        order = {f"{side.label}_turn": turn(settings, side, side.index) for side in SIDES}
+    grouped = rows.withColumn("cell", cell).repartitionById(n_cells, "cell")
+    return grouped.withColumns(order).groupBy("cell").applyInArrow(_pack_cell, _CELL)
+
+
+def _unpacked(blocks: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """One row per user or game. Sides are unpacked apart, so that a filter can skip one.
+
+    The blocks of ``games`` are among the others unless they are given.
+    """
+    tables = {USER: blocks, GAME: blocks if games is None else games}
 
     def rows_of(side: Side) -> DataFrame:
-        return blocks.where(side.matches()).mapInArrow(_unpack_blocks, _UNPACKED)
+        return tables[side].where(side.matches()).mapInArrow(_unpack_blocks, _UNPACKED)
 
     return stack_sides(rows_of)
 
@@ -335,25 +371,11 @@ def _pack_cell(ratings: pa.Table) -> pa.Table:
     return pa.table({"trial": np.arange(len(packed), dtype=np.int32), **place, "ratings": packed})
 
 
-def _visit_cell(cell: pa.Table, blocks: pa.Table, rules: Sequence[Rule]) -> pa.Table:
-    """A task's blocks of users and games after their cell. The first carries its loss along."""
+def _visited(cell: pa.Table, blocks: pa.Table, rules: Sequence[Rule]) -> pa.Table:
+    """A task's blocks of users and games after their cell."""
     blocks = blocks.drop_columns("task")
     if not cell.num_rows:
         return blocks
-    users, games, ends, targets, starts = unpack(cell["ratings"][0].as_py())
-    if not len(ends):
-        return blocks
-    records, rule = blocks.to_pylist(), rules[blocks["trial"][0].as_py()]
-    touched, loans = np.full((len(users) + len(games), len(rule.keep) // 2), np.nan), []
-    for block in records:
-        indices, weights = unpack(block["weights"])
-        wanted, first = (users, 0) if block["side"] == "user" else (games, len(users))
-        _, there, here = np.intersect1d(indices, wanted, assume_unique=True, return_indices=True)
-        touched[first + here] = weights[there]
-        loans.append((indices, weights, there, first + here))
-    with np.errstate(over="ignore", invalid="ignore"):
-        records[0]["loss"] += visit(touched, ends.astype(np.intp), targets, starts, rule)
-    for block, (indices, weights, there, here) in zip(records, loans):
-        weights[there] = touched[here]
-        block["weights"] = pack(indices, weights)
+    records = blocks.to_pylist()
+    visit_cell(cell["ratings"][0].as_py(), records, rules[cell["trial"][0].as_py()])
     return pa.Table.from_pylist(records, blocks.schema)
