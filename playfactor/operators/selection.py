@@ -15,7 +15,7 @@ from playfactor.operators.model import FactorModel, starting_parameters
 from playfactor.operators.sgd import Epoch, Sizes, descend
 from playfactor.operators.splits import TRAIN, assign_folds, is_train, is_val
 from playfactor.operators.training import TrainingSet
-from playfactor.runtime import checkpoint
+from playfactor.runtime import checkpoint, lookup
 from playfactor.settings import Selection, Training
 from playfactor.sides import INDICES, MEMBER
 
@@ -47,7 +47,7 @@ def tune(data: TrainingSet, base: Training, grid: Selection) -> list[Trial]:
     models = FactorModel.of(parameters, data.mean_rating, longest, state.is_small)
     error = F.col("rating") - F.col("prediction")
     errors = (
-        models.predict(data.ratings, keys=("trial",))
+        _predict_by_trial(models, data.ratings)
         .groupBy("trial")
         .agg(*(root_mean_square(F.when(part, error)) for part in (is_train(), is_val())))
     )
@@ -90,11 +90,16 @@ def cross_validate(ratings: DataFrame, settings: Training, folds: int) -> DataFr
         raise ArithmeticError("a fold diverged; lower start_lr or fold_init_std")
     models = FactorModel.of(state.parameters, 0.0, settings.latent_factors, state.is_small)
     prediction = F.lit(means)[F.col("fold")] + F.col("prediction")
-    return models.predict(dealt.withColumn("trial", F.col("fold")), keys=("trial",)).select(
+    return _predict_by_trial(models, dealt.withColumn("trial", F.col("fold"))).select(
         *INDICES, "fold", "rating", prediction.alias("prediction")
     )
 
 
+def _predict_by_trial(models: FactorModel, pairs: DataFrame) -> DataFrame:
+    """Games are measured apart from users: if few, no pair is shuffled with its user's vector."""
+    return replace(models, games=lookup(models.games)).predict(pairs, keys=("trial",))
+
+
 def _train_side_by_side(
     rows: DataFrame, members: DataFrame, sizes: Sizes, trials: Sequence[Training]
 ) -> Epoch:

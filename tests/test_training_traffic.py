@@ -67,3 +67,7 @@ def user_trips(spark, long_vectors):
 
 def test_tuning_leaves_the_users_of_both_trials_in_place(user_trips):
     assert user_trips(training.tune_hyperparameters) < 2 * 5
+
+
+def test_cross_validation_leaves_the_users_of_both_folds_in_place(user_trips):
+    assert user_trips(training.cross_validate_model) < 2 * 5
