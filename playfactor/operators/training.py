@@ -116,9 +116,10 @@ def train_epochs(
     constants = (model.mean_rating, model.latent_factors)
     targets = F.array(F.col("rating") - model.mean_rating).alias("targets")
     rows = data.ratings.where(is_train()).select(*INDICES, targets)
+    held_out = data.ratings.where(is_val()).select(*INDICES, targets) if data.n_val else None
     start = model.parameters().withColumn("trial", F.lit(0))
     trial = replace(settings, latent_factors=model.latent_factors)
-    states = descend(rows, start, [trial], epochs, data.sizes)
+    states = descend(rows, start, [trial], epochs, data.sizes, held_out)
     with closing(one_ahead(rows.sparkSession, states)) as trained:
         for epoch, state in zip(epochs, trained):
             loss, n_train = state.loss, data.sizes.ratings
@@ -126,7 +127,9 @@ def train_epochs(
                 raise ArithmeticError(f"epoch {epoch} diverged; lower start_lr or init_std")
             train_rmse = math.sqrt(loss / n_train) if n_train else None
             model = FactorModel.of(state.parameters.drop("trial"), *constants, state.is_small)
-            val_rmse = rmse(model, data.ratings.where(is_val())) if data.n_val else None
+            val_rmse = state.held_out_rmse
+            if val_rmse is None and data.n_val:
+                val_rmse = rmse(model, data.ratings.where(is_val()))
             report = EpochReport(epoch, settings.learning_rate(epoch), train_rmse, val_rmse)
             logger.info("%s", report)
             history = [*history, report]

@@ -71,3 +71,10 @@ def test_tuning_leaves_the_users_of_both_trials_in_place(user_trips):
 
 def test_cross_validation_leaves_the_users_of_both_folds_in_place(user_trips):
     assert user_trips(training.cross_validate_model) < 2 * 5
+
+
+def test_validating_an_epoch_shuffles_no_users(spark, user_trips):
+    longer = SETTINGS.changed(early_stopping={"epochs": 6, "patience": 6, "blocks": 1})
+    no_broadcasts = {Limit.BROADCAST_BYTES.key: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_conf(spark, no_broadcasts):
+        assert user_trips(training.train_early_stopping, longer) < 5
