@@ -78,3 +78,7 @@ def test_validating_an_epoch_shuffles_no_users(spark, user_trips):
     no_broadcasts = {Limit.BROADCAST_BYTES.key: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_conf(spark, no_broadcasts):
         assert user_trips(training.train_early_stopping, longer) < 5
+
+
+def test_the_way_from_log_to_scores_leaves_users_in_place(user_trips):
+    assert user_trips(end_to_end.log_to_scores) < 5
