@@ -82,3 +82,7 @@ def test_validating_an_epoch_shuffles_no_users(spark, user_trips):
 
 def test_the_way_from_log_to_scores_leaves_users_in_place(user_trips):
     assert user_trips(end_to_end.log_to_scores) < 5
+
+
+def test_a_warm_start_leaves_users_in_place(user_trips):
+    assert user_trips(training.retrain_warm) < 5
