@@ -86,3 +86,7 @@ def test_the_way_from_log_to_scores_leaves_users_in_place(user_trips):
 
 def test_a_warm_start_leaves_users_in_place(user_trips):
     assert user_trips(training.retrain_warm) < 5
+
+
+def test_training_leaves_users_in_place(user_trips):
+    assert user_trips(training.train_model) < 5
