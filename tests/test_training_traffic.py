@@ -94,3 +94,7 @@ def test_training_leaves_users_in_place(user_trips):
 
 def test_training_a_candidate_leaves_users_in_place(user_trips):
     assert user_trips(release.promote_model) < 5
+
+
+def test_resumed_training_leaves_users_in_place(user_trips):
+    assert user_trips(training.resume_training) < 5
