@@ -10,7 +10,7 @@ from playfactor.functions.randomness import bucket
 from playfactor.operators.model import FactorModel
 from playfactor.operators.ratings import is_play
 from playfactor.operators.search import best_matches
-from playfactor.runtime import Limit, checkpoint, parts, store
+from playfactor.runtime import Limit, checkpoint, cores, parts, store
 from playfactor.sides import GAME, INDICES, USER, Side
 
 
@@ -62,32 +62,39 @@ def _top(
 def explain(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFrame:
     """For each listed pair, the user's rated game with the highest cosine to the listed one.
 
-    A rating meets one list, so the work is the number of ratings times the length of a list.
+    A rating meets one list, so the work is the number of ratings times the length of a list. The
+    number of tasks follows that product, which Spark cannot tell from the bytes that it shuffles.
     """
-    per_user = store(lists.groupBy("user_index").agg(F.collect_list("game_index").alias("listed")))
+    per_user = lists.groupBy("user_index").agg(F.collect_list("game_index").alias("listed"))
+    per_user = store(per_user, longest=F.max(F.size("listed")))
     games = model.games.select("game_index", "factors", norm("factors").alias("length"))
     games = store(games.where("length > 0"))
+    n_pairs = (ratings.count() + per_user.n_rows) * (per_user.measures["longest"] or 0)
+    n_tasks = max(cores(ratings), parts(n_pairs, Limit.BLOCK_ROWS.of(ratings)))
     # With a user's ratings side by side, the best reason is known before anything more is shuffled.
-    piece = bucket(parts(games.n_rows, Limit.GROUP_ROWS.of(ratings)), "because_index")
+    n_pieces = parts(games.n_rows, Limit.GROUP_ROWS.of(ratings))
+    group = ["user_index", "piece"] if n_pieces > 1 else ["user_index"]
     rated = (
         ratings.join(games.for_join(), "game_index", "left_semi")
         .selectExpr("user_index", "game_index AS because_index", "rating")
-        .repartition("user_index", piece)
+        .withColumn("piece", bucket(n_pieces, "because_index"))
+        .repartition(n_tasks, *group)
+        .groupBy(group)
+        .agg(F.collect_list(F.struct("because_index", "rating")).alias("rated"))
     )
     rated_games = games.for_join().toDF("because_index", "rated_factors", "rated_length")
     cosine = dot("factors", "rated_factors", model.latent_factors) / F.expr("length * rated_length")
     # Inverting the bits reverses the order of indices, so one maximum also breaks the ties.
     candidate = F.struct(cosine.alias("similarity"), F.expr("~because_index AS inverted"), "rating")
-    reasons = (
-        rated.join(per_user.for_join(), "user_index")
-        .join(rated_games, "because_index")
-        .withColumn("game_index", F.explode("listed"))
-        .join(games.for_join(), "game_index")
-        .select(*INDICES, candidate.alias("reason"))
-    )
+    has_cosine = F.isnotnull("length") & F.isnotnull("rated_length")
     return (
-        per_user.rows.select("user_index", F.explode("listed").alias("game_index"))
-        .unionByName(reasons, allowMissingColumns=True)
+        per_user.rows.join(rated, "user_index", "left")
+        .repartition(n_tasks, *group)
+        .select("user_index", "listed", F.inline_outer("rated"))
+        .join(rated_games, "because_index", "left")
+        .withColumn("game_index", F.explode("listed"))
+        .join(games.for_join(), "game_index", "left")
+        .select(*INDICES, F.when(has_cosine, candidate).alias("reason"))
         .groupBy(INDICES)
         .agg(F.max("reason").alias("best"))
         .selectExpr(
