@@ -98,3 +98,7 @@ def test_training_a_candidate_leaves_users_in_place(user_trips):
 
 def test_resumed_training_leaves_users_in_place(user_trips):
     assert user_trips(training.resume_training) < 5
+
+
+def test_online_training_shuffles_users_only_to_place_and_store_them(user_trips):
+    assert user_trips(live.stream_online_training) < 5 + 2
