@@ -25,6 +25,7 @@ from playfactor.functions.arrays import (
     pack,
     positions,
     rows_with,
+    spans,
     to_blobs,
     to_lists,
     to_matrix,
@@ -45,6 +46,8 @@ _CELL = "block int, wide_only boolean, games array<bigint>, ratings binary"
 _EARLY_BLOCKS = 8
 # A block that has a share of a total sends it to each bucket of games, so buckets are limited.
 _MAX_BUCKETS = 4096
+# Solving takes several matrices for each user, so only so many users are solved at once.
+_USERS_AT_ONCE = 1024
 
 # One row for each user or game, and their share of a total over their side; empty without one.
 RowsAndShare = tuple[np.ndarray, np.ndarray]
@@ -220,7 +223,8 @@ def _solve_users(block: Block, objective: Objective) -> np.ndarray:
     if block.wide_users.num_rows:
         wide = positions(block.wide_users["key"], block.user_keys)
         sums[wide] = to_matrix(block.wide_users["values"])
-    return objective.solve_users(sums, block.game_total)
+    slices = spans(len(sums), _USERS_AT_ONCE)
+    return np.concatenate([objective.solve_users(sums[own], block.game_total) for own in slices])
 
 
 def _user_sums(block: Block, objective: Objective) -> pa.Table:

@@ -17,8 +17,11 @@ from playfactor.settings import Training
 
 def moments(owners: np.ndarray, n_owners: int, *columns: np.ndarray) -> np.ndarray:
     """One row of moments for each owner."""
-    products = (columns[a] * columns[b] for a, b in zip(*np.triu_indices(len(columns))))
-    return np.array([np.bincount(owners, product, n_owners) for product in products]).T
+    pairs = list(zip(*np.triu_indices(len(columns))))
+    sums = np.empty((len(pairs), n_owners))
+    for row, (a, b) in zip(sums, pairs):
+        row[:] = np.bincount(owners, columns[a] * columns[b], n_owners)
+    return sums.T
 
 
 def unfold(triangles: np.ndarray) -> np.ndarray:
