@@ -43,6 +43,11 @@ def test_passages_around_the_threshold_and_hot_passages(documents, tight_limits)
     assert_exact(documents(texts), texts, 400)
 
 
+def test_a_run_of_one_letter_is_no_repeat_of_itself(documents):
+    texts = ["z" * 400]
+    assert_exact(documents(texts), texts, 400)
+
+
 @pytest.mark.parametrize("length", [2, 13, 50])
 def test_other_thresholds_on_texts_of_few_letters(documents, length):
     draw = random.Random(length)
