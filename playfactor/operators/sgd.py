@@ -10,7 +10,7 @@ The exact schedules visit the ratings user by user, and a user's ratings game by
 Visits that share neither user nor game commute. So both orders are cut into blocks, and each
 anti-diagonal of that grid runs as one *wave* of tasks (after Gemulla et al., KDD 2011). The result
 is the same for any grid. A hot game is spread over all user blocks and a hot user over all game
-blocks. Ratings and users stay with their task, and only the blocks of games travel; see
+blocks. Ratings and users stay with their task, and games travel to the tasks that rate them; see
 :mod:`playfactor.operators.waves`.
 
 User blocks beyond the number of game blocks form further *cohorts*. One enters the waves while the
@@ -161,13 +161,15 @@ def _descend_on_grid(
     def placed(packed: DataFrame, part: Column, count: int) -> list[RDD]:
         return [lanes.place(own) for own in held.enter_context(divided(packed, part, count))]
 
+    def kept(records: RDD) -> RDD:
+        held.callback(records.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+        return records
+
     def cached_cells(ratings: DataFrame, part: Column, count: int) -> list[RDD]:
         ratings = ratings.withColumn("wave", F.expr(f"leg * {width} + wave")).drop("leg")
         cell = F.expr(f"block * {width} + wave - block")
         found = placed(_cells(ratings, cell, height * width, trials[0]), part, count)
-        for own in found:
-            held.callback(own.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
-        return found
+        return [kept(own) for own in found]
 
     def as_table(*blocks: RDD) -> DataFrame:
         records = spark.sparkContext.union([own.values() for own in blocks])
@@ -179,16 +181,17 @@ def _descend_on_grid(
         if held_out is not None:
             held_out = held_out.dropna(subset=INDICES).withColumns(grid.place)
             scored = cached_cells(held_out, cohort, grid.cohorts)
+        calls, scored_calls = kept(lanes.calls(cells)), [kept(lanes.calls([own])) for own in scored]
         blocks = grid.parameters.repartitionById(height, "block").groupBy("block", "trial", "side")
         cohorts = placed(blocks.applyInArrow(_pack_block, _BLOCK), cohort, grid.cohorts)
         # The games enter with the first cohort.
         games = cohorts[0]
         for epoch in epochs:
             rules = [Rule.of(trial, epoch) for trial in trials]
-            users, (games, n_bytes, loss) = lanes.run_epoch(cells, cohorts, games, rules)
+            users, (games, n_bytes, loss) = lanes.run_epoch(cells, calls, cohorts, games, rules)
             cohorts = [saved.blocks for saved in users]
             is_small = n_bytes + sum(own.n_bytes for own in users) <= Limit.BROADCAST_BYTES.of(rows)
-            error = lanes.rmse(scored, cohorts, games) if scored else None
+            error = lanes.rmse(scored, scored_calls, cohorts, games) if scored else None
             parameters = _unpacked(as_table(*cohorts), as_table(games)).drop("block")
             yield Epoch(parameters, is_small, loss, error)
 

@@ -5,7 +5,12 @@ Each trial has one *lane*, a partition, for every block of games. User block ``a
 their partitioning through Python code, and their union is then taken partition by partition. A
 DataFrame would have to shuffle all users again for every wave.
 
+Game block ``g`` has its *home* in lane ``g``. During an epoch its games travel in *parcels*, each
+straight to its next *stop*, a user block that rates it, and after the last one home again. So the
+trips are bounded by the ratings, however many waves and rarely rated games there are.
+
 A record is a dict: a cell with its packed ``ratings``, or a block with its packed ``weights``.
+A cell's *call* lists its ``wanted`` games. Parcels and their ``onward`` stops wait at a ``stop``.
 """
 
 import math
@@ -24,6 +29,7 @@ from playfactor.operators.visits import Rule, visit
 _WAVES_PER_JOB = 4
 _WAVES_PER_CHECKPOINT = 24
 _ERRORS_AT_ONCE = 1 << 14
+_HOME = -1
 
 _Records = Iterable[tuple[int, dict]]
 
@@ -51,24 +57,38 @@ class Lanes(NamedTuple):
 
     def place(self, packed: DataFrame) -> RDD:
         """Rows as records in the lane of their ``trial`` and ``block``."""
-        return self._send(packed.rdd.map(lambda row: row.asDict()), lambda block: [block])
+        return self._send(packed.rdd.map(lambda row: row.asDict()))
+
+    def calls(self, cells: Sequence[RDD]) -> RDD:
+        """The games that each cell rates, as a call in their home lane."""
+
+        def call(cell: dict) -> dict:
+            home = {"trial": cell["trial"], "block": cell["wave"] - cell["block"]}
+            return home | {"caller": cell["block"], "wanted": np.sort(unpack(cell["ratings"])[1])}
+
+        return self._send(cells[0].context.union(cells).values().map(call))
 
     def run_epoch(
-        self, cells: Sequence[RDD], cohorts: Sequence[RDD], games: RDD, rules: Sequence[Rule]
+        self,
+        cells: Sequence[RDD],
+        calls: RDD,
+        cohorts: Sequence[RDD],
+        games: RDD,
+        rules: Sequence[Rule],
     ) -> tuple[list[Saved], Saved]:
         """Each cohort of users, and the games, after visiting the ``cells`` of every wave."""
-        finished, held = [], []
-        games = games.mapValues(lambda block: block | {"loss": 0.0})
+        finished, held, context = [], [], games.context
+        leaving = _answer(calls, games, _set_out)
         try:
             for wave, own_cells in enumerate(cells):
                 number, step = divmod(wave, self.width)
                 entering = [] if step else cohorts[number : number + 1]
-                arriving = self._send_games(games, lambda block, wave=wave: [wave - block])
                 first = len(finished) * self.width
-                state = games.context.union([*held[-1:], *entering, arriving, own_cells])
+                state = context.union([*held[-1:], *entering, self._send(leaving), own_cells])
                 work = partial(_visit_lane, rules=rules, first_block=first)
-                games = state = state.mapPartitions(work, preservesPartitioning=True)
+                state = state.mapPartitions(work, preservesPartitioning=True)
                 held.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+                leaving = state.flatMap(lambda pair: pair[1].get("leaving", []))
                 if (wave + 1) % _WAVES_PER_CHECKPOINT == 0:
                     state.checkpoint()
                 if (wave + 1) % _WAVES_PER_JOB == 0:
@@ -78,34 +98,32 @@ class Lanes(NamedTuple):
                 last = first + self.width - 1
                 if wave - last == self.width - 1:
                     finished.append(Saved.of(_of_side(state, "user", last)))
-            return finished, Saved.of(_of_side(games, "game"))
+            returned = context.union([state, self._send(leaving)])
+            return finished, Saved.of(returned.mapPartitions(_gather, preservesPartitioning=True))
         finally:
             for state in held:
                 state.unpersist()
 
-    def rmse(self, cells: Sequence[RDD], cohorts: Sequence[RDD], games: RDD) -> float | None:
+    def rmse(
+        self, cells: Sequence[RDD], calls: Sequence[RDD], cohorts: Sequence[RDD], games: RDD
+    ) -> float | None:
         """The error over each cohort's ``cells``, as far as the blocks cover them; else None."""
-        context, lanes = games.context, range(self.width)
-        everywhere = self._send_games(games, lambda _: lanes)
-        met = [context.union([*own, everywhere]) for own in zip(cells, cohorts)]
+        context, copies = games.context, (self._send(_answer(own, games, _copies)) for own in calls)
+        met = [context.union(own) for own in zip(cells, cohorts, copies)]
         sums = context.union([lane.mapPartitions(_squared_errors) for lane in met]).collect()
         count = sum(n_errors for _, n_errors in sums)
         return math.sqrt(sum(total for total, _ in sums) / count) if count else None
 
-    def _send_games(self, blocks: RDD, meets: Callable[[int], Iterable[int]]) -> RDD:
-        games = _of_side(blocks, "game").values()
-        return self._send(games.map(lambda block: block | {"is_sent": True}), meets)
-
-    def _send(self, records: RDD, user_blocks: Callable[[int], Iterable[int]]) -> RDD:
-        """Shuffle each record to the lanes of the user blocks given for its own ``block``."""
+    def _send(self, records: RDD) -> RDD:
+        """Shuffle each record to the lane of its ``stop``, or else to that of its own ``block``."""
         n_trials, width = self
 
-        def addressed(record: dict) -> _Records:
-            first = record["trial"] * width
-            return [(first + block % width, record) for block in user_blocks(record["block"])]
+        def addressed(record: dict) -> tuple[int, dict]:
+            block = record["block"] if record.get("stop", _HOME) == _HOME else record["stop"]
+            return record["trial"] * width + block % width, record
 
         # Mapped records are serialized as a wave's are, so no union has to convert cached ones.
-        return records.flatMap(addressed).partitionBy(n_trials * width).mapValues(dict)
+        return records.map(addressed).partitionBy(n_trials * width).mapValues(dict)
 
 
 def visit_cell(ratings: bytes, blocks: Sequence[dict], rule: Rule) -> None:
@@ -138,24 +156,90 @@ def _borrow(
 
 
 def _of_side(blocks: RDD, side: str, last_block: float = math.inf) -> RDD:
-    return blocks.filter(lambda pair: pair[1]["side"] == side and pair[1]["block"] <= last_block)
+    return blocks.filter(lambda own: own[1].get("side") == side and own[1]["block"] <= last_block)
+
+
+def _answer(calls: RDD, games: RDD, reply: Callable[[dict, list[dict]], Iterator[dict]]) -> RDD:
+    """The ``reply`` of each block of games to the calls in its home lane."""
+
+    def answer(records: _Records) -> Iterator[dict]:
+        at_home = [record for _, record in records]
+        for block in (record for record in at_home if "weights" in record):
+            yield from reply(block, [record for record in at_home if "wanted" in record])
+
+    return games.context.union([calls, _of_side(games, "game")]).mapPartitions(answer)
+
+
+def _set_out(block: dict, calls: list[dict]) -> Iterator[dict]:
+    """For each call, where its games go next; and the games in parcels for their first stops."""
+    indices, _ = unpack(block["weights"])
+    place = {name: block[name] for name in ("trial", "block")}
+    stops = np.full(len(indices), _HOME, np.int32)
+    for call in sorted(calls, key=lambda call: -call["caller"]):
+        rated = _called(indices, call)
+        yield place | {"stop": call["caller"], "onward": stops[rated]}
+        stops[rated] = call["caller"]
+    yield from _parcels(block, stops, {})
+
+
+def _copies(block: dict, calls: list[dict]) -> Iterator[dict]:
+    """For each call, a parcel with copies of its games."""
+    indices, weights = unpack(block["weights"])
+    for call in calls:
+        rated = _called(indices, call)
+        yield block | {"stop": call["caller"], "weights": pack(indices[rated], weights[rated])}
+
+
+def _called(indices: np.ndarray, call: dict) -> np.ndarray:
+    """Where the wanted games stand among a block's sorted indices, as far as they are there."""
+    found = np.searchsorted(indices, call["wanted"])
+    return found[indices.take(found, mode="clip") == call["wanted"]]
+
+
+def _parcels(block: dict, stops: np.ndarray, losses: dict[int, float]) -> Iterator[dict]:
+    """Games divided by their next stop. One parcel always goes home, with the losses by wave."""
+    indices, weights = unpack(block["weights"])
+    for stop in np.union1d(stops, _HOME).tolist():
+        content = pack(indices[stops == stop], weights[stops == stop])
+        yield block | {"stop": stop, "weights": content, "losses": losses if stop == _HOME else {}}
+
+
+def _joined(parcels: Sequence[dict]) -> dict:
+    """Parcels as one block, sorted by index, with their losses added up wave by wave."""
+    indices, weights = map(np.concatenate, zip(*(unpack(parcel["weights"]) for parcel in parcels)))
+    order, loss = np.argsort(indices), 0.0
+    for _, own in sorted(item for parcel in parcels for item in parcel["losses"].items()):
+        loss += own
+    place = {name: parcels[0][name] for name in ("trial", "side", "block", "is_copy")}
+    return place | {"weights": pack(indices[order], weights[order]), "loss": loss}
+
+
+def _gather(records: _Records) -> _Records:
+    """A lane's block of games, from the parcels that have come home."""
+    home = [(lane, record) for lane, record in records if record.get("stop") == _HOME]
+    return [(home[0][0], _joined([parcel for _, parcel in home]))] if home else []
 
 
 def _visit_lane(records: _Records, rules: Sequence[Rule], first_block: int) -> _Records:
-    """A lane after its cell, without the games of the last wave and the users already saved."""
-    cells, users, games = [], [], []
+    """A lane after its cell, without the parcels that have left and the users already saved."""
+    cells, users, waiting = [], [], {}
     for lane, record in records:
         if "ratings" in record:
-            cells.append(record)
-        elif record.pop("is_sent", False):
-            games.append((lane, record))
-        elif record["side"] == "user" and record["block"] >= first_block:
+            cells.append((lane, record))
+        elif "stop" in record:
+            waiting.setdefault((record["stop"], record["block"]), []).append((lane, record))
+        elif record.get("side") == "user" and record["block"] >= first_block:
             users.append((lane, record))
-    for cell in cells:
-        met = [block for _, block in games]
-        met += [block for _, block in users if block["block"] == cell["block"]]
+    for lane, cell in cells:
+        due = [record for _, record in waiting.pop((cell["block"], cell["wave"] - cell["block"]))]
+        [onward] = (record["onward"] for record in due if "onward" in record)
+        games = _joined([record for record in due if "weights" in record])
+        met = [games, *(block for _, block in users if block["block"] == cell["block"])]
         visit_cell(cell["ratings"], met, rules[cell["trial"]])
-    return users + games
+        yield lane, {"leaving": list(_parcels(games, onward, {cell["wave"]: games["loss"]}))}
+    yield from users
+    for own in waiting.values():
+        yield from own
 
 
 def _squared_errors(records: _Records) -> Iterator[tuple[float, int]]:
