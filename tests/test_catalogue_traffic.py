@@ -72,3 +72,22 @@ def game_trips(spark, rare_games, shuffled_bytes):
 
 def test_the_way_from_log_to_scores_sends_games_only_to_their_raters(game_trips):
     assert game_trips(end_to_end.log_to_scores) < 12
+
+
+@pytest.fixture
+def long_titles(spark):
+    """A log that is mostly titles, in a session that can broadcast its games but not its users."""
+    title = ", ".join(f"sha2(concat(id % 500, '{letter}'), 512)" for letter in "abcd")
+    limits = {Limit.BROADCAST_BYTES.key: "290000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_conf(spark, limits):
+        yield spark.range(PAIRS).selectExpr(
+            "string(id DIV 5) AS user_id",
+            f"concat({title}) AS game",
+            "'play' AS behavior",
+            "double(id % 7 + 1) AS hours",
+        )
+
+
+def test_preparation_shuffles_pairs_once_after_summing_them(long_titles, shuffled_bytes, output):
+    n_bytes = shuffled_bytes(lambda: prepare(long_titles).write.parquet(str(output)))
+    assert n_bytes / (PAIRS * TITLE_BYTES) < 2.4
