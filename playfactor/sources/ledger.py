@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playfactor.operators.ratings import is_active, is_play, pair_hours, rating, user_activity
-from playfactor.runtime import checkpoint, lookup, store
+from playfactor.runtime import Limit, checkpoint, lookup, store, union_all
 from playfactor.settings import Preparation, describe
 from playfactor.sides import NAMES
 from playfactor.sources import files
@@ -48,22 +48,27 @@ class RatingLedger:
         return self.pairs.written_by(version).where(F.col("rating").isNotNull())
 
     def add_plays(self, rows: DataFrame, version: int) -> None:
-        """Count the plays among ``rows`` as a version. Only their users' pairs are rated again."""
+        """Count the plays among ``rows`` as a version. Only their users' pairs are rated again.
+
+        One shuffle serves to merge, rate and write the pairs of ordinary users. Those with more
+        pairs than the group limit are rated across the cluster instead.
+        """
         if self.pairs.has(version):
             return
-        earlier = self.pairs.read(among=rows.where(is_play()).select("user_id"))
-        totals = checkpoint(
-            earlier.join(pair_hours(rows).withColumnRenamed("hours", "added"), NAMES, "full")
-            .selectExpr(
-                *NAMES,
-                "coalesce(hours, 0) + coalesce(added, 0) AS hours",
-                "added IS NOT NULL AS played",
-                "rating AS was",
-            )
+        added = checkpoint(pair_hours(rows).withColumnRenamed("hours", "added"))
+        entries = union_all([self.pairs.read(among=added.select("user_id")), added])
+        is_hot = F.col("count") > Limit.GROUP_ROWS.of(rows)
+        sizes = store(
+            entries.groupBy("user_id").count(), total=F.sum("count"), n_hot=F.count_if(is_hot)
         )
-        users = lookup(user_activity(totals).where(is_active(self.settings)))
-        rated = totals.join(users, "user_id", "left").select(*totals.columns, rating(self.settings))
-        self.pairs.write(rated.where("played OR NOT rating <=> was"), version)
+        rated = []
+        if sizes.measures["n_hot"]:
+            hot = lookup(sizes.rows.where(is_hot))
+            rated.append(self._rate_hot(entries.join(hot, "user_id", "left_semi")))
+            entries = entries.join(hot, "user_id", "left_anti")
+        rated.append(self._rate_ordinary(entries, sizes.measures["total"] or 0))
+        changed = union_all(rated).where("played OR NOT rating <=> was")
+        self.pairs.write(changed, version, is_spread=True)
 
     def merge_events(self, events: DataFrame) -> None:
         """Count the plays among feed events that no earlier call has counted.
@@ -90,6 +95,18 @@ class RatingLedger:
             files.write_table(ids, self._staging(version))
             self.add_plays(plays.rows, version)
 
+    def _rate_ordinary(self, entries: DataFrame, n_entries: int) -> DataFrame:
+        totals = _totals(self.pairs.spread(entries, n_entries), "shard")
+        user = Window.partitionBy("shard", "user_id")
+        activity = {"n_games": F.count("*").over(user), "top_hours": F.max("hours").over(user)}
+        if_active = F.when(is_active(self.settings), rating(self.settings)).alias("rating")
+        return totals.withColumns(activity).select(*totals.columns, if_active)
+
+    def _rate_hot(self, entries: DataFrame) -> DataFrame:
+        totals = checkpoint(_totals(entries))
+        users = lookup(user_activity(totals).where(is_active(self.settings)))
+        return totals.join(users, "user_id", "left").select(*totals.columns, rating(self.settings))
+
     def _staging(self, version: int) -> str:
         return f"{self.folder}/events/{version:08d}"
 
@@ -97,3 +114,12 @@ class RatingLedger:
         for version in range(self.counted.next_version(), self.pairs.next_version()):
             if files.exists(self.spark, staged := self._staging(version)):
                 self.counted.write(self.spark.read.schema(_EVENTS).parquet(staged), version)
+
+
+def _totals(entries: DataFrame, *keys: str) -> DataFrame:
+    """Each pair's stored and added hours together, whether it was played, and what it was rated."""
+    return entries.groupBy(*keys, *NAMES).agg(
+        F.expr("coalesce(max(hours), 0) + coalesce(sum(added), 0) AS hours"),
+        F.expr("count(added) > 0 AS played"),
+        F.expr("max(rating) AS was"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from playfactor.functions.randomness import bucket
 from playfactor.operators.ranking import first_per_group
-from playfactor.runtime import Limit, small_frame, store
+from playfactor.runtime import Limit, cores, parts, small_frame, store
 from playfactor.sources import files
 
 _MARKER = "_COMMITTED"
@@ -106,13 +106,28 @@ class VersionedTable:
         """Whether the table has reached this version."""
         return version < self.next_version()
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Commit rows, unique by key, as a version, unless the table has reached it already."""
+    def spread(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Rows shuffled by a ``shard`` of their first key. Each shard lies within one bucket.
+
+        They can be grouped by the shard and further columns, and then written, where they are.
+        """
+        n_tasks = max(parts(n_rows, Limit.BLOCK_ROWS.of(rows)), cores(rows))
+        shard = self._bucket(shards=parts(n_tasks, self.buckets))
+        return rows.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+
+    def write(self, rows: DataFrame, version: int, is_spread: bool = False) -> None:
+        """Commit rows, unique by key, as a version, unless the table has reached it already.
+
+        ``is_spread`` spares the shuffle for rows that lie as :meth:`spread` leaves them.
+        """
         if self.has(version):
             return
         stamped, path = rows.withColumn("version", F.lit(version)), self.changes.path(version)
         typed = stamped.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        layers = self._add_layer(typed, version) if self.keys else self._append(typed, version)
+        if self.keys:
+            layers = self._add_layer(typed, version, is_spread)
+        else:
+            layers = self._append(typed, version)
         index = {"buckets": self.buckets, "layers": [*layers.items()]}
         files.write_note(self.spark, f"{path}/_index.json", json.dumps(index))
         self.changes.commit(version)
@@ -154,12 +169,13 @@ class VersionedTable:
         note = f"{self.changes.path(versions[-1])}/_index.json"
         return json.loads(files.read_note(self.spark, note))
 
-    def _bucket(self) -> Column:
-        return bucket(self.buckets, F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+    def _bucket(self, shards: int = 1) -> Column:
+        key = self.schema[self.keys[0]]
+        return bucket(self.buckets * shards, F.col(key.name).cast(key.dataType))
 
-    def _add_layer(self, rows: DataFrame, version: int) -> _Layers:
+    def _add_layer(self, rows: DataFrame, version: int, is_spread: bool) -> _Layers:
         layers = dict(self._index(None)["layers"])
-        for number, added in self._write_buckets(rows, f"changes/{version:08d}").items():
+        for number, added in self._write_buckets(rows, f"changes/{version:08d}", is_spread).items():
             layers[number] = layers.get(number, []) + added
         deep = {number: own for number, own in layers.items() if len(own) > self.compact_after}
         if deep:
@@ -176,8 +192,10 @@ class VersionedTable:
             files.write_table(merged, f"{self.folder}/{name}")
         return layers | {len(full): [*layers.get(len(full), []), name]}
 
-    def _write_buckets(self, rows: DataFrame, name: str) -> _Layers:
-        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+    def _write_buckets(self, rows: DataFrame, name: str, is_spread: bool = False) -> _Layers:
+        placed = rows.withColumn("bucket", self._bucket())
+        if not is_spread:
+            placed = placed.hint("rebalance", "bucket")
         path = f"{self.folder}/{name}"
         files.write_table(placed.sortWithinPartitions("bucket", *self.keys), path, ["bucket"])
         numbers = (found.split("=")[-1] for found in files.matching(self.spark, f"{path}/bucket=*"))

@@ -91,3 +91,12 @@ def long_titles(spark):
 def test_preparation_shuffles_pairs_once_after_summing_them(long_titles, shuffled_bytes, output):
     n_bytes = shuffled_bytes(lambda: prepare(long_titles).write.parquet(str(output)))
     assert n_bytes / (PAIRS * TITLE_BYTES) < 2.4
+
+
+def test_the_ledger_shuffles_pairs_once_after_summing_them(
+    spark, long_titles, shuffled_bytes, output
+):
+    ledger = RatingLedger(spark, str(output))
+    assert shuffled_bytes(ledger.add_plays, long_titles, 0) / (PAIRS * TITLE_BYTES) < 2.4
+    assert ledger.ratings().count() == PAIRS
+    assert len(ledger.ratings().inputFiles()) == ledger.pairs.buckets
