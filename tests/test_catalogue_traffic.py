@@ -100,3 +100,7 @@ def test_the_ledger_shuffles_pairs_once_after_summing_them(
     assert shuffled_bytes(ledger.add_plays, long_titles, 0) / (PAIRS * TITLE_BYTES) < 2.4
     assert ledger.ratings().count() == PAIRS
     assert len(ledger.ratings().inputFiles()) == ledger.pairs.buckets
+
+
+def test_training_sends_games_only_to_their_raters(game_trips):
+    assert game_trips(training.train_model) < 12
