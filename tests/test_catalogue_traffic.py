@@ -104,3 +104,7 @@ def test_the_ledger_shuffles_pairs_once_after_summing_them(
 
 def test_training_sends_games_only_to_their_raters(game_trips):
     assert game_trips(training.train_model) < 12
+
+
+def test_training_a_candidate_sends_games_only_to_their_raters(game_trips):
+    assert game_trips(release.promote_model) < 12
