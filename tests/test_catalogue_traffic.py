@@ -108,3 +108,7 @@ def test_training_sends_games_only_to_their_raters(game_trips):
 
 def test_training_a_candidate_sends_games_only_to_their_raters(game_trips):
     assert game_trips(release.promote_model) < 12
+
+
+def test_resumed_training_sends_games_only_to_their_raters(game_trips):
+    assert game_trips(training.resume_training) < 12
