@@ -15,9 +15,9 @@ from playfactor.operators.evaluation import rmse
 from playfactor.operators.model import FactorModel, starting_parameters
 from playfactor.operators.sgd import Sizes, descend
 from playfactor.operators.splits import is_train, is_val
-from playfactor.runtime import Stored, checkpoint, one_ahead, store
+from playfactor.runtime import Stored, checkpoint, lookup, one_ahead, store
 from playfactor.settings import Training
-from playfactor.sides import INDICES, MEMBER, SIDES, USER, by_side
+from playfactor.sides import INDICES, MEMBER, USER, Side, by_side, for_sides
 
 logger = logging.getLogger(__name__)
 
@@ -73,10 +73,20 @@ class TrainingSet:
 
     @classmethod
     def covered_by(cls, model: FactorModel, ratings: DataFrame) -> "TrainingSet":
-        """The train and validation ratings whose user and game are both in the model."""
-        covered = ratings.where(is_train() | is_val()).select(*INDICES, "dataset", "rating")
-        for side in SIDES:
-            covered = covered.join(model.table(side), side.index, "left_semi")
+        """The train and validation ratings whose user and game are both in the model.
+
+        Only distinct indices meet the model. So however large it is, the ratings are not shuffled
+        while the indices that it lacks are within the broadcast limit.
+        """
+        ratings = ratings.where(is_train() | is_val()).dropna(subset=INDICES)
+
+        def unknown(side: Side) -> DataFrame:
+            rated = ratings.select(side.index).distinct()
+            return lookup(rated.join(model.table(side), side.index, "left_anti"))
+
+        covered = ratings.select(*INDICES, "dataset", "rating")
+        for side, indices in for_sides(ratings.sparkSession, unknown).items():
+            covered = covered.join(indices, side.index, "left_anti")
         return cls.of(checkpoint(covered))
 
 

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from playfactor.operators.preparation import prepare
+from playfactor.operators.training import TrainingSet
 from playfactor.plans import end_to_end, release, training
 from playfactor.runtime import Limit
 from playfactor.settings import DEFAULTS
 from playfactor.sources.ledger import RatingLedger
-from tests.helpers import DataFolder, session_conf
+from playfactor.sources.workspace import Workspace
+from tests.helpers import DataFolder, assert_same_rows, session_conf
 
 USERS, GAMES, FACTORS = 50, 1000, 96
 CATALOGUE_BYTES = 8 * GAMES * FACTORS
@@ -21,6 +23,8 @@ SETTINGS = DEFAULTS.changed(
     least_squares={"bias_sweeps": 1},
 )
 PAIRS, TITLE_BYTES = 50_000, 512
+# A few indices can be broadcast, but neither side of a model.
+TINY_BROADCASTS = {Limit.BROADCAST_BYTES.key: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +116,61 @@ def test_training_a_candidate_sends_games_only_to_their_raters(game_trips):
 
 def test_resumed_training_sends_games_only_to_their_raters(game_trips):
     assert game_trips(training.resume_training) < 12
+
+
+@pytest.fixture(scope="module")
+def many_ratings(tmp_path_factory):
+    """Tables in which the ratings outweigh everything else; the model lacks user 0 and game 0."""
+    random = np.random.default_rng(0)
+
+    def vectors(count):
+        return [(index, random.normal(0, 0.1, 2).tolist(), 0.0) for index in range(1, count)]
+
+    return DataFolder.create(
+        tmp_path_factory.mktemp("many_ratings"),
+        stored_ratings=[
+            (u, g, f"u{u}", f"g{g}", "train" if (u + g) % 5 else "val", random.uniform(1, 10))
+            for u in range(USERS)
+            for g in range(GAMES)
+        ],
+        user_model=vectors(USERS),
+        game_model=vectors(GAMES),
+        model_meta=[("test", 3.0, 2)],
+    )
+
+
+def test_ratings_are_matched_with_a_large_model_in_place(spark, many_ratings, shuffled_bytes):
+    work, found = Workspace(spark, many_ratings.path), []
+    model, ratings = work.model(), work.read("stored_ratings")
+    with session_conf(spark, TINY_BROADCASTS):
+        n_bytes = shuffled_bytes(lambda: found.append(TrainingSet.covered_by(model, ratings)))
+    assert found[0].ratings.count() == (USERS - 1) * (GAMES - 1)
+    assert n_bytes / (USERS * GAMES) < 2
+
+
+@pytest.mark.parametrize("limit", ["200", "-1"])
+def test_matching_with_a_model_drops_null_indices_and_keeps_repeats(spark, make_data, limit):
+    kept = [(1, 1, "train", 2.0), (1, 1, "train", 2.0), (1, 2, "val", 3.0)]
+    dropped = [(u, g, "train", 4.0) for u, g in [(None, 1), (1, None), (9, 1), (1, 9)]]
+    rows = [*kept, *dropped, (1, 2, "test", 5.0), (1, 2, None, 5.0)]
+    vectors = [(index, [0.5], 0.0) for index in (1, 1, 2, None)]
+    data = make_data(
+        stored_ratings=[(u, g, "user", "game", *rest) for u, g, *rest in rows],
+        user_model=vectors,
+        game_model=vectors,
+        model_meta=[("test", 3.0, 1)],
+    )
+    work = Workspace(spark, data.path)
+    with session_conf(spark, TINY_BROADCASTS | {Limit.BROADCAST_BYTES.key: limit}):
+        covered = TrainingSet.covered_by(work.model(), work.read("stored_ratings"))
+    assert_same_rows(covered.ratings, kept)
+
+
+def test_resuming_shuffles_no_more_once_the_model_outgrows_a_broadcast(
+    spark, many_ratings, shuffled_bytes
+):
+    brief = DEFAULTS.changed(training={"epochs": 3})
+    job = (training.resume_training, spark, many_ratings.path, brief)
+    with_broadcasts = shuffled_bytes(*job)
+    with session_conf(spark, TINY_BROADCASTS):
+        assert shuffled_bytes(*job) / with_broadcasts < 1.2
