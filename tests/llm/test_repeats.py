@@ -2,12 +2,18 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from playfactor.llm import queries
 from playfactor.llm.repeats import remove_repeats
-from tests.helpers import assert_same_rows, tuples
+from playfactor.llm.suffix_samples import Sampling
+from playfactor.runtime import checkpoint
+from tests.helpers import assert_same_rows, largest_partition, session_conf, tuples
 from tests.llm import plain
 from tests.llm.plain import ODD_TEXTS, edited, prose
 
@@ -65,5 +71,38 @@ def test_repeated_rows_null_ids_and_clashing_columns(documents, with_clashes):
     assert set(tuples(found.select("digest", "start"))) == {("mine", "mine")}
 
 
+def test_copies_of_one_text_are_cut_where_they_lie(spark):
+    docs = spark.range(600, numPartitions=6).withColumn("text", F.lit(prose(0, 100)))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = remove_repeats(checkpoint(docs)).where(F.octet_length("kept_bytes") == 0)
+        assert largest_partition(found) == 100
+        assert found.count() == 600
+
+
+def test_a_very_common_passage_is_compared_in_little_memory():
+    sampling, n_rows, draw = Sampling(400), 10_000, random.Random(0)
+    margin = sampling.window - 1
+    batch = pa.record_batch(
+        {
+            "rank": np.zeros(n_rows, np.int64),
+            "rest": [bytes(16)] * n_rows,
+            "text_no": np.arange(n_rows),
+            "start": np.full(n_rows, margin, np.int32),
+            "n_after": np.full(n_rows, margin, np.int32),
+            "margins": [draw.randbytes(2 * margin) for _ in range(n_rows)],
+        }
+    )
+
+    tracemalloc.start()
+    try:
+        n_strings = sum(map(len, sampling.matches(batch)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert n_strings == n_rows * sampling.window
+    assert peak < 10e6
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).count() == 0
