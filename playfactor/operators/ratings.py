Shuffle the ledger's pairs once per batch

Symptom: merge_feed_into_ratings shuffled 622 MB for 65 MB of input.
Evidence: Merging the table's layers took 96 MB in the second batch and 136 MB in the final read; the log was shuffled by pair (103 MB) and again by user (64 MB).
Fix: Sum, merge, rate and write in one shuffle by user, with hot users and much-repeated plays still summed first. A batch that touches half the rows of its buckets rewrites them, so reads need no merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 1119 s, shuffle 6.60 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 5575 -> 4502 s, shuffle 52.01 -> 21.17 GB, spill 0.07 -> 0.00 GB, read 12.03 -> 15.78 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 1181 -> 1081 s, shuffle 5.76 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.45 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -33,9 +33,9 @@ def is_play(behavior: str = PLAY) -> Column:
     return has_names() & (F.col("behavior") == behavior) & has_hours()
 
 
-def pair_hours(rows: DataFrame, behavior: str = PLAY) -> DataFrame:
-    """The ``hours`` that each user played each game."""
-    return rows.where(is_play(behavior)).groupBy(NAMES).agg(F.sum("hours").alias("hours"))
+def pair_hours(rows: DataFrame, behavior: str = PLAY, keys: list[str] = NAMES) -> DataFrame:
+    """The ``hours`` that each user played each game, under the ``keys`` that stand for a pair."""
+    return rows.where(is_play(behavior)).groupBy(keys).agg(F.sum("hours").alias("hours"))
 
 
 def played_pairs(rows: DataFrame) -> DataFrame:

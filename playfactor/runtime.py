@@ -171,6 +171,46 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(lookup(keys.distinct()), keys.columns, "left_semi")
 
 
+@dataclass(frozen=True)
+class Groups:
+    """What one pass tells about gathering ``n_rows`` rows by their distinct ``keys``.
+
+    ``hot`` is a lookup of the ``n_hot`` keys with more rows than the group limit. ``sum_first``
+    says that rows repeat so much that summing them and then gathering the sums shuffles less.
+    """
+
+    keys: DataFrame
+    hot: DataFrame
+    n_rows: int
+    n_hot: int
+    sum_first: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, summed_by: Sequence[str] = ()) -> "Groups":
+        """Count the rows of each key, and estimate how many sums they would make."""
+        sums = Observation()
+        if summed_by:
+            group, task = F.xxhash64(*summed_by), F.spark_partition_id()
+            rows = rows.select(key, group.alias("group"), task.alias("task")).observe(
+                sums,
+                F.approx_count_distinct(F.xxhash64("group", "task")).alias("partial"),
+                F.approx_count_distinct("group").alias("final"),
+            )
+        is_hot = F.col("count") > Limit.GROUP_ROWS.of(rows)
+        sizes = store(rows.groupBy(key).count(), total=F.sum("count"), n_hot=F.count_if(is_hot))
+        n_rows, hot = sizes.measures["total"] or 0, lookup(sizes.rows.where(is_hot).select(key))
+        n_sums = sum(sums.get.values()) if summed_by and n_rows and _arrives(sums) else n_rows
+        return cls(sizes.rows.select(key), hot, n_rows, sizes.measures["n_hot"], n_sums < n_rows)
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that one task can take."""
+        return rows.join(self.hot, self.hot.columns, "left_anti") if self.n_hot else rows
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the other keys."""
+        return rows.join(self.hot, self.hot.columns, "left_semi")
+
+
 def _row_bytes(schema: StructType) -> Column:
     sizes = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:

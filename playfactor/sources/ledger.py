@@ -1,12 +1,12 @@
 """A ratings table that takes in new plays without going back to the log."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playfactor.operators.ratings import is_active, is_play, pair_hours, rating, user_activity
-from playfactor.runtime import Limit, checkpoint, lookup, store, union_all
+from playfactor.runtime import Groups, checkpoint, lookup, store, union_all
 from playfactor.settings import Preparation, describe
 from playfactor.sides import NAMES
 from playfactor.sources import files
@@ -15,6 +15,9 @@ from playfactor.sources.versions import VersionedTable
 _PAIRS = "user_id string, game string, hours double, rating double"
 _EVENTS = "event_id bigint, received_at timestamp"
 
+# Adds a rating to pairs with their hours.
+_Rate = Callable[[DataFrame], DataFrame]
+
 
 class RatingLedger:
     """Total hours for every pair ever played, rated where the user has enough games.
@@ -48,27 +51,21 @@ class RatingLedger:
         return self.pairs.written_by(version).where(F.col("rating").isNotNull())
 
     def add_plays(self, rows: DataFrame, version: int) -> None:
-        """Count the plays among ``rows`` as a version. Only their users' pairs are rated again.
+        """Count the plays among ``rows`` as a version. Only their users' ratings can change.
 
-        One shuffle serves to merge, rate and write the pairs of ordinary users. Those with more
-        pairs than the group limit are rated across the cluster instead.
+        One shuffle serves to sum, merge, rate and write the pairs of ordinary users. Those with
+        more rows than the group limit are rated across the cluster instead.
         """
         if self.pairs.has(version):
             return
-        added = checkpoint(pair_hours(rows).withColumnRenamed("hours", "added"))
-        entries = union_all([self.pairs.read(among=added.select("user_id")), added])
-        is_hot = F.col("count") > Limit.GROUP_ROWS.of(rows)
-        sizes = store(
-            entries.groupBy("user_id").count(), total=F.sum("count"), n_hot=F.count_if(is_hot)
-        )
-        rated = []
-        if sizes.measures["n_hot"]:
-            hot = lookup(sizes.rows.where(is_hot))
-            rated.append(self._rate_hot(entries.join(hot, "user_id", "left_semi")))
-            entries = entries.join(hot, "user_id", "left_anti")
-        rated.append(self._rate_ordinary(entries, sizes.measures["total"] or 0))
-        changed = union_all(rated).where("played OR NOT rating <=> was")
-        self.pairs.write(changed, version, is_spread=True)
+        plays = rows.where(is_play())
+        players = Groups.of(plays, "user_id", summed_by=NAMES)
+        if players.sum_first:
+            self._merge(checkpoint(pair_hours(plays)), players, version)
+        elif self.is_empty():
+            self.pairs.write(self._by_user(plays, players, _rate_new), version, is_spread=True)
+        else:
+            self._merge(plays.select(*NAMES, "hours"), players, version)
 
     def merge_events(self, events: DataFrame) -> None:
         """Count the plays among feed events that no earlier call has counted.
@@ -95,16 +92,35 @@ class RatingLedger:
             files.write_table(ids, self._staging(version))
             self.add_plays(plays.rows, version)
 
-    def _rate_ordinary(self, entries: DataFrame, n_entries: int) -> DataFrame:
-        totals = _totals(self.pairs.spread(entries, n_entries), "shard")
+    def _merge(self, added: DataFrame, players: Groups, version: int) -> None:
+        stored, is_whole = self.pairs.read_for_update(players.keys)
+        # Stored ratings follow from the stored hours, so they need not be shuffled.
+        entries = union_all([stored.drop("rating"), added])
+        rated = self._by_user(entries, Groups.of(entries, "user_id"), _rate_again)
+        is_changed = F.expr("added IS NOT NULL OR NOT rating <=> was")
+        if is_whole:
+            changed_in = F.when(is_changed, version).otherwise(F.col("version"))
+            self.pairs.rewrite(rated.withColumn("version", changed_in), version)
+        else:
+            self.pairs.write(rated.where(is_changed), version, is_spread=True)
+
+    def _by_user(self, rows: DataFrame, users: Groups, work: Callable) -> DataFrame:
+        spread = self.pairs.spread(users.ordinary_rows(rows), users.n_rows)
+        rated = [work(spread, ["shard", *NAMES], self._rate_ordinary)]
+        if users.n_hot:
+            rated.append(work(users.hot_rows(rows), NAMES, self._rate_hot))
+        return union_all(rated)
+
+    def _rate_ordinary(self, totals: DataFrame) -> DataFrame:
         user = Window.partitionBy("shard", "user_id")
-        activity = {"n_games": F.count("*").over(user), "top_hours": F.max("hours").over(user)}
+        activity = {"n_games": F.count("hours").over(user), "top_hours": F.max("hours").over(user)}
         if_active = F.when(is_active(self.settings), rating(self.settings)).alias("rating")
         return totals.withColumns(activity).select(*totals.columns, if_active)
 
-    def _rate_hot(self, entries: DataFrame) -> DataFrame:
-        totals = checkpoint(_totals(entries))
-        users = lookup(user_activity(totals).where(is_active(self.settings)))
+    def _rate_hot(self, totals: DataFrame) -> DataFrame:
+        totals = checkpoint(totals)
+        played = totals.where("hours IS NOT NULL")
+        users = lookup(user_activity(played).where(is_active(self.settings)))
         return totals.join(users, "user_id", "left").select(*totals.columns, rating(self.settings))
 
     def _staging(self, version: int) -> str:
@@ -116,10 +132,20 @@ class RatingLedger:
                 self.counted.write(self.spark.read.schema(_EVENTS).parquet(staged), version)
 
 
-def _totals(entries: DataFrame, *keys: str) -> DataFrame:
-    """Each pair's stored and added hours together, whether it was played, and what it was rated."""
-    return entries.groupBy(*keys, *NAMES).agg(
-        F.expr("coalesce(max(hours), 0) + coalesce(sum(added), 0) AS hours"),
-        F.expr("count(added) > 0 AS played"),
-        F.expr("max(rating) AS was"),
+def _rate_new(plays: DataFrame, pair: list[str], rate: _Rate) -> DataFrame:
+    return rate(pair_hours(plays, keys=pair))
+
+
+def _rate_again(entries: DataFrame, pair: list[str], rate: _Rate) -> DataFrame:
+    """What each pair ``was`` rated, and its rating with the added hours."""
+    before = rate(_totals(entries, pair)).withColumnRenamed("rating", "was")
+    return rate(before.withColumn("hours", F.expr("coalesce(hours, 0) + coalesce(added, 0)")))
+
+
+def _totals(entries: DataFrame, pair: list[str]) -> DataFrame:
+    """Each pair's last stored ``hours`` and ``version``, and what entries without one ``added``."""
+    return entries.groupBy(pair).agg(
+        F.expr("max_by(hours, version) AS hours"),
+        F.expr("max(version) AS version"),
+        F.expr("sum(IF(version IS NULL, hours, NULL)) AS added"),
     )

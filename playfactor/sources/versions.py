@@ -78,7 +78,7 @@ class VersionedTable:
     With ``keys``, a row replaces earlier rows of its key, and rows lie sorted in hash buckets of
     the first key. A version stores only its own rows. A bucket that more than ``compact_after``
     versions have touched gets a snapshot, which spares readers those. So a batch costs the buckets
-    it touches.
+    it touches. One that touches most of their rows can :meth:`rewrite` them instead.
 
     Without keys, rows are appended. Every ``compact_after`` versions are copied into a snapshot,
     and so are as many snapshots of one size. Nothing is deleted, so earlier versions stay readable.
@@ -110,10 +110,13 @@ class VersionedTable:
         """Rows shuffled by a ``shard`` of their first key. Each shard lies within one bucket.
 
         They can be grouped by the shard and further columns, and then written, where they are.
+        Only small shards share a task.
         """
-        n_tasks = max(parts(n_rows, Limit.BLOCK_ROWS.of(rows)), cores(rows))
-        shard = self._bucket(shards=parts(n_tasks, self.buckets))
-        return rows.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+        n_blocks = max(parts(n_rows, Limit.BLOCK_ROWS.of(rows)), cores(rows))
+        shards = parts(n_blocks, self.buckets)
+        worthwhile = max(parts(n_rows, Limit.GROUP_ROWS.of(rows)), n_blocks)
+        n_tasks = min(self.buckets * shards, worthwhile)
+        return rows.withColumn("shard", self._bucket(shards)).repartitionById(n_tasks, "shard")
 
     def write(self, rows: DataFrame, version: int, is_spread: bool = False) -> None:
         """Commit rows, unique by key, as a version, unless the table has reached it already.
@@ -122,15 +125,22 @@ class VersionedTable:
         """
         if self.has(version):
             return
-        stamped, path = rows.withColumn("version", F.lit(version)), self.changes.path(version)
-        typed = stamped.select([F.col(column.name).cast(column.dataType) for column in self.schema])
+        typed = self._typed(rows.withColumn("version", F.lit(version)))
         if self.keys:
             layers = self._add_layer(typed, version, is_spread)
         else:
             layers = self._append(typed, version)
-        index = {"buckets": self.buckets, "layers": [*layers.items()]}
-        files.write_note(self.spark, f"{path}/_index.json", json.dumps(index))
-        self.changes.commit(version)
+        self._commit(layers, version)
+
+    def rewrite(self, rows: DataFrame, version: int) -> None:
+        """As :meth:`write`, but the rows replace their buckets, so readers have nothing to merge.
+
+        They lie as :meth:`spread` leaves them, each with the ``version`` that last changed it.
+        """
+        if self.has(version):
+            return
+        written = self._write_buckets(self._typed(rows), f"changes/{version:08d}", is_spread=True)
+        self._commit(dict(self._index(None)["layers"]) | written, version)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of an earlier version.
@@ -142,16 +152,28 @@ class VersionedTable:
 
     def read_versioned(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """As :meth:`read`, with the ``version`` that last wrote each row."""
-        layers, wanted = dict(self._index(as_of)["layers"]), None
-        if layers and among is not None:
-            asked = store(among.distinct(), touched=F.to_json(F.collect_set(self._bucket())))
-            touched, wanted = json.loads(asked.measures["touched"]), asked.for_join()
-            layers = {number: layers[number] for number in touched if number in layers}
-        return self._merged(layers, wanted)
+        return self._merged(*self._touched(as_of, among))
+
+    def read_for_update(self, among: DataFrame) -> tuple[DataFrame, bool]:
+        """As :meth:`read_versioned`, but with replaced rows, for a caller that groups them anyway.
+
+        If half the rows of the touched buckets are asked for, all of them come, with a true flag:
+        a :meth:`rewrite` then costs less than merging one more layer on every later read.
+        """
+        layers, wanted = self._touched(None, among)
+        paths = [f"{self.folder}/{name}" for own in layers.values() for name in own]
+        rows = self._scan(paths)
+        if not paths:
+            return rows, False
+        sizes = rows.groupBy(wanted.columns).count().join(wanted, wanted.columns, "left_semi")
+        if 2 * (sizes.agg(F.sum("count")).first()[0] or 0) >= rows.count():
+            return rows, True
+        return self._scan(paths, wanted), False
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._scan([self.changes.path(version)]).drop("version")
+        rows = self._scan([self.changes.path(version)])
+        return rows.where(F.col("version") == version).drop("version")
 
     def expired(self, keep_versions: int) -> list[str]:
         """The folders that none of the last ``keep_versions`` needs, for their owner to remove."""
@@ -169,6 +191,14 @@ class VersionedTable:
         note = f"{self.changes.path(versions[-1])}/_index.json"
         return json.loads(files.read_note(self.spark, note))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def _commit(self, layers: _Layers, version: int) -> None:
+        index = {"buckets": self.buckets, "layers": [*layers.items()]}
+        files.write_note(self.spark, f"{self.changes.path(version)}/_index.json", json.dumps(index))
+        self.changes.commit(version)
+
     def _bucket(self, shards: int = 1) -> Column:
         key = self.schema[self.keys[0]]
         return bucket(self.buckets * shards, F.col(key.name).cast(key.dataType))
@@ -201,6 +231,17 @@ class VersionedTable:
         numbers = (found.split("=")[-1] for found in files.matching(self.spark, f"{path}/bucket=*"))
         return {int(number): [f"{name}/bucket={number}"] for number in numbers}
 
+    def _touched(
+        self, as_of: int | None, among: DataFrame | None
+    ) -> tuple[_Layers, DataFrame | None]:
+        """The layers of the buckets that ``among`` touches, and its values as a lookup."""
+        layers, wanted = dict(self._index(as_of)["layers"]), None
+        if layers and among is not None:
+            asked = store(among.distinct(), touched=F.to_json(F.collect_set(self._bucket())))
+            touched, wanted = json.loads(asked.measures["touched"]), asked.for_join()
+            layers = {number: layers[number] for number in touched if number in layers}
+        return layers, wanted
+
     def _merged(self, layers: _Layers, wanted: DataFrame | None = None) -> DataFrame:
         def scan(depths: slice) -> DataFrame:
             paths = [f"{self.folder}/{name}" for own in layers.values() for name in own[depths]]

@@ -1,9 +1,5 @@
 """A long catalogue must not be shuffled for every wave, nor its pairs for every step."""
 
-import os
-from contextlib import suppress
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -48,26 +44,6 @@ def rare_games(tmp_path_factory):
     )
 
 
-@pytest.fixture
-def shuffled_bytes(spark):
-    """Calls a function and gives the size of the shuffle files that it wrote."""
-    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-
-    def shuffle_files():
-        folders = (found for root in disks.localDirsString() for found in os.walk(root))
-        return {Path(at, name) for at, _, names in folders for name in names if "shuffle" in name}
-
-    def run(function, *arguments):
-        earlier, n_bytes = shuffle_files(), 0
-        function(*arguments)
-        for file in shuffle_files() - earlier:
-            with suppress(FileNotFoundError):
-                n_bytes += file.stat().st_size
-        return n_bytes
-
-    return run
-
-
 @pytest.fixture
 def game_trips(spark, rare_games, shuffled_bytes):
     """Runs a job and gives what it shuffled, in copies of all the games' vectors."""
