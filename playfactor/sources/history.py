Build the rating history in one shuffle by user

Symptom: rating_history shuffled 600 MB for 65 MB of input.
Evidence: The same pairs were regrouped four times: by pair and day (132 MB), by pair (90 MB), by pair again with the rescaled days (158 MB) and by bucket for writing (127 MB).
Fix: Send each user's plays to their table shard once, then sum, rate, number and write there. Hot users keep the aggregate and join across the cluster, and much-repeated plays are summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 1002 s, shuffle 6.92 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.91 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5003 -> 4682 s, shuffle 42.04 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 11.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 966 -> 957 s, shuffle 5.69 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.71 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playfactor.functions.times import utc_date
 from playfactor.operators.ratings import is_active, is_play, rating
-from playfactor.runtime import checkpoint, lookup, union_all
+from playfactor.runtime import Groups, checkpoint, lookup, union_all
 from playfactor.settings import Preparation, describe
 from playfactor.sides import NAMES
 from playfactor.sources import files
@@ -24,6 +24,12 @@ _ROWS = (
 _STORED, _LOG, _UNIX_EPOCH = -1, 0, date(1970, 1, 1).toordinal()
 # A relative change up to this is the rounding of sums, and starts no version.
 _NOISE = 1e-10
+# What only a stored row has.
+_VERSION = ("number", "valid_from", "rating")
+# The shard comes last, since a sort is fastest where its first key differs.
+_USER_IN_SHARD, _PAIR_IN_SHARD = ["user_id", "shard"], [*NAMES, "shard"]
+# A task holds its rows in so many sorts at once, so it takes that much less than a block.
+_SORTS = 4
 
 
 class RatingHistory:
@@ -74,24 +80,51 @@ class RatingHistory:
         if log is not None and self.is_empty():
             plays = plays.union(log.where(is_play()).select(*NAMES, "hours", F.lit(_LOG)))
         current = self.table.read(among=plays.select("user_id")).where("valid_to IS NULL")
+        stored = current.drop("valid_to").withColumn("day", F.lit(_STORED))
+        entries = union_all([plays, stored if self.is_empty() else checkpoint(stored)])
         files.write_note(self.spark, self._note(version), json.dumps([*(counts | added).items()]))
-        self.table.write(_versions(_daily_ratings(current, plays, self.settings)), version)
+        self.table.write(self._extended(entries), version, is_spread=True)
+
+    def _extended(self, entries: DataFrame) -> DataFrame:
+        """The rows that follow from stored versions and new plays.
+
+        One shuffle serves to sum, rate, number and write those of ordinary users. Users with more
+        entries than the group limit are rated across the cluster instead.
+        """
+        users = Groups.of(entries, "user_id", summed_by=[*NAMES, "day"])
+        if users.sum_first:
+            entries = checkpoint(_daily_hours(entries, NAMES))
+            users = Groups.of(entries, "user_id")
+        spread = self.table.spread(users.ordinary_rows(entries), _SORTS * users.n_rows)
+        rows = [_versions(_daily_ratings_in_shards(spread, self.settings), _PAIR_IN_SHARD)]
+        if users.n_hot:
+            rows.append(_versions(_daily_ratings(users.hot_rows(entries), self.settings), NAMES))
+        return union_all(rows)
 
     def _note(self, version: int) -> str:
         return f"{self.folder}/plays_per_day/{version}.json"
 
 
-def _daily_ratings(current: DataFrame, plays: DataFrame, settings: Preparation) -> DataFrame:
+def _daily_hours(entries: DataFrame, pair: list[str]) -> DataFrame:
+    stored = (F.max(c).alias(c) for c in _VERSION)
+    return entries.groupBy(*pair, "day").agg(F.sum("hours").alias("hours"), *stored)
+
+
+def _steps(entries: DataFrame, pair: list[str]) -> DataFrame:
+    """Each pair's total ``hours``, as stored and after each of its days of play."""
+    by_pair = Window.partitionBy(pair).orderBy("day")
+    totals = {"hours": F.sum("hours").over(by_pair), "is_first": F.row_number().over(by_pair) == 1}
+    return _daily_hours(entries, pair).withColumns(totals)
+
+
+def _daily_ratings(entries: DataFrame, settings: Preparation) -> DataFrame:
     """Each pair's ``hours`` and rating ``now``, as stored and on every day that can change them.
 
     Those are its own days of play, and the days on which its user qualifies or gets a new maximum.
     A window holds one row per day at most, however many games a user has.
     """
     by_pair, by_user = (Window.partitionBy(keys).orderBy("day") for keys in (NAMES, ["user_id"]))
-    added = plays.groupBy(*NAMES, "day").agg(F.sum("hours").alias("hours"))
-    steps = union_all([added, current.withColumn("day", F.lit(_STORED))])
-    totals = {"hours": F.sum("hours").over(by_pair), "is_first": F.row_number().over(by_pair) == 1}
-    steps = checkpoint(steps.withColumns(totals))
+    steps = checkpoint(_steps(entries, NAMES))
     scales = lookup(
         steps.groupBy("user_id", "day")
         .agg(F.max("hours").alias("most"), F.count_if("is_first").alias("n_new"))
@@ -104,14 +137,41 @@ def _daily_ratings(current: DataFrame, plays: DataFrame, settings: Preparation)
     rescaled = steps.where("is_first").select(NAMES).join(scales, "user_id")
     carried = ("hours", "top_hours")
     days = union_all([steps, rescaled]).repartition(*NAMES).groupBy(*NAMES, "day")
-    days = days.agg(*(F.max(c).alias(c) for c in (*carried, "number", "valid_from", "rating")))
+    days = days.agg(*(F.max(c).alias(c) for c in (*carried, *_VERSION)))
     days = days.withColumns({c: F.max(c).over(by_pair) for c in carried})
     return days.withColumn("now", rating(settings))
 
 
-def _versions(days: DataFrame) -> DataFrame:
+def _daily_ratings_in_shards(entries: DataFrame, settings: Preparation) -> DataFrame:
+    """As :func:`_daily_ratings`, without a shuffle, for users whose entries lie together.
+
+    A day of play that also rescales the pair comes twice, with the same rating.
+    """
+    user, day, top = Window.partitionBy(_USER_IN_SHARD), F.col("day"), F.col("top_hours")
+    by_user, by_pair = user.orderBy(day), Window.partitionBy(_PAIR_IN_SHARD).orderBy(day)
+    activity = {"n_games": F.count_if("is_first"), "top_hours": F.max("hours")}
+    scale = F.struct(day, top)
+    steps = (
+        _steps(entries, _PAIR_IN_SHARD)
+        .withColumns({name: so_far.over(by_user) for name, so_far in activity.items()})
+        .withColumn("top_hours", F.when(is_active(settings), top))
+        .withColumn("rescales", ~top.eqNullSafe(F.lag(top).over(by_user)))
+        .withColumn("scales", F.collect_list(F.when(F.col("rescales"), scale)).over(user))
+    )
+    # A pair's first step is repeated for each later day that rescales its user.
+    later = F.filter("scales", lambda other: other["day"] > day)
+    scales = F.when(F.col("is_first"), F.array_append(later, scale)).otherwise(F.array(scale))
+    return (
+        steps.select(*_PAIR_IN_SHARD, "hours", *_VERSION, F.inline(scales))
+        .withColumns({c: F.when(day == _STORED, F.col(c)) for c in _VERSION})
+        .withColumn("hours", F.max("hours").over(by_pair))
+        .withColumn("now", rating(settings))
+    )
+
+
+def _versions(days: DataFrame, pair: list[str]) -> DataFrame:
     """The stored version and the new ones of each pair, or one row for a pair not yet rated."""
-    whole, day, now = Window.partitionBy(NAMES), F.col("day"), F.col("now")
+    whole, day, now = Window.partitionBy(pair), F.col("day"), F.col("now")
     by_day = whole.orderBy(day)
     before = F.lag(now).over(by_day)
     changes = F.coalesce(F.abs(now - before) > _NOISE * before, F.isnotnull(now))

@@ -7,7 +7,9 @@ import pytest
 
 from playfactor.plans import maintenance, maintenance_sql
 from playfactor.runtime import Limit
+from playfactor.sources.history import RatingHistory
 from playfactor.sources.ledger import RatingLedger
+from playfactor.sources.workspace import Workspace
 from tests.helpers import DataFolder, assert_same_rows, executed_plan, session_conf, tuples
 from tests.odd_tables import START
 
@@ -56,6 +58,14 @@ def awkward_plays(tmp_path_factory):
     return DataFolder.create(folder, behavior_log=log, behavior_feed=feed + feed[::2])
 
 
+@pytest.fixture
+def repeated_plays(spark):
+    """100,000 plays of 140 pairs."""
+    return spark.range(100_000, numPartitions=4).selectExpr(
+        "string(id % 20) user_id", "string(id % 7) game", "'play' behavior", "1 + sqrt(id) hours"
+    )
+
+
 def test_a_merge_shuffles_pairs_once_per_batch_and_not_to_read_them(
     spark, busy_users, shuffled_bytes, settings, output
 ):
@@ -67,12 +77,9 @@ def test_a_merge_shuffles_pairs_once_per_batch_and_not_to_read_them(
     assert_same_rows(ratings, busy_users.sql(maintenance_sql.RATINGS_OF_LOG_AND_FEED))
 
 
-def test_the_ledger_sums_much_repeated_plays_before_it_shuffles(spark, shuffled_bytes, output):
-    plays = spark.range(100_000).selectExpr(
-        "string(id % 20) user_id", "string(id % 7) game", "'play' behavior", "1 + sqrt(id) hours"
-    )
+def test_the_ledger_sums_much_repeated_plays_first(spark, repeated_plays, shuffled_bytes, output):
     ledger = RatingLedger(spark, str(output))
-    assert shuffled_bytes(ledger.add_plays, plays, 0) / 100_000 < 2
+    assert shuffled_bytes(ledger.add_plays, repeated_plays, 0) / 100_000 < 2
     assert ledger.ratings().count() == 140
 
 
@@ -99,3 +106,32 @@ def test_merging_awkward_plays_with_and_without_a_hot_user(spark, awkward_plays,
     with session_conf(spark, {Limit.GROUP_ROWS.key: group_rows}):
         ratings = maintenance.merge_feed_into_ratings(spark, awkward_plays.path)
     assert_same_rows(ratings, awkward_plays.sql(maintenance_sql.RATINGS_OF_LOG_AND_FEED))
+
+
+def test_the_history_shuffles_pairs_once(spark, busy_users, shuffled_bytes, settings, output):
+    job = (maintenance.rating_history, spark, busy_users.path, settings)
+    with session_conf(spark, TINY_BROADCASTS):
+        assert shuffled_bytes(*job) / PAIR_BYTES < 2
+    versions = RatingHistory(spark, str(output / "rating_history")).versions()
+    assert_same_rows(versions, busy_users.sql(maintenance_sql.RATING_VERSIONS))
+
+
+def test_the_history_sums_much_repeated_plays_first(
+    spark, empty, repeated_plays, shuffled_bytes, output
+):
+    feed = Workspace(spark, empty.path).read("behavior_feed")
+    history = RatingHistory(spark, str(output))
+    assert shuffled_bytes(history.add_days, feed, repeated_plays) / 100_000 < 2
+    assert history.versions().count() == 140
+
+
+@pytest.mark.parametrize("group_rows", ["10", "50000"])
+def test_extending_a_history_of_awkward_plays_with_and_without_a_hot_user(
+    spark, awkward_plays, output, group_rows
+):
+    work, history = Workspace(spark, awkward_plays.path), RatingHistory(spark, str(output))
+    feed = work.read("behavior_feed")
+    with session_conf(spark, {Limit.GROUP_ROWS.key: group_rows}):
+        history.add_days(feed.where("event_id < 4"), work.read("behavior_log"))
+        history.add_days(feed)
+    assert_same_rows(history.versions(), awkward_plays.sql(maintenance_sql.RATING_VERSIONS))
