Shuffle owned games as numbers in account lists

Symptom: publish_account_lists shuffled 484 MB for 59 MB of input.
Evidence: Owned pairs carried their titles through the grouping (162 MB) and the join with accounts (93 MB), folding in shuffled 91 partial sums per user and task (99 MB), and blocked pairs were shuffled by game (26 MB).
Fix: Keep rows narrow: known games travel as their numbers and meet the accounts in one shuffled join, and a new user's ratings are gathered before the sums are formed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1204 -> 984 s, shuffle 5.74 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.01 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 4961 -> 4095 s, shuffle 35.30 -> 21.12 GB, spill 1.30 -> 0.00 GB, read 6.38 -> 6.20 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1042 -> 688 s, shuffle 5.03 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.95 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -11,10 +11,14 @@ from playfactor.operators.ratings import owned_pairs, rate
 from playfactor.operators.ridge import fit_against_fixed
 from playfactor.operators.scoring import KnownNames
 from playfactor.operators.search import best_matches
-from playfactor.runtime import checkpoint, lookup
+from playfactor.runtime import Limit, checkpoint, cores, lookup, parts, store, union_all
 from playfactor.settings import Settings
 from playfactor.sides import GAME, NAMES, SIDES, USER
 
+# Titles are most of a pair's bytes. So a game is shuffled as its number among the known games, and
+# by title only if it has none.
+_SHORT_GAME = ["target", "other_title"]
+
 
 def fold_in(
     pairs: DataFrame, model: FactorModel, known: KnownNames, settings: Settings
@@ -22,6 +26,12 @@ def fold_in(
     """Fit the active users of ``pairs`` who are not known against the games that are."""
     users, games = (known.tables[side].for_join() for side in SIDES)
     rated = rate(pairs.join(users, USER.name, "left_anti"), settings.preparation)
+    if known.tables[GAME].is_small:
+        # Partial sums of a fit are far wider than the ratings behind them, so those are gathered
+        # first. A user has at most one for each of the few known games.
+        usable = store(rated.join(games, GAME.name, "left_semi").select(*NAMES, "rating"))
+        n_tasks = max(cores(pairs), parts(usable.n_rows, Limit.GROUP_ROWS.of(pairs)))
+        rated = usable.rows.repartition(n_tasks, USER.name)
     training = replace(settings.training, latent_factors=model.latent_factors)
     return fit_against_fixed(rated.join(games, GAME.name), USER.name, model.mean_rating, training)
 
@@ -36,38 +46,56 @@ def account_lists(
     """
     tables = {side: model.table(side).drop(side.name) for side in SIDES}
     known = KnownNames.of(dict.fromkeys(SIDES, ratings), tables)
-    logged = checkpoint(owned_pairs(log))
-    played, owned = logged.dropna(subset="hours"), logged.select(NAMES).union(ratings.select(NAMES))
+    games = number_rows(known.tables[GAME].rows, [GAME.name], "target")
+    titles = lookup(games.rows.select(GAME.name, "target"))
 
-    modelled = known.tables[USER].rows.withColumn("basis", F.lit("model"))
-    folded = fold_in(played, model, known, settings).withColumn("basis", F.lit("folded"))
-    tastes = modelled.drop(USER.index).unionByName(folded.drop("n_ratings"))
-    accounts = log.select(USER.name).dropna().distinct().join(tastes, USER.name, "left")
+    modelled = known.tables[USER].rows.drop(USER.index).withColumn("is_known", F.lit(True))
+    accounts = log.select(USER.name).dropna().distinct().join(modelled, USER.name, "left")
+    accounts = accounts.fillna({"is_known": False})
     accounts = checkpoint(accounts.withColumn("query", F.monotonically_increasing_id()))
+    users = accounts.select(USER.name, "query", "is_known")
+
+    pair = [USER.name, *_SHORT_GAME]
+    logged = owned_pairs(_shortened(log, titles), pair).drop("bought")
+    owned = union_all([logged, _shortened(ratings, titles).select(pair)])
+    owned = checkpoint(owned.join(users, USER.name))
+    of_unknown = _titled(owned.where("NOT is_known"), titles).select(*NAMES, "hours")
+    players = _titled(owned.dropna(subset="hours").groupBy(_SHORT_GAME).count(), titles)
+
+    folded = fold_in(of_unknown.dropna(subset="hours"), model, known, settings)
+    unknown = accounts.where("NOT is_known").select(USER.name, "query")
+    unknown = checkpoint(unknown.join(folded, USER.name, "left"))
+    tastes = union_all([accounts.where("is_known"), unknown.where("n_ratings IS NOT NULL")])
+    others = unknown.where("n_ratings IS NULL").select(USER.name)
+
+    length, basis = settings.lists.length, "IF(is_known, 'model', 'folded') AS basis"
+    matches = _by_taste(tastes, games.for_join(), owned, model.mean_rating, length)
+    named = matches.join(users, "query").join(titles, "target")
+    personal = named.selectExpr(USER.name, "place", GAME.name, basis, "score")
+    return personal.unionByName(_by_players(others, players, of_unknown, length))
+
+
+def _shortened(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    other_title = F.when(F.isnull("target"), F.col(GAME.name))
+    return rows.join(titles, GAME.name, "left").withColumn("other_title", other_title)
+
 
-    length, games = settings.lists.length, known.tables[GAME].rows
-    personal = _by_taste(accounts.dropna(subset="basis"), games, owned, model.mean_rating, length)
-    popular = _by_players(accounts.where("basis IS NULL").select(USER.name), played, owned, length)
-    return personal.unionByName(popular)
+def _titled(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    title = F.coalesce(GAME.name, "other_title")
+    return rows.join(titles, "target", "left").withColumn(GAME.name, title).drop(*_SHORT_GAME)
 
 
 def _by_taste(
     accounts: DataFrame, games: DataFrame, owned: DataFrame, mean_rating: float, length: int
 ) -> DataFrame:
-    games = number_rows(games, [GAME.name], "target")
-    users, titles = lookup(accounts.select(USER.name, "query", "basis")), games.for_join()
     vector, offset = F.col("factors").alias("vector"), F.col("bias")
     queries = accounts.select("query", vector, mean_rating + offset).toDF("key", "vector", "offset")
-    targets = games.rows.select("target", vector, offset).toDF(*queries.columns)
-    blocked = owned.join(users, USER.name).join(titles, GAME.name).select("query", "target")
-    lists = best_matches(queries, targets, length, checkpoint(blocked))
-    named = lists.join(users, "query").join(titles, "target")
-    return named.select(USER.name, "place", GAME.name, "basis", "score")
+    targets = games.select("target", vector, offset).toDF(*queries.columns)
+    return best_matches(queries, targets, length, owned.select("query", "target").dropna())
 
 
-def _by_players(users: DataFrame, played: DataFrame, owned: DataFrame, length: int) -> DataFrame:
+def _by_players(users: DataFrame, players: DataFrame, owned: DataFrame, length: int) -> DataFrame:
     """A user who owns n games of the chart finds their list among its first n + ``length``."""
-    players = played.groupBy(GAME.name).count()
     chart = number_rows(players, [F.desc("count"), GAME.name], "position").for_join()
     taken = owned.join(users, USER.name, "left_semi").join(chart, GAME.name)
     taken = checkpoint(taken.select(USER.name, "position").distinct())

@@ -43,12 +43,12 @@ def played_pairs(rows: DataFrame) -> DataFrame:
     return rows.where(is_play()).select(NAMES).distinct()
 
 
-def owned_pairs(rows: DataFrame) -> DataFrame:
+def owned_pairs(rows: DataFrame, keys: list[str] = NAMES) -> DataFrame:
     """Each pair with a purchase or a play: whether ``bought``, and ``hours``, null if unplayed."""
     bought = F.col("behavior") == PURCHASE
     return (
         rows.where((has_names() & bought) | is_play())
-        .groupBy(NAMES)
+        .groupBy(keys)
         .agg(F.max(bought).alias("bought"), F.sum(F.when(~bought, F.col("hours"))).alias("hours"))
     )
 
